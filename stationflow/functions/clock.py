@@ -12,6 +12,7 @@ DAY = timedelta(days=1)
 # Windows cover one span of a record at a time: 2,160 hourly rows, or 129,600 by the minute.
 SPAN = timedelta(days=90)
 
+_EPOCH = date(1970, 1, 1)
 _TICK = timedelta(microseconds=1)
 
 
@@ -27,7 +28,12 @@ def interval(length: timedelta) -> Column:
 
 def ticks(ts: Column) -> Column:
     """Microseconds on the clock since 1970."""
-    return F.call_function("div", ts - clock_time(date(1970, 1, 1)), interval(_TICK))
+    return F.call_function("div", ts - clock_time(_EPOCH), interval(_TICK))
+
+
+def utc_clock_time(instant: Column) -> Column:
+    """What a clock on UTC shows at an instant, such as a file's modification time."""
+    return clock_time(_EPOCH) + F.unix_micros(instant) * interval(_TICK)
 
 
 def ticks_in(length: timedelta) -> int:

@@ -41,9 +41,14 @@ def field(fields: Column, position: Column | int) -> Column:
     return F.trim(F.get(fields, position - 1))
 
 
+def pick(fields: Column, positions: Column) -> Column:
+    """The :func:`field` at each of an array of positions."""
+    return F.transform(positions, lambda position: field(fields, position))
+
+
 def is_missing(text: Column) -> Column:
     """Whether a field is absent, empty or one of the spellings of "no value"."""
-    return F.coalesce(text, F.lit("")).isin(*MISSING_TOKENS)
+    return F.array_contains(F.expr(f"array{MISSING_TOKENS}"), F.coalesce(text, F.lit("")))
 
 
 def to_number(text: Column) -> Column:
@@ -51,6 +56,11 @@ def to_number(text: Column) -> Column:
     return finite(_cast_matching(text, _DECIMAL, "double"))
 
 
+def to_numbers(texts: Column) -> Column:
+    """:func:`to_number` of every field in an array, parsing each only once."""
+    return F.transform(F.transform(texts, lambda t: _cast_matching(t, _DECIMAL, "double")), finite)
+
+
 def is_junk(text: Column) -> Column:
     """Whether a field holds something that is neither a number nor a missing value."""
     return ~is_missing(text) & to_number(text).isNull()

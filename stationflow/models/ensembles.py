@@ -117,6 +117,12 @@ def importances(model: PipelineModel) -> list[tuple[str, str, float]]:
 def save_model(workspace: Workspace, name: str, model: PipelineModel) -> None:
     """Store a model in place of an earlier one."""
     model.write().overwrite().save(workspace.path("models", name))
+    storage.publish_note(workspace.spark, workspace.path("models", name, "_SUCCESS"), "")
+
+
+def has_model(workspace: Workspace, name: str) -> bool:
+    """Whether a model was saved to its end."""
+    return workspace.has(f"models/{name}")
 
 
 def load_model(workspace: Workspace, name: str) -> PipelineModel:

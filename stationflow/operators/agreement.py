@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationflow.functions import metrics
 from stationflow.functions.clock import DAY, HOUR, span_number, ticks, ticks_in
 from stationflow.functions.values import without_logger_fault
-from stationflow.operators.reshape import collapse, row_per
+from stationflow.operators.reshape import collapse, row_per, without_nulls
 from stationflow.schemas import COUNTERPARTS, KEY
 
 
@@ -31,7 +31,7 @@ def sensor_pairs(ground: DataFrame, satellite: DataFrame) -> DataFrame:
         ground=F.col,
         satellite=lambda name: F.col(COUNTERPARTS[name]),
     )
-    return pairs.dropna(subset=["ground", "satellite"])
+    return without_nulls(pairs, ["ground", "satellite"])
 
 
 def calibration_lines(pairs: DataFrame) -> DataFrame:

@@ -10,14 +10,13 @@ from stationflow.operators.fusion import fuse
 from stationflow.operators.reshape import collapse, union_all
 from stationflow.operators.splits import split_by_time
 from stationflow.schemas import IRRADIANCE, KEY, POOLED
-from stationflow.sources.storage import materialize
 
 
 def feature_table(
     ground: DataFrame, satellite: DataFrame, pool: Sequence[str] = POOLED
 ) -> DataFrame:
     """The repaired and fused station-hours with all their features."""
-    return add_features(materialize(fuse(ground, satellite, pool), "fused"))
+    return add_features(fuse(ground, satellite, pool))
 
 
 def training_set(

@@ -103,11 +103,12 @@ def add_row_history(
 ) -> DataFrame:
     """Add ``history`` counted in a station's rows, so that it reaches across absent hours.
 
-    ``series`` has one row per station and time, and is read twice. With ``complete_only``, rows
+    ``series`` has one row per station and time, and is shuffled once. With ``complete_only``, rows
     that have fewer earlier rows than the history reaches back are dropped.
     """
-    own = series.withColumn("span", span_number(ticks(F.col("ts")), span))
-    in_span = Window.partitionBy("station", "span")
+    by_span = ["station", "span"]
+    own = series.withColumn("span", span_number(ticks(F.col("ts")), span)).repartition(*by_span)
+    in_span = Window.partitionBy(*by_span)
 
     # Only a span's last rows can be lent. A sparse record lends them to several later spans.
     tails = own.withColumn("from_end", F.row_number().over(in_span.orderBy(F.desc("ts"))))
@@ -118,7 +119,7 @@ def add_row_history(
         .selectExpr(*series.columns, "explode(borrowers) AS span")
     )
     rows = own.withColumn("is_own", F.lit(True)).unionByName(
-        lent.withColumn("is_own", F.lit(False))
+        lent.repartition(*by_span).withColumn("is_own", F.lit(False))
     )
 
     in_order = "OVER (PARTITION BY station, span ORDER BY ts)"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.operators.anomalies import DAYTIME_DROPOUT, AnomalyRule, repaired_means
 from stationflow.operators.interpolation import interpolate_pooled, interpolate_series
-from stationflow.operators.reshape import collapse, row_per
+from stationflow.operators.reshape import collapse, row_per, without_nulls
 from stationflow.schemas import (
     COORDINATES,
     COUNTERPARTS,
@@ -53,8 +53,10 @@ def close_gaps(aligned: DataFrame, pool: Sequence[str] = POOLED) -> DataFrame:
     """
     imputed = impute(aligned).select(*_row_key(pool), *COORDINATES, *FUSED_VALUES)
     if tuple(pool) == PER_STATION:
-        return interpolate_series(imputed, FUSED_VALUES).drop("n_filled").dropna()
-    return interpolate_pooled(imputed, FUSED_VALUES, pool).dropna()
+        filled = interpolate_series(imputed, FUSED_VALUES).drop("n_filled")
+    else:
+        filled = interpolate_pooled(imputed, FUSED_VALUES, pool)
+    return without_nulls(filled, FUSED_VALUES)
 
 
 def impute(df: DataFrame, fallbacks: Mapping[str, str] = COUNTERPARTS) -> DataFrame:

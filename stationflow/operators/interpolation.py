@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.clock import SPAN, span_number, ticks
 from stationflow.functions.values import any_null
-from stationflow.operators.reshape import without_null_keys
+from stationflow.operators.reshape import without_nulls
 from stationflow.schemas import PER_STATION
 from stationflow.sources.storage import materialize
 
@@ -119,7 +119,7 @@ def _add_estimates(
     by_span = [*pool, "span"]
     tick = ticks(F.col("ts"))
     spread = (
-        without_null_keys(timeline, pool)
+        without_nulls(timeline, pool)
         .withColumn("span", span_number(tick, span))
         .repartition(*by_span)
         .withColumn("tick", tick)
@@ -129,20 +129,22 @@ def _add_estimates(
     in_order = f"PARTITION BY {', '.join(by_span)} ORDER BY tick"
     behind = f"IGNORE NULLS OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     ahead = f"IGNORE NULLS OVER ({in_order})"
-    nearby, estimates = [], []
-    for place, (name, (first, last)) in enumerate(ends.items()):
+    nearby, anchors, estimates = [], [], []
+    for name, (first, last) in ends.items():
         nearby += [
             f"last({_known_at(first)}) {behind} AS {name}_t0",
             f"last({last}) {behind} AS {name}_v0",
             f"lead({_known_at(first)}) {ahead} AS {name}_t1",
             f"lead({first}) {ahead} AS {name}_v1",
         ]
-        anchors = {part: f"coalesce({name}_{part}, beyond[{place}].{part})" for part in _ANCHORS}
-        estimates.append(f"{edges.value.format(**anchors)} AS {name}_estimate")
+        parts = {part: f"{name}_{part}" for part in _ANCHORS}
+        anchors += [f"coalesce({part}, {part}_beyond) AS {part}" for part in parts.values()]
+        estimates.append(f"{edges.value.format(**parts)} AS {name}_estimate")
 
     return (
         spread.selectExpr("*", *nearby)
         .join(_anchors_beyond_spans(spread, ends, pool, is_needed), by_span, "left")
+        .selectExpr(*timeline.columns, "tick", *anchors)
         .selectExpr(*timeline.columns, *estimates)
     )
 
@@ -150,7 +152,7 @@ def _add_estimates(
 def _anchors_beyond_spans(
     spread: DataFrame, ends: Mapping[str, tuple[str, str]], pool: Sequence[str], is_needed: Column
 ) -> DataFrame:
-    """For every span that needs it, the array ``beyond``: each column's anchors in other spans."""
+    """For every span that needs them, each column's anchors among the other spans."""
     offers = ", ".join(
         f"struct(max({_known_at(first)}) AS t0, max_by({last}, {_known_at(first)}) AS v0,"
         f" min({_known_at(first)}) AS t1, min_by({first}, {_known_at(first)}) AS v1)"
@@ -158,6 +160,11 @@ def _anchors_beyond_spans(
     )
     in_order = f"IGNORE NULLS OVER (PARTITION BY {', '.join([*pool, 'place'])} ORDER BY span)"
     taken = [f"{step}(offer.{part}) {in_order} AS {part}" for part, step in _ANCHORS.items()]
+    unpacked = [
+        f"beyond[{place}].{part} AS {name}_{part}_beyond"
+        for place, name in enumerate(ends)
+        for part in _ANCHORS
+    ]
     return (
         spread.groupBy(*pool, "span")
         .agg(F.bool_or(is_needed).alias("is_needed"), F.expr(f"array({offers}) AS offers"))
@@ -166,6 +173,7 @@ def _anchors_beyond_spans(
         .where("is_needed")
         .groupBy(*pool, "span")
         .agg(F.expr(f"sort_array(collect_list(struct(place, {', '.join(_ANCHORS)}))) AS beyond"))
+        .selectExpr(*pool, "span", *unpacked)
     )
 
 

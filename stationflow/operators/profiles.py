@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stationflow.functions.clock import month_start
 from stationflow.functions.fields import is_missing
 from stationflow.functions.metrics import percent
-from stationflow.functions.values import count_true
 from stationflow.operators.reshape import row_per
 from stationflow.sources import ground
 from stationflow.sources.lines import data_lines, header_names, split_lines
@@ -22,7 +21,7 @@ def missing_cells(files: DataFrame, fields: Sequence[str] = ground.FIELDS[2:]) -
     By default every field after the date and hour is a cell, the always empty last one included.
     """
     is_timed = ground.line_time().isNotNull()
-    missing = count_true(is_missing(ground.field(name)) for name in fields)
+    missing = F.size(F.filter(ground.texts(fields), is_missing))
     return (
         split_lines(files, ground.FORMAT)
         .withColumn("missing", F.when(is_timed, missing))

@@ -17,12 +17,16 @@ def collapse(
     Means skip nulls and count repeats. Rows with a null in their key are dropped.
     """
     means = [F.expr(f"avg(`{name}`) AS `{name}`") for name in columns]
-    return without_null_keys(df, keys).groupBy(*keys).agg(*extra, *means)
+    return without_nulls(df, keys).groupBy(*keys).agg(*extra, *means)
 
 
-def without_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like ``dropna``, but in a form that reaches the scan and that later joins can rely on."""
-    return df.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)) if keys else df
+def without_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that have a value in all of ``columns``.
+
+    ``dropna`` makes one predicate of all the columns. That never reaches the scan, and above a
+    wide projection it can cost the optimizer exponential time and memory.
+    """
+    return df.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns)) if columns else df
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

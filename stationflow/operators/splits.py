@@ -30,15 +30,21 @@ class SplitDates:
 SPLIT_DATES = SplitDates()
 
 
-def split_by_time(features: DataFrame, dates: SplitDates = SPLIT_DATES) -> DataFrame:
-    """Add ``split``, and drop the rows from the cutoff on, whose targets are only edge copies."""
+def label_splits(features: DataFrame, dates: SplitDates = SPLIT_DATES) -> DataFrame:
+    """Add ``split`` to every row. From the cutoff on it is ``after_cutoff``."""
     ts = F.col("ts")
     split = (
         F.when(ts < clock_time(dates.validation_from), "train")
         .when(ts < clock_time(dates.test_from), "validation")
-        .otherwise("test")
+        .when(ts < clock_time(dates.cutoff), "test")
+        .otherwise("after_cutoff")
     )
-    return features.where(ts < clock_time(dates.cutoff)).withColumn("split", split)
+    return features.withColumn("split", split)
+
+
+def split_by_time(features: DataFrame, dates: SplitDates = SPLIT_DATES) -> DataFrame:
+    """Add ``split``, and drop the rows from the cutoff on, whose targets are only edge copies."""
+    return rows_of(label_splits(features, dates), *SPLITS)
 
 
 def rows_of(dataset: DataFrame, *splits: str) -> DataFrame:
@@ -51,14 +57,23 @@ def feature_columns(dataset: DataFrame) -> list[str]:
     return dataset.drop(*KEY, "split", *IRRADIANCE).columns
 
 
+def features_and_targets(dataset: DataFrame, split: str) -> tuple[DataFrame, DataFrame]:
+    """One split as a table of features and a table of targets, both keyed by station and time."""
+    rows = rows_of(dataset, split)
+    return rows.select(*KEY, *feature_columns(dataset)), rows.select(*KEY, *TARGETS)
+
+
 def summarize_splits(dataset: DataFrame) -> DataFrame:
     """Size, share, period and shape of each of the three splits, empty ones included."""
-    per_split = dataset.groupBy("split").agg(
+    per_station = dataset.groupBy("split", "station").agg(
+        F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    per_split = per_station.groupBy("split").agg(
         F.struct(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("station").alias("n_stations"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_stations"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
         ).alias("figures")
     )
     side_by_side = per_split.agg(

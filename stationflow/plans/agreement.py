@@ -46,8 +46,7 @@ def radiation_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         agreement.trusted_means(ground_lines, ["radiation"])
         .join(collapse(satellite_lines, ["ghi"]), [*KEY])
-        .where(DAYTIME_DROPOUT.in_daylight())
-        .dropna()
+        .where(DAYTIME_DROPOUT.in_daylight() & measured.isNotNull() & modelled.isNotNull())
         .groupBy("station")
         .agg(
             F.count("*").alias("n_pairs"),

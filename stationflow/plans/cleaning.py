@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.operators import anomalies, fusion
 from stationflow.operators.interpolation import interpolate_series
-from stationflow.operators.reshape import collapse
+from stationflow.operators.reshape import collapse, without_nulls
 from stationflow.schemas import COORDINATES, IRRADIANCE, KEY, PER_STATION, POOLED, SENSORS
 from stationflow.sources import inputs
 
@@ -38,8 +38,9 @@ def daily_irradiation(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = _repaired(spark, data_dir, PER_STATION).withColumns(
         {"obs_date": F.col("ts").cast("date"), "hour": F.hour("ts")}
     )
-    hours = collapse(timed, IRRADIANCE, keys=["station", "obs_date", "hour"]).dropna()
-    return hours.groupBy("station", "obs_date").agg(
+    hours = collapse(timed, IRRADIANCE, keys=["station", "obs_date", "hour"])
+    days = without_nulls(hours, IRRADIANCE).groupBy("station", "obs_date")
+    return days.agg(
         F.count("*").alias("n_hours"),
         *((F.sum(name) / _WH_PER_KWH).alias(f"{name}_kwh") for name in IRRADIANCE),
     )

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.models.boosting import FULL_BOOSTING, LIGHT_BOOSTING
-from stationflow.models.ensembles import FULL_FOREST, LIGHT_FOREST, load_model
+from stationflow.models.ensembles import FULL_FOREST, LIGHT_FOREST
 from stationflow.plans import ingest, preparation, training
 from stationflow.sources import storage
 from stationflow.sources.tables import Workspace
@@ -32,7 +32,7 @@ def run_all_stages(
         preparation.prepare(workspace, ground, satellite)
 
     def evaluate() -> None:
-        models = {name: load_model(workspace, name) for name in training.MODELS}
+        models = training.saved_models(workspace)
         training.score_models(workspace, "validation", models, ["validation"])
 
     stages = {

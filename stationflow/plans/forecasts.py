@@ -7,8 +7,8 @@ from stationflow.models.ensembles import LIGHT_FOREST, estimates, fit_forest, pr
 from stationflow.models.rollout import roll_out
 from stationflow.operators.datasets import unfilled_history
 from stationflow.operators.features import CYCLIC_FEATURES, HISTORY, add_cyclic
-from stationflow.operators.splits import rows_of, split_by_time
-from stationflow.plans.preparation import prepare_splits, store_splits
+from stationflow.operators.splits import rows_of
+from stationflow.plans.preparation import ensure_splits, store_features
 from stationflow.schemas import IRRADIANCE, PER_STATION
 from stationflow.sources import inputs
 from stationflow.sources.tables import Workspace
@@ -24,7 +24,7 @@ def forecast_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     is still learnt from and forecast.
     """
     history = unfilled_history(*inputs.readings(spark, data_dir)).fillna(_UNKNOWN, HISTORY.names)
-    dataset = store_splits(Workspace.at(spark), split_by_time(add_cyclic(history)))
+    dataset = store_features(Workspace.at(spark), add_cyclic(history))
     features = [*HISTORY.names, *CYCLIC_FEATURES]
     model = fit_forest(rows_of(dataset, "train"), LIGHT_FOREST, features=features)
     return estimates(predict(model, rows_of(dataset, "validation"))).where(F.isnotnull("actual"))
@@ -34,7 +34,7 @@ def recursive_forecast(
     spark: SparkSession, data_dir: str, origin_hour: int = 6, horizons: int = 6
 ) -> DataFrame:
     """Roll a model ahead each validation morning, feeding its estimates back as irradiance lags."""
-    dataset = prepare_splits(Workspace.at(spark), data_dir, PER_STATION)
+    dataset = ensure_splits(Workspace.at(spark), data_dir, PER_STATION)
     model = fit_forest(rows_of(dataset, "train"), LIGHT_FOREST, targets=IRRADIANCE)
     rolled = roll_out(model, rows_of(dataset, "validation"), origin_hour, horizons)
     return estimates(rolled, keep=["station", "origin_ts", "horizon"])

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import anomalies, datasets, fusion
 from stationflow.operators.features import add_features
-from stationflow.operators.splits import split_by_time, summarize_splits
+from stationflow.operators.splits import SPLITS, label_splits, rows_of, summarize_splits
 from stationflow.schemas import IRRADIANCE, PER_STATION, POOLED
 from stationflow.sources import inputs
-from stationflow.sources.storage import materialize
 from stationflow.sources.tables import Workspace
 
 FEATURES = "features"
-SPLITS = "splits"
 
 
 def build_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,7 +20,7 @@ def build_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     Lags count rows, not hours, and each station loses its first 24 rows to them.
     """
     features = datasets.feature_table(*inputs.readings(spark, data_dir))
-    return Workspace.at(spark, output_dir).write(FEATURES, features)
+    return store_features(Workspace.at(spark, output_dir), features).drop("split")
 
 
 def clock_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,26 +50,34 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare(
     workspace: Workspace, ground: DataFrame, satellite: DataFrame, pool: Sequence[str] = POOLED
 ) -> DataFrame:
-    """Store the feature table and the splits, with a report on each step, and return the splits.
-
-    Each split has a folder of its own, in which features and targets share rows and so their key.
-    """
+    """Store the feature table and its splits, report on each step, and return the splits."""
     workspace.report_figures("anomalies", anomalies.count_anomalous_times(satellite))
     aligned = fusion.align(ground, satellite, pool)
     workspace.report_figures("imputation", fusion.imputation_report(aligned))
-    fused = materialize(fusion.close_gaps(aligned, pool), "fused")
-    features = workspace.write(FEATURES, add_features(fused))
-    splits = store_splits(workspace, split_by_time(features))
-    workspace.report_figures("splits", summarize_splits(splits))
-    return splits
+    stored = store_features(workspace, add_features(fusion.close_gaps(aligned, pool)))
+    dataset = rows_of(stored, *SPLITS)
+    workspace.report_figures("splits", summarize_splits(dataset))
+    return dataset
+
 
+def ensure_splits(workspace: Workspace, data_dir: str, pool: Sequence[str] = POOLED) -> DataFrame:
+    """The stored splits. If there are none yet, they are first built from the archives."""
+    if workspace.has(FEATURES):
+        return stored_splits(workspace)
+    features = datasets.feature_table(*inputs.readings(workspace.spark, data_dir), pool)
+    return rows_of(store_features(workspace, features), *SPLITS)
 
-def prepare_splits(workspace: Workspace, data_dir: str, pool: Sequence[str] = POOLED) -> DataFrame:
-    """Store and return only the splits, for jobs that need no feature table and no reports."""
-    ground, satellite = inputs.readings(workspace.spark, data_dir)
-    return store_splits(workspace, datasets.training_set(ground, satellite, pool))
+
+def store_features(workspace: Workspace, features: DataFrame) -> DataFrame:
+    """Store the whole feature table, before any cutoff, with a folder for each split.
+
+    ``features/split=train``, ``split=validation`` and ``split=test`` are the stored splits: their
+    features and targets, keyed by station and time. ``split=after_cutoff`` completes the feature
+    table. One write thus serves as both, and the largest table is not stored twice.
+    """
+    return workspace.write(FEATURES, label_splits(features), partition_by=["split"])
 
 
-def store_splits(workspace: Workspace, dataset: DataFrame) -> DataFrame:
-    """Store a training set with one folder per split."""
-    return workspace.write(SPLITS, dataset, partition_by=["split"])
+def stored_splits(workspace: Workspace) -> DataFrame:
+    """The stored training set. If there is none, that is an error that names the table."""
+    return rows_of(workspace.read(FEATURES), *SPLITS)

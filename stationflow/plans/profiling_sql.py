@@ -1,4 +1,4 @@
-"""What the profiling jobs return, in DuckDB SQL, and the exact figures that two of them estimate."""
+"""What the profiling jobs return, in DuckDB SQL, and the exact figures behind the estimates."""
 
 from stationflow.plans.cleaning_sql import GROUND, SATELLITE
 from stationflow.plans.ingest_sql import GROUND_HEADERS, GROUND_LINES, each, missing

@@ -5,10 +5,10 @@ They backfill the tables that :mod:`stationflow.streaming` then keeps current.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.models.ensembles import LIGHT_FOREST, load_model
+from stationflow.models.ensembles import load_model
 from stationflow.operators.splits import rows_of
-from stationflow.plans.preparation import prepare_splits
-from stationflow.plans.training import fit_and_save_forest
+from stationflow.plans.preparation import ensure_splits
+from stationflow.plans.training import ensure_models
 from stationflow.schemas import KEY, SENSORS
 from stationflow.sources import inputs
 from stationflow.sources.tables import Workspace
@@ -109,10 +109,10 @@ def stream_lag_features(
 
 
 def stream_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save a light forest, then score the test rows with it as they arrive."""
+    """Score the test rows as they arrive with the saved forest, or with a new light one."""
     workspace = Workspace.at(spark, output_dir)
-    dataset = prepare_splits(workspace, data_dir)
-    fit_and_save_forest(workspace, LIGHT_FOREST)
+    dataset = ensure_splits(workspace, data_dir)
+    ensure_models(workspace, ["forest"])
     model = load_model(workspace, "forest")
     replay(
         workspace,

@@ -7,10 +7,11 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, and wide interpolations generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,7 +20,9 @@ SETTINGS = {
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or return the running one. Results never depend on these settings."""
+    """Start a session, or return the running one as it is. No result depends on the settings."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("stationflow")
     if master:
         builder = builder.master(master)

@@ -1,10 +1,13 @@
 """Reading a folder of delivered files as a table with one row per file."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.functions.clock import utc_clock_time
 from stationflow.sources import storage
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
@@ -25,19 +28,20 @@ def read_folder(spark: SparkSession, folder: str, file_format: FileFormat) -> Da
     """Every file of a folder as its relative name, ``arrived_at`` and ``file_text``.
 
     A file that is empty or cannot be read or decoded has a null text instead of failing the job.
+    As everywhere in Spark, names that begin with ``.`` or ``_`` are hidden.
     """
     storage.require(spark, folder, "the delivery folder")
     scan = spark.read.format("binaryFile").load(
         folder, recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
     )
-    files = _decode(spark, scan, folder, file_format)
+    readable = _decode(spark, scan, folder, file_format).where(F.isnotnull("file_text"))
 
     # The scan passes over empty and unreadable files in silence, but its listing has them.
     name = file_format.name_column
-    listing = spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string")
-    listed = _named(spark, listing, folder, file_format).select(name)
-    passed_over = listed.join(files.where(F.isnotnull("file_text")), name, "left_anti")
-    return files.where(F.isnotnull("file_text")).unionByName(passed_over, allowMissingColumns=True)
+    paths = pa.array(map(unquote, scan.inputFiles()), pa.string())
+    listed = _named(spark, spark.createDataFrame(pa.table({"path": paths})), folder, file_format)
+    passed_over = listed.select(name).join(readable, name, "left_anti")
+    return readable.unionByName(passed_over, allowMissingColumns=True)
 
 
 def watch_folder(
@@ -58,7 +62,7 @@ def _decode(
 ) -> DataFrame:
     return _named(spark, scan, folder, file_format).select(
         file_format.name_column,
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+        utc_clock_time(F.col("modificationTime")).alias("arrived_at"),
         _text(F.col("content"), file_format.encoding).alias("file_text"),
     )
 
@@ -70,10 +74,9 @@ def _text(content: Column, encoding: str) -> Column:
 
 
 def _named(spark: SparkSession, df: DataFrame, folder: str, file_format: FileFormat) -> DataFrame:
-    """Turn the URI in ``path`` into a name relative to the folder."""
+    """Turn the full ``path`` into a name relative to the folder."""
     prefix = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{storage.depth(spark, folder)}}}/"
-    escaped = F.replace(F.regexp_replace("path", prefix, ""), F.lit("+"), F.lit("%2B"))
-    named = df.withColumn(file_format.name_column, F.url_decode(escaped))
+    named = df.withColumn(file_format.name_column, F.regexp_replace("path", prefix, ""))
     if file_format.has_subfolders:
         return named
     return named.where(~F.col(file_format.name_column).contains("/"))

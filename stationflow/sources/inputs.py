@@ -1,7 +1,7 @@
 """The input tables of a data folder, read with their declared schemas.
 
 Each is a Parquet table ``<name>.parquet``. The two deliveries may instead be plain folders of raw
-files, ``ground_files/`` and ``satellite_files/``.
+files, ``ground_files/`` and ``satellite_files/``, and the three hand-kept lists ``<name>.csv``.
 """
 
 from collections.abc import Iterable
@@ -18,17 +18,17 @@ from stationflow.sources.folders import FileFormat, read_folder
 
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of ground stations and their coordinates."""
-    return _table(spark, data_dir, "stations", schemas.STATIONS)
+    return _register(spark, data_dir, "stations", schemas.STATIONS)
 
 
 def satellite_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of satellite sites and their coordinates."""
-    return _table(spark, data_dir, "satellite_sites", schemas.SATELLITE_SITES)
+    return _register(spark, data_dir, "satellite_sites", schemas.SATELLITE_SITES)
 
 
 def ground_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept list of ground files to load."""
-    return _table(spark, data_dir, "ground_manifest", schemas.GROUND_MANIFEST)
+    return _register(spark, data_dir, "ground_manifest", schemas.GROUND_MANIFEST)
 
 
 def ground_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,13 @@ def _table(spark: SparkSession, data_dir: str, name: str, schema: StructType) ->
     return spark.read.schema(schema).parquet(path)
 
 
+def _register(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    path = storage.join(data_dir, f"{name}.csv")
+    if storage.exists(spark, path):
+        return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+    return _table(spark, data_dir, name, schema)
+
+
 def _delivery(
     spark: SparkSession, data_dir: str, name: str, schema: StructType, file_format: FileFormat
 ) -> DataFrame:

@@ -5,10 +5,12 @@ the deliveries need all three.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions.fields import to_numbers
 from stationflow.sources.folders import FileFormat
 
 LINES_PER_BLOCK = 2000
@@ -71,6 +73,12 @@ def data_lines(files: DataFrame, file_format: FileFormat) -> DataFrame:
     return split_lines(files, file_format).where("is_data").drop("has_header", "is_data")
 
 
+def with_numbers(lines: DataFrame, names: Sequence[str], texts: Column) -> DataFrame:
+    """Add a column for each of ``names`` with the number of the same place in ``texts``."""
+    columns = [f"numbers[{place}] AS {name}" for place, name in enumerate(names)]
+    return lines.withColumn("numbers", to_numbers(texts)).selectExpr(*lines.columns, *columns)
+
+
 def _fields(line: Column, file_format: FileFormat) -> Column:
     return F.split(line, re.escape(file_format.separator))
 

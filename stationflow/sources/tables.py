@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.sources import storage
@@ -30,7 +30,7 @@ class Workspace:
         return storage.join(self.root, *names)
 
     def has(self, name: str) -> bool:
-        """Whether a table was written to its end."""
+        """Whether a table or a model was written to its end."""
         return storage.exists(self.spark, self.path(name, "_SUCCESS"))
 
     def read(self, name: str) -> DataFrame:
@@ -70,8 +70,7 @@ class Workspace:
 
     def report_problems(self, name: str, problems: DataFrame) -> DataFrame:
         """Store a list of problems of any length, and warn if there are any."""
-        seen = Observation()
-        stored = self.write(f"reports/{name}", problems.observe(seen, F.count("*").alias("rows")))
-        if count := seen.get["rows"]:
+        stored = self.write(f"reports/{name}", problems)
+        if count := stored.count():
             log.warning("%s: %d, listed in %s", name, count, self.path("reports", name))
         return stored

@@ -34,7 +34,8 @@ def maintain_weather_features(ground: DataFrame, workspace: Workspace) -> DataSt
         elif is_new(table, batch_id):
             _revise(table, sizes.read(), batch, batch_id)
         if is_new(sizes, batch_id):
-            counts = _placed(table, table.read(table.months_of(batch))).groupBy(_STATION_MONTH).count()
+            touched = _placed(table, table.read(table.months_of(batch)))
+            counts = touched.groupBy(_STATION_MONTH).count()
             by_year = counts.withColumn("year_start", F.trunc("month_start", "year"))
             sizes.merge(by_year, _newer_counts, batch_id)
 
