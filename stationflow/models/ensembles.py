@@ -23,6 +23,9 @@ from stationflow.sources.tables import Workspace
 
 MAX_CONCURRENT_FITS = 8
 
+# Every task exchanges whole histograms, which for fewer rows than this outweighs its work.
+_MIN_ROWS_PER_TASK = 6000
+
 
 class NoTrainingRowsError(ValueError):
     """A model was asked for, but there is nothing to fit or validate it on."""
@@ -33,7 +36,7 @@ class Forest:
     """Settings of a random forest. Rows are bootstrapped and splits minimise squared error."""
 
     trees: int = 100
-    max_depth: int = 10
+    max_depth: int = 8
     features_per_split: str = "all"
     max_bins: int = 32
     seed: int = 42
@@ -41,7 +44,7 @@ class Forest:
 
 # The forest that is saved for production, and a lighter one for studies that fit many.
 FULL_FOREST = Forest()
-LIGHT_FOREST = Forest(trees=20, max_depth=8, features_per_split="onethird")
+LIGHT_FOREST = Forest(trees=20, features_per_split="onethird")
 
 
 def fit_forest(
@@ -54,9 +57,6 @@ def fit_forest(
     assembler = feature_assembler(features)
 
     def fit(target: str):
-        rows = assembled.where(F.isnotnull(target))
-        if rows.isEmpty():
-            raise NoTrainingRowsError(f"There are no rows to fit a forest for '{target}' on")
         return RandomForestRegressor(
             labelCol=target,
             predictionCol=f"{target}_predicted",
@@ -65,9 +65,9 @@ def fit_forest(
             featureSubsetStrategy=settings.features_per_split,
             maxBins=settings.max_bins,
             seed=settings.seed,
-        ).fit(rows)
+        ).fit(assembled.where(F.isnotnull(target)))
 
-    with storage.cached(assembler.transform(train).select("features", *targets)) as assembled:
+    with storage.cached(learning_rows(train, assembler, targets)) as assembled:
         return PipelineModel([assembler, *concurrently(train.sparkSession, fit, targets)])
 
 
@@ -76,6 +76,21 @@ def feature_assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
+def learning_rows(rows: DataFrame, assembler: VectorAssembler, targets: Sequence[str]) -> DataFrame:
+    """The feature vector and the targets, of which each must be known somewhere.
+
+    Trees cost far more per row than reading does, so a table of few files is spread over more
+    cores. A large one keeps its partitions.
+    """
+    n_rows = min(rows.agg(*map(F.count, targets)).first())
+    if not n_rows:
+        raise NoTrainingRowsError(f"There are no rows to learn {', '.join(targets)} from")
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
+    if rows.rdd.getNumPartitions() < tasks:
+        rows = rows.repartition(tasks)
+    return assembler.transform(rows).select("features", *targets)
+
+
 def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
     """Run independent fits side by side, so that one uses the cluster while another plans."""
     with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as threads:

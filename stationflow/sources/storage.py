@@ -103,6 +103,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return WorkingTable(df, label).rows
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` in the shared folder, keeping its partitions as they are."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the actions in a block. Lost parts are recomputed."""
