@@ -18,13 +18,16 @@ def trusted_means(ground: DataFrame, sensors: Iterable[str]) -> DataFrame:
     return collapse(ground.withColumns(cleaned), cleaned)
 
 
-def sensor_pairs(ground: DataFrame, satellite: DataFrame) -> DataFrame:
+def matched_means(ground: DataFrame, satellite: DataFrame) -> DataFrame:
+    """The sensors and their counterparts at every station and time that both sources have."""
+    modelled = collapse(satellite, COUNTERPARTS.values())
+    return trusted_means(ground, COUNTERPARTS).join(modelled, [*KEY])
+
+
+def sensor_pairs(matched: DataFrame) -> DataFrame:
     """``ground`` and ``satellite`` for every station, time and ``sensor`` that has both."""
-    joined = trusted_means(ground, COUNTERPARTS).join(
-        collapse(satellite, COUNTERPARTS.values()), [*KEY]
-    )
     pairs = row_per(
-        joined,
+        matched,
         "sensor",
         COUNTERPARTS,
         keep=KEY,
@@ -34,21 +37,25 @@ def sensor_pairs(ground: DataFrame, satellite: DataFrame) -> DataFrame:
     return without_nulls(pairs, ["ground", "satellite"])
 
 
-def calibration_lines(pairs: DataFrame) -> DataFrame:
-    """Per station and sensor, the least-squares line from the satellite value to the ground one.
-
-    ``rmse`` takes a second pass, because the shortcut through variances loses a good fit's digits.
-    """
-    by = ["station", "sensor"]
+def least_squares_lines(pairs: DataFrame) -> DataFrame:
+    """Per station and sensor, the line that leads from the satellite value to the ground one."""
     ground, satellite = F.col("ground"), F.col("satellite")
     slope = metrics.slope(ground, satellite)
-    lines = pairs.groupBy(*by).agg(
+    return pairs.groupBy("station", "sensor").agg(
         F.count("*").alias("n_pairs"),
         slope.alias("slope"),
         (F.avg(ground) - slope * F.avg(satellite)).alias("intercept"),
     )
-    residual = ground - F.col("intercept") - F.col("slope") * satellite
-    return pairs.join(lines, by).groupBy(*lines.columns).agg(metrics.rmse(residual).alias("rmse"))
+
+
+def calibration_lines(pairs: DataFrame) -> DataFrame:
+    """:func:`least_squares_lines` with each line's ``rmse``.
+
+    That takes a second pass, because the shortcut through variances loses a good fit's digits.
+    """
+    lines = least_squares_lines(pairs)
+    rmse = metrics.rmse(F.expr("ground - intercept - slope * satellite"))
+    return pairs.join(lines, ["station", "sensor"]).groupBy(*lines.columns).agg(rmse.alias("rmse"))
 
 
 def shifted_correlations(

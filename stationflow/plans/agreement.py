@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.metrics import error_summary, rmse
-from stationflow.operators import agreement
+from stationflow.operators import agreement, corrections, fusion
 from stationflow.operators.anomalies import DAYTIME_DROPOUT
 from stationflow.operators.reshape import collapse
-from stationflow.schemas import KEY
+from stationflow.schemas import KEY, PER_STATION
 from stationflow.sources import ground, inputs, satellite
 
 _KJ_PER_WATT_HOUR = 3.6
@@ -15,7 +15,7 @@ _KJ_PER_WATT_HOUR = 3.6
 
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far satellite weather lies above the ground sensors that it stands in for."""
-    pairs = agreement.sensor_pairs(*inputs.readings(spark, data_dir))
+    pairs = _sensor_pairs(spark, data_dir)
     return pairs.groupBy("station", "sensor").agg(
         F.count("*").alias("n_pairs"), *error_summary(F.col("satellite") - F.col("ground"))
     )
@@ -26,7 +26,7 @@ def calibrate_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
 
     There is no line where the satellite values do not vary.
     """
-    return agreement.calibration_lines(agreement.sensor_pairs(*inputs.readings(spark, data_dir)))
+    return agreement.calibration_lines(_sensor_pairs(spark, data_dir))
 
 
 def clock_offset_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +55,19 @@ def radiation_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
             rmse(modelled - measured).alias("rmse"),
         )
     )
+
+
+def fuse_corrected_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-station fused table, with the faults that these checks find put right first.
+
+    Impossible ground values are erased, clocks that are clearly off are set to the satellite's,
+    and satellite values pass through the station's calibration line before they fill a gap.
+    """
+    ground_readings, satellite_readings = inputs.readings(spark, data_dir)
+    hours = corrections.corrected_ground(ground_readings, satellite_readings)
+    aligned = fusion.align(hours, satellite_readings, PER_STATION)
+    return fusion.close_gaps(corrections.calibrate_fallbacks(aligned), PER_STATION)
+
+
+def _sensor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agreement.sensor_pairs(agreement.matched_means(*inputs.readings(spark, data_dir)))

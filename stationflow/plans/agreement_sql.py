@@ -1,10 +1,25 @@
 """What the jobs that compare the sources return, in DuckDB SQL."""
 
-from stationflow.plans.cleaning_sql import GROUND, SATELLITE, means
-from stationflow.plans.ingest_sql import GROUND_SENSOR_ARCHIVE, INGEST_SATELLITE, each
+from stationflow.operators.plausibility import PHYSICAL_LIMITS
+from stationflow.plans.cleaning_sql import GROUND, SATELLITE, aligned, gap_free, pooled_by
+from stationflow.plans.ingest_sql import GROUND_SENSOR_ARCHIVE, INGEST_SATELLITE
+from stationflow.plans.sql_text import ERROR_SIZES, each, means
 from stationflow.schemas import COUNTERPARTS, MEASURES, SENSORS
 
-ERROR_SIZES = "avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse"
+
+def _correlations(ground_means: str) -> str:
+    return f"""
+        WITH g AS (
+            SELECT station, air_temp AS y, ts, unnest(range(-12, 13))::INT AS shift_hours
+            FROM ({ground_means})
+        ),
+        s AS (SELECT station, ts, sat_air_temp AS x FROM ({means(SATELLITE, MEASURES)}))
+        SELECT g.station, shift_hours, count(*) AS n_pairs,
+            if(least(max(x) - min(x), max(y) - min(y)) >= 1e-6, corr(x, y), NULL) AS correlation
+        FROM g JOIN s ON s.station = g.station AND s.ts = g.ts - to_hours(shift_hours)
+        WHERE x + y IS NOT NULL GROUP BY ALL
+    """
+
 
 TRUSTED_MEANS = means(
     f"SELECT * REPLACE ({each('nullif($, -9999) AS $', SENSORS)}) FROM ({GROUND})", SENSORS
@@ -36,17 +51,7 @@ CALIBRATE_SATELLITE = f"""
     FROM fitted GROUP BY station, sensor, slope, intercept
 """
 
-CLOCK_OFFSET_CHECK = f"""
-    WITH shifted AS (
-        SELECT station, air_temp AS y, ts, unnest(range(-12, 13))::INT AS shift_hours
-        FROM ({TRUSTED_MEANS})
-    ),
-    modelled AS (SELECT station, ts, sat_air_temp AS x FROM ({means(SATELLITE, MEASURES)}))
-    SELECT g.station, shift_hours, count(*) AS n_pairs,
-        if(least(max(x) - min(x), max(y) - min(y)) >= 1e-6, corr(x, y), NULL) AS correlation
-    FROM shifted g JOIN modelled s ON s.station = g.station AND s.ts = g.ts - to_hours(shift_hours)
-    WHERE x + y IS NOT NULL GROUP BY ALL
-"""
+CLOCK_OFFSET_CHECK = _correlations(TRUSTED_MEANS)
 
 RADIATION_CROSSCHECK = f"""
     WITH measured AS (
@@ -58,3 +63,33 @@ RADIATION_CROSSCHECK = f"""
     FROM measured JOIN ({means(INGEST_SATELLITE, ["ghi"])}) USING (station, ts)
     WHERE hour(ts) BETWEEN 7 AND 17 AND watts + ghi IS NOT NULL GROUP BY station
 """
+
+_PLAUSIBLE = ", ".join(
+    f"if({name} BETWEEN {lowest} AND {highest}, {name}, NULL) AS {name}"
+    for name, (lowest, highest) in PHYSICAL_LIMITS.items()
+)
+
+_CALIBRATED = """
+    if(regr_count($, sat_$) OVER own >= 48
+           AND max(sat_$ + 0 * $) OVER own - min(sat_$ + 0 * $) OVER own >= 1e-6,
+       regr_intercept($, sat_$) OVER own + regr_slope($, sat_$) OVER own * sat_$, sat_$) AS sat_$
+"""
+
+FUSE_CORRECTED_SOURCES = f"""
+    WITH plausible AS (SELECT * REPLACE ({_PLAUSIBLE}) FROM ground_readings),
+    offsets AS (
+        SELECT station, arg_max(shift_hours, correlation) AS ahead
+        FROM ({_correlations(means("FROM plausible", SENSORS))}) WHERE n_pairs >= 48
+        GROUP BY station HAVING max(correlation) - max(correlation) FILTER (shift_hours = 0) >= 0.1
+    ),
+    on_time AS (
+        SELECT * REPLACE (ts - to_hours(coalesce(ahead, 0)) AS ts), station AS pool
+        FROM plausible LEFT JOIN offsets USING (station)
+    ),
+    calibrated AS (
+        SELECT * REPLACE ({each(_CALIBRATED, COUNTERPARTS)})
+        FROM ({aligned("FROM on_time", pooled_by(SATELLITE, "station"))})
+        WINDOW own AS (PARTITION BY station)
+    )
+    SELECT * EXCLUDE (pool) FROM ({gap_free("FROM calibrated")})
+"""

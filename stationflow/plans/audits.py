@@ -1,11 +1,11 @@
-"""Jobs that measure how much repairing and filling change the data."""
+"""Jobs that measure what averaging, repairing and filling do to the data."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.clock import clock_time
 from stationflow.functions.metrics import error_sizes, error_summary
-from stationflow.operators import anomalies, fusion, provenance
+from stationflow.operators import anomalies, fusion, plausibility, provenance
 from stationflow.operators.agreement import trusted_means
 from stationflow.operators.interpolation import estimate_from_neighbours
 from stationflow.operators.reshape import collapse, row_per, union_all
@@ -14,6 +14,16 @@ from stationflow.schemas import COUNTERPARTS, KEY, PER_STATION, POOLED, SENSORS,
 from stationflow.sources import inputs
 
 
+def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors that give physically impossible values, which fusion would take as true."""
+    return plausibility.implausible_values(inputs.ground_readings(spark, data_dir))
+
+
+def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors whose repeated readings of one hour disagree, which their mean would hide."""
+    return plausibility.conflicts(inputs.ground_readings(spark, data_dir), SENSORS)
+
+
 def anomaly_mask_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the anomalies, and the rows that pooled and per-station masking erase with them."""
     return anomalies.mask_audit(inputs.satellite_readings(spark, data_dir))

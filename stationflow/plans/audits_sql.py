@@ -1,6 +1,7 @@
 """What the audit jobs return, in DuckDB SQL."""
 
-from stationflow.plans.agreement_sql import ERROR_SIZES, TRUSTED_MEANS
+from stationflow.operators.plausibility import PHYSICAL_LIMITS
+from stationflow.plans.agreement_sql import TRUSTED_MEANS
 from stationflow.plans.cleaning_sql import (
     FUSE_SOURCES,
     FUSE_SOURCES_PER_STATION,
@@ -8,10 +9,9 @@ from stationflow.plans.cleaning_sql import (
     IS_ANOMALY,
     SATELLITE,
     aligned,
-    means,
     pooled_by,
 )
-from stationflow.plans.ingest_sql import each
+from stationflow.plans.sql_text import ERROR_SIZES, each, means
 from stationflow.schemas import COUNTERPARTS, FUSED_VALUES, SENSORS
 
 
@@ -35,6 +35,26 @@ def _cells(name: str) -> str:
     """
 
 
+IMPLAUSIBLE_READINGS = " UNION ALL ".join(
+    f"""
+    SELECT station, '{name}' AS sensor, count(*) AS n_values, min({name}) AS lowest,
+        max({name}) AS highest, min(ts) AS first_ts, max(ts) AS last_ts
+    FROM ({GROUND}) WHERE {name} < {lowest} OR {name} > {highest} GROUP BY station
+    """
+    for name, (lowest, highest) in PHYSICAL_LIMITS.items()
+)
+
+CONFLICTING_READINGS = f"""
+    WITH disputed AS (
+        SELECT station, sensor, max(v) - min(v) AS spread
+        FROM ({GROUND}) UNPIVOT (v FOR sensor IN ({each("$", SENSORS)}))
+        WHERE ts IS NOT NULL GROUP BY station, sensor, ts HAVING count(DISTINCT v) > 1
+    )
+    SELECT station, sensor, count(*) AS n_times, avg(spread) AS mean_spread,
+        max(spread) AS max_spread
+    FROM disputed GROUP BY ALL
+"""
+
 ANOMALY_MASK_AUDIT = f"""
     WITH flagged AS (
         SELECT ts, {IS_ANOMALY} AS is_anomaly,

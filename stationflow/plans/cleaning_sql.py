@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from stationflow.plans.ingest_sql import each
+from stationflow.plans.sql_text import each, means
 from stationflow.schemas import (
     COORDINATES,
     COUNTERPARTS,
@@ -23,14 +23,6 @@ SATELLITE = f"""
 IS_ANOMALY = "coalesce(hour(ts) BETWEEN 7 AND 17 AND ghi < 10, false)"
 
 
-def means(rows: str, columns: Sequence[str], keys: str = "station, ts") -> str:
-    """The columns' means per key, without the rows that have no time."""
-    return f"""
-        SELECT {keys}, {each("avg($) AS $", columns)} FROM ({rows})
-        WHERE ts IS NOT NULL GROUP BY {keys}
-    """
-
-
 def pooled_by(rows: str, pool: str) -> str:
     """The rows with the column ``pool``."""
     return f"SELECT *, {pool} AS pool FROM ({rows})"
@@ -72,14 +64,13 @@ def aligned(ground: str, satellite: str) -> str:
     """
 
 
-def fused(ground: str, satellite: str) -> str:
-    """The gap-free table of both sources, with its ``pool``."""
+def gap_free(aligned_rows: str) -> str:
+    """The fused table of aligned sources, with its ``pool``."""
     values = [
         f"coalesce({name}, {COUNTERPARTS.get(name, 'NULL')}) AS {name}" for name in FUSED_VALUES
     ]
     imputed = f"""
-        SELECT station, ts, pool, latitude, longitude, {", ".join(values)}
-        FROM ({aligned(ground, satellite)})
+        SELECT station, ts, pool, latitude, longitude, {", ".join(values)} FROM ({aligned_rows})
     """
     return f"""
         SELECT * FROM ({interpolated(imputed, FUSED_VALUES, copy_later=True)})
@@ -89,7 +80,7 @@ def fused(ground: str, satellite: str) -> str:
 
 def fused_by(pool: str, ground: str = GROUND, satellite: str = SATELLITE) -> str:
     """The gap-free table, with pools named by an expression."""
-    rows = fused(pooled_by(ground, pool), pooled_by(satellite, pool))
+    rows = gap_free(aligned(pooled_by(ground, pool), pooled_by(satellite, pool)))
     return f"SELECT * EXCLUDE (pool) FROM ({rows})"
 
 

@@ -1,7 +1,7 @@
 """What the coverage jobs return, in DuckDB SQL."""
 
 from stationflow.plans.cleaning_sql import GROUND
-from stationflow.plans.ingest_sql import each
+from stationflow.plans.sql_text import each
 from stationflow.schemas import SENSORS
 
 SENSOR_HOURS = f"""

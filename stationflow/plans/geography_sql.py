@@ -1,6 +1,7 @@
 """What the neighbourhood jobs return, in DuckDB SQL that simply measures every pair of stations."""
 
-from stationflow.plans.cleaning_sql import GROUND, SATELLITE, fused, means
+from stationflow.plans.cleaning_sql import GROUND, SATELLITE, aligned, gap_free
+from stationflow.plans.sql_text import means
 
 DISTANCES = """
     SELECT a.station, b.station AS other, round(2 * 6371 * asin(sqrt(least(1,
@@ -49,5 +50,6 @@ STATION_REGIONS = f"""
 
 FUSE_SOURCES_PER_REGION = f"""
     WITH regions AS ({STATION_REGIONS})
-    SELECT * RENAME (pool AS region_code) FROM ({fused(_by_region(GROUND), _by_region(SATELLITE))})
+    SELECT * RENAME (pool AS region_code)
+    FROM ({gap_free(aligned(_by_region(GROUND), _by_region(SATELLITE)))})
 """

@@ -1,18 +1,12 @@
 """What the loading jobs return, in DuckDB SQL over views named like the input tables."""
 
-from collections.abc import Iterable
-
 from stationflow.functions.fields import MISSING_TOKENS
+from stationflow.plans.sql_text import each
 from stationflow.schemas import SENSORS
 from stationflow.sources.ground import ALL_SENSORS, FIELDS
 from stationflow.sources.satellite import MEASURE_HEADERS, TIME_HEADERS
 
 
-def each(template: str, columns: Iterable[str], separator: str = ", ") -> str:
-    """The template once per column, which takes the place of ``$``."""
-    return separator.join(template.replace("$", name) for name in columns)
-
-
 def missing(field: str) -> str:
     """Whether a field is missing."""
     return f"(coalesce({field}, '') IN {MISSING_TOKENS})"

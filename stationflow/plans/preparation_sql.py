@@ -1,14 +1,8 @@
 """What the preparation jobs return, in DuckDB SQL."""
 
 from stationflow.operators.features import HISTORY, History
-from stationflow.plans.cleaning_sql import (
-    FUSE_SOURCES,
-    FUSE_SOURCES_PER_STATION,
-    GROUND,
-    SATELLITE,
-    means,
-)
-from stationflow.plans.ingest_sql import each
+from stationflow.plans.cleaning_sql import FUSE_SOURCES, FUSE_SOURCES_PER_STATION, GROUND, SATELLITE
+from stationflow.plans.sql_text import each, means
 from stationflow.schemas import IRRADIANCE, SENSORS
 
 STATION_WINDOWS = """

@@ -1,7 +1,8 @@
 """What the profiling jobs return, in DuckDB SQL, and the exact figures behind the estimates."""
 
 from stationflow.plans.cleaning_sql import GROUND, SATELLITE
-from stationflow.plans.ingest_sql import GROUND_HEADERS, GROUND_LINES, each, missing
+from stationflow.plans.ingest_sql import GROUND_HEADERS, GROUND_LINES, missing
+from stationflow.plans.sql_text import each
 from stationflow.schemas import GROUND_READINGS, IRRADIANCE, SATELLITE_READINGS, SENSORS
 
 

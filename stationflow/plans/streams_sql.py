@@ -1,8 +1,9 @@
 """What the streaming jobs' tables hold once everything has arrived, in DuckDB SQL."""
 
-from stationflow.plans.cleaning_sql import DETECT_ANOMALIES, GROUND, KNOWN_SENSORS, SATELLITE, means
-from stationflow.plans.ingest_sql import LOADED_GROUND_LINES, LOADED_SATELLITE_LINES, each
+from stationflow.plans.cleaning_sql import DETECT_ANOMALIES, GROUND, KNOWN_SENSORS, SATELLITE
+from stationflow.plans.ingest_sql import LOADED_GROUND_LINES, LOADED_SATELLITE_LINES
 from stationflow.plans.preparation_sql import STATION_WINDOWS, row_history
+from stationflow.plans.sql_text import each, means
 from stationflow.schemas import COUNTERPARTS, MEASURES, SENSORS
 from stationflow.streaming.features import WEATHER, WEATHER_HISTORY
 

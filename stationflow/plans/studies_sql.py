@@ -1,7 +1,7 @@
 """What the two baselines return, in DuckDB SQL. The other studies fit models."""
 
-from stationflow.plans.agreement_sql import ERROR_SIZES
 from stationflow.plans.preparation_sql import TRAINING_DATASET, TRAINING_DATASET_PER_STATION
+from stationflow.plans.sql_text import ERROR_SIZES
 
 PERSISTENCE_BASELINE = f"""
     WITH guesses AS (

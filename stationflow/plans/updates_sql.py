@@ -1,8 +1,9 @@
 """What the updating jobs return on a first run, in DuckDB SQL that builds everything anew."""
 
-from stationflow.plans.cleaning_sql import GROUND, SATELLITE, fused_by, means
-from stationflow.plans.ingest_sql import LOADED_GROUND_LINES, LOADED_SATELLITE_LINES, each
+from stationflow.plans.cleaning_sql import GROUND, SATELLITE, fused_by
+from stationflow.plans.ingest_sql import LOADED_GROUND_LINES, LOADED_SATELLITE_LINES
 from stationflow.plans.preparation_sql import TRAINING_DATASET_PER_STATION, training_set
+from stationflow.plans.sql_text import each, means
 from stationflow.schemas import MEASURES, SENSORS
 
 _OUTCOME = """

@@ -70,19 +70,20 @@ def publish_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder, which outlives any executor.
+    """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
 
-    It lies in ``spark.checkpoint.dir``. Only a single-machine session may leave that unset.
+    Only a single-machine session may leave that unset. It then gets a temporary folder.
     """
     context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = f"file:{tempfile.mkdtemp(prefix='stationflow-')}"
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share")
-            folder = tempfile.mkdtemp(prefix="stationflow-")
         context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    file_system, location = _locate(spark, folder)
+    return file_system.makeQualified(location).toString()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -85,6 +85,7 @@ def sunny_network(stations: Iterable[str], first: datetime, hours: int) -> dict[
             cloud = dice.randrange(8)
             sun = max(0.0, math.sin((ts.hour - 6) * math.pi / 12)) * (1000 - 90 * cloud)
             weather = {name: round(dice.uniform(10, 30), 1) for name in schemas.SENSORS}
+            weather["pressure"] += 980
             modelled = {other: weather[own] + 1 for own, other in schemas.COUNTERPARTS.items()}
             light = {"ghi": sun, "dni": 0.8 * sun, "dhi": 0.3 * sun, "cloud_type": cloud}
             ground.append(reading(station, ts, **weather))
