@@ -44,7 +44,7 @@ class Forest:
 
 # The forest that is saved for production, and a lighter one for studies that fit many.
 FULL_FOREST = Forest()
-LIGHT_FOREST = Forest(trees=20, features_per_split="onethird")
+LIGHT_FOREST = Forest(trees=12, features_per_split="onethird")
 
 
 def fit_forest(
