@@ -66,7 +66,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("stationflow").setLevel(logging.INFO)
 
-    spark = get_session()
+    # Forests outgrow the default heap. Under spark-submit, the heap is already set and stays.
+    spark = get_session(settings={"spark.driver.memory": "8g"})
     try:
         result = job(spark, **options)
     except (MissingInputError, NoTrainingRowsError) as error:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stationflow.models import small_trees
 from stationflow.operators.features import MODEL_FEATURES
+from stationflow.operators.lookup import Lookup
 from stationflow.schemas import KEY, TARGETS
 
 # Executors then need not have this package installed.
@@ -62,7 +63,8 @@ def fit_per_station(
             for tree in small_trees.grow_trees(x, shard[target].to_numpy(), count, depth, seed)
         )
 
-    shards = _deal(train.selectExpr(*KEY, *targets, *features), settings.rows_per_shard)
+    counts = _shard_counts(train, settings.rows_per_shard)
+    shards = _deal(train.selectExpr(*KEY, *targets, *features), counts)
     return shards.groupBy("station", "n_rows", "n_shards", "shard").applyInPandas(fit, _TREES)
 
 
@@ -85,18 +87,16 @@ def predict_per_station(
         return pd.concat(scored) if scored else pd.DataFrame()
 
     every_shard = F.expr("explode(sequence(0, n_shards - 1))")
-    copies = trees.join(_shard_counts(rows, rows_per_shard), "station")
-    copies = copies.withColumn("shard", every_shard).groupBy("station", "shard")
-    shards = _deal(rows, rows_per_shard).groupBy("station", "shard")
-    return shards.cogroup(copies).applyInPandas(score, _ESTIMATES)
+    counts = _shard_counts(rows, rows_per_shard)
+    copies = counts.attach(trees).withColumn("shard", every_shard).drop("n_rows", "n_shards")
+    shards = _deal(rows, counts).groupBy("station", "shard")
+    return shards.cogroup(copies.groupBy("station", "shard")).applyInPandas(score, _ESTIMATES)
 
 
-def _shard_counts(rows: DataFrame, rows_per_shard: int) -> DataFrame:
-    return rows.groupBy("station").agg(
-        F.count("*").alias("n_rows"), F.ceil(F.count("*") / rows_per_shard).alias("n_shards")
-    )
+def _shard_counts(rows: DataFrame, rows_per_shard: int) -> Lookup:
+    sizes = rows.groupBy("station").agg(F.count("*").alias("n_rows"))
+    return Lookup(sizes.withColumn("n_shards", F.ceil(F.col("n_rows") / rows_per_shard)))
 
 
-def _deal(rows: DataFrame, rows_per_shard: int) -> DataFrame:
-    counted = rows.join(_shard_counts(rows, rows_per_shard), "station")
-    return counted.withColumn("shard", F.pmod(F.xxhash64("ts"), "n_shards"))
+def _deal(rows: DataFrame, counts: Lookup) -> DataFrame:
+    return counts.attach(rows).withColumn("shard", F.pmod(F.xxhash64("ts"), "n_shards"))

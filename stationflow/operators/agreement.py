@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from stationflow.functions import metrics
 from stationflow.functions.clock import DAY, HOUR, span_number, ticks, ticks_in
 from stationflow.functions.values import without_logger_fault
+from stationflow.operators.lookup import Lookup
 from stationflow.operators.reshape import collapse, row_per, without_nulls
 from stationflow.schemas import COUNTERPARTS, KEY
+from stationflow.sources.storage import materialize
 
 
 def trusted_means(ground: DataFrame, sensors: Iterable[str]) -> DataFrame:
@@ -53,9 +55,10 @@ def calibration_lines(pairs: DataFrame) -> DataFrame:
 
     That takes a second pass, because the shortcut through variances loses a good fit's digits.
     """
-    lines = least_squares_lines(pairs)
+    pairs = materialize(pairs.drop("ts"), "pairs")
+    lines = Lookup(least_squares_lines(pairs), ["station", "sensor"])
     rmse = metrics.rmse(F.expr("ground - intercept - slope * satellite"))
-    return pairs.join(lines, ["station", "sensor"]).groupBy(*lines.columns).agg(rmse.alias("rmse"))
+    return lines.attach(pairs).groupBy(lines.table.columns).agg(rmse.alias("rmse"))
 
 
 def shifted_correlations(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.clock import HOUR, interval
 from stationflow.operators.agreement import least_squares_lines, sensor_pairs, shifted_correlations
+from stationflow.operators.lookup import Lookup
 from stationflow.operators.plausibility import erase_implausible
 from stationflow.operators.reshape import collapse
 from stationflow.schemas import COORDINATES, COUNTERPARTS, SENSORS
@@ -19,9 +20,9 @@ MIN_CORRELATION_GAIN = 0.1
 def corrected_ground(ground: DataFrame, satellite: DataFrame) -> DataFrame:
     """The ground station-hours without impossible values, and on the satellite's clock."""
     hours = materialize(collapse(erase_implausible(ground), [*COORDINATES, *SENSORS]), "hours")
-    offsets = materialize(clock_offsets(hours, satellite), "offsets")
+    offsets = Lookup(clock_offsets(hours, satellite))
     true_time = F.col("ts") - F.zeroifnull("shift_hours") * interval(HOUR)
-    return hours.join(offsets, "station", "left").withColumn("ts", true_time).drop("shift_hours")
+    return offsets.attach(hours, "left").withColumn("ts", true_time).drop("shift_hours")
 
 
 def clock_offsets(ground: DataFrame, satellite: DataFrame) -> DataFrame:
@@ -52,5 +53,5 @@ def calibrate_fallbacks(aligned: DataFrame) -> DataFrame:
         other: F.expr(f"coalesce({own}_intercept + {own}_slope * {other}, {other})")
         for own, other in COUNTERPARTS.items()
     }
-    joined = aligned.join(materialize(per_station, "lines"), "station", "left")
+    joined = Lookup(per_station).attach(aligned, "left")
     return joined.withColumns(calibrated).selectExpr(*aligned.columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.geo import chord_km, grid_cell, position
 from stationflow.operators.components import connected_components
+from stationflow.operators.lookup import Lookup
 from stationflow.operators.neighbours import nearest_offer
 from stationflow.schemas import COORDINATES
 from stationflow.sources.storage import materialize
@@ -39,9 +40,9 @@ def find_regions(stations: DataFrame, link_km: float = LINK_KM) -> DataFrame:
     )
 
 
-def with_region(readings: DataFrame, regions: DataFrame) -> DataFrame:
+def with_region(readings: DataFrame, regions: Lookup) -> DataFrame:
     """Add ``region_code``. A station that has no region is one of its own."""
-    joined = readings.join(regions, "station", "left")
+    joined = regions.attach(readings, "left")
     return joined.withColumn("region_code", F.coalesce("region_code", "station"))
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators.fusion import fuse
+from stationflow.operators.lookup import Lookup
 from stationflow.operators.neighbours import borrow_from_nearest
 from stationflow.operators.regions import LINK_KM, find_regions, with_region
 from stationflow.schemas import COUNTERPARTS, PER_REGION, SENSORS
 from stationflow.sources import inputs
-from stationflow.sources.storage import materialize
 
 
 def fill_from_nearest_station(
@@ -34,6 +34,6 @@ def fuse_sources_per_region(
     spark: SparkSession, data_dir: str, link_km: float = LINK_KM
 ) -> DataFrame:
     """Run the pooled repair and fusion for all regions at once, each on its own stations."""
-    regions = materialize(find_regions(inputs.stations(spark, data_dir), link_km), "regions")
+    regions = Lookup(find_regions(inputs.stations(spark, data_dir), link_km))
     ground, satellite = (with_region(df, regions) for df in inputs.readings(spark, data_dir))
     return fuse(ground, satellite, PER_REGION)

@@ -9,6 +9,7 @@ from stationflow.operators.features import add_features
 from stationflow.operators.splits import SPLITS, label_splits, rows_of, summarize_splits
 from stationflow.schemas import IRRADIANCE, PER_STATION, POOLED
 from stationflow.sources import inputs
+from stationflow.sources.storage import scratch_scope
 from stationflow.sources.tables import Workspace
 
 FEATURES = "features"
@@ -19,8 +20,9 @@ def build_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Lags count rows, not hours, and each station loses its first 24 rows to them.
     """
-    features = datasets.feature_table(*inputs.readings(spark, data_dir))
-    return store_features(Workspace.at(spark, output_dir), features).drop("split")
+    with scratch_scope():
+        features = datasets.feature_table(*inputs.readings(spark, data_dir))
+        return store_features(Workspace.at(spark, output_dir), features).drop("split")
 
 
 def clock_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,7 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_splits(datasets.training_set(*inputs.readings(spark, data_dir)))
 
 
+@scratch_scope()
 def prepare(
     workspace: Workspace, ground: DataFrame, satellite: DataFrame, pool: Sequence[str] = POOLED
 ) -> DataFrame:
@@ -60,6 +63,7 @@ def prepare(
     return dataset
 
 
+@scratch_scope()
 def ensure_splits(workspace: Workspace, data_dir: str, pool: Sequence[str] = POOLED) -> DataFrame:
     """The stored splits. If there are none yet, they are first built from the archives."""
     if workspace.has(FEATURES):

@@ -4,12 +4,15 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class MissingInputError(FileNotFoundError):
     """A folder, table or model that a job needs is not there."""
@@ -104,6 +107,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return WorkingTable(df, label).rows
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is materialized in a block when it ends. Its result must be stored by then."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` in the shared folder, keeping its partitions as they are."""
     shared_folder(df.sparkSession)
@@ -123,23 +134,27 @@ class WorkingTable:
     """The state of a loop, materialized after every step without piling up on disk."""
 
     def __init__(self, df: DataFrame, label: str) -> None:
-        self._folder = scratch_folder(df.sparkSession, label)
-        self._step = 0
+        self._spark, self._step = df.sparkSession, 0
+        self._folder = scratch_folder(self._spark, label)
+        if removals := _scope.get():
+            removals.callback(self._remove)
         self.rows = self._store(df)
 
     def advance(self, df: DataFrame) -> None:
         """Make ``df`` the new ``rows``. Anything derived from the old ones becomes unreadable."""
-        file_system, outdated = _locate(df.sparkSession, self._path())
         self._step += 1
         self.rows = self._store(df)
-        file_system.delete(outdated, True)
-
-    def _path(self) -> str:
-        return join(self._folder, f"step-{self._step}")
+        self._remove(f"step-{self._step - 1}")
 
     def _store(self, df: DataFrame) -> DataFrame:
-        df.write.parquet(self._path())
-        return df.sparkSession.read.schema(df.schema).parquet(self._path())
+        path = join(self._folder, f"step-{self._step}")
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def _remove(self, *names: str) -> None:
+        """Remove all or part of the folder that this table made for itself."""
+        file_system, location = _locate(self._spark, join(self._folder, *names))
+        file_system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):

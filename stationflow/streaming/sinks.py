@@ -17,6 +17,8 @@ def checkpointed(stream: DataFrame, workspace: Workspace, name: str) -> DataStre
 def is_new(table: MonthlyTable, batch_id: int) -> bool:
     """Whether a batch has yet to be applied. A table records its last batch with the rows."""
     applied = table.progress
+    if applied is not None and batch_id < applied:
+        raise RuntimeError(f"The checkpoint is at batch {batch_id}, but its table at {applied}")
     return applied is None or batch_id > applied
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stationflow.sources import storage
+from stationflow.sources.tables import Workspace
 from tests.builders import frame
 
 JANUARY, FEBRUARY = datetime(2024, 1, 31, 23), datetime(2024, 2, 1)
@@ -18,6 +19,10 @@ def rows(spark, *values):
     return frame(spark, values, "ts timestamp_ntz, v int")
 
 
+def folder_of(stored: DataFrame) -> Path:
+    return Path(urlparse(stored.inputFiles()[0]).path).parent
+
+
 def append(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return stored.unionByName(changes)
 
@@ -39,11 +44,21 @@ def test_a_working_table_keeps_only_its_latest_step(spark):
     table = storage.WorkingTable(spark.range(1), "counter")
     for _ in range(2):
         table.advance(table.rows.selectExpr("id + 1 AS id"))
-    folder = Path(urlparse(table.rows.inputFiles()[0]).path).parent
+    folder = folder_of(table.rows)
     assert table.rows.collect() == [(2,)]
     assert list(folder.parent.iterdir()) == [folder]
 
 
+def test_a_scope_removes_its_scratch_tables_but_no_results(spark):
+    earlier = storage.materialize(spark.range(1), "earlier")
+    with storage.scratch_scope():
+        passing = storage.materialize(earlier, "passing")
+        result = Workspace.at(spark).write("result", passing)
+    later = storage.materialize(result, "later")
+    assert not folder_of(passing).exists()
+    assert earlier.count() == result.count() == later.count() == 1
+
+
 def test_a_note_is_never_overwritten(spark, tmp_path):
     path = str(tmp_path / "note")
     storage.publish_note(spark, path, "first")

@@ -13,6 +13,7 @@ from stationflow.sources.monthly import MonthlyTable
 from stationflow.sources.tables import Workspace
 from stationflow.streaming import features, ingest
 from stationflow.streaming.replay import catch_up
+from stationflow.streaming.sinks import is_new
 from tests import builders
 from tests.builders import at, frame, ground_line, ground_text, reading, write_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -48,6 +49,14 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(
     assert_same_rows(run(spark, shuffled_dir, workspace.root), expected)
 
 
+def test_a_checkpoint_older_than_its_table_is_refused(spark, workspace):
+    table = workspace.monthly("hours")
+    table.replace(frame(spark, [], "ts timestamp_ntz"), progress=5)
+    assert not is_new(table, 5) and is_new(table, 6)
+    with pytest.raises(RuntimeError, match="checkpoint is at batch 0"):
+        is_new(table, 0)
+
+
 def test_a_late_anomaly_joins_two_episodes(spark, tmp_path):
     arrivals = {8: 0, 10: 1, 9: 2, 11.5: 0}
     rows = [reading("A", at(hour), ghi=wave, loaded_at=at(wave)) for hour, wave in arrivals.items()]

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from stationflow.operators import refresh
+from stationflow.operators.lookup import Lookup
 from stationflow.plans import preparation_sql, updates, updates_sql
 from stationflow.schemas import GROUND_READINGS, MEASURES, SATELLITE_READINGS, SENSORS
 from stationflow.sources import storage
@@ -43,9 +44,9 @@ def test_a_refresh_restarts_at_the_last_settled_hour(spark):
     points = refresh.restart_points(
         frame(spark, tables["ground_readings"], GROUND_READINGS),
         frame(spark, tables["satellite_readings"], SATELLITE_READINGS),
-        frame(spark, changed, "station string, first_new_ts timestamp_ntz"),
+        Lookup(frame(spark, changed, "station string, first_new_ts timestamp_ntz")),
     )
-    assert sorted(points.collect()) == [
+    assert sorted(points.drop("first_new_ts").collect()) == [
         ("LONG", at(34), at(57)),
         ("NEW", None, None),
         ("SHORT", None, None),
