@@ -7,10 +7,11 @@ can still hold its nearest donor, until those are sparse too.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.geo import AXES, great_circle_km, grid_cell, position
+from stationflow.operators.lookup import Lookup
 from stationflow.operators.reshape import collapse, union_all
 from stationflow.schemas import COORDINATES, KEY
 from stationflow.sources.storage import materialize
@@ -76,17 +77,20 @@ def nearest_offer(
 
     pairs = []
     while True:
-        spots, donors = (df.withColumn("cell", grid_cell(side)) for df in (spots, donors))
-        crowded = spots.groupBy("cell").count().where(F.col("count") > max_spots_per_cell)
-        if side < _SLACK_KM or crowded.isEmpty():
-            pairs.append(_compare(leads, donors, on))
+        spots, donors = (df.withColumn("cell", _key(grid_cell(side))) for df in (spots, donors))
+        is_crowded = (F.count("*") > max_spots_per_cell) & F.lit(side > _SLACK_KM)
+        occupied = Lookup(spots.groupBy("cell").agg(is_crowded.alias("is_crowded")), ["cell"])
+        leads = occupied.attach(leads)
+        pairs.append(_compare(leads.where("NOT is_crowded"), donors, on))
+        if occupied.table.where("is_crowded").isEmpty():
             break
-        crowded = materialize(crowded, "crowded")
-        pairs.append(_compare(leads, donors.join(crowded, "cell", "left_anti"), on))
-        spots = materialize(spots.join(crowded, "cell", "left_semi"), "spots")
-        donors = materialize(donors.join(crowded, "cell", "left_semi"), "donors")
+        spots, donors = (
+            materialize(occupied.attach(df).where("is_crowded").drop("is_crowded"), "crowd")
+            for df in (spots, donors)
+        )
         side /= _SUBDIVISION
-        leads = materialize(_promising_parts(leads, donors, on, side, radius_km), "leads")
+        parts = _promising_parts(leads.where("is_crowded"), donors, on, side, radius_km)
+        leads = materialize(parts, "leads")
 
     return (
         union_all(pairs)
@@ -102,14 +106,20 @@ def _cells_in_reach(seekers: DataFrame, radius_km: float, side: float) -> DataFr
     for axis in AXES:
         lowest, highest = (F.floor((F.col(axis) + step) / side) for step in (-radius_km, radius_km))
         leads = leads.withColumn(f"cell_{axis}", F.explode(F.sequence(lowest, highest)))
-    return leads.select(*seekers.columns, F.array(*(f"cell_{axis}" for axis in AXES)).alias("cell"))
+    cell = F.array(*(f"cell_{axis}" for axis in AXES))
+    return leads.select(*seekers.columns, _key(cell).alias("cell"))
+
+
+def _key(cell: Column) -> Column:
+    """A short join key. Should two cells share one, that only adds candidates to be measured."""
+    return F.xxhash64(cell)
 
 
 def _promising_parts(
     leads: DataFrame, donors: DataFrame, on: Sequence[str], side: float, radius_km: float
 ) -> DataFrame:
     """Follow leads into smaller cells, except those wholly beyond another that has a donor."""
-    boxes = donors.groupBy(*on, "cell", grid_cell(side).alias("part")).agg(
+    boxes = donors.groupBy(*on, "cell", _key(grid_cell(side)).alias("part")).agg(
         *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in AXES for end in ("min", "max"))
     )
     nearest = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in AXES)
