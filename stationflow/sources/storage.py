@@ -83,7 +83,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = f"file:{tempfile.mkdtemp(prefix='stationflow-')}"
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     file_system, location = _locate(spark, folder)
     return file_system.makeQualified(location).toString()
@@ -115,12 +114,6 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` in the shared folder, keeping its partitions as they are."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the actions in a block. Lost parts are recomputed."""

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -15,8 +16,8 @@ from stationflow.models.per_station import StationForests, fit_per_station, pred
 from stationflow.models.rollout import roll_out
 from stationflow.operators.features import MODEL_FEATURES
 from stationflow.operators.splits import rows_of
-from stationflow.plans import preparation_sql
-from stationflow.schemas import IRRADIANCE
+from stationflow.plans import preparation_sql, studies
+from stationflow.schemas import IRRADIANCE, TARGETS
 from stationflow.sources.storage import MissingInputError, materialize
 from tests.builders import sunny_network, write_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -125,3 +126,15 @@ def test_a_long_record_is_fitted_and_scored_in_shards(train, validation):
     assert scored.select("station", "n_train").distinct().collect() == [("A", 30 * 24)]
     for row in evaluate(scored.drop("n_train"), train).collect():
         assert row.n_rows == 4 * 24 and row.rmse < row.baseline_rmse / 2
+
+
+def test_no_station_is_scored_by_a_model_that_saw_it(spark, awkward_dir, monkeypatch):
+    def recall_stations(train, _settings):
+        assert train.where("split != 'train'").isEmpty()
+        seen = ", ".join(f"'{row.station}'" for row in train.select("station").distinct().collect())
+        flags = ", ".join(f"double(station IN ({seen})) AS {t}_predicted" for t in TARGETS)
+        return SQLTransformer(statement=f"SELECT *, {flags} FROM __THIS__")
+
+    monkeypatch.setattr(studies, "fit_forest", recall_stations)
+    rows = studies.unseen_station_validation(spark, awkward_dir, folds=2).collect()
+    assert {(row.fold, row.predicted) for row in rows} == {(0, 0), (1, 0)}
