@@ -1,9 +1,20 @@
 """Each operator applied to its whole table in a data folder, with production settings."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import language, packing, quality, sentence_pieces, token_counts
+from stationflow.llm import (
+    jaccard_join,
+    language,
+    packing,
+    quality,
+    sentence_pieces,
+    surrogates,
+    token_counts,
+    vector_search,
+)
 from stationflow.llm.encoding import Vocabulary, tokenizer_file
 from stationflow.llm.piece_model import PieceModel
 from stationflow.llm.tables import is_held_out, read_table
@@ -15,6 +26,12 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 2
 SEQUENCE_LENGTH = 1024
 
+# Spark hides the values of settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.stationflow.surrogates.secret"
+TRIAL_KEY = "a public key, only for trying things out"
+
+log = logging.getLogger(__name__)
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with models of the documents that are not held out."""
@@ -24,6 +41,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data, and a list of those."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_entities(docs, surrogate_key(spark))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with trees fitted to the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out())
@@ -31,6 +54,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, linked by sharing 80% of their five-word shingles."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index = vector_search.build_index(embeddings)
+    return vector_search.search(index, embeddings.where("vec_id % 100 = 0"))
+
+
 def token_length_histogram(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
@@ -57,6 +92,14 @@ def sentence_piece_ids(
     return sentence_pieces.encode_pieces(read_table(spark, data_dir, "documents"), model)
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Without one, it warns and gives a key that all can know."""
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
+        return key
+    log.warning("%s is not set, so surrogates can be traced by guessing", SURROGATE_KEY_SETTING)
+    return TRIAL_KEY
+
+
 def vocabulary(path: str | None = None) -> Vocabulary:
     """The tokenizer in a file, by default the byte-level one."""
     return Vocabulary.from_file(path or tokenizer_file(BYTE_BPE_FILE))
