@@ -1,11 +1,12 @@
-"""Token ids from the ``tokenizers`` library, which is asked once for each distinct word.
+"""Token ids from the ``tokenizers`` library, which is asked once for each word of a batch.
 
 Most tokenizers never let a token reach from a word into the space after it. Cutting texts there
-changes no id, and as words repeat, it spares the library nine tenths of its work.
+changes no id, and as words repeat, it spares the library most of its work.
 """
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -13,15 +14,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stationflow.llm.arrays import binary_column, flat_bytes, offsets_of
+from stationflow.llm.arrays import binary_column, chunks, flat_bytes, offsets_of
 
 # Packed ids are little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_MAX_CACHE_BYTES = 96 << 20
-_BYTES_PER_CACHE_ENTRY = 160
+_BYTES_PER_CALL = 64 << 10
+_WORDS_PER_TEXT = 64
 
 
 class Ids(NamedTuple):
@@ -38,47 +40,70 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(folder, name)
 
 
-class CachingEncoder:
-    """Encodes batches within one task, and remembers a bounded number of words' ids."""
+class Encoder(NamedTuple):
+    """A library's way to ``encode`` a list of texts, and what may be done to call it less.
 
-    def __init__(
-        self, encode: Callable[[list[str]], Sequence[Sequence[int]]], by_word: bool
-    ) -> None:
-        self._encode, self._by_word = encode, by_word
-        self._known: dict[str, bytes] = {}
-        self._cache_bytes = 0
+    Texts are cut into words only if ``by_word``. Where tokens spell their text exactly,
+    ``token_bytes`` has each one's length, and many words are encoded as one text.
+    """
+
+    encode: Callable[[list[str]], Sequence[Sequence[int]]]
+    by_word: bool
+    token_bytes: np.ndarray | None
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[slice, Ids]]:
+        """The ids of each whole text, a few rows at a time. Null has none."""
+        words, parts = split_texts(texts, self.by_word)
+        packed = self.pack(words)
+        return ((part.rows, part.gather(packed)) for part in parts)
+
+    def pack(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
+        packed = [self._pack(words[rows]) for rows in chunks(words, _BYTES_PER_CALL)]
+        return pa.chunked_array(packed, pa.binary()).combine_chunks()
+
+    def _pack(self, words: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(words)
+        is_joined = np.zeros(len(offsets), bool)
+        if self.token_bytes is not None:
+            is_joined[1:-1] = _ends_word(data, offsets[1:-1])
+            is_joined[::_WORDS_PER_TEXT] = False
+        rows = self.encode(binary_column(data, offsets[~is_joined]).view(pa.string()).to_pylist())
+        ids = np.fromiter(chain.from_iterable(rows), ID_TYPE)
+        if self.token_bytes is None:
+            return binary_column(ids, offsets_of([len(row) for row in rows]))
+        return binary_column(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
 
-    def __call__(self, texts: pa.Array) -> Ids:
-        """The ids of each whole text. Null has none."""
-        return self.look_up(*self.split(texts))
 
-    def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The parts that are encoded one by one, and each text's offsets among them."""
-        data, offsets = flat_bytes(texts)
+class SplitTexts(NamedTuple):
+    """Some rows of a batch as ``codes`` into the batch's distinct words."""
+
+    rows: slice
+    codes: np.ndarray
+    offsets: np.ndarray
+
+    def gather(self, packed: pa.Array) -> Ids:
+        """The texts' ids, given each distinct word's."""
+        data, borders = flat_bytes(packed.take(self.codes))
+        return Ids(data.view(ID_TYPE), borders[self.offsets] // ID_TYPE.itemsize)
+
+
+def split_texts(texts: pa.Array, by_word: bool) -> tuple[pa.Array, list[SplitTexts]]:
+    """The distinct words, or else whole texts, of one or more rows, and where each occurs."""
+    slices, words, offsets = list(chunks(texts)), [], []
+    for rows in slices:
+        data, starts = flat_bytes(texts[rows])
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        if self._by_word:
-            is_cut[_word_ends(data)] = True
+        if by_word:
+            spaces = np.flatnonzero(data == ord(" "))
+            is_cut[spaces] = _ends_word(data, spaces)
+        is_cut[starts] = True
         cuts = np.flatnonzero(is_cut)
-        parts = binary_column(data, cuts).view(pa.string())
-        return parts.dictionary_encode(), np.searchsorted(cuts, offsets)
-
-    def look_up(self, parts: pa.DictionaryArray, offsets: np.ndarray) -> Ids:
-        """The ids of texts that were split."""
-        if self._cache_bytes > _MAX_CACHE_BYTES:
-            self._known, self._cache_bytes = {}, 0
-        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([part for part in distinct if part not in self._known])
-        packed = pa.array([self._known[part] for part in distinct], pa.large_binary())
-        data, borders = flat_bytes(packed.take(parts.indices))
-        return Ids(data.view(ID_TYPE), borders[offsets] // ID_TYPE.itemsize)
-
-    def _learn(self, parts: list[str]) -> None:
-        rows = self._encode(parts)
-        ids = np.fromiter(chain.from_iterable(rows), ID_TYPE)
-        packed = binary_column(ids, offsets_of(np.fromiter(map(len, rows), np.int64)))
-        self._known.update(zip(parts, packed.to_numpy(zero_copy_only=False), strict=True))
-        self._cache_bytes += 2 * ids.nbytes + _BYTES_PER_CACHE_ENTRY * len(parts)
+        words.append(binary_column(data, cuts))
+        offsets.append(np.searchsorted(cuts, starts))
+    encoded = pa.concat_arrays(words).dictionary_encode()
+    codes = np.split(encoded.indices.to_numpy(), offsets_of([len(own) for own in words])[1:-1])
+    return encoded.dictionary, list(map(SplitTexts, slices, codes, offsets))
 
 
 class Vocabulary(NamedTuple):
@@ -96,24 +121,21 @@ class Vocabulary(NamedTuple):
         """Read the file on the submitting machine."""
         return cls(Path(path).read_text(encoding="utf-8"), specials_as_text)
 
-    def encoder(self) -> CachingEncoder:
+    def encoder(self) -> Encoder:
         """An encoder for one task. It adds no special tokens, and neither pads nor truncates."""
         use_threads(1)
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
         tokenizer.encode_special_tokens = self.specials_as_text
-        return CachingEncoder(lambda texts: library_ids(tokenizer, texts), _is_wordwise(tokenizer))
+        by_word = _is_byte_level(tokenizer)
+        token_bytes = _token_bytes(tokenizer) if by_word else None
+        return Encoder(partial(library_ids, tokenizer), by_word, token_bytes)
 
 
-def library_ids(tokenizer: Tokenizer, texts: list[str], batch_size: int = 4096) -> list[list[int]]:
+def library_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     """The library's ids for each text."""
-    batches = (texts[start : start + batch_size] for start in range(0, len(texts), batch_size))
-    return [
-        encoding.ids
-        for batch in batches
-        for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-    ]
+    return [row.ids for row in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def use_threads(threads: int) -> None:
@@ -122,22 +144,34 @@ def use_threads(threads: int) -> None:
     os.environ["RAYON_NUM_THREADS"] = str(threads)
 
 
-def _is_wordwise(tokenizer: Tokenizer) -> bool:
-    """Whether this is byte-level BPE with its usual pattern, for which cutting is proven safe."""
+def _is_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether tokens spell every byte exactly, within the words of the usual pattern."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
+        and isinstance(model := tokenizer.model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces that surely follow a character other than white space or a space marker."""
-    spaces = np.flatnonzero(data == ord(" "))
-    last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """A byte-level token has a character for each byte, while an added one is plain text."""
+    ids = tokenizer.get_vocab()
+    lengths = np.zeros(max(ids.values()) + 1, np.int64)
+    lengths[list(ids.values())] = list(map(len, ids))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(token.content.encode())
+    return lengths
+
+
+def _ends_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a space is there, surely after a character other than white space or a marker."""
+    own, last, second, third = (data.take(places - back, mode="clip") for back in range(4))
     # In UTF-8, all such characters beyond ASCII begin with C2 or with E1 to E3.
-    is_doubtful = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    return spaces[(last > ord(" ")) & ~is_doubtful]
+    is_doubtful = (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
+    return (own == ord(" ")) & (last > ord(" ")) & ~is_doubtful

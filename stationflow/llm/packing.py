@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.arrays import binary_column, chunks, offsets_of, places_in_rows, row_numbers
+from stationflow.llm.arrays import binary_column, offsets_of, places_in_rows, row_numbers
 from stationflow.llm.encoding import Ids, Vocabulary
 from stationflow.operators.reshape import union_all
 from stationflow.sources.storage import materialize
@@ -55,8 +55,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = vocabulary.encoder()
         for batch in batches:
-            for rows in chunks(batch["text"]):
-                yield _cut(batch["doc_id"][rows], encode(batch["text"][rows]), end_id, capacity)
+            for rows, ids in encode(batch["text"]):
+                yield _cut(batch["doc_id"][rows], ids, end_id, capacity)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 

@@ -70,9 +70,9 @@ class PieceModel(NamedTuple):
 
     @property
     def is_wordwise(self) -> bool:
-        """Whether no piece reaches from a word into the space after it."""
-        crossing = re.compile(f"[^{MARKER}]{MARKER}")
-        return not any(crossing.search(piece.text) for piece in self.pieces)
+        """Whether a space is a piece, and no piece reaches from a word into the space after it."""
+        texts, crossing = [piece.text for piece in self.pieces], re.compile(f"[^{MARKER}]{MARKER}")
+        return MARKER in texts and not any(map(crossing.search, texts))
 
     def normalizer(self) -> normalizers.Normalizer | None:
         """The character map and the white space rule, if the model has either."""

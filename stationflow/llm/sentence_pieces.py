@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stationflow.llm.arrays import binary_column, chunks, flat_bytes, list_column, row_sums
-from stationflow.llm.encoding import CachingEncoder, library_ids, use_threads
+from stationflow.llm.arrays import binary_column, flat_bytes, list_column, row_sums
+from stationflow.llm.encoding import Encoder, library_ids, split_texts, use_threads
 from stationflow.llm.piece_model import CONTROL, MARKER, UNKNOWN, PieceModel
 
 _ENCODED = "doc_id long, ids array<int>, n_tokens long, has_parity boolean, round_trips boolean"
@@ -39,16 +40,15 @@ def encode_pieces(
         use_threads(threads)
         encoder, decode = _Encoder(model, verify), _Decoder(model)
         for batch in batches:
-            for rows in chunks(batch["text"]):
-                texts = batch["text"][rows].fill_null("")
-                ids, has_parity = encoder(texts)
-                unchecked = pa.nulls(len(texts), pa.bool_())
+            texts = batch["text"].fill_null("")
+            for rows, ids, has_parity in encoder(texts):
+                unchecked = pa.nulls(len(ids), pa.bool_())
                 columns = {
                     "doc_id": batch["doc_id"][rows],
                     "ids": ids,
                     "n_tokens": ids.value_lengths().cast(pa.int64()),
                     "has_parity": has_parity if verify else unchecked,
-                    "round_trips": pc.equal(decode(ids), texts) if verify else unchecked,
+                    "round_trips": pc.equal(decode(ids), texts[rows]) if verify else unchecked,
                 }
                 yield pa.record_batch(columns)
 
@@ -73,24 +73,29 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 
 class _Encoder:
-    """One task's rebuilt tokenizer, which can hold each new word against the original library."""
+    """One task's rebuilt tokenizer, which can hold each word against the original library."""
 
     def __init__(self, model: PieceModel, verify: bool) -> None:
-        self._normalizer, self._tokenizer = model.normalizer(), model.tokenizer()
+        self._normalizer, self._verify = model.normalizer(), verify
         self._dummy_prefix = " " if model.dummy_prefix else ""
-        plain = model.serialized + _PLAIN_NORMALIZER
-        self._original = SentencePieceProcessor(model_proto=plain) if verify else None
-        self._disputed: set[str] = set()
-        self._cache = CachingEncoder(self._encode_new, model.is_wordwise)
-
-    def __call__(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """Each text's ids, and whether none of its words is disputed."""
-        words, offsets = self._cache.split(self._normalize(texts))
-        ids = self._cache.look_up(words, offsets)
-        disputed = pc.is_in(words.dictionary, pa.array(self._disputed, pa.string()))
-        is_disputed = disputed.to_numpy(zero_copy_only=False)[words.indices.to_numpy()]
-        has_parity = row_sums(is_disputed, offsets) == 0
-        return list_column(ids.values.astype(np.int32), ids.offsets), has_parity
+        by_word, token_bytes = model.is_wordwise, None
+        if by_word and model.byte_fallback:
+            token_bytes = np.array([len(surface) for surface in model.surfaces()])
+        original = SentencePieceProcessor(model_proto=model.serialized + _PLAIN_NORMALIZER)
+        self._rebuilt = Encoder(partial(library_ids, model.tokenizer()), by_word, token_bytes)
+        self._original = Encoder(partial(original.encode, num_threads=1), by_word, None)
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray, np.ndarray]]:
+        """A few rows at a time: each text's ids, and whether none of its words is disputed."""
+        words, parts = split_texts(self._normalize(texts), self._rebuilt.by_word)
+        words = pc.replace_substring(words, MARKER, " ")
+        packed = self._rebuilt.pack(words)
+        expected = self._original.pack(words) if self._verify else packed
+        is_disputed = pc.not_equal(packed, expected).to_numpy(zero_copy_only=False)
+        for part in parts:
+            ids, offsets = part.gather(packed)
+            has_parity = row_sums(is_disputed[part.codes], part.offsets) == 0
+            yield part.rows, list_column(ids.astype(np.int32), offsets), has_parity
 
     def _normalize(self, texts: pa.Array) -> pa.Array:
         if self._normalizer is not None:
@@ -98,13 +103,6 @@ class _Encoder:
         prefixed = pc.binary_replace_slice(texts, 0, 0, self._dummy_prefix)
         return pc.if_else(pc.equal(texts, ""), texts, prefixed)
 
-    def _encode_new(self, words: list[str]) -> list[list[int]]:
-        ids = library_ids(self._tokenizer, words)
-        if self._original is not None and words:
-            compared = zip(words, ids, self._original.encode(words, num_threads=1), strict=True)
-            self._disputed.update(word for word, ours, theirs in compared if ours != theirs)
-        return ids
-
 
 class _Decoder:
     """Joins the bytes of ids, without the space that the dummy prefix put first."""

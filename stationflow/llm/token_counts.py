@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.llm.arrays import chunks
 from stationflow.llm.encoding import Vocabulary
 from stationflow.sources.storage import materialize
 
@@ -25,8 +24,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = vocabulary.encoder()
         for texts in batches:
-            parts = [np.diff(encode(texts[rows]).offsets) for rows in chunks(texts)]
-            yield pa.array(np.concatenate(parts))
+            yield pa.array(np.concatenate([np.diff(ids.offsets) for _, ids in encode(texts)]))
 
     return docs.withColumn("n_tokens", lengths("text"))
 
