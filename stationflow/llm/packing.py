@@ -29,8 +29,8 @@ class Packing:
     """The length of a sequence, and the shape of the tree that fills the sequences.
 
     One that is filled to ``nearly_full`` is final at once. ``fan_in`` groups merge into one, so
-    each passes up its emptiest sequences only as far as they hold that share of a group's pieces.
-    Its other sequences are final as they are.
+    each passes up its emptiest sequence, and further ones while they stay within that share of a
+    group's pieces. Its other sequences are final as they are.
     """
 
     capacity: int = 1024
@@ -178,4 +178,5 @@ def _passed_up(sequence: np.ndarray, lengths: np.ndarray, packing: Packing) -> n
     emptiest = np.argsort(fills, kind="stable")
     n_pieces = np.bincount(sequence)[emptiest].cumsum()
     is_underfull = fills[emptiest] < packing.nearly_full * packing.capacity
-    return emptiest[is_underfull & (n_pieces <= packing.pieces_per_group // packing.fan_in)]
+    allowance = max(packing.pieces_per_group // packing.fan_in, n_pieces[0])
+    return emptiest[is_underfull & (n_pieces <= allowance)]
