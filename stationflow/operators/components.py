@@ -1,13 +1,14 @@
 """Connected components by alternating star steps (Kiveris et al. 2014).
 
 The number of steps grows with the logarithm of a chain's length, and no step gathers a node's
-neighbours in one place.
+neighbours in one place: a hub's lowest neighbour is looked up, without shuffling its edges to it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.sources.storage import WorkingTable
+from stationflow.operators.lookup import Lookup
+from stationflow.sources.storage import WorkingTable, scratch_scope
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,23 +19,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = WorkingTable(downward.distinct(), "edges")
     while not _are_stars(edges.rows):
-        edges.advance(_small_star(_large_star(edges.rows)))
+        with scratch_scope():
+            edges.advance(_small_star(_large_star(edges.rows)))
     return edges.rows.selectExpr("high AS node", "low AS root")
 
 
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+def _lowest_neighbours(edges: DataFrame, node: str) -> Lookup:
+    lowest = edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+    return Lookup(lowest, [node])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours on to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    joined = _lowest_neighbours(edges, "low").attach(edges, "left")
     return joined.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node keeps only its lowest neighbour, and hands its other lower ones on to it."""
-    joined = edges.join(_lowest_neighbours(edges, "high"), "high")
+    joined = _lowest_neighbours(edges, "high").attach(edges)
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
