@@ -31,11 +31,6 @@ def ticks(ts: Column) -> Column:
     return F.call_function("div", ts - clock_time(_EPOCH), interval(_TICK))
 
 
-def utc_clock_time(instant: Column) -> Column:
-    """What a clock on UTC shows at an instant, such as a file's modification time."""
-    return clock_time(_EPOCH) + F.unix_micros(instant) * interval(_TICK)
-
-
 def ticks_in(length: timedelta) -> int:
     """A length of time in the unit of :func:`ticks`."""
     return length // _TICK

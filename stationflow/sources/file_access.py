@@ -1,0 +1,47 @@
+"""Listing and reading delivered files from inside a task.
+
+Spark's own file readers hide names that begin with ``_`` or ``.`` and pass over empty files, but a
+delivery must be accounted for whole. These use PyArrow, which reaches local, HDFS, S3, GCS and
+Azure folders with the executor's own credentials.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+
+
+def list_entries(root: str, subfolder: str, recursive: bool) -> pa.RecordBatch:
+    """The entries of a folder below ``root``, named relative to that."""
+    file_system, base = _open(root)
+    found = file_system.get_file_info(FileSelector(base + subfolder, recursive=recursive))
+    columns = {
+        "name": ([entry.path.removeprefix(base) for entry in found], pa.string()),
+        "arrived_at": ([(entry.mtime_ns or 0) // 1000 for entry in found], pa.timestamp("us")),
+        "size": ([entry.size or 0 for entry in found], pa.int64()),
+        "is_folder": ([entry.type == FileType.Directory for entry in found], pa.bool_()),
+    }
+    return pa.record_batch({name: pa.array(*column) for name, column in columns.items()})
+
+
+def read_texts(root: str, names: list[str | None], encoding: str) -> Iterator[str | None]:
+    """Each named file's text; ``None`` for no name, or a file that is gone, barred or garbled.
+
+    Other errors may pass, so they fail the task for Spark to try it again.
+    """
+    file_system, base = _open(root)
+    for name in names:
+        try:
+            yield name and _read(file_system, base + name).decode(encoding)
+        except (FileNotFoundError, PermissionError, UnicodeDecodeError):
+            yield None
+
+
+def _read(file_system: FileSystem, path: str) -> bytes:
+    with file_system.open_input_stream(path, compression=None) as file:
+        return file.read()
+
+
+def _open(root: str) -> tuple[FileSystem, str]:
+    file_system, path = FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+    return file_system, path.rstrip("/") + "/"

@@ -1,16 +1,28 @@
-"""Reading a folder of delivered files as a table with one row per file."""
+"""Reading a folder of delivered files as a table with one row per file.
 
+Executors list the folder, the names decide which files are wanted, and each of those is read once.
+"""
+
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions.clock import utc_clock_time
-from stationflow.sources import storage
+from stationflow.sources import file_access, storage
+
+# Executors then need not have this package installed.
+cloudpickle.register_pickle_by_value(file_access)
+
+# Keeps those rows of a table of files, judged by their names, whose texts are needed.
+Selection = Callable[[DataFrame], DataFrame]
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_BYTES_PER_TASK = 64 << 20
+_BYTES_TO_OPEN_A_FILE = 256 << 10
+_ENTRIES = "name string, arrived_at timestamp_ntz, size long, is_folder boolean"
 
 
 @dataclass(frozen=True)
@@ -24,59 +36,65 @@ class FileFormat:
     has_subfolders: bool
 
 
-def read_folder(spark: SparkSession, folder: str, file_format: FileFormat) -> DataFrame:
+def read_folder(
+    spark: SparkSession, folder: str, file_format: FileFormat, wanted: Selection | None = None
+) -> DataFrame:
     """Every file of a folder as its relative name, ``arrived_at`` and ``file_text``.
 
-    A file that is empty or cannot be read or decoded has a null text instead of failing the job.
-    As everywhere in Spark, names that begin with ``.`` or ``_`` are hidden.
+    The text is null if the file is not ``wanted``, or cannot be read or decoded. No file is opened
+    for a query that does not use the texts.
     """
-    storage.require(spark, folder, "the delivery folder")
-    scan = spark.read.format("binaryFile").load(
-        folder, recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
-    )
-    readable = _decode(spark, scan, folder, file_format).where(F.isnotnull("file_text"))
+    listing = _list_files(spark, folder, file_format)
+    if wanted is None:
+        return _read_files(listing.withColumn("is_wanted", F.lit(True)), folder, file_format)
+    chosen = wanted(listing).select(file_format.name_column, F.lit(True).alias("is_wanted"))
+    return _read_files(listing.join(chosen, file_format.name_column, "left"), folder, file_format)
 
-    # The scan passes over empty and unreadable files in silence, but its listing has them.
-    name = file_format.name_column
-    paths = pa.array(map(unquote, scan.inputFiles()), pa.string())
-    listed = _named(spark, spark.createDataFrame(pa.table({"path": paths})), folder, file_format)
-    passed_over = listed.select(name).join(readable, name, "left_anti")
-    return readable.unionByName(passed_over, allowMissingColumns=True)
 
+def collect_arrivals(spark: SparkSession, folder: str, file_format: FileFormat, inbox: str) -> None:
+    """Add the folder's new files to the Parquet table ``inbox``, which a stream can then follow.
 
-def watch_folder(
-    spark: SparkSession, folder: str, file_format: FileFormat, **options: str | int
-) -> DataFrame:
-    """The files that arrive in a folder as a stream, in the shape of :func:`read_folder`.
-
-    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
+    Call it whenever files may have landed. Each name is taken once, also after a stop.
     """
-    storage.require(spark, folder, "the delivery folder")
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    scan = reader.load(folder, recursiveFileLookup=True, **options)
-    return _decode(spark, scan, folder, file_format)
+    new, name = _list_files(spark, folder, file_format), file_format.name_column
+    if storage.exists(spark, inbox):
+        new = new.join(spark.read.schema(f"{name} string").parquet(inbox), name, "left_anti")
+    files = _read_files(new.withColumn("is_wanted", F.lit(True)), folder, file_format)
+    files.write.mode("append").parquet(inbox)
 
 
-def _decode(
-    spark: SparkSession, scan: DataFrame, folder: str, file_format: FileFormat
-) -> DataFrame:
-    return _named(spark, scan, folder, file_format).select(
-        file_format.name_column,
-        utc_clock_time(F.col("modificationTime")).alias("arrived_at"),
-        _text(F.col("content"), file_format.encoding).alias("file_text"),
-    )
-
+def _list_files(spark: SparkSession, folder: str, file_format: FileFormat) -> DataFrame:
+    """One task lists the top of the folder, and its subfolders are shared among many."""
+    storage.require(spark, folder, "the delivery folder")
+    root = storage.uri(spark, folder)
 
-def _text(content: Column, encoding: str) -> Column:
-    if encoding.upper() == "UTF-8":
-        return F.try_validate_utf8(content.cast("string"))
-    return F.decode(content, encoding)
+    def entries_of(subfolders: DataFrame, recursive: bool) -> DataFrame:
+        def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for name in batch["name"].to_pylist():
+                    yield file_access.list_entries(root, name, recursive)
 
+        return storage.materialize(subfolders.mapInArrow(enter, _ENTRIES), "listing")
 
-def _named(spark: SparkSession, df: DataFrame, folder: str, file_format: FileFormat) -> DataFrame:
-    """Turn the full ``path`` into a name relative to the folder."""
-    prefix = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{storage.depth(spark, folder)}}}/"
-    named = df.withColumn(file_format.name_column, F.regexp_replace("path", prefix, ""))
+    entries = entries_of(spark.sql("SELECT '' AS name"), recursive=False)
     if file_format.has_subfolders:
-        return named
-    return named.where(~F.col(file_format.name_column).contains("/"))
+        tasks = spark.sparkContext.defaultParallelism
+        subfolders = entries.where("is_folder").repartition(tasks, "name")
+        entries = entries.union(entries_of(subfolders, recursive=True))
+    files = entries.where("NOT is_folder").drop("is_folder")
+    return files.withColumnRenamed("name", file_format.name_column)
+
+
+def _read_files(listing: DataFrame, folder: str, file_format: FileFormat) -> DataFrame:
+    root = storage.uri(listing.sparkSession, folder)
+    name, encoding = file_format.name_column, file_format.encoding
+
+    @F.arrow_udf("string")
+    def read_files(names: pa.Array) -> pa.Array:
+        return pa.array(file_access.read_texts(root, names.to_pylist(), encoding), pa.string())
+
+    cost = F.sum(F.col("size") + _BYTES_TO_OPEN_A_FILE)
+    (n_bytes,) = listing.where("is_wanted").agg(cost).first()
+    spread = listing.repartition(math.ceil((n_bytes or 1) / _BYTES_PER_TASK), name)
+    text = read_files(F.when(F.col("is_wanted"), F.col(name)))
+    return spread.select(name, "arrived_at", text.alias("file_text"))

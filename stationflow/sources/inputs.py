@@ -6,14 +6,14 @@ files, ``ground_files/`` and ``satellite_files/``, and the three hand-kept lists
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationflow import schemas
 from stationflow.functions.values import finite
 from stationflow.sources import ground, satellite, storage
-from stationflow.sources.folders import FileFormat, read_folder
+from stationflow.sources.folders import FileFormat, Selection, read_folder
 
 
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,14 +31,31 @@ def ground_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _register(spark, data_dir, "ground_manifest", schemas.GROUND_MANIFEST)
 
 
-def ground_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered ground files, one row each."""
-    return _delivery(spark, data_dir, "ground_files", schemas.GROUND_FILES, ground.FORMAT)
+def ground_files(
+    spark: SparkSession, data_dir: str, wanted: Selection = ground.csv_files
+) -> DataFrame:
+    """The delivered ground files, one row each. Only ``wanted`` ones are sure to have a text."""
+    return _delivery(spark, data_dir, "ground_files", schemas.GROUND_FILES, ground.FORMAT, wanted)
+
 
+def listed_ground_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered ground files, with the texts of those in the manifest."""
+    manifest = ground_manifest(spark, data_dir)
+    return ground_files(spark, data_dir, lambda files: files.join(manifest, "file_name", "semi"))
 
-def satellite_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered satellite files, one row each."""
-    return _delivery(spark, data_dir, "satellite_files", schemas.SATELLITE_FILES, satellite.FORMAT)
+
+def satellite_files(
+    spark: SparkSession, data_dir: str, wanted: Selection = satellite.csv_files
+) -> DataFrame:
+    """The delivered satellite files, one row each. Only ``wanted`` ones are sure to have a text."""
+    schema, file_format = schemas.SATELLITE_FILES, satellite.FORMAT
+    return _delivery(spark, data_dir, "satellite_files", schema, file_format, wanted)
+
+
+def sited_satellite_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered satellite files, with the texts of the CSV files in known sites' folders."""
+    sites = satellite_sites(spark, data_dir)
+    return satellite_files(spark, data_dir, lambda files: satellite.files_of_sites(files, sites))
 
 
 def ground_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +64,15 @@ def ground_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return finite_values(stored, schemas.SENSORS)
 
 
-def satellite_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of satellite readings."""
+def satellite_readings(spark: SparkSession, data_dir: str, only: Column | None = None) -> DataFrame:
+    """The archive of satellite readings, or ``only`` those that meet a condition on known values.
+
+    The condition is also put to the values as they are stored, where the scan can use it.
+    """
     stored = _table(spark, data_dir, "satellite_readings", schemas.SATELLITE_READINGS)
-    return finite_values(stored, schemas.MEASURES)
+    if only is None:
+        return finite_values(stored, schemas.MEASURES)
+    return finite_values(stored.where(only), schemas.MEASURES).where(only)
 
 
 def readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -77,8 +99,13 @@ def _register(spark: SparkSession, data_dir: str, name: str, schema: StructType)
 
 
 def _delivery(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType, file_format: FileFormat
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: StructType,
+    file_format: FileFormat,
+    wanted: Selection,
 ) -> DataFrame:
     if storage.exists(spark, storage.join(data_dir, f"{name}.parquet")):
         return _table(spark, data_dir, name, schema)
-    return read_folder(spark, storage.join(data_dir, name), file_format)
+    return read_folder(spark, storage.join(data_dir, name), file_format, wanted)

@@ -1,12 +1,13 @@
-"""A Parquet table that is updated a few months at a time and survives a stop at any moment.
+"""A Parquet table that is updated a few parts at a time and survives a stop at any moment.
 
-Overwriting partitions in place deletes them first, so a stop can lose rows. An update here writes
-the months that it changes to a new folder, ``revision=<n>``, and only then publishes a note that
-says which revision holds each month. Readers follow the newest note. One job writes at a time.
+A *part* is a month, or a month of one bucket of stations. Overwriting parts in place deletes them
+first, so a stop can lose rows. An update here writes those that it changes to a new folder,
+``revision=<n>``, and only then publishes a note that says which revision holds each part. Readers
+follow the newest note. One job writes at a time.
 """
 
-import json
 from collections.abc import Callable, Iterable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,57 +20,73 @@ Progress = int | str | None
 
 
 class MonthlyTable:
-    """A table at ``path``, divided by the month of ``time_column``, which is never null."""
+    """A table at ``path``, divided by the month of ``time_column``, which is never null.
 
-    def __init__(self, spark: SparkSession, path: str, time_column: str = "ts") -> None:
+    A new table also deals its stations into ``buckets``. An existing one keeps those that it has.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, time_column: str = "ts", buckets: int = 1
+    ) -> None:
         self._spark, self._path, self._time_column = spark, path, time_column
+        self._notes = storage.Journal(spark, storage.join(path, "_notes"))
+        self._first_note = {"parts": {}, "progress": None, "buckets": buckets}
 
     @property
     def revision(self) -> int:
         """How many updates have been published; 0 if the table does not exist yet."""
-        notes = storage.child_names(self._spark, storage.join(self._path, "_notes"))
-        return max((int(name) for name in notes if name.isdigit()), default=0)
+        return self._notes.length
 
     @property
     def progress(self) -> Progress:
         """What the last update recorded about how far its input had been read."""
         return self._note(self.revision)["progress"]
 
-    def month(self) -> Column:
-        """The month that a row belongs to."""
-        return month_start(F.col(self._time_column)).cast("string")
+    @cached_property
+    def buckets(self) -> int:
+        """Into how many parts a month is divided."""
+        return self._note(self.revision)["buckets"]
+
+    def part(self, time_column: str | None = None) -> Column:
+        """The name of the part that a row belongs to. It begins with the month's first day."""
+        month = month_start(F.col(time_column or self._time_column)).cast("string")
+        bucket = F.pmod(F.xxhash64("station"), self.buckets).cast("string")
+        return month if self.buckets == 1 else F.concat_ws("_", month, bucket)
 
-    def months_of(self, rows: DataFrame) -> list[str]:
-        """The months that some rows belong to. The calendar bounds their number."""
-        return [month for (month,) in rows.select(self.month()).distinct().collect()]
+    def parts_of(self, rows: DataFrame, time_column: str | None = None) -> list[str]:
+        """The parts that some rows belong to. The calendar and the buckets bound their number."""
+        return [part for (part,) in rows.select(self.part(time_column)).distinct().collect()]
 
-    def read(self, months: Iterable[str] | None = None, revision: int | None = None) -> DataFrame:
-        """All or some months, as of now or of an earlier revision. Later updates don't show."""
+    def parts_in_buckets_of(self, parts: Iterable[str]) -> list[str]:
+        """The stored parts, of any month, that hold the same stations as these."""
+        buckets, stored = {part.partition("_")[2] for part in parts}, self._note(self.revision)
+        return [part for part in stored["parts"] if part.partition("_")[2] in buckets]
+
+    def read(self, parts: Iterable[str] | None = None, revision: int | None = None) -> DataFrame:
+        """All or some parts, as of now or of an earlier revision. Later updates don't show."""
         revision = revision or self.revision
         if not revision:
             raise storage.MissingInputError(f"Cannot find a table at {self._path}")
         note = self._note(revision)
-        schema = StructType.fromJson(note["schema"])
-        wanted = note["months"].keys() if months is None else note["months"].keys() & set(months)
-        folders = [self._folder(note["months"][month], month) for month in sorted(wanted)]
-        return self._spark.read.schema(schema).parquet(*folders)
+        wanted = note["parts"].keys() if parts is None else note["parts"].keys() & set(parts)
+        folders = [self._folder(note["parts"][part], part) for part in sorted(wanted)]
+        return self._spark.read.schema(StructType.fromJson(note["schema"])).parquet(*folders)
 
-    def replace(
-        self, rows: DataFrame, months: Iterable[str] = (), progress: Progress = None
-    ) -> None:
-        """Make ``rows`` the whole content of their own months and of ``months``."""
-        revision, emptied = self.revision + 1, set(months)
+    def replace(self, rows: DataFrame, parts: Iterable[str] = (), progress: Progress = None) -> None:
+        """Make ``rows`` the whole content of their own parts and of ``parts``."""
+        revision, emptied = self.revision + 1, set(parts)
         folder = storage.join(self._path, f"revision={revision}")
-        by_month = rows.withColumn("month", self.month()).hint("rebalance", "month")
-        writer = by_month.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("month").parquet(folder)
+        by_part = rows.withColumn("part", self.part()).hint("rebalance", "part")
+        writer = by_part.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("part").parquet(folder)
 
-        holders = {m: n for m, n in self._note(revision - 1)["months"].items() if m not in emptied}
+        earlier = self._note(revision - 1)
+        holders = {part: n for part, n in earlier["parts"].items() if part not in emptied}
         for name in storage.child_names(self._spark, folder):
-            if name.startswith("month="):
-                holders[name.removeprefix("month=")] = revision
-        note = {"months": holders, "progress": progress, "schema": rows.schema.jsonValue()}
-        storage.publish_note(self._spark, self._note_path(revision), json.dumps(note))
+            if name.startswith("part="):
+                holders[name.removeprefix("part=")] = revision
+        note = {"parts": holders, "progress": progress, "schema": rows.schema.jsonValue()}
+        self._notes.append(earlier | note, revision)
 
     def merge(
         self,
@@ -77,25 +94,22 @@ class MonthlyTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Progress = None,
     ) -> None:
-        """Rewrite the months that ``changes`` touch as ``combine(stored rows, changes)``."""
-        months = self.months_of(changes) if self.revision else []
-        stored = self.read(months) if self.revision else changes.limit(0)
-        self.replace(combine(stored, changes), months, progress)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that the newest revision no longer reads, for a retention job to expire."""
-        newest = self.revision
-        written = {pair for n in range(1, newest) for pair in self._note(n)["months"].items()}
-        outdated = written - self._note(newest)["months"].items()
-        return sorted(self._folder(revision, month) for month, revision in outdated)
-
-    def _folder(self, revision: int, month: str) -> str:
-        return storage.join(self._path, f"revision={revision}", f"month={month}")
-
-    def _note_path(self, revision: int) -> str:
-        return storage.join(self._path, "_notes", str(revision))
+        """Rewrite the parts that ``changes`` touch as ``combine(stored rows, changes)``."""
+        parts = self.parts_of(changes) if self.revision else []
+        stored = self.read(parts) if self.revision else changes.limit(0)
+        self.replace(combine(stored, changes), parts, progress)
+
+    def superseded_folders(self, keep: int = 1) -> list[str]:
+        """The folders that none of the last ``keep`` revisions reads, and that may be expired."""
+        revisions = range(1, self.revision + 1)
+        older, kept = (
+            {pair for revision in some for pair in self._note(revision)["parts"].items()}
+            for some in (revisions[: -max(keep, 1)], revisions[-max(keep, 1) :])
+        )
+        return sorted(self._folder(revision, part) for part, revision in older - kept)
+
+    def _folder(self, revision: int, part: str) -> str:
+        return storage.join(self._path, f"revision={revision}", f"part={part}")
 
     def _note(self, revision: int) -> dict:
-        if not revision:
-            return {"months": {}, "progress": None}
-        return json.loads(storage.read_note(self._spark, self._note_path(revision)))
+        return self._notes.read(revision) or self._first_note

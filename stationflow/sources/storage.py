@@ -1,5 +1,6 @@
 """Paths on whatever file system Spark is set up for, and the folder that all executors share."""
 
+import json
 import posixpath
 import tempfile
 import uuid
@@ -43,10 +44,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """How many names the absolute form of a path has."""
+def uri(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI, which means the same on every machine."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).depth()
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -72,6 +73,33 @@ def publish_note(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
+class Journal:
+    """Numbered JSON notes in a folder. The last one holds, and none is ever changed or removed."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+
+    @property
+    def length(self) -> int:
+        """How many notes have been published."""
+        names = child_names(self._spark, self._folder)
+        return max((int(name) for name in names if name.isdigit()), default=0)
+
+    def read(self, number: int):
+        """A note, counted from 1; ``None`` for 0."""
+        path = join(self._folder, str(number))
+        return json.loads(read_note(self._spark, path)) if number else None
+
+    def latest(self):
+        """The last note, if there is one."""
+        return self.read(self.length)
+
+    def append(self, note, number: int | None = None) -> None:
+        """Publish the next note. If its ``number`` is given, it must still be free."""
+        path = join(self._folder, str(number or self.length + 1))
+        publish_note(self._spark, path, json.dumps(note))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
 
@@ -88,6 +116,12 @@ def shared_folder(spark: SparkSession) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of its long loops, in the shared folder."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in the shared one. It is removed when the application ends."""
     path = join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")

@@ -1,11 +1,13 @@
 """Writing result tables and reports, and reading them back."""
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationflow.sources import storage
 from stationflow.sources.monthly import MonthlyTable
@@ -30,23 +32,38 @@ class Workspace:
         return storage.join(self.root, *names)
 
     def has(self, name: str) -> bool:
-        """Whether a table or a model was written to its end."""
+        """Whether a table was written to its end."""
         return storage.exists(self.spark, self.path(name, "_SUCCESS"))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A stored table. An absent one is an error that names it."""
         storage.require(self.spark, self.path(name), f"the table '{name}'")
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(name))
 
-    def monthly(self, name: str, time_column: str = "ts") -> MonthlyTable:
+    def describe(self, name: str, **facts: str) -> None:
+        """Record how a table or model that was just written came about. That marks it as whole."""
+        storage.publish_note(self.spark, self.path(name, "_description"), json.dumps(facts))
+
+    def description(self, name: str, what: str) -> dict[str, str]:
+        """What :meth:`describe` recorded. If it did not, that is an error that names ``what``."""
+        storage.require(self.spark, self.path(name), what)
+        storage.require(self.spark, self.path(name, "_description"), f"a finished copy of {what}")
+        return json.loads(storage.read_note(self.spark, self.path(name, "_description")))
+
+    def journal(self, name: str) -> storage.Journal:
+        """A record of decisions that is only ever added to. It need not exist yet."""
+        return storage.Journal(self.spark, self.path(name))
+
+    def monthly(self, name: str, time_column: str = "ts", buckets: int = 1) -> MonthlyTable:
         """A table that is updated in parts rather than replaced. It need not exist yet."""
-        return MonthlyTable(self.spark, self.path(name), time_column)
+        return MonthlyTable(self.spark, self.path(name), time_column, buckets)
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table in place of an earlier one, and return the stored rows."""
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name)).selectExpr(*df.columns)
+        return self.read(name, df.schema).selectExpr(*(f"`{column}`" for column in df.columns))
 
     def write_in_time_order(
         self, name: str, df: DataFrame, columns: Sequence[str], tie_breaker: Column

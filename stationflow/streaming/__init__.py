@@ -4,6 +4,6 @@ Each function takes a streaming DataFrame and returns a ``DataStreamWriter`` wit
 set, so the caller chooses the trigger and starts it.
 
 Readings can be weeks late and none may be dropped, so no watermark could ever release state. The
-stored table is the state instead: a micro-batch reads and rewrites only the months that it touches,
-and executors hold nothing between batches.
+stored table is the state instead: a micro-batch reads and rewrites only the parts that it touches,
+each a month of one bucket of stations, and executors hold nothing between batches.
 """

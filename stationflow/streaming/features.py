@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stationflow.functions.clock import month_start
 from stationflow.operators.features import HISTORY, add_row_history
 from stationflow.sources.monthly import MonthlyTable
 from stationflow.sources.storage import cached
 from stationflow.sources.tables import Workspace
 from stationflow.streaming.readings import add_up, tallies
-from stationflow.streaming.sinks import checkpointed, is_new
+from stationflow.streaming.sinks import MIN_BUCKETS, checkpointed, is_new
 
 WEATHER_FEATURES = "weather_features"
 WEATHER = ("air_temp", "humidity", "pressure")
@@ -23,19 +24,21 @@ WEATHER_HISTORY = HISTORY.only(WEATHER)
 _STATION_MONTH = ["station", "month_start"]
 
 
-def maintain_weather_features(ground: DataFrame, workspace: Workspace) -> DataStreamWriter:
+def maintain_weather_features(
+    ground: DataFrame, workspace: Workspace, buckets: int = MIN_BUCKETS
+) -> DataStreamWriter:
     """Keep a table of each station-hour's weather means and their history, counted in rows."""
-    table = workspace.monthly(WEATHER_FEATURES)
-    sizes = workspace.monthly(f"{WEATHER_FEATURES}_sizes", "year_start")
+    table = workspace.monthly(WEATHER_FEATURES, "ts", buckets)
+    sizes = workspace.monthly(f"{WEATHER_FEATURES}_sizes", "year_start", table.buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        parts = table.parts_of(batch)
         if not table.revision:
             table.replace(_with_history(batch), progress=batch_id)
         elif is_new(table, batch_id):
-            _revise(table, sizes.read(), batch, batch_id)
+            _revise(table, sizes.read(sizes.parts_in_buckets_of(parts)), batch, batch_id)
         if is_new(sizes, batch_id):
-            touched = _placed(table, table.read(table.months_of(batch)))
-            counts = touched.groupBy(_STATION_MONTH).count()
+            counts = _placed(table.read(parts)).groupBy(_STATION_MONTH).count()
             by_year = counts.withColumn("year_start", F.trunc("month_start", "year"))
             sizes.merge(by_year, _newer_counts, batch_id)
 
@@ -43,16 +46,15 @@ def maintain_weather_features(ground: DataFrame, workspace: Workspace) -> DataSt
 
 
 def _revise(table: MonthlyTable, sizes: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    touched = _placed(table, batch).select(_STATION_MONTH).distinct()
+    touched = _placed(batch).select(_STATION_MONTH).distinct()
     with cached(_months_in_reach(sizes, touched)) as needed:
         revised = needed.where("is_revised")
-        months = dict(needed.groupBy("month_start").agg(F.bool_or("is_revised")).collect())
-        rewritten = [month for month, is_revised in months.items() if is_revised]
+        read, rewritten = (table.parts_of(months, "month_start") for months in (needed, revised))
 
-        context = _placed(table, table.read(months)).join(needed, _STATION_MONTH, "left_semi")
+        context = _placed(table.read(read)).join(needed, _STATION_MONTH, "left_semi")
         recomputed = _with_history(context.select(batch.columns).unionByName(batch))
-        fresh = _placed(table, recomputed).join(revised, _STATION_MONTH, "left_semi")
-        others = _placed(table, table.read(rewritten)).join(revised, _STATION_MONTH, "left_anti")
+        fresh = _placed(recomputed).join(revised, _STATION_MONTH, "left_semi")
+        others = _placed(table.read(rewritten)).join(revised, _STATION_MONTH, "left_anti")
         table.replace(fresh.unionByName(others).drop("month_start"), rewritten, batch_id)
 
 
@@ -76,8 +78,8 @@ def _months_in_reach(sizes: DataFrame, touched: DataFrame) -> DataFrame:
     )
 
 
-def _placed(table: MonthlyTable, rows: DataFrame) -> DataFrame:
-    return rows.withColumn("month_start", table.month())
+def _placed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month_start", month_start(F.col("ts")))
 
 
 def _with_history(rows: DataFrame) -> DataFrame:

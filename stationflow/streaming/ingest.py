@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationflow.sources import ground, satellite
-from stationflow.sources.storage import cached
+from stationflow.sources.storage import cached, scratch_scope
 from stationflow.sources.tables import Workspace
 from stationflow.streaming.sinks import checkpointed
 
@@ -32,6 +32,7 @@ def load_satellite_files(
 ) -> DataStreamWriter:
     """Append the lines of arriving satellite files to a table, and set aside what is unusable."""
 
+    @scratch_scope()
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = f"batch={batch_id}"
         with cached(satellite.parse(batch, sites)) as parsed:

@@ -15,14 +15,16 @@ from stationflow.operators.fusion import impute
 from stationflow.operators.reshape import union_all
 from stationflow.schemas import COUNTERPARTS, KEY, SENSORS
 from stationflow.sources.tables import Workspace
-from stationflow.streaming.sinks import accumulate
+from stationflow.streaming.sinks import MIN_BUCKETS, accumulate
 
 DAILY_NULLS = "daily_nulls"
 ANOMALY_EPISODES = "anomaly_episodes"
 IMPUTED_HOURS = "imputed_hours"
 
 
-def monitor_nulls(ground: DataFrame, workspace: Workspace) -> DataStreamWriter:
+def monitor_nulls(
+    ground: DataFrame, workspace: Workspace, buckets: int = MIN_BUCKETS
+) -> DataStreamWriter:
     """Keep each station's daily share of null sensor cells current."""
     cells = ground.where(F.isnotnull("ts")).select(
         "station",
@@ -40,12 +42,13 @@ def monitor_nulls(ground: DataFrame, workspace: Workspace) -> DataStreamWriter:
             F.max("last_loaded_at").alias("last_loaded_at"),
         )
 
-    return accumulate(cells, workspace, DAILY_NULLS, "obs_date", per_day)
+    return accumulate(cells, workspace, DAILY_NULLS, "obs_date", per_day, buckets)
 
 
 def track_episodes(
     satellite: DataFrame,
     workspace: Workspace,
+    buckets: int = MIN_BUCKETS,
     rule: AnomalyRule = DAYTIME_DROPOUT,
     max_pause: timedelta = HOUR,
 ) -> DataStreamWriter:
@@ -76,10 +79,12 @@ def track_episodes(
             .drop("day", "episode")
         )
 
-    return accumulate(singles, workspace, ANOMALY_EPISODES, "first_ts", merge_touching)
+    return accumulate(singles, workspace, ANOMALY_EPISODES, "first_ts", merge_touching, buckets)
 
 
-def impute_hours(ground: DataFrame, satellite: DataFrame, workspace: Workspace) -> DataStreamWriter:
+def impute_hours(
+    ground: DataFrame, satellite: DataFrame, workspace: Workspace, buckets: int = MIN_BUCKETS
+) -> DataStreamWriter:
     """Keep a table of station-hours whose null sensors are filled from the satellite.
 
     Either side may come first. A row whose ``has_ground`` is not true only holds satellite values
@@ -93,7 +98,8 @@ def impute_hours(ground: DataFrame, satellite: DataFrame, workspace: Workspace)
         means = add_up(rows, values, "bool_or(has_ground) AS has_ground")
         return impute(means.withColumn("n_imputed", borrowed)).drop(*COUNTERPARTS.values())
 
-    return accumulate(tallies(both, values, "has_ground"), workspace, IMPUTED_HOURS, "ts", per_hour)
+    arriving = tallies(both, values, "has_ground")
+    return accumulate(arriving, workspace, IMPUTED_HOURS, "ts", per_hour, buckets)
 
 
 def tallies(readings: DataFrame, columns: Iterable[str], *keep: str) -> DataFrame:

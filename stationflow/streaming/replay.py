@@ -5,11 +5,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from stationflow.functions.clock import ticks
 from stationflow.sources.tables import Workspace
 
 WAVES = 3
+BYTES_PER_BATCH = 1 << 30
 
 
 def replay(
@@ -18,6 +20,7 @@ def replay(
     arrival: str,
     sink: Callable[..., DataStreamWriter],
     waves: int = WAVES,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> None:
     """Hand all rows of the archives, unchanged, to ``sink`` in waves by their ``arrival`` time.
 
@@ -32,11 +35,18 @@ def replay(
         for inbox, df in inboxes.items():
             if not workspace.has(f"{inbox}/wave-{wave}"):
                 workspace.write(f"{inbox}/wave-{wave}", slices[inbox][wave])
-            reader = workspace.spark.readStream.schema(df.schema)
-            streams.append(reader.parquet(workspace.path(inbox), recursiveFileLookup=True))
+            streams.append(follow(workspace, inbox, df.schema, bytes_per_batch))
         catch_up(sink(*streams))
 
 
+def follow(
+    workspace: Workspace, inbox: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that land in a folder as a stream. A backlog comes in bounded batches."""
+    reader = workspace.spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(workspace.path(inbox), recursiveFileLookup=True)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -3,11 +3,24 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stationflow.operators.lookup import Lookup
 from stationflow.sources.monthly import MonthlyTable
+from stationflow.sources.storage import scratch_scope
 from stationflow.sources.tables import Workspace
 
+# A table's parts each hold a month of about this many stations, within these numbers of buckets.
+_STATIONS_PER_BUCKET = 16
+MIN_BUCKETS, MAX_BUCKETS = 4, 1024
+
+
+def buckets_for(readings: DataFrame) -> int:
+    """Into how many buckets to deal a network, so that a late row rewrites few others."""
+    (n_stations,) = readings.agg(F.approx_count_distinct("station")).first()
+    return min(max(n_stations // _STATIONS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+
 
 def checkpointed(stream: DataFrame, workspace: Workspace, name: str) -> DataStreamWriter:
     """A writer that resumes from where the last one for the table ``name`` stopped."""
@@ -28,16 +41,24 @@ def accumulate(
     name: str,
     time_column: str,
     reduce_rows: Callable[[DataFrame], DataFrame],
+    buckets: int,
 ) -> DataStreamWriter:
     """Keep the table ``name`` equal to ``reduce_rows`` of everything that has arrived.
 
-    ``reduce_rows`` must take its own results as input, mixed with new rows of the stream.
+    ``reduce_rows`` must take its own results as input, mixed with new rows of the stream, and
+    treat each station by itself. Stations without new rows are carried over as they are.
     """
-    table = workspace.monthly(name, time_column)
+    table = workspace.monthly(name, time_column, buckets)
 
     def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return reduce_rows(stored.select(batch.columns).unionByName(batch))
+        if not table.revision:
+            return reduce_rows(batch)
+        stations = batch.select("station").distinct().withColumn("is_touched", F.lit(True))
+        marked = Lookup(stations).attach(stored, "left")
+        revised = reduce_rows(marked.where("is_touched").select(batch.columns).unionByName(batch))
+        return revised.unionByName(marked.where("is_touched IS NULL").drop("is_touched"))
 
+    @scratch_scope()
     def handle(batch: DataFrame, batch_id: int) -> None:
         if is_new(table, batch_id):
             table.merge(batch, combine, progress=batch_id)

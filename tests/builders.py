@@ -140,6 +140,7 @@ def _awkward_ground_files() -> dict[str, str | None]:
         "x_A1_first.csv": ground_text(*day(air_temp=20, radiation=1800), *odd_lines),
         "x_A1_same.minute.csv": ground_text(*day(humidity=70)[:12], "", end="\r\n"),
         "x_A1_a_later_one.csv": ground_text(*day(precip=1)[8:10] * 2),
+        "_A1_x.csv": ground_text(*day(air_temp=5, humidity=60)[20:]),
         "x_B2_.CSV": ground_text(*day(wind_dir=90), header=" Dia ;Hora;;Temp (Â°C);Dia"),
         "x_B2_wide.csv.bak": ground_text(*day(precip=0), header=GROUND_HEADER + ";;extra"),
         "x_C3_unlisted.csv": ground_text(*day(air_temp=1)),
@@ -170,6 +171,7 @@ def _awkward_satellite_files() -> dict[str, str | None]:
         "a1/2022 (1).csv": satellite_text(*day(600)[:12], "", end="\r\n"),
         "a1/reordered.csv": satellite_text("55,0,9,x,13,3,2022,1,66,2,3", header=reordered),
         "a1/twice.csv.csv": satellite_text(*day("NaN")[9:11]),
+        "a1/.partial.csv": satellite_text(*day(7)[20:]),
         "b2/no_minute.csv": satellite_text("2022,3,13,1,5", header="Year,Month,Day,Hour,GHI"),
         "b2/header_only.csv": satellite_text(),
         "b2/all_bad.csv": satellite_text("x,y"),

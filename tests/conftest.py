@@ -41,7 +41,9 @@ def uncoalesced(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample data sets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(folder, "sf0.001")
 
 
 @pytest.fixture(scope="session")

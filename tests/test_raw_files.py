@@ -17,6 +17,7 @@ from stationflow.sources.storage import MissingInputError
 from tests import builders
 from tests.builders import START, at, frame, ground_line, ground_text, reading, write_tables
 from tests.comparison import assert_same_rows, run_sql
+from tests.test_plans import executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -59,12 +60,25 @@ def test_a_folder_gives_the_same_as_a_table_of_its_files(spark, raw_dir, awkward
     assert_same_rows(job(spark, raw_dir), run_sql(sql, awkward_dir))
 
 
-def test_subfolders_and_hidden_files_of_the_ground_delivery_are_not_read(spark, tmp_path):
+def test_the_ground_delivery_has_all_top_files_and_the_texts_that_are_wanted(spark, tmp_path):
     (tmp_path / "old").mkdir()
-    for name in ("top.csv", "old/nested.csv", ".upload.csv", "_draft.csv"):
+    for name in ("top.csv", "old/nested.csv", ".upload.csv", "_draft.csv", "notes.txt"):
         (tmp_path / name).write_bytes("25 °C".encode("latin-1"))
-    files = read_folder(spark, str(tmp_path), ground.FORMAT).drop("arrived_at")
-    assert files.collect() == [("top.csv", "25 °C")]
+    files = read_folder(spark, str(tmp_path), ground.FORMAT, ground.csv_files).drop("arrived_at")
+    texts = dict.fromkeys(["top.csv", ".upload.csv", "_draft.csv"], "25 °C")
+    assert dict(files.collect()) == {**texts, "notes.txt": None}
+
+
+@pytest.mark.parametrize("job", [ingest.ground_file_status, ingest.satellite_file_status])
+def test_a_folders_contents_are_read_once(spark, raw_dir, job):
+    assert executed_plan(job(spark, raw_dir)).count("ArrowEvalPython [read_files") == 1
+
+
+def test_unwanted_files_are_never_opened(spark, raw_dir):
+    unread = inputs.listed_ground_files(spark, raw_dir).where("file_text IS NULL").collect()
+    assert [row.file_name for row in unread] == ["x_C3_unlisted.csv"]
+    read = inputs.sited_satellite_files(spark, raw_dir).where("file_text IS NOT NULL").collect()
+    assert {row.file_path[:3] + row.file_path[-4:] for row in read} == {"a1/.csv", "b2/.csv"}
 
 
 def test_an_empty_folder_has_no_files(spark, tmp_path):
@@ -143,6 +157,7 @@ def test_best_stations_write_a_manifest_of_their_files(spark, awkward_dir, works
         "x_A1_first.csv",
         "x_A1_same.minute.csv",
         "x_A1_a_later_one.csv",
+        "_A1_x.csv",
         "x_B2_.CSV",
     }
 

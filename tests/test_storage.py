@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import DataFrame
 
+from stationflow import cli
 from stationflow.sources import storage
 from stationflow.sources.tables import Workspace
 from tests.builders import frame
@@ -67,7 +68,7 @@ def test_a_note_is_never_overwritten(spark, tmp_path):
     assert storage.read_note(spark, path) == "first"
 
 
-def test_a_merge_rewrites_only_the_months_that_it_touches(spark, workspace):
+def test_a_merge_rewrites_only_the_months_that_it_touches(spark, workspace, capsys):
     table = workspace.monthly("values")
     table.merge(rows(spark, (JANUARY, 1), (FEBRUARY, 2)), append)
     january_files = table.read(["2024-01-01"]).inputFiles()
@@ -77,7 +78,10 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, workspace):
     assert sorted(row.v for row in table.read(revision=1).collect()) == [1, 2]
     assert table.read(["2024-01-01"]).inputFiles() == january_files
     assert table.progress == 7
-    assert table.superseded_folders() == [workspace.path("values/revision=1/month=2024-02-01")]
+    assert table.superseded_folders() == [workspace.path("values/revision=1/part=2024-02-01")]
+    assert table.superseded_folders(keep=2) == []
+    assert cli.main(["list_superseded", workspace.path("values"), "--keep", "1"]) == 0
+    assert capsys.readouterr().out.split() == table.superseded_folders()
 
 
 def test_a_month_can_lose_all_its_rows(spark, workspace):

@@ -8,12 +8,12 @@ import pytest
 from stationflow import schemas
 from stationflow.plans import streams, streams_sql
 from stationflow.sources import ground
-from stationflow.sources.folders import watch_folder
+from stationflow.sources.folders import collect_arrivals
 from stationflow.sources.monthly import MonthlyTable
 from stationflow.sources.tables import Workspace
-from stationflow.streaming import features, ingest
-from stationflow.streaming.replay import catch_up
-from stationflow.streaming.sinks import is_new
+from stationflow.streaming import features, ingest, readings
+from stationflow.streaming.replay import catch_up, follow
+from stationflow.streaming.sinks import checkpointed, is_new
 from tests import builders
 from tests.builders import at, frame, ground_line, ground_text, reading, write_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -79,21 +79,46 @@ def test_a_late_reading_revises_exactly_the_months_within_reach(spark, tmp_path,
     result = streams.stream_lag_features(spark, data_dir, workspace.root)
     assert_same_rows(result, run_sql(streams_sql.STREAM_LAG_FEATURES, data_dir))
     rewritten = workspace.monthly(features.WEATHER_FEATURES).superseded_folders()
-    assert [folder[-5:-3] for folder in rewritten] == ["04", "06", "07", "09"]
+    assert [folder[-7:-5] for folder in rewritten] == ["04", "06", "07", "09"]
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [("stream_impute", readings.IMPUTED_HOURS), ("stream_lag_features", features.WEATHER_FEATURES)],
+)
+def test_one_late_row_rewrites_one_bucket_of_its_month(spark, tmp_path, workspace, job, name):
+    stations = [f"S{number}" for number in range(128)]
+    rows = [reading(s, at(n), air_temp=n, loaded_at=at(0)) for s in stations for n in range(5)]
+    late = reading("S7", at(2), air_temp=9, loaded_at=at(9))
+    data_dir = write_tables(tmp_path, ground_readings=[*rows, late])
+    result = getattr(streams, job)(spark, data_dir, workspace.root)
+    assert_same_rows(result, run_sql(getattr(streams_sql, job.upper()), data_dir))
+    (rewritten,) = workspace.monthly(name).superseded_folders()
+    assert spark.read.parquet(rewritten).count() < len(rows) / 4
+
+
+def test_a_backlog_arrives_in_bounded_batches(spark, workspace):
+    backlog, sizes = workspace.write("inbox", spark.range(0, 30, 1, 3)), []
+    stream = follow(workspace, "inbox", backlog.schema, bytes_per_batch=1)
+    writer = checkpointed(stream, workspace, "sizes")
+    catch_up(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [10, 10, 10]
 
 
 def test_raw_files_are_loaded_once_as_they_land_in_a_folder(spark, tmp_path, workspace):
-    inbox, names = tmp_path / "inbox", ["x_A1_monday.csv", "x_A1_tuesday.csv", "x_ZZ_stray.csv"]
-    inbox.mkdir()
+    folder, names = tmp_path / "in", ["x_A1_monday.csv", "_A1_x.csv", "x_ZZ_.csv", "x_A1_zero.csv"]
+    folder.mkdir()
     manifest = frame(spark, [(name,) for name in names], schemas.GROUND_MANIFEST)
     stations = frame(spark, [("A1", 1, 2)], schemas.STATIONS)
     for arriving in (names[:1], names[1:]):
         for name in arriving:
-            (inbox / name).write_text(ground_text(ground_line("2024-01-01", "0100")))
-        files = watch_folder(spark, str(inbox), ground.FORMAT)
+            text = "" if "zero" in name else ground_text(ground_line("2024-01-01", "0100"))
+            (folder / name).write_text(text)
+        collect_arrivals(spark, str(folder), ground.FORMAT, workspace.path("inbox"))
+        files = follow(workspace, "inbox", schemas.GROUND_FILES)
         catch_up(ingest.load_ground_files(files, manifest, stations, workspace))
 
     loaded = workspace.read(ingest.GROUND_LINES).select("file_name", "batch")
-    assert sorted(loaded.collect()) == [(names[0], 0), (names[1], 1)]
+    assert sorted(loaded.collect()) == [(names[1], 1), (names[0], 0)]
     rejected = workspace.read("reports/rejected_ground_arrivals").select("file_name", "status")
-    assert rejected.collect() == [(names[2], "unknown_station")]
+    assert sorted(rejected.collect()) == [(names[3], "unreadable"), (names[2], "unknown_station")]
