@@ -43,7 +43,8 @@ def repair(
     then interpolated along the pool's values, ordered by time, station and value. Nulls before
     the first of them stay.
     """
-    repairs = materialize(_repairs(satellite, pool, rule), "repairs")
+    timeline = satellite.groupBy(*pool, "ts").agg(*_repair_inputs(pool, rule))
+    repairs = materialize(_with_fills(timeline, pool).where("masked OR has_null"), "repairs")
     joined = satellite.join(repairs, [*pool, "ts"], "left").fillna(False, ["masked"])
     repaired = {
         name: F.coalesce(F.when(~F.col("masked"), F.col(name)), f"{name}_fill")
@@ -52,30 +53,34 @@ def repair(
     return joined.withColumns(repaired).select(*satellite.columns, "masked")
 
 
-def repaired_means(
+def summarize_times(
     satellite: DataFrame, pool: Sequence[str] = POOLED, rule: AnomalyRule = DAYTIME_DROPOUT
 ) -> DataFrame:
+    """The *timeline*: all that fusion needs of each pool and time, stored after a single pass."""
+    gap_shares = [F.avg(F.isnull(name).cast("double")).alias(f"{name}_gaps") for name in IRRADIANCE]
+    extra = [*gap_shares, *_repair_inputs(pool, rule)]
+    return materialize(collapse(satellite, MEASURES, *extra, keys=[*pool, "ts"]), "timeline")
+
+
+def repaired_means(timeline: DataFrame, pool: Sequence[str] = POOLED) -> DataFrame:
     """The mean measures of :func:`repair` per pool and time, without building its rows.
 
     All gaps of one pool and time get the same value, so the repaired mean is a weighted mean of
-    that value and the raw mean, and the readings are aggregated before any join.
+    that value and the raw mean.
     """
-    keys = [*pool, "ts"]
-    gap_shares = [F.avg(F.isnull(name).cast("double")).alias(f"{name}_gaps") for name in IRRADIANCE]
-    raw = collapse(satellite, MEASURES, *gap_shares, keys=keys)
 
     def mean(name: str) -> Column:
         known, fill = F.col(name), F.col(f"{name}_fill")
         blended = F.coalesce(known + (fill - known) * F.col(f"{name}_gaps"), known, fill)
         return F.when(F.col("masked"), fill).otherwise(blended)
 
-    joined = raw.join(_repairs(satellite, pool, rule), keys, "left")
-    return joined.withColumns({name: mean(name) for name in IRRADIANCE}).select(*keys, *MEASURES)
+    repaired = _with_fills(timeline, pool).withColumns({name: mean(name) for name in IRRADIANCE})
+    return repaired.select(*pool, "ts", *MEASURES)
 
 
-def count_anomalous_times(satellite: DataFrame, rule: AnomalyRule = DAYTIME_DROPOUT) -> DataFrame:
+def count_anomalous_times(timeline: DataFrame) -> DataFrame:
     """One row: at how many distinct times some station has an anomaly."""
-    return satellite.where(rule.matches()).agg(F.count_distinct("ts").alias("anomalous_times"))
+    return timeline.where("masked").agg(F.count_distinct("ts").alias("anomalous_times"))
 
 
 def mask_audit(satellite: DataFrame, rule: AnomalyRule = DAYTIME_DROPOUT) -> DataFrame:
@@ -98,21 +103,21 @@ def mask_audit(satellite: DataFrame, rule: AnomalyRule = DAYTIME_DROPOUT) -> Dat
     )
 
 
-def _repairs(satellite: DataFrame, pool: Sequence[str], rule: AnomalyRule) -> DataFrame:
-    """``masked`` and the values to fill in, for only those pools and times that need any."""
-    ends = {
-        f"{name}_{end}": _extreme_value(pick, name, pool)
+def _repair_inputs(pool: Sequence[str], rule: AnomalyRule) -> list[Column]:
+    """The aggregates of one pool and time that :func:`_with_fills` works from."""
+    ends = [
+        F.expr(f"{_extreme_value(pick, name, pool)} AS {name}_{end}")
         for name in IRRADIANCE
         for end, pick in (("first", "min"), ("last", "max"))
-    }
-    timeline = satellite.groupBy(*pool, "ts").agg(
-        F.bool_or(rule.matches()).alias("masked"),
-        F.bool_or(any_null(IRRADIANCE)).alias("has_null"),
-        *(F.expr(f"{value} AS {end}") for end, value in ends.items()),
-    )
+    ]
+    has_null = F.bool_or(any_null(IRRADIANCE)).alias("has_null")
+    return [F.bool_or(rule.matches()).alias("masked"), has_null, *ends]
+
+
+def _with_fills(timeline: DataFrame, pool: Sequence[str]) -> DataFrame:
+    ends = [f"{name}_{end}" for name in IRRADIANCE for end in ("first", "last")]
     erased = timeline.withColumns({end: F.expr(f"if(masked, NULL, {end})") for end in ends})
-    has_gap = F.col("masked") | F.col("has_null")
-    return gap_fills(erased, IRRADIANCE, pool, has_gap, Edges.FORWARD).drop("has_null")
+    return gap_fills(erased, IRRADIANCE, pool, F.expr("masked OR has_null"), Edges.FORWARD)
 
 
 def _extreme_value(pick: str, name: str, pool: Sequence[str]) -> str:

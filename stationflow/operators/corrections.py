@@ -1,57 +1,73 @@
 """Acting on what the comparisons between the sources find: wrong clocks and satellite bias."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.clock import HOUR, interval
 from stationflow.operators.agreement import least_squares_lines, sensor_pairs, shifted_correlations
 from stationflow.operators.lookup import Lookup
-from stationflow.operators.plausibility import erase_implausible
+from stationflow.operators.plausibility import PHYSICAL_LIMITS, erase_implausible
 from stationflow.operators.reshape import collapse
 from stationflow.schemas import COORDINATES, COUNTERPARTS, SENSORS
 from stationflow.sources.storage import materialize
 
-# Nothing is corrected on less evidence than two days of hourly pairs.
-MIN_PAIRS = 48
-# A clock is moved only if that raises the correlation with the satellite by this much.
-MIN_CORRELATION_GAIN = 0.1
 
+@dataclass(frozen=True)
+class Evidence:
+    """What a correction needs: hourly pairs, and for a clock, a gain in correlation."""
+
+    min_pairs: int = 48
+    min_correlation_gain: float = 0.1
 
-def corrected_ground(ground: DataFrame, satellite: DataFrame) -> DataFrame:
-    """The ground station-hours without impossible values, and on the satellite's clock."""
-    hours = materialize(collapse(erase_implausible(ground), [*COORDINATES, *SENSORS]), "hours")
-    offsets = Lookup(clock_offsets(hours, satellite))
-    true_time = F.col("ts") - F.zeroifnull("shift_hours") * interval(HOUR)
-    return offsets.attach(hours, "left").withColumn("ts", true_time).drop("shift_hours")
 
+def plausible_hours(ground: DataFrame) -> DataFrame:
+    """The ground station-hours without impossible values."""
+    return materialize(collapse(erase_implausible(ground), [*COORDINATES, *SENSORS]), "hours")
 
-def clock_offsets(ground: DataFrame, satellite: DataFrame) -> DataFrame:
+
+def clock_offsets(ground: DataFrame, satellite: DataFrame, evidence: Evidence) -> Lookup:
     """``shift_hours`` for the stations whose clock clearly differs from the satellite's."""
     shift, correlation = F.col("shift_hours"), F.col("correlation")
-    return (
+    return Lookup(
         shifted_correlations(ground, satellite)
-        .where((F.col("n_pairs") >= MIN_PAIRS) & correlation.isNotNull())
+        .where((F.col("n_pairs") >= evidence.min_pairs) & correlation.isNotNull())
         .groupBy("station")
         .agg(
             F.max(F.struct(correlation, shift)).alias("best"),
             F.max(F.when(shift == 0, correlation)).alias("unshifted"),
         )
-        .where(F.col("best.correlation") - F.col("unshifted") >= MIN_CORRELATION_GAIN)
+        .where(F.col("best.correlation") - F.col("unshifted") >= evidence.min_correlation_gain)
         .select("station", "best.shift_hours")
     )
 
 
-def calibrate_fallbacks(aligned: DataFrame) -> DataFrame:
-    """Put each satellite fallback through its station's line, where there is a sound one."""
-    lines = least_squares_lines(sensor_pairs(aligned)).where(F.col("n_pairs") >= MIN_PAIRS)
-    per_station = (
+def set_clocks(hours: DataFrame, offsets: Lookup) -> DataFrame:
+    """Put the ground hours on the satellite's clock."""
+    true_time = F.col("ts") - F.zeroifnull("shift_hours") * interval(HOUR)
+    return offsets.attach(hours, "left").withColumn("ts", true_time).drop("shift_hours")
+
+
+def calibrations(aligned: DataFrame, evidence: Evidence) -> Lookup:
+    """Each station's sound lines, and the names of the sensors that are thus ``calibrated``."""
+    lines = least_squares_lines(sensor_pairs(aligned)).where(F.col("n_pairs") >= evidence.min_pairs)
+    names = [F.when(F.isnotnull(f"{sensor}_slope"), sensor) for sensor in COUNTERPARTS]
+    return Lookup(
         lines.groupBy("station")
         .pivot("sensor", list(COUNTERPARTS))
         .agg(F.max("slope").alias("slope"), F.max("intercept").alias("intercept"))
+        .withColumn("calibrated", F.concat_ws(",", *names))
     )
-    calibrated = {
-        other: F.expr(f"coalesce({own}_intercept + {own}_slope * {other}, {other})")
-        for own, other in COUNTERPARTS.items()
-    }
-    joined = Lookup(per_station).attach(aligned, "left")
-    return joined.withColumns(calibrated).selectExpr(*aligned.columns)
+
+
+def calibrate_fallbacks(aligned: DataFrame, lines: Lookup) -> DataFrame:
+    """Put each satellite fallback through its line, if it has one, and into the sensor's limits."""
+
+    def corrected(own: str, other: str) -> Column:
+        value = F.expr(f"coalesce({own}_intercept + {own}_slope * {other}, {other})")
+        lowest, highest = PHYSICAL_LIMITS[own]
+        return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+    fallbacks = {other: corrected(own, other) for own, other in COUNTERPARTS.items()}
+    return lines.attach(aligned, "left").withColumns(fallbacks).selectExpr(*aligned.columns)

@@ -1,29 +1,56 @@
 """The tables that models learn from, composed from both sources."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.operators.features import HISTORY, add_clock_history, add_features
+from stationflow.operators.anomalies import DAYTIME_DROPOUT, AnomalyRule
+from stationflow.operators.features import HISTORY, History, add_clock_history, add_features
 from stationflow.operators.fusion import fuse
 from stationflow.operators.reshape import collapse, union_all
-from stationflow.operators.splits import split_by_time
+from stationflow.operators.splits import SPLIT_DATES, SplitDates, split_by_time
 from stationflow.schemas import IRRADIANCE, KEY, POOLED
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """All that a user can decide about a training set."""
+
+    split: SplitDates = SPLIT_DATES
+    anomaly: AnomalyRule = DAYTIME_DROPOUT
+    history: History = HISTORY
+
+    def to_json(self) -> str:
+        """The settings as they are stored with a table."""
+        return json.dumps(asdict(self), default=date.isoformat)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Recipe":
+        """Read what :meth:`to_json` wrote."""
+        parts = json.loads(text)
+        days = {name: date.fromisoformat(day) for name, day in parts["split"].items()}
+        return cls(SplitDates(**days), AnomalyRule(**parts["anomaly"]), History(**parts["history"]))
+
+
+RECIPE = Recipe()
+
+
 def feature_table(
-    ground: DataFrame, satellite: DataFrame, pool: Sequence[str] = POOLED
+    ground: DataFrame, satellite: DataFrame, pool: Sequence[str] = POOLED, recipe: Recipe = RECIPE
 ) -> DataFrame:
     """The repaired and fused station-hours with all their features."""
-    return add_features(fuse(ground, satellite, pool))
+    return add_features(fuse(ground, satellite, pool, recipe.anomaly), recipe.history)
 
 
 def training_set(
-    ground: DataFrame, satellite: DataFrame, pool: Sequence[str] = POOLED
+    ground: DataFrame, satellite: DataFrame, pool: Sequence[str] = POOLED, recipe: Recipe = RECIPE
 ) -> DataFrame:
     """:func:`feature_table`, cut off and split. Rows past the cutoff still anchor the filling."""
-    return split_by_time(feature_table(ground, satellite, pool))
+    return split_by_time(feature_table(ground, satellite, pool, recipe), recipe.split)
 
 
 def unfilled_history(ground: DataFrame, satellite: DataFrame) -> DataFrame:

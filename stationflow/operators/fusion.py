@@ -5,8 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.operators.anomalies import DAYTIME_DROPOUT, AnomalyRule, repaired_means
+from stationflow.operators import anomalies
+from stationflow.operators.anomalies import DAYTIME_DROPOUT, AnomalyRule
 from stationflow.operators.interpolation import interpolate_pooled, interpolate_series
+from stationflow.operators.lookup import Lookup
 from stationflow.operators.reshape import collapse, row_per, without_nulls
 from stationflow.schemas import (
     COORDINATES,
@@ -41,9 +43,17 @@ def align(
 
     Both sides are reduced before they meet, so the join never multiplies rows.
     """
+    return align_with_timeline(ground, anomalies.summarize_times(satellite, pool, rule), pool)
+
+
+def align_with_timeline(ground: DataFrame, timeline: DataFrame, pool: Sequence[str]) -> DataFrame:
+    """:func:`align` for satellite readings that are summarized already."""
     measured = collapse(ground, [*COORDINATES, *SENSORS], keys=_row_key(pool))
-    joined = measured.join(repaired_means(satellite, pool, rule), [*pool, "ts"], "left")
-    return materialize(joined, "aligned")
+    means = anomalies.repaired_means(timeline, pool)
+    if pool:
+        return materialize(measured.join(means, [*pool, "ts"], "left"), "aligned")
+    # One timeline for all stations does not grow with their number, so it can usually be broadcast.
+    return materialize(Lookup(means, ["ts"]).attach(measured, "left"), "aligned")
 
 
 def close_gaps(aligned: DataFrame, pool: Sequence[str] = POOLED) -> DataFrame:

@@ -75,7 +75,7 @@ def interpolate_pooled(
         for end, pick in (("first", "min_by"), ("last", "max_by"))
     ]
     timeline = series.groupBy(*pool, "ts").agg(F.bool_or(any_null(columns)).alias("has_gap"), *ends)
-    fills = gap_fills(timeline, columns, pool, F.col("has_gap"), edges, span)
+    fills = gap_fills(timeline, columns, pool, F.col("has_gap"), edges, span).where("has_gap")
     joined = series.join(materialize(fills, "fills"), [*pool, "ts"], "left")
     return _fill(joined, columns, "fill").selectExpr(*series.columns)
 
@@ -88,7 +88,7 @@ def gap_fills(
     edges: Edges,
     span: timedelta = SPAN,
 ) -> DataFrame:
-    """The rows of a timeline that have a gap, with the value ``<column>_fill`` for its nulls.
+    """A timeline with the value ``<column>_fill`` for the nulls of each row that ``has_gap``.
 
     It replaces ``<column>_first`` and ``<column>_last``, the first and last known value of the
     row's pool and time.
@@ -96,8 +96,7 @@ def gap_fills(
     ends = {name: (f"{name}_first", f"{name}_last") for name in columns}
     kept = [name for name in timeline.columns if not any(name in pair for pair in ends.values())]
     fills = [f"coalesce({name}_last, {name}_estimate) AS {name}_fill" for name in columns]
-    estimated = _add_estimates(timeline, ends, pool, has_gap, edges, span)
-    return estimated.where(has_gap).selectExpr(*kept, *fills)
+    return _add_estimates(timeline, ends, pool, has_gap, edges, span).selectExpr(*kept, *fills)
 
 
 def _fill(df: DataFrame, columns: Sequence[str], suffix: str) -> DataFrame:

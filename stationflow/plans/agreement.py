@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.metrics import error_summary, rmse
 from stationflow.operators import agreement, corrections, fusion
 from stationflow.operators.anomalies import DAYTIME_DROPOUT
+from stationflow.operators.corrections import Evidence
 from stationflow.operators.reshape import collapse
 from stationflow.schemas import KEY, PER_STATION
 from stationflow.sources import ground, inputs, satellite
@@ -40,7 +41,8 @@ def clock_offset_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def radiation_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare delivered satellite ``ghi`` with the stations' own daytime radiation, in W/m²."""
     ground_lines = ground.all_sensor_readings(inputs.ground_files(spark, data_dir))
-    files, sites = inputs.satellite_files(spark, data_dir), inputs.satellite_sites(spark, data_dir)
+    files = inputs.sited_satellite_files(spark, data_dir)
+    sites = inputs.satellite_sites(spark, data_dir)
     satellite_lines = satellite.readings(satellite.parse(files, sites))
     measured, modelled = F.col("radiation") / _KJ_PER_WATT_HOUR, F.col("ghi")
     return (
@@ -57,16 +59,25 @@ def radiation_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fuse_corrected_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuse_corrected_sources(
+    spark: SparkSession, data_dir: str, evidence: Evidence = Evidence()
+) -> DataFrame:
     """The per-station fused table, with the faults that these checks find put right first.
 
     Impossible ground values are erased, clocks that are clearly off are set to the satellite's,
-    and satellite values pass through the station's calibration line before they fill a gap.
+    and satellite values pass through the station's calibration line, within the physical limits,
+    before they fill a gap. ``shift_hours`` tells how far the station's clock was set back, and
+    ``calibrated`` names its sensors that had enough ``evidence`` for a line.
     """
     ground_readings, satellite_readings = inputs.readings(spark, data_dir)
-    hours = corrections.corrected_ground(ground_readings, satellite_readings)
-    aligned = fusion.align(hours, satellite_readings, PER_STATION)
-    return fusion.close_gaps(corrections.calibrate_fallbacks(aligned), PER_STATION)
+    hours = corrections.plausible_hours(ground_readings)
+    offsets = corrections.clock_offsets(hours, satellite_readings, evidence)
+    aligned = fusion.align(corrections.set_clocks(hours, offsets), satellite_readings, PER_STATION)
+    lines = corrections.calibrations(aligned, evidence)
+    fused = fusion.close_gaps(corrections.calibrate_fallbacks(aligned, lines), PER_STATION)
+    uncorrected = {"shift_hours": 0, "calibrated": ""}
+    described = lines.attach(offsets.attach(fused, "left"), "left").fillna(uncorrected)
+    return described.select(*fused.columns, *uncorrected)
 
 
 def _sensor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

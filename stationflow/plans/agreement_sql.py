@@ -69,12 +69,23 @@ _PLAUSIBLE = ", ".join(
     for name, (lowest, highest) in PHYSICAL_LIMITS.items()
 )
 
-_CALIBRATED = """
-    if(regr_count($, sat_$) OVER own >= 48
-           AND max(sat_$ + 0 * $) OVER own - min(sat_$ + 0 * $) OVER own >= 1e-6,
+_HAS_LINE = """
+    regr_count($, sat_$) OVER own >= 48
+    AND max(sat_$ + 0 * $) OVER own - min(sat_$ + 0 * $) OVER own >= 1e-6
+"""
+
+_CALIBRATED = f"""
+    if({_HAS_LINE},
        regr_intercept($, sat_$) OVER own + regr_slope($, sat_$) OVER own * sat_$, sat_$) AS sat_$
 """
 
+_NAME_IF_CALIBRATED = f"if({_HAS_LINE}, '$', NULL)"
+
+_LIMITED = ", ".join(
+    "if({0} < {1}, {1}, if({0} > {2}, {2}, {0})) AS {0}".format(other, *PHYSICAL_LIMITS[own])
+    for own, other in COUNTERPARTS.items()
+)
+
 FUSE_CORRECTED_SOURCES = f"""
     WITH plausible AS (SELECT * REPLACE ({_PLAUSIBLE}) FROM ground_readings),
     offsets AS (
@@ -86,10 +97,15 @@ FUSE_CORRECTED_SOURCES = f"""
         SELECT * REPLACE (ts - to_hours(coalesce(ahead, 0)) AS ts), station AS pool
         FROM plausible LEFT JOIN offsets USING (station)
     ),
-    calibrated AS (
-        SELECT * REPLACE ({each(_CALIBRATED, COUNTERPARTS)})
+    lined AS (
+        SELECT * REPLACE ({each(_CALIBRATED, COUNTERPARTS)}),
+            concat_ws(',', {each(_NAME_IF_CALIBRATED, COUNTERPARTS)}) AS calibrated
         FROM ({aligned("FROM on_time", pooled_by(SATELLITE, "station"))})
         WINDOW own AS (PARTITION BY station)
-    )
-    SELECT * EXCLUDE (pool) FROM ({gap_free("FROM calibrated")})
+    ),
+    limited AS (SELECT * EXCLUDE (calibrated) REPLACE ({_LIMITED}) FROM lined)
+    SELECT fused.* EXCLUDE (pool), coalesce(ahead, 0) AS shift_hours, calibrated
+    FROM ({gap_free("FROM limited")}) AS fused
+    JOIN (SELECT DISTINCT station, calibrated FROM lined) USING (station)
+    LEFT JOIN offsets USING (station)
 """

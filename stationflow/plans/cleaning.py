@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators import anomalies, fusion
+from stationflow.operators.anomalies import DAYTIME_DROPOUT, AnomalyRule
 from stationflow.operators.interpolation import interpolate_series
 from stationflow.operators.reshape import collapse, without_nulls
 from stationflow.schemas import COORDINATES, IRRADIANCE, KEY, PER_STATION, POOLED, SENSORS
@@ -14,28 +15,35 @@ from stationflow.sources import inputs
 _WH_PER_KWH = 1000
 
 
-def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The satellite readings from 07:00 to 17:59 whose ``ghi`` is below 10 W/m²."""
-    readings = inputs.satellite_readings(spark, data_dir)
-    return readings.where(anomalies.DAYTIME_DROPOUT.matches()).select(*KEY, *IRRADIANCE)
+def detect_anomalies(
+    spark: SparkSession, data_dir: str, anomaly: AnomalyRule = DAYTIME_DROPOUT
+) -> DataFrame:
+    """The implausibly dark readings: by default, ``ghi`` below 10 W/m² from 07:00 to 17:59."""
+    return inputs.satellite_readings(spark, data_dir, anomaly.matches()).select(*KEY, *IRRADIANCE)
 
 
-def repair_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_anomalies(
+    spark: SparkSession, data_dir: str, anomaly: AnomalyRule = DAYTIME_DROPOUT
+) -> DataFrame:
     """Erase all sites' irradiance wherever one has a dropout, and refill it from all sites."""
-    return _repaired(spark, data_dir, POOLED)
+    return _repaired(spark, data_dir, POOLED, anomaly)
 
 
-def repair_anomalies_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_anomalies_per_station(
+    spark: SparkSession, data_dir: str, anomaly: AnomalyRule = DAYTIME_DROPOUT
+) -> DataFrame:
     """Erase each site's own dropouts, and refill them from that site's own series."""
-    return _repaired(spark, data_dir, PER_STATION)
+    return _repaired(spark, data_dir, PER_STATION, anomaly)
 
 
-def daily_irradiation(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_irradiation(
+    spark: SparkSession, data_dir: str, anomaly: AnomalyRule = DAYTIME_DROPOUT
+) -> DataFrame:
     """Each site's repaired irradiance as daily energy in kWh/m².
 
     Every hour weighs the same however often it was sampled, and partial days are not scaled up.
     """
-    timed = _repaired(spark, data_dir, PER_STATION).withColumns(
+    timed = _repaired(spark, data_dir, PER_STATION, anomaly).withColumns(
         {"obs_date": F.col("ts").cast("date"), "hour": F.hour("ts")}
     )
     hours = collapse(timed, IRRADIANCE, keys=["station", "obs_date", "hour"])
@@ -63,19 +71,25 @@ def interpolate_ground_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return interpolate_series(hours, SENSORS)
 
 
-def fuse_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuse_sources(
+    spark: SparkSession, data_dir: str, anomaly: AnomalyRule = DAYTIME_DROPOUT
+) -> DataFrame:
     """One gap-free table in which all stations share the mean of all satellite sites.
 
     This suits a network that lies within one weather region.
     """
-    return fusion.fuse(*inputs.readings(spark, data_dir), POOLED)
+    return fusion.fuse(*inputs.readings(spark, data_dir), POOLED, anomaly)
 
 
-def fuse_sources_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuse_sources_per_station(
+    spark: SparkSession, data_dir: str, anomaly: AnomalyRule = DAYTIME_DROPOUT
+) -> DataFrame:
     """One gap-free table in which every station is completed from its own data only."""
-    return fusion.fuse(*inputs.readings(spark, data_dir), PER_STATION)
+    return fusion.fuse(*inputs.readings(spark, data_dir), PER_STATION, anomaly)
 
 
-def _repaired(spark: SparkSession, data_dir: str, pool: Sequence[str]) -> DataFrame:
+def _repaired(
+    spark: SparkSession, data_dir: str, pool: Sequence[str], rule: AnomalyRule
+) -> DataFrame:
     readings = inputs.satellite_readings(spark, data_dir).select(*KEY, *IRRADIANCE)
-    return anomalies.repair(readings, pool)
+    return anomalies.repair(readings, pool, rule)

@@ -1,10 +1,13 @@
 """Jobs that turn the two archives into the tables that models learn from."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stationflow.operators import anomalies, datasets, fusion
+from stationflow.operators.datasets import RECIPE, Recipe
 from stationflow.operators.features import add_features
 from stationflow.operators.splits import SPLITS, label_splits, rows_of, summarize_splits
 from stationflow.schemas import IRRADIANCE, PER_STATION, POOLED
@@ -12,17 +15,18 @@ from stationflow.sources import inputs
 from stationflow.sources.storage import scratch_scope
 from stationflow.sources.tables import Workspace
 
-FEATURES = "features"
+# Each way of pooling has its own table, so that one is never taken for the other.
+FEATURE_TABLES = {POOLED: "features", PER_STATION: "features_per_station"}
 
 
-def build_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = RECIPE
+) -> DataFrame:
     """Store the pooled fused table with its cyclic, lag and rolling features.
 
-    Lags count rows, not hours, and each station loses its first 24 rows to them.
+    Lags count rows, not hours, and each station loses as many first rows as the longest lag.
     """
-    with scratch_scope():
-        features = datasets.feature_table(*inputs.readings(spark, data_dir))
-        return store_features(Workspace.at(spark, output_dir), features).drop("split")
+    return store_from_archives(Workspace.at(spark, output_dir), data_dir, recipe).drop("split")
 
 
 def clock_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,57 +35,102 @@ def clock_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_dataset(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = RECIPE
 ) -> DataFrame:
     """Repair, fuse, add features and split by date, with all stations pooled."""
-    return prepare(Workspace.at(spark, output_dir), *inputs.readings(spark, data_dir), POOLED)
+    return prepare(Workspace.at(spark, output_dir), *inputs.readings(spark, data_dir), recipe)
 
 
 def training_dataset_per_station(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = RECIPE
 ) -> DataFrame:
     """The training set for a wide network, in which no station's data affects another's."""
-    return prepare(Workspace.at(spark, output_dir), *inputs.readings(spark, data_dir), PER_STATION)
+    workspace = Workspace.at(spark, output_dir)
+    return prepare(workspace, *inputs.readings(spark, data_dir), recipe, PER_STATION)
 
 
-def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_summary(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
     """Size, share, period and shape of the pooled train, validation and test splits."""
-    return summarize_splits(datasets.training_set(*inputs.readings(spark, data_dir)))
+    archives = inputs.readings(spark, data_dir)
+    return summarize_splits(datasets.training_set(*archives, POOLED, recipe))
 
 
 @scratch_scope()
 def prepare(
-    workspace: Workspace, ground: DataFrame, satellite: DataFrame, pool: Sequence[str] = POOLED
+    workspace: Workspace,
+    ground: DataFrame,
+    satellite: DataFrame,
+    recipe: Recipe = RECIPE,
+    pool: Sequence[str] = POOLED,
 ) -> DataFrame:
     """Store the feature table and its splits, report on each step, and return the splits."""
-    workspace.report_figures("anomalies", anomalies.count_anomalous_times(satellite))
-    aligned = fusion.align(ground, satellite, pool)
+    timeline = anomalies.summarize_times(satellite, pool, recipe.anomaly)
+    workspace.report_figures("anomalies", anomalies.count_anomalous_times(timeline))
+    aligned = fusion.align_with_timeline(ground, timeline, pool)
     workspace.report_figures("imputation", fusion.imputation_report(aligned))
-    stored = store_features(workspace, add_features(fusion.close_gaps(aligned, pool)))
-    dataset = rows_of(stored, *SPLITS)
+    features = add_features(fusion.close_gaps(aligned, pool), recipe.history)
+    dataset = rows_of(store_features(workspace, features, recipe, pool), *SPLITS)
     workspace.report_figures("splits", summarize_splits(dataset))
     return dataset
 
 
 @scratch_scope()
-def ensure_splits(workspace: Workspace, data_dir: str, pool: Sequence[str] = POOLED) -> DataFrame:
-    """The stored splits. If there are none yet, they are first built from the archives."""
-    if workspace.has(FEATURES):
-        return stored_splits(workspace)
-    features = datasets.feature_table(*inputs.readings(workspace.spark, data_dir), pool)
-    return rows_of(store_features(workspace, features), *SPLITS)
+def store_from_archives(
+    workspace: Workspace, data_dir: str, recipe: Recipe = RECIPE, pool: Sequence[str] = POOLED
+) -> DataFrame:
+    """:func:`store_features` for the archives of a data folder, without reports."""
+    features = datasets.feature_table(*inputs.readings(workspace.spark, data_dir), pool, recipe)
+    return store_features(workspace, features, recipe, pool)
 
 
-def store_features(workspace: Workspace, features: DataFrame) -> DataFrame:
+def store_features(
+    workspace: Workspace, features: DataFrame, recipe: Recipe = RECIPE, pool: Sequence[str] = POOLED
+) -> DataFrame:
     """Store the whole feature table, before any cutoff, with a folder for each split.
 
-    ``features/split=train``, ``split=validation`` and ``split=test`` are the stored splits: their
-    features and targets, keyed by station and time. ``split=after_cutoff`` completes the feature
-    table. One write thus serves as both, and the largest table is not stored twice.
+    ``split=train``, ``split=validation`` and ``split=test`` are the stored splits: their features
+    and targets, keyed by station and time. ``split=after_cutoff`` completes the feature table. One
+    write thus serves as both, and the largest table is not stored twice. Each write is a new
+    ``edition``, which the models that are fitted on it record.
     """
-    return workspace.write(FEATURES, label_splits(features), partition_by=["split"])
+    name = FEATURE_TABLES[tuple(pool)]
+    stored = workspace.write(name, label_splits(features, recipe.split), partition_by=["split"])
+    facts = {"recipe": recipe.to_json(), "schema": stored.schema.toDDL()}
+    workspace.describe(name, edition=uuid.uuid4().hex, **facts)
+    return stored
+
+
+def edition(workspace: Workspace) -> str:
+    """What tells the stored pooled feature table from any other."""
+    return _description(workspace, POOLED)["edition"]
+
+
+def stored_recipe(workspace: Workspace) -> Recipe:
+    """The settings that the stored pooled feature table was made with."""
+    return Recipe.from_json(_description(workspace, POOLED)["recipe"])
+
+
+def stored_features(workspace: Workspace, pool: Sequence[str] = POOLED) -> DataFrame:
+    """The stored feature table. An absent or half-written one is an error that names it."""
+    schema = StructType.fromDDL(_description(workspace, pool)["schema"])
+    return workspace.read(FEATURE_TABLES[tuple(pool)], schema)
+
+
+def stored_or_built(workspace: Workspace, output_dir: str | None, data_dir: str) -> DataFrame:
+    """The pooled feature table in the user's ``output_dir``. Only without that is one built."""
+    return stored_features(workspace) if output_dir else store_from_archives(workspace, data_dir)
+
+
+def stored_splits(workspace: Workspace, pool: Sequence[str] = POOLED) -> DataFrame:
+    """The rows of :func:`stored_features` before the cutoff."""
+    return rows_of(stored_features(workspace, pool), *SPLITS)
+
+
+def fresh_splits(workspace: Workspace, data_dir: str, pool: Sequence[str] = POOLED) -> DataFrame:
+    """The splits of a data folder's archives, built and stored anew."""
+    return rows_of(store_from_archives(workspace, data_dir, pool=pool), *SPLITS)
 
 
-def stored_splits(workspace: Workspace) -> DataFrame:
-    """The stored training set. If there is none, that is an error that names the table."""
-    return rows_of(workspace.read(FEATURES), *SPLITS)
+def _description(workspace: Workspace, pool: Sequence[str]) -> dict[str, str]:
+    name = FEATURE_TABLES[tuple(pool)]
+    return workspace.description(name, f"the table '{name}'")

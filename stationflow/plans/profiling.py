@@ -1,6 +1,6 @@
 """Jobs that size up files and tables before anything is built on them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,18 @@ from stationflow.functions.metrics import percent
 from stationflow.operators import profiles
 from stationflow.operators.ordering import first_rows
 from stationflow.operators.reshape import union_all
+from stationflow.plans.preparation import stored_or_built
 from stationflow.schemas import COORDINATES, IRRADIANCE, KEY, SENSORS
 from stationflow.sources import ground, inputs
 from stationflow.sources.lines import header_names
-from stationflow.sources.storage import materialize
+from stationflow.sources.storage import MissingInputError, materialize
 from stationflow.sources.tables import Workspace
 
+_ARCHIVES = {
+    "ground_readings": inputs.ground_readings,
+    "satellite_readings": inputs.satellite_readings,
+}
+
 
 def profile_station_nulls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -41,15 +47,20 @@ def profile_column_nulls(
     """
     workspace = Workspace.at(spark, output_dir)
     listed = inputs.ground_manifest(spark, data_dir).distinct()
-    files = inputs.ground_files(spark, data_dir).join(listed, "file_name", "left_semi")
-    profile = workspace.write("reports/column_nulls", profiles.missing_by_column(files))
 
+    def files_named(chosen: DataFrame) -> DataFrame:
+        def wanted(files: DataFrame) -> DataFrame:
+            return files.join(chosen, "file_name", "left_semi")
+
+        return wanted(inputs.ground_files(spark, data_dir, wanted))
+
+    by_column = profiles.missing_by_column(files_named(listed))
+    profile = workspace.write("reports/column_nulls", by_column)
+
+    unprofiled = listed.join(profile, "file_name", "left_anti")
     reason = F.when(header_names(ground.FORMAT).isNull(), "unreadable").otherwise("empty")
-    passed_over = (
-        listed.join(profile, "file_name", "left_anti")
-        .join(files.select("file_name", reason.alias("status")), "file_name", "left")
-        .fillna("absent", ["status"])
-    )
+    reasons = files_named(unprofiled).select("file_name", reason.alias("status"))
+    passed_over = unprofiled.join(reasons, "file_name", "left").fillna("absent", ["status"])
     workspace.report_problems("unprofiled_ground_files", passed_over)
     return profile
 
@@ -96,15 +107,33 @@ def reconcile_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row count of both archives, and the type and non-null count of each of their columns."""
-    return _for_both_archives(spark, data_dir, profiles.summarize_columns)
+def table_summary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tables: Sequence[str] = tuple(_ARCHIVES),
+) -> DataFrame:
+    """The row count of some tables, and the type and non-null count of each of their columns.
+
+    A table is ``ground_readings``, ``satellite_readings`` or ``features``.
+    """
+    chosen = {name: _table(spark, data_dir, output_dir, name) for name in tables}
+    return _for_each(chosen, profiles.summarize_columns)
+
 
+def preview_readings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    count: int = 5,
+    table: str = "ground_readings",
+) -> DataFrame:
+    """The earliest rows of ``ground_readings``, ``satellite_readings`` or ``features``.
 
-def preview_readings(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The earliest ground readings. Ties go by station and then by the sensors' values."""
-    readings = inputs.ground_readings(spark, data_dir).select(*KEY, *SENSORS)
-    return first_rows(readings, ["ts", "station", *SENSORS], count, "row_no")
+    Ties go by station and then by the values.
+    """
+    rows = _table(spark, data_dir, output_dir, table).drop(*COORDINATES, "loaded_at")
+    return first_rows(rows, ["ts", "station", *rows.drop(*KEY).columns], count, "row_no")
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +145,8 @@ def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each archive's stations and station-times per month, to size gaps and repeats."""
-    return _for_both_archives(spark, data_dir, profiles.sketch_coverage)
+    archives = {name: read(spark, data_dir) for name, read in _ARCHIVES.items()}
+    return _for_each(archives, profiles.sketch_coverage)
 
 
 def _cells_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,13 +158,15 @@ def _null_pct() -> Column:
     return percent(F.col("null_cells"), F.col("total_cells")).alias("null_pct")
 
 
-def _for_both_archives(
-    spark: SparkSession, data_dir: str, profile: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    archives = {
-        "ground_readings": inputs.ground_readings(spark, data_dir),
-        "satellite_readings": inputs.satellite_readings(spark, data_dir),
-    }
+def _table(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
+    if name == "features":
+        return stored_or_built(Workspace.at(spark, output_dir), output_dir, data_dir).drop("split")
+    if name not in _ARCHIVES:
+        raise MissingInputError(f"There is no table '{name}'")
+    return _ARCHIVES[name](spark, data_dir)
+
+
+def _for_each(tables: dict[str, DataFrame], profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return union_all(
-        profile(df).select(F.lit(name).alias("table_name"), "*") for name, df in archives.items()
+        profile(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()
     )

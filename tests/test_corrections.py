@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from stationflow.operators.corrections import Evidence
 from stationflow.plans import agreement, audits
 from tests.builders import START, at, sunny_network, write_tables
 
@@ -48,3 +49,20 @@ def test_corrected_fusion_restores_the_true_series(spark, faulty_dir):
     times = [at(hour) for hour in range(120)]
     expected = {(s, ts): true_temperature(ts) for s in ("AHEAD", "ON_TIME") for ts in times}
     assert {row[:2]: row.air_temp for row in rows} == pytest.approx(expected)
+    applied = {(row.station, row.shift_hours, "air_temp" in row.calibrated) for row in rows}
+    assert applied == {("AHEAD", 3, True), ("ON_TIME", 0, True)}
+
+
+def test_nothing_is_corrected_on_too_little_evidence(spark, faulty_dir):
+    rows = agreement.fuse_corrected_sources(spark, faulty_dir, Evidence(min_pairs=500)).collect()
+    assert {(row.shift_hours, row.calibrated) for row in rows} == {(0, "")}
+
+
+def test_calibration_never_leads_beyond_the_physical_limits(spark, tmp_path):
+    tables = sunny_network(["A"], START, 60)
+    for ground, satellite in zip(*tables.values(), strict=True):
+        satellite["sat_humidity"] = ground["humidity"] / 2
+    tables["ground_readings"][30].update(wind_speed=None, humidity=None)
+    tables["satellite_readings"][30].update(sat_wind_speed=0.2, sat_humidity=70.0)
+    rows = agreement.fuse_corrected_sources(spark, write_tables(tmp_path, **tables)).collect()
+    assert [(row.wind_speed, row.humidity) for row in rows if row.ts == at(30)] == [(0, 100)]

@@ -4,7 +4,7 @@ import re
 from datetime import datetime
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from stationflow.operators.features import HISTORY, add_clock_history, add_row_history
@@ -44,6 +44,25 @@ def test_scans_read_only_what_is_needed(spark, sample_dir):
     assert "ReadSchema: struct<station:string,ts:timestamp_ntz>" in plan
 
 
+def test_the_anomaly_threshold_reaches_the_scan(spark, sample_dir):
+    assert "LessThan(ghi,10.0)" in executed_plan(cleaning.detect_anomalies(spark, sample_dir))
+
+
+def test_preparation_scans_each_archive_once(spark, sample_dir, workspace, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(executed_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    preparation.training_dataset(spark, sample_dir, workspace.root)
+    (satellite_plan,) = (plan for plan in plans if "satellite_readings" in plan)
+    (ground_plan,) = (plan for plan in plans if "ground_readings" in plan)
+    assert satellite_plan.count("FileScan") == 1 and "Join" not in satellite_plan
+    assert ground_plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in ground_plan
+
+
 @pytest.mark.parametrize(
     "operator",
     [lambda df: interpolate_series(df, ["air_temp"]), lambda df: add_row_history(df, WEATHER)],

@@ -6,12 +6,12 @@ from datetime import datetime, timedelta
 import pytest
 
 from stationflow.operators import refresh
-from stationflow.operators.lookup import Lookup
 from stationflow.plans import preparation_sql, updates, updates_sql
 from stationflow.schemas import GROUND_READINGS, MEASURES, SATELLITE_READINGS, SENSORS
 from stationflow.sources import storage
 from tests.builders import START, at, frame, reading, sunny_network, write_tables
 from tests.comparison import assert_same_rows, run_sql
+from tests.test_plans import executed_plan
 
 LATE = datetime(2024, 6, 1)
 
@@ -36,19 +36,20 @@ def test_a_merge_can_be_resumed_and_repeated(spark, awkward_dir, workspace, stop
 
 
 def test_a_refresh_restarts_at_the_last_settled_hour(spark):
-    tables = sunny_network(["LONG", "SHORT"], START, 100)
+    tables = sunny_network(["LONG", "SHORT", "PAUSED"], START, 100)
     tables["ground_readings"][59]["precip"] = None
     tables["satellite_readings"][58]["ghi"] = 0.0
     tables["ground_readings"][57]["air_temp"] = None
-    changed = [("LONG", at(60)), ("SHORT", at(23)), ("NEW", at(0))]
+    changed = [("LONG", at(60)), ("SHORT", at(23)), ("NEW", at(0)), ("PAUSED", at(9000))]
     points = refresh.restart_points(
         frame(spark, tables["ground_readings"], GROUND_READINGS),
         frame(spark, tables["satellite_readings"], SATELLITE_READINGS),
-        Lookup(frame(spark, changed, "station string, first_new_ts timestamp_ntz")),
+        frame(spark, changed, "station string, first_new_ts timestamp_ntz"),
     )
     assert sorted(points.drop("first_new_ts").collect()) == [
         ("LONG", at(34), at(57)),
         ("NEW", None, None),
+        ("PAUSED", at(76), at(99)),
         ("SHORT", None, None),
     ]
 
@@ -92,3 +93,27 @@ def test_refreshes_equal_a_full_build_and_spare_earlier_months(spark, tmp_path,
     assert table.progress == "2024-06-02T00:00:00"
     march_files = table.read(["2022-03-01"]).inputFiles()
     assert march_files and all("revision=1/" in file for file in march_files)
+
+
+def test_whole_records_take_neither_the_time_bound_nor_old_months_from_the_others(
+    spark, tmp_path, workspace, monkeypatch
+):
+    tables = sunny_network(["A", "B", "DRY"], datetime(2022, 2, 26), 36 * 24)
+    for name, rows in sunny_network(["NEW"], datetime(2022, 4, 2), 30).items():
+        tables[name] += rows
+        for row in tables[name]:
+            row.update({"loaded_at": LATE} if row["ts"] >= datetime(2022, 4, 2) else {})
+            row.update({"precip": None} if row["station"] == "DRY" else {})
+    data_dir, plans, build = write_tables(tmp_path / "in", **tables), [], updates.training_set
+
+    def watched(ground, *rest):
+        plans.append(executed_plan(ground))
+        return build(ground, *rest)
+
+    monkeypatch.setattr(updates, "training_set", watched)
+    updates.refresh_training_dataset(spark, data_dir, workspace.root)
+    table = workspace.monthly(updates.CURRENT_TRAINING_SET)
+    assert_same_rows(table.read(), run_sql(preparation_sql.TRAINING_DATASET_PER_STATION, data_dir))
+    assert [folder[-10:] for folder in table.superseded_folders()] == ["2022-04-01"]
+    assert "GreaterThanOrEqual(ts,2022-04-01T00:00)" in plans[-1]
+    assert "In(station, [DRY,NEW])" in plans[-1]
