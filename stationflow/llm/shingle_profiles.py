@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stationflow.llm.arrays import list_column, offsets_of, row_numbers, row_sums, run_offsets
 from stationflow.llm.words import Hashes, shingle_sets
 
-_BYTES_PER_SHARD = 16 << 20
+_BYTES_PER_SHARD = 6 << 20
 _MIN_BYTES_PER_SHARD = 1 << 20
 
 _TALLIES = "shard long, bucket long, tokens array<int>, counts array<int>"
