@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,6 +21,7 @@ from stationflow.plans import (
     forecasts,
     geography,
     ingest,
+    lifecycle,
     preparation,
     profiling,
     streams,
@@ -27,6 +30,7 @@ from stationflow.plans import (
     updates,
 )
 from stationflow.session import get_session
+from stationflow.sources.monthly import MonthlyTable
 from stationflow.sources.storage import MissingInputError
 
 _JOB_MODULES = (
@@ -36,6 +40,7 @@ _JOB_MODULES = (
     cleaning,
     preparation,
     training,
+    lifecycle,
     studies,
     forecasts,
     coverage,
@@ -62,14 +67,19 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and show its first rows. Returns the exit status."""
     options = vars(build_parser().parse_args(argv))
-    job, save_to, show = jobs()[options.pop("job")], options.pop("save_to"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("stationflow").setLevel(logging.INFO)
 
     # Forests outgrow the default heap. Under spark-submit, the heap is already set and stays.
     spark = get_session(settings={"spark.driver.memory": "8g"})
+    if options["job"] == "list_superseded":
+        for folder in MonthlyTable(spark, options["table"]).superseded_folders(options["keep"]):
+            print(folder)
+        return 0
+
+    job, save_to, show = jobs()[options["job"]], options["save_to"], options["show"]
     try:
-        result = job(spark, **options)
+        result = job(spark, options["data_dir"], **arguments_for(job, options))
     except (MissingInputError, NoTrainingRowsError) as error:
         print(error, file=sys.stderr)
         return 1
@@ -86,20 +96,55 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=about)
         command.add_argument("data_dir", help="folder with the input tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+        for parameter, default in _defaults(job).items():
+            _add_options(command, parameter, default)
         command.add_argument("--save-to", help="new folder for the result, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print; default: 20")
+
+    about = "Print the folders of an updated table's old revisions, for a retention tool to expire."
+    listing = commands.add_parser("list_superseded", help=about, description=about)
+    listing.add_argument("table", help="folder of a table that a merge or a stream keeps current")
+    listing.add_argument("--keep", type=int, default=2, help="revisions to spare; default: 2")
     return parser
 
 
-def _option(parameter: inspect.Parameter) -> dict:
-    default = parameter.default
+def arguments_for(job: Callable[..., DataFrame], options: dict) -> dict:
+    """A job's arguments after the data folder, from its parsed options."""
+
+    def value(name: str, default, prefix: str = ""):
+        if not is_dataclass(default):
+            return options[prefix + name]
+        return replace(default, **{n: value(n, d, f"{name}_") for n, d in _parts(default).items()})
+
+    return {name: value(name, default) for name, default in _defaults(job).items()}
+
+
+def _defaults(job: Callable[..., DataFrame]) -> dict:
+    return {p.name: p.default for p in list(inspect.signature(job).parameters.values())[2:]}
+
+
+def _parts(settings) -> dict:
+    return {field.name: getattr(settings, field.name) for field in fields(settings)}
+
+
+def _add_options(command: argparse.ArgumentParser, name: str, default, prefix: str = "") -> None:
+    """An option for a plain parameter, or one per field of settings, such as ``--forest-trees``."""
+    if is_dataclass(default):
+        for part, value in _parts(default).items():
+            _add_options(command, part, value, f"{name}_")
+    else:
+        command.add_argument(f"--{prefix}{name}".replace("_", "-"), **_option(default))
+
+
+def _option(default) -> dict:
     if default is None:
         return {"help": "folder that keeps the job's tables, reports and models"}
     if isinstance(default, bool):
         return {"action": "store_true"}
+    if isinstance(default, dict | tuple):
+        return {"type": json.loads, "default": default, "help": f"default: '{json.dumps(default)}'"}
     convert = type(default).fromisoformat if isinstance(default, date) else type(default)
     return {"type": convert, "default": default, "help": f"default: {default}"}

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,9 @@ MAX_CONCURRENT_FITS = 8
 # Every task exchanges whole histograms, which for fewer rows than this outweighs its work.
 _MIN_ROWS_PER_TASK = 6000
 
+# Stands for an unknown feature. It lies below every reading, so one split can single it out.
+_UNKNOWN = -1e9
+
 
 class NoTrainingRowsError(ValueError):
     """A model was asked for, but there is nothing to fit or validate it on."""
@@ -36,15 +39,15 @@ class Forest:
     """Settings of a random forest. Rows are bootstrapped and splits minimise squared error."""
 
     trees: int = 100
-    max_depth: int = 8
+    max_depth: int = 12
     features_per_split: str = "all"
     max_bins: int = 32
     seed: int = 42
 
 
-# The forest that is saved for production, and a lighter one for studies that fit many.
+# The forest that is saved for production, and a lighter one for trials and studies.
 FULL_FOREST = Forest()
-LIGHT_FOREST = Forest(trees=12, features_per_split="onethird")
+LIGHT_FOREST = Forest(trees=12, max_depth=8, features_per_split="onethird")
 
 
 def fit_forest(
@@ -71,23 +74,37 @@ def fit_forest(
         return PipelineModel([assembler, *concurrently(train.sparkSession, fit, targets)])
 
 
+def fit_despite_nulls(train: DataFrame, settings: Forest, features: Sequence[str]) -> PipelineModel:
+    """A forest that also learns from, and estimates, rows with null features."""
+    filled = {f"{name}_filled": f"coalesce({name}, {_UNKNOWN}D)" for name in features}
+    columns = ", ".join(f"{value} AS {name}" for name, value in filled.items())
+    filler = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+    forest = fit_forest(filler.transform(train), settings, features=list(filled))
+    return PipelineModel([filler, *forest.stages])
+
+
 def feature_assembler(features: Sequence[str]) -> VectorAssembler:
     """The stage that packs the unscaled features into one vector."""
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
-def learning_rows(rows: DataFrame, assembler: VectorAssembler, targets: Sequence[str]) -> DataFrame:
+def learning_rows(
+    rows: DataFrame,
+    assembler: VectorAssembler,
+    targets: Sequence[str],
+    min_rows_per_task: int = _MIN_ROWS_PER_TASK,
+) -> DataFrame:
     """The feature vector and the targets, of which each must be known somewhere.
 
     Trees cost far more per row than reading does, so a table of few files is spread over more
-    cores. A large one keeps its partitions.
+    cores, and one of many small files over fewer tasks. A large one keeps its partitions.
     """
     n_rows = min(rows.agg(*map(F.count, targets)).first())
     if not n_rows:
         raise NoTrainingRowsError(f"There are no rows to learn {', '.join(targets)} from")
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
-    if rows.rdd.getNumPartitions() < tasks:
-        rows = rows.repartition(tasks)
+    most = max(n_rows // min_rows_per_task, 1)
+    least = min(rows.sparkSession.sparkContext.defaultParallelism, most)
+    rows = rows.repartition(least) if rows.rdd.getNumPartitions() < least else rows.coalesce(most)
     return assembler.transform(rows).select("features", *targets)
 
 
@@ -117,8 +134,14 @@ def estimates(
     )
 
 
+def unestimated(rows: DataFrame) -> DataFrame:
+    """The actuals in the shape of :func:`estimates`, with nothing predicted."""
+    unknown = {f"{target}_predicted": F.lit(None).cast("double") for target in TARGETS}
+    return estimates(rows.withColumns(unknown))
+
+
 def importances(model: PipelineModel) -> list[tuple[str, str, float]]:
-    """Target, feature and that feature's share of the error removed by the model's splits."""
+    """Target, feature and that feature's share of the gain of the model's splits."""
     assembler, *regressors = model.stages
     return [
         (regressor.getLabelCol(), feature, float(share))
@@ -129,19 +152,20 @@ def importances(model: PipelineModel) -> list[tuple[str, str, float]]:
     ]
 
 
-def save_model(workspace: Workspace, name: str, model: PipelineModel) -> None:
-    """Store a model in place of an earlier one."""
+def save_model(workspace: Workspace, name: str, model: PipelineModel, **facts: str) -> None:
+    """Store a model in place of an earlier one, with facts about how it was fitted."""
     model.write().overwrite().save(workspace.path("models", name))
-    storage.publish_note(workspace.spark, workspace.path("models", name, "_SUCCESS"), "")
-
+    workspace.describe(f"models/{name}", **facts)
 
-def has_model(workspace: Workspace, name: str) -> bool:
-    """Whether a model was saved to its end."""
-    return workspace.has(f"models/{name}")
 
+def load_model(workspace: Workspace, name: str, edition: str | None = None) -> PipelineModel:
+    """A stored model, which must have been fitted on that ``edition`` of a table if one is given.
 
-def load_model(workspace: Workspace, name: str) -> PipelineModel:
-    """A stored model. An absent one is an error that names it."""
-    path = workspace.path("models", name)
-    storage.require(workspace.spark, path, f"the model '{name}'")
-    return PipelineModel.load(path)
+    An absent, half-written or outdated one is an error that names it.
+    """
+    facts = workspace.description(f"models/{name}", f"the model '{name}'")
+    if edition and facts.get("edition") != edition:
+        raise storage.MissingInputError(
+            f"The model '{name}' in {workspace.root} was fitted on other features; train it again"
+        )
+    return PipelineModel.load(workspace.path("models", name))

@@ -1,22 +1,19 @@
 """A separate forest for every station and target, all fitted in one job.
 
-A station's rows are dealt into shards of bounded size, and each shard grows its share of the
-station's trees, so a very long record is fitted by many tasks. The models are a table with one row
-per tree: save it like any other, and filter it by ``station`` and ``target`` to load one forest.
+Every tree draws from all of its station's train rows. Those are one per hour, so the calendar bounds
+what a task holds: about 13 MB for five years. The models are a table with one row per tree: save it
+like any other, and filter it by ``station`` and ``target`` to load one forest.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stationflow.models import small_trees
 from stationflow.operators.features import MODEL_FEATURES
-from stationflow.operators.lookup import Lookup
 from stationflow.schemas import KEY, TARGETS
 
 # Executors then need not have this package installed.
@@ -37,7 +34,6 @@ class StationForests:
 
     trees: int = 12
     depth: int = 6
-    rows_per_shard: int = 8192
     seed: int = 42
 
 
@@ -53,50 +49,33 @@ def fit_per_station(
     """The trees of every station in ``train``, each grown from that station's rows only."""
     features, trees, depth, seed = list(features), settings.trees, settings.depth, settings.seed
 
-    def fit(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        station, n_rows, n_shards, _ = key
-        shard = shard.sort_values("ts")
-        x, count = shard[features].to_numpy(), math.ceil(trees / n_shards)
+    def fit(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("ts")
+        x = own[features].to_numpy()
         return pd.DataFrame(
-            (station, target, n_rows, features, *tree)
+            (key[0], target, len(own), features, *tree)
             for target in targets
-            for tree in small_trees.grow_trees(x, shard[target].to_numpy(), count, depth, seed)
+            for tree in small_trees.grow_trees(x, own[target].to_numpy(), trees, depth, seed)
         )
 
-    counts = _shard_counts(train, settings.rows_per_shard)
-    shards = _deal(train.selectExpr(*KEY, *targets, *features), counts)
-    return shards.groupBy("station", "n_rows", "n_shards", "shard").applyInPandas(fit, _TREES)
+    return train.selectExpr(*KEY, *targets, *features).groupBy("station").applyInPandas(fit, _TREES)
 
 
-def predict_per_station(
-    trees: DataFrame, rows: DataFrame, rows_per_shard: int = STATION_FORESTS.rows_per_shard
-) -> DataFrame:
+def predict_per_station(trees: DataFrame, rows: DataFrame) -> DataFrame:
     """``n_train``, ``actual`` and ``predicted`` per target and row of a station that has trees."""
 
-    def score(shard: pd.DataFrame, own_trees: pd.DataFrame) -> pd.DataFrame:
+    def score(own: pd.DataFrame, own_trees: pd.DataFrame) -> pd.DataFrame:
         scored = []
         for (target, n_train), forest in own_trees.groupby(["target", "n_train"]):
-            x = shard[list(forest["feature_names"].iloc[0])].to_numpy()
+            x = own[list(forest["feature_names"].iloc[0])].to_numpy()
             parts = forest[list(small_trees.Tree._fields)].itertuples(index=False)
             predicted = sum(small_trees.Tree(*tree).predict(x) for tree in parts) / len(forest)
             scored.append(
-                shard[list(KEY)].assign(
-                    target=target, n_train=n_train, actual=shard.get(target), predicted=predicted
+                own[list(KEY)].assign(
+                    target=target, n_train=n_train, actual=own.get(target), predicted=predicted
                 )
             )
         return pd.concat(scored) if scored else pd.DataFrame()
 
-    every_shard = F.expr("explode(sequence(0, n_shards - 1))")
-    counts = _shard_counts(rows, rows_per_shard)
-    copies = counts.attach(trees).withColumn("shard", every_shard).drop("n_rows", "n_shards")
-    shards = _deal(rows, counts).groupBy("station", "shard")
-    return shards.cogroup(copies.groupBy("station", "shard")).applyInPandas(score, _ESTIMATES)
-
-
-def _shard_counts(rows: DataFrame, rows_per_shard: int) -> Lookup:
-    sizes = rows.groupBy("station").agg(F.count("*").alias("n_rows"))
-    return Lookup(sizes.withColumn("n_shards", F.ceil(F.col("n_rows") / rows_per_shard)))
-
-
-def _deal(rows: DataFrame, counts: Lookup) -> DataFrame:
-    return counts.attach(rows).withColumn("shard", F.pmod(F.xxhash64("ts"), "n_shards"))
+    both = rows.groupBy("station").cogroup(trees.groupBy("station"))
+    return both.applyInPandas(score, _ESTIMATES)

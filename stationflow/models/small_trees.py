@@ -1,4 +1,4 @@
-"""Bagged regression trees in NumPy, for the bounded shards of :mod:`per_station`.
+"""Bagged regression trees in NumPy, for the single stations of :mod:`per_station`.
 
 MLlib fits one model per job, which is no way to fit thousands of small ones. A tree here is
 complete and stored level by level: node ``n`` has the children ``2n + 1`` and ``2n + 2``.

@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.models.ensembles import LIGHT_FOREST, estimates, fit_forest, predict
+from stationflow.models.ensembles import (
+    LIGHT_FOREST,
+    estimates,
+    fit_despite_nulls,
+    fit_forest,
+    predict,
+)
 from stationflow.models.rollout import roll_out
 from stationflow.operators.datasets import unfilled_history
 from stationflow.operators.features import CYCLIC_FEATURES, HISTORY, add_cyclic
 from stationflow.operators.splits import rows_of
-from stationflow.plans.preparation import ensure_splits, store_features
+from stationflow.plans.preparation import fresh_splits, store_features
 from stationflow.schemas import IRRADIANCE, PER_STATION
 from stationflow.sources import inputs
 from stationflow.sources.tables import Workspace
 
-# Stands for an unknown feature. It lies below every reading, so one split can single it out.
-_UNKNOWN = -1e9
-
 
 def forecast_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each validation hour's raw irradiance from the calendar and earlier hours only.
@@ -23,10 +26,10 @@ def forecast_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is interpolated, since that would borrow from the future. A row with unknown features
     is still learnt from and forecast.
     """
-    history = unfilled_history(*inputs.readings(spark, data_dir)).fillna(_UNKNOWN, HISTORY.names)
+    history = unfilled_history(*inputs.readings(spark, data_dir))
     dataset = store_features(Workspace.at(spark), add_cyclic(history))
     features = [*HISTORY.names, *CYCLIC_FEATURES]
-    model = fit_forest(rows_of(dataset, "train"), LIGHT_FOREST, features=features)
+    model = fit_despite_nulls(rows_of(dataset, "train"), LIGHT_FOREST, features)
     return estimates(predict(model, rows_of(dataset, "validation"))).where(F.isnotnull("actual"))
 
 
@@ -34,7 +37,7 @@ def recursive_forecast(
     spark: SparkSession, data_dir: str, origin_hour: int = 6, horizons: int = 6
 ) -> DataFrame:
     """Roll a model ahead each validation morning, feeding its estimates back as irradiance lags."""
-    dataset = ensure_splits(Workspace.at(spark), data_dir, PER_STATION)
+    dataset = fresh_splits(Workspace.at(spark), data_dir, PER_STATION)
     model = fit_forest(rows_of(dataset, "train"), LIGHT_FOREST, targets=IRRADIANCE)
     rolled = roll_out(model, rows_of(dataset, "validation"), origin_hour, horizons)
     return estimates(rolled, keep=["station", "origin_ts", "horizon"])

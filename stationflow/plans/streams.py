@@ -5,15 +5,16 @@ They backfill the tables that :mod:`stationflow.streaming` then keeps current.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.models.ensembles import load_model
+from stationflow.operators.reshape import union_all
 from stationflow.operators.splits import rows_of
-from stationflow.plans.preparation import ensure_splits
-from stationflow.plans.training import ensure_models
+from stationflow.plans.preparation import stored_splits
+from stationflow.plans.training import stored_or_trial
 from stationflow.schemas import KEY, SENSORS
 from stationflow.sources import inputs
 from stationflow.sources.tables import Workspace
 from stationflow.streaming import features, ingest, readings, scoring
 from stationflow.streaming.replay import replay
+from stationflow.streaming.sinks import buckets_for
 
 
 def stream_ingest_ground(
@@ -24,7 +25,7 @@ def stream_ingest_ground(
     manifest, stations = inputs.ground_manifest(spark, data_dir), inputs.stations(spark, data_dir)
     replay(
         workspace,
-        {"ground_files": inputs.ground_files(spark, data_dir)},
+        {"ground_files": inputs.listed_ground_files(spark, data_dir)},
         "arrived_at",
         lambda files: ingest.load_ground_files(files, manifest, stations, workspace),
     )
@@ -39,7 +40,7 @@ def stream_ingest_satellite(
     sites = inputs.satellite_sites(spark, data_dir)
     replay(
         workspace,
-        {"satellite_files": inputs.satellite_files(spark, data_dir)},
+        {"satellite_files": inputs.sited_satellite_files(spark, data_dir)},
         "arrived_at",
         lambda files: ingest.load_satellite_files(files, sites, workspace),
     )
@@ -51,11 +52,13 @@ def stream_null_monitor(
 ) -> DataFrame:
     """Keep each station's daily share of null sensor cells current as readings arrive."""
     workspace = Workspace.at(spark, output_dir)
+    archive = inputs.ground_readings(spark, data_dir)
+    buckets = buckets_for(archive)
     replay(
         workspace,
-        {"ground_readings": inputs.ground_readings(spark, data_dir)},
+        {"ground_readings": archive},
         "loaded_at",
-        lambda ground: readings.monitor_nulls(ground, workspace),
+        lambda ground: readings.monitor_nulls(ground, workspace, buckets),
     )
     return workspace.monthly(readings.DAILY_NULLS).read()
 
@@ -65,11 +68,13 @@ def stream_anomaly_episodes(
 ) -> DataFrame:
     """Group each site's arriving dropouts into episodes, which a pause of over an hour ends."""
     workspace = Workspace.at(spark, output_dir)
+    archive = inputs.satellite_readings(spark, data_dir)
+    buckets = buckets_for(archive)
     replay(
         workspace,
-        {"satellite_readings": inputs.satellite_readings(spark, data_dir)},
+        {"satellite_readings": archive},
         "loaded_at",
-        lambda satellite: readings.track_episodes(satellite, workspace),
+        lambda satellite: readings.track_episodes(satellite, workspace, buckets),
     )
     return workspace.monthly(readings.ANOMALY_EPISODES).read()
 
@@ -80,14 +85,13 @@ def stream_impute(spark: SparkSession, data_dir: str, output_dir: str | None = N
     A ground value that comes late takes the place of the satellite's.
     """
     workspace = Workspace.at(spark, output_dir)
+    archives = inputs.readings(spark, data_dir)
+    buckets = buckets_for(union_all(archives))
     replay(
         workspace,
-        {
-            "ground_readings": inputs.ground_readings(spark, data_dir),
-            "satellite_readings": inputs.satellite_readings(spark, data_dir),
-        },
+        dict(zip(("ground_readings", "satellite_readings"), archives, strict=True)),
         "loaded_at",
-        lambda ground, satellite: readings.impute_hours(ground, satellite, workspace),
+        lambda ground, satellite: readings.impute_hours(ground, satellite, workspace, buckets),
     )
     hours = workspace.monthly(readings.IMPUTED_HOURS).read().where("has_ground")
     return hours.select(*KEY, *SENSORS, "n_imputed")
@@ -98,22 +102,25 @@ def stream_lag_features(
 ) -> DataFrame:
     """Keep each station's weather lags and rolling features current, late readings included."""
     workspace = Workspace.at(spark, output_dir)
+    archive = inputs.ground_readings(spark, data_dir)
+    buckets = buckets_for(archive)
     replay(
         workspace,
-        {"ground_readings": inputs.ground_readings(spark, data_dir)},
+        {"ground_readings": archive},
         "loaded_at",
-        lambda ground: features.maintain_weather_features(ground, workspace),
+        lambda ground: features.maintain_weather_features(ground, workspace, buckets),
     )
     table = workspace.monthly(features.WEATHER_FEATURES).read()
     return table.select(*KEY, *features.WEATHER, *features.WEATHER_HISTORY.names)
 
 
 def stream_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score the test rows as they arrive with the saved forest, or with a new light one."""
-    workspace = Workspace.at(spark, output_dir)
-    dataset = ensure_splits(workspace, data_dir)
-    ensure_models(workspace, ["forest"])
-    model = load_model(workspace, "forest")
+    """Score the stored test rows as they arrive with the saved forest.
+
+    Only without an ``output_dir`` are the splits and a light forest made for a trial.
+    """
+    workspace, models = stored_or_trial(spark, output_dir, data_dir, ["forest"])
+    dataset, model = stored_splits(workspace), models["forest"]
     replay(
         workspace,
         {"feature_rows": rows_of(dataset, "test")},

@@ -1,14 +1,18 @@
 """The run from raw files to evaluated models, and the command line."""
 
 import logging
-from datetime import date
+from contextlib import suppress
+from datetime import date, datetime
+from functools import partial
 
 import pytest
 
 from stationflow import cli
+from stationflow.models.ensembles import Forest, load_model
 from stationflow.plans import cleaning_sql, end_to_end, ingest_sql, preparation, training
 from stationflow.plans.preparation_sql import training_set
 from stationflow.sources.storage import MissingInputError
+from tests.builders import sunny_network, write_tables
 from tests.comparison import run_sql
 
 
@@ -34,18 +38,69 @@ def test_a_stopped_run_resumes_where_it_stopped(spark, sample_dir, workspace, st
 
     finished = end_to_end.run_all_stages(spark, "no data is needed any more", workspace.root)
     assert sorted(finished.collect()) == sorted(report)
+    with pytest.raises(MissingInputError, match="the model 'forest'"):
+        training.compare_models(spark, sample_dir, workspace.root)
 
 
-@pytest.mark.parametrize("stage", [training.fit_and_save_forest, training.fit_and_save_boosted])
-def test_training_without_stored_splits_is_a_clear_error(workspace, stage):
-    with pytest.raises(MissingInputError, match="the table 'features'"):
-        stage(workspace)
+def test_stages_run_again_from_the_first_whose_settings_changed(workspace):
+    def stages_run(*settings: str, failing: str = "") -> str:
+        done = []
+
+        def run(name: str) -> None:
+            done.append(name)
+            if name == failing:
+                raise InterruptedError
+
+        stages = map(end_to_end.Stage, "abc", [partial(run, name) for name in "abc"], settings)
+        with suppress(InterruptedError):
+            end_to_end.run_unfinished(workspace, list(stages))
+        return "".join(done)
 
+    assert [stages_run("", "light", "") for _ in range(2)] == ["abc", ""]
+    assert stages_run("", "full", "") == "bc"
+    assert stages_run("", "other", "", failing="b") == "b"
+    assert stages_run("", "full", "") == "bc"
+
+
+@pytest.mark.parametrize("job", ["train_random_forest", "train_boosted_trees", "compare_models"])
+def test_a_folder_without_stored_splits_is_a_clear_error(spark, sample_dir, workspace, capsys, job):
+    with pytest.raises(MissingInputError, match="the table 'features'"):
+        cli.jobs()[job](spark, sample_dir, workspace.root)
+    assert cli.main([job, sample_dir, "--output-dir", workspace.root]) == 1
+    assert "the table 'features'" in capsys.readouterr().err
+
+
+def test_settings_reach_the_jobs_and_no_other_splits_or_models_stand_in(
+    spark, tmp_path, workspace, capsys
+):
+    data_dir = write_tables(tmp_path / "in", **sunny_network("AB", datetime(2025, 5, 1), 6 * 24))
+    recipe = "--split-validation-from 2025-05-05 --split-test-from 2025-05-06"
+    recipe += ' --split-cutoff 2026-01-01 --history-lags {"ghi":[2,48]} --anomaly-min-ghi 200'
+
+    def complaint(command: str) -> str:
+        job, *options = command.split()
+        status = cli.main([job, data_dir, "--output-dir", workspace.root, *options])
+        return capsys.readouterr().err if status else ""
+
+    assert not complaint(f"training_dataset_per_station {recipe}")
+    assert "the table 'features'" in complaint("train_random_forest")
+    assert not complaint(f"training_dataset {recipe}")
+    assert workspace.read("reports/anomalies").first().anomalous_times > 0
+    sizes = preparation.stored_splits(workspace).groupBy("split").count()
+    assert dict(sizes.collect()) == {"train": 96, "validation": 48, "test": 48}
+    assert not complaint("preview_readings --table features")
+    assert not complaint('table_summary --tables ["features"]')
+    assert "|features  |ghi_lag48" in capsys.readouterr().out
+
+    assert not complaint("train_random_forest --forest-trees 3 --forest-max-depth 2")
+    assembler, regressor, _ = load_model(workspace, "forest").stages
+    assert regressor.getNumTrees == 3 and "ghi_lag48" in assembler.getInputCols()
+    assert "the model 'boosted'" in complaint("compare_models")
+    training.fit_and_save(workspace, Forest(trees=1, max_depth=1), is_trial=True)
+    assert load_model(workspace, "forest").stages[1].getNumTrees == 3
 
-def test_comparing_without_saved_models_is_a_clear_error(spark, workspace):
     preparation.store_features(workspace, spark.sql("SELECT TIMESTAMP_NTZ '2023-05-06' AS ts"))
-    with pytest.raises(MissingInputError, match="the model 'forest'"):
-        training.compare_saved_models(workspace, date(2023, 5, 6), date(2023, 5, 7))
+    assert "was fitted on other features" in complaint("batch_predict")
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, awkward_dir, tmp_path, capsys):

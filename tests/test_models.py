@@ -1,5 +1,7 @@
 """Forests, per-station models and rolled-out forecasts on a small sunny network."""
 
+from collections import Counter
+from dataclasses import astuple
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -12,14 +14,14 @@ from pyspark.sql import functions as F
 
 from stationflow.models import ensembles, small_trees
 from stationflow.models.evaluation import evaluate
-from stationflow.models.per_station import StationForests, fit_per_station, predict_per_station
+from stationflow.models.per_station import STATION_FORESTS, fit_per_station, predict_per_station
 from stationflow.models.rollout import roll_out
 from stationflow.operators.features import MODEL_FEATURES
 from stationflow.operators.splits import rows_of
 from stationflow.plans import preparation_sql, studies
 from stationflow.schemas import IRRADIANCE, TARGETS
 from stationflow.sources.storage import MissingInputError, materialize
-from tests.builders import sunny_network, write_tables
+from tests.builders import at, frame, sunny_network, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 SMALL_FOREST = ensembles.Forest(trees=5, max_depth=6)
@@ -118,10 +120,21 @@ def test_a_stations_model_depends_on_its_own_rows_only(train, validation):
     assert_same_rows(estimates_for_a(others_spoiled), estimates_for_a(train))
 
 
-def test_a_long_record_is_fitted_and_scored_in_shards(train, validation):
-    settings = StationForests(rows_per_shard=200)
-    trees = materialize(fit_per_station(train.where("station != 'C'"), settings), "trees")
-    scored = predict_per_station(trees, validation.where("station != 'B'"), rows_per_shard=10)
+def test_every_tree_of_a_long_record_draws_from_all_its_rows(spark):
+    x = np.random.default_rng(0).normal(size=(40_000, 1))
+    rows = [("LONG", at(n), value, value**3) for n, value in enumerate(x[:, 0].tolist())]
+    rows += [("SHORT", *row[1:]) for row in rows[:50]]
+    table = frame(spark, rows, "station string, ts timestamp_ntz, x double, y double")
+    trees = fit_per_station(table, targets=["y"], features=["x"]).collect()
+    assert Counter(tree.station for tree in trees) == {"LONG": 12, "SHORT": 12}
+    whole = small_trees.grow_trees(x, x[:, 0] ** 3, *astuple(STATION_FORESTS))
+    fitted = [tree.values for tree in trees if tree.station == "LONG"]
+    np.testing.assert_allclose(fitted, [tree.values for tree in whole])
+
+
+def test_only_stations_with_trees_and_rows_are_scored(train, validation):
+    trees = materialize(fit_per_station(train.where("station != 'C'")), "trees")
+    scored = predict_per_station(trees, validation.where("station != 'B'"))
     assert_same_rows(scored, predict_per_station(trees, validation.where("station = 'A'")))
     assert scored.select("station", "n_train").distinct().collect() == [("A", 30 * 24)]
     for row in evaluate(scored.drop("n_train"), train).collect():
