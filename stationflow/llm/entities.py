@@ -59,7 +59,8 @@ _FORMED = (
 
 def has_entities(text: Column, given_names: NameLists) -> Column:
     """Whether a text mentions anything. A null one does not."""
-    return F.coalesce(text.rlike(f"{_START}(?:{_FORMED}|{_person(given_names)}){_END}"), F.lit(False))
+    anything = f"{_START}(?:{_FORMED}|{_person(given_names)}){_END}"
+    return F.coalesce(text.rlike(anything), F.lit(False))
 
 
 def introduced_names(text: Column, given_names: NameLists) -> Column:
@@ -71,7 +72,8 @@ def introduced_names(text: Column, given_names: NameLists) -> Column:
 
 def mention_pattern(names: Column) -> Column:
     """The expression whose matches are a text's mentions, given its introduced names."""
-    return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(_FORMED), names), F.lit(f"){_END}"))
+    alternatives = F.concat_ws("|", F.lit(_FORMED), names)
+    return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
 
 
 def kind_of(mention: Column, given_names: NameLists) -> Column:

@@ -139,8 +139,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _gather(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's ``set``, the sets of each ``anchor``, and the texts by ``row_key``."""
-    keyed = profile_shingles(docs, similarity).withColumn("row_key", F.monotonically_increasing_id())
-    profiles = materialize(keyed, "profiles")
+    row_key = F.monotonically_increasing_id().alias("row_key")
+    profiles = materialize(profile_shingles(docs, similarity).select("*", row_key), "profiles")
     hopeful, alone = profiles.where("digest IS NOT NULL"), profiles.where("digest IS NULL")
     first = F.expr("struct(min(doc_id) AS doc_id, min(row_key) AS row_key) AS set")
     sets = materialize(hopeful.groupBy("digest").agg(first), "sets")

@@ -28,6 +28,17 @@ _KEPT_HEADS = {
 }
 _KEPT_TAILS = {"email": r"\.[^.]+", "surname": "[ое]ва?|ина?|ая|ий|ος|ης|ας|ου"}
 
+# Scripts without letter case, and a code point at which 18 of their letters follow each other.
+_SCRIPTS = {
+    "Arabic": 0x0628,
+    "Devanagari": 0x0915,
+    "Han": 0x4E00,
+    "Hangul": 0xAC00,
+    "Hebrew": 0x05D0,
+    "Hiragana": 0x304B,
+    "Katakana": 0x30AB,
+    "Thai": 0x0E01,
+}
 # Each class of lower-case character, and what is drawn in its place. The first that fits applies.
 _ALPHABETS = {
     r"\p{N}": "0123456789",
@@ -36,14 +47,7 @@ _ALPHABETS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрстф",
     "[αεηιουωάέήίόύώ]": "αεηιου",
     r"\p{IsGreek}": "βγδζθκλμνπρτφχ",
-    **{
-        rf"\p{{Is{script}}}": "".join(map(chr, range(ord(first), ord(first) + 18)))
-        for script, first in zip(
-            ("Arabic", "Devanagari", "Han", "Hangul", "Hebrew", "Hiragana", "Katakana", "Thai"),
-            "بक一가אかカก",
-            strict=True,
-        )
-    },
+    **{rf"\p{{Is{name}}}": "".join(map(chr, range(n, n + 18))) for name, n in _SCRIPTS.items()},
     r"\p{L}": "bcdfghklmnprstvz",
 }
 
@@ -62,7 +66,8 @@ def replace_entities(docs: DataFrame, key: str, given_names: NameLists = GIVEN_N
         entities.introduced_names(F.col("text"), given_names).alias("names"),
     )
     text, pattern = F.col("row.text"), entities.mention_pattern(F.col("names"))
-    rows = materialize(rows.withColumn("mentions", F.regexp_extract_all(text, pattern, 0)), "private")
+    rows = rows.withColumn("mentions", F.regexp_extract_all(text, pattern, 0))
+    rows = materialize(rows, "private")
 
     mention, kind = F.col("mention"), F.col("kind")
     mentions = (
@@ -132,7 +137,7 @@ def _proposal(kind: Column, identity: Column, seed: Column, widening: int) -> Co
     """An identity of the same format, or with ``widening`` more pairs of characters."""
     head = _by_kind(kind, _KEPT_HEADS, lambda form: F.regexp_extract(identity, rf"\A(?:{form})", 0))
     tail = _by_kind(kind, _KEPT_TAILS, lambda form: F.regexp_extract(identity, rf"(?:{form})\z", 0))
-    body = F.substring(identity, F.length(head) + 1, F.length(identity) - F.length(F.concat(head, tail)))
+    body = F.substr(F.left(identity, F.length(identity) - F.length(tail)), F.length(head) + 1)
     padding = F.when(kind.isin("surname", "email"), "ta" * widening).otherwise("00" * widening)
 
     def draw(seed: Column) -> Column:

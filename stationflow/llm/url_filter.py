@@ -115,11 +115,12 @@ def _grams(host: Column, path: Column) -> Column:
 def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"A rule's verdict must be '{ALLOW}' or '{BLOCK}'")
-    fitting = [
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    ]
+
+    def if_fitting(rule: Rule) -> Column:
+        is_its_host = (host == rule.host) | host.endswith(f".{rule.host}")
+        name, verdict = F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict)
+        found = F.struct(name, verdict.alias("verdict"))
+        return F.when(is_its_host & path.startswith(rule.path), found)
+
+    fitting = map(if_fitting, sorted(rules, key=lambda rule: -len(rule.host + rule.path)))
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))

@@ -78,14 +78,20 @@ def test_inner_nodes_prune_most_pairs(monkeypatch):
     sets = [range(100 * (n // 2), 100 * (n // 2) + 20 + n % 2) for n in range(1000)]
     random.Random(1).shuffle(sets)
     compared, prune = [], signature_tree._prune
-    monkeypatch.setattr(signature_tree, "_prune", lambda *a: compared.append(len(a[2])) or prune(*a))
+
+    def watched(lefts, rights, left, *rest):
+        compared.append(len(left))
+        return prune(lefts, rights, left, *rest)
+
+    monkeypatch.setattr(signature_tree, "_prune", watched)
     links = signature_tree.similar_sets(as_hashes(sets), np.ones(1000, bool), 80)
     assert len(set(signature_tree.lowest_linked(1000, links))) == 500
     assert sum(compared) < 5000
 
 
 @pytest.mark.parametrize(
-    ("similarity", "tile_size"), [(Similarity(), TileSize(sets=16)), (Similarity(2, 90), TileSize())]
+    ("similarity", "tile_size"),
+    [(Similarity(), TileSize(sets=16)), (Similarity(2, 90), TileSize())],
 )
 def test_groups_equal_those_of_all_pairs(spark, similarity, tile_size):
     texts = tangled_texts()

@@ -26,7 +26,8 @@ def test_sets_overlap_as_the_plain_ones_do(texts, width):
     hashed = [set(values[start:stop]) for start, stop in zip(offsets, offsets[1:], strict=False)]
     plain = [plain_shingles(text, width) for text in texts]
     assert list(offsets[1:] - offsets[:-1]) == [len(own) for own in plain]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [[len(a & b) for a in sets for b in sets] for sets in (hashed, plain)]
+    assert overlaps[0] == overlaps[1]
 
 
 def test_chunks_cover_all_rows_and_give_a_long_text_its_own():
