@@ -15,7 +15,7 @@ import corpus_pipeline
 from stationflow.llm import jaccard_sql, queries
 from stationflow.llm.encoding import ID_TYPE, tokenizer_file
 from stationflow.llm.tables import read_table
-from tests.llm.corpus import by_id, with_clashes
+from tests.llm.corpus import by_id, documents, with_clashes
 from tests.llm.test_packing import fills_of
 
 
@@ -61,9 +61,8 @@ def test_held_out_rows_are_predicted_well_and_teach_nothing(
 
 
 def test_near_duplicate_groups_match_their_sql(spark, sample_dir):
-    documents = pq.read_table(f"{sample_dir}/documents.parquet")
     with duckdb.connect() as database:
-        database.register("documents", documents)
+        database.register("documents", pq.read_table(f"{sample_dir}/documents.parquet"))
         expected = database.sql(jaccard_sql.NEAR_DUPLICATE_GROUPS).fetchall()
     found = queries.near_duplicate_documents(spark, sample_dir).collect()
     assert sorted(map(tuple, found)) == sorted(expected)
@@ -114,6 +113,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
     assert all(row.ids_crc32 == zlib.crc32(row.ids) for row in pieces) and fills_of(pieces, 1024)
 
 
+def test_the_language_stage_drops_only_what_is_in_no_known_language(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    strangers = documents(spark, ["Это совсем другой язык.", "12 345 !!!", ""], [-1, -2, -3])
+    mixed = docs.unionByName(strangers, allowMissingColumns=True)
+    assert by_id(corpus_pipeline.keep_known_languages(spark, mixed, sample_dir)) == by_id(docs)
+
+
 def test_every_stage_takes_null_cells_clashing_columns_and_no_rows(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     nulls = spark.createDataFrame([(None,) * len(docs.columns)] * 2, docs.schema)
