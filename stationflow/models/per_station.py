@@ -1,8 +1,8 @@
 """A separate forest for every station and target, all fitted in one job.
 
-Every tree draws from all of its station's train rows. Those are one per hour, so the calendar bounds
-what a task holds: about 13 MB for five years. The models are a table with one row per tree: save it
-like any other, and filter it by ``station`` and ``target`` to load one forest.
+Every tree draws from all of its station's train rows. Those are one per hour, so the calendar
+bounds what a task holds: about 13 MB for five years. The models are a table with one row per tree:
+save it like any other, and filter it by ``station`` and ``target`` to load one forest.
 """
 
 from collections.abc import Sequence

@@ -72,7 +72,9 @@ class MonthlyTable:
         folders = [self._folder(note["parts"][part], part) for part in sorted(wanted)]
         return self._spark.read.schema(StructType.fromJson(note["schema"])).parquet(*folders)
 
-    def replace(self, rows: DataFrame, parts: Iterable[str] = (), progress: Progress = None) -> None:
+    def replace(
+        self, rows: DataFrame, parts: Iterable[str] = (), progress: Progress = None
+    ) -> None:
         """Make ``rows`` the whole content of their own parts and of ``parts``."""
         revision, emptied = self.revision + 1, set(parts)
         folder = storage.join(self._path, f"revision={revision}")

@@ -23,8 +23,8 @@ STUMPS, SMALL_FOREST = Forest(trees=2, max_depth=1), Forest(trees=4, max_depth=6
 
 def test_only_a_better_version_becomes_current(spark, tmp_path, workspace, stop_at):
     starts = [datetime(2022, 12, 20), datetime(2024, 6, 29)]
-    networks = [sunny_network("AB", start, 20 * 24) for start in starts]
-    data_dir = write_tables(tmp_path / "in", **{n: networks[0][n] + networks[1][n] for n in networks[0]})
+    early, late = (sunny_network("AB", start, 20 * 24) for start in starts)
+    data_dir = write_tables(tmp_path / "in", **{name: early[name] + late[name] for name in early})
 
     def retrain(forest, recipe=lifecycle.NEXT_RECIPE):
         result = lifecycle.retrain_and_promote(spark, data_dir, workspace.root, recipe, forest)
@@ -43,12 +43,13 @@ def test_only_a_better_version_becomes_current(spark, tmp_path, workspace, stop_
 
     recipe = replace(lifecycle.NEXT_RECIPE, anomaly=preparation.RECIPE.anomaly)
     second = retrain(SMALL_FOREST, recipe)
-    assert {(row.version, row.is_current) for row in second.values()} == {(current, False), (3, True)}
+    assert {row.version: row.is_current for row in second.values()} == {current: False, 3: True}
     assert second[current, "ghi"][:8] == pytest.approx(first[current, "ghi"][:8])
     promoted = lifecycle.version_of(workspace)
     assert preparation.stored_recipe(promoted).to_json() == recipe.to_json()
     stored = promoted.read("predictions/version_3").where("target = 'dni'").toPandas()
-    assert second[3, "dni"].rmse == pytest.approx(((stored.predicted - stored.actual) ** 2).mean() ** 0.5)
+    misses = stored.predicted - stored.actual
+    assert second[3, "dni"].rmse == pytest.approx((misses**2).mean() ** 0.5)
     for number in (1, 2, 3):
         assert training.saved_models(lifecycle.version_of(workspace, number), ["forest"])
 
@@ -107,7 +108,7 @@ def test_drift_is_close_to_the_exact_distance(spark, sample_dir):
         expected = (len(own), own.mean(), own.std(), own.min(), own.max())
         assert row[2:7] == pytest.approx(expected, abs=1e-7)
         points = dataset[row.column_name].round(4)
-        a, b = (np.searchsorted(np.sort(v.round(4)), points, "right") / len(v) for v in (own, train))
+        a, b = (np.sort(v.round(4)).searchsorted(points, "right") / len(v) for v in (own, train))
         assert row.drift == pytest.approx(np.abs(a - b).max(), abs=0.003 * (row.split != "train"))
 
 

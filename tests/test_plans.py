@@ -60,7 +60,8 @@ def test_preparation_scans_each_archive_once(spark, sample_dir, workspace, monke
     (satellite_plan,) = (plan for plan in plans if "satellite_readings" in plan)
     (ground_plan,) = (plan for plan in plans if "ground_readings" in plan)
     assert satellite_plan.count("FileScan") == 1 and "Join" not in satellite_plan
-    assert ground_plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in ground_plan
+    assert ground_plan.count("Exchange hashpartitioning") == 1
+    assert "BroadcastHashJoin" in ground_plan
 
 
 @pytest.mark.parametrize(
