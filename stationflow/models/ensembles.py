@@ -23,6 +23,9 @@ from stationflow.sources.tables import Workspace
 
 MAX_CONCURRENT_FITS = 8
 
+# A last slot of a boosted model's vector, which is no feature: it is 0 for every real row.
+PRIMER = "primer"
+
 # Every task exchanges whole histograms, which for fewer rows than this outweighs its work.
 _MIN_ROWS_PER_TASK = 6000
 
@@ -117,7 +120,7 @@ def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the model's unclipped estimates to a table or a stream."""
-    return model.transform(rows).drop("features")
+    return model.transform(rows).drop("features", PRIMER)
 
 
 def estimates(
@@ -142,14 +145,15 @@ def unestimated(rows: DataFrame) -> DataFrame:
 
 def importances(model: PipelineModel) -> list[tuple[str, str, float]]:
     """Target, feature and that feature's share of the gain of the model's splits."""
-    assembler, *regressors = model.stages
-    return [
-        (regressor.getLabelCol(), feature, float(share))
-        for regressor in regressors
-        for feature, share in zip(
-            assembler.getInputCols(), regressor.featureImportances.toArray(), strict=True
-        )
-    ]
+    (assembler,) = (stage for stage in model.stages if isinstance(stage, VectorAssembler))
+    found = []
+    for regressor in model.stages[model.stages.index(assembler) + 1 :]:
+        gains = regressor.featureImportances.toArray().tolist()
+        own = dict(zip(assembler.getInputCols(), gains, strict=True))
+        own.pop(PRIMER, None)
+        total = sum(own.values()) or 1.0
+        found += [(regressor.getLabelCol(), name, gain / total) for name, gain in own.items()]
+    return found
 
 
 def save_model(workspace: Workspace, name: str, model: PipelineModel, **facts: str) -> None:
