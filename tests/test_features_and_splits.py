@@ -100,7 +100,7 @@ def test_preparation_stores_tables_and_reports_and_replaces_them(spark, tmp_path
     tables["ground_readings"][3]["humidity"] = None
     dataset = preparation.training_dataset(spark, write_tables(tmp_path, **tables), workspace.root)
 
-    stored = workspace.read(preparation.FEATURES).groupBy("split").count()
+    stored = preparation.stored_features(workspace).groupBy("split").count()
     assert dict(stored.collect()) == {"test": 48, "after_cutoff": 24}
     features, targets = splits.features_and_targets(dataset, "test")
     assert features.columns == ["station", "ts", *MODEL_FEATURES] and len(MODEL_FEATURES) == 35
