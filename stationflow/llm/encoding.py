@@ -1,11 +1,14 @@
-"""Token ids from the ``tokenizers`` library, which is asked once for each word of a batch.
+"""Token ids from the ``tokenizers`` library, which a task asks about once for each word.
 
 Most tokenizers never let a token reach from a word into the space after it. Cutting texts there
-changes no id, and as words repeat, it spares the library most of its work.
+changes no id, and as words repeat, it spares the library most of its work. Byte-level ones also
+stop between a letter and punctuation, so "word," and "word." need not be asked about again.
 """
 
 import os
+import re
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -13,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
@@ -25,6 +29,8 @@ ID_TYPE = np.dtype("<u4")
 _BYTES_PER_CALL = 64 << 10
 _WORDS_PER_TEXT = 64
 
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
 
 class Ids(NamedTuple):
     """A row of token ids for each text."""
@@ -40,33 +46,55 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(folder, name)
 
 
-class Encoder(NamedTuple):
+@dataclass
+class Encoder:
     """A library's way to ``encode`` a list of texts, and what may be done to call it less.
 
-    Texts are cut into words only if ``by_word``. Where tokens spell their text exactly,
-    ``token_bytes`` has each one's length, and many words are encoded as one text.
+    Texts are cut into words only if ``by_word``: before spaces, and between an ASCII letter and any
+    byte that is marked in ``stops``. Where tokens spell their text exactly, ``token_bytes`` has
+    each one's length, and many words are encoded as one text. The first words that it meets are
+    remembered for later batches, as long as they fit in ``memory_bytes``.
     """
 
     encode: Callable[[list[str]], Sequence[Sequence[int]]]
     by_word: bool
     token_bytes: np.ndarray | None
+    stops: np.ndarray | None = None
+    memory_bytes: int = 48 << 20
+
+    def __post_init__(self) -> None:
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[slice, Ids]]:
         """The ids of each whole text, a few rows at a time. Null has none."""
-        words, parts = split_texts(texts, self.by_word)
+        words, parts = split_texts(texts, self.by_word, self.stops)
         packed = self.pack(words)
         return ((part.rows, part.gather(packed)) for part in parts)
 
     def pack(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word."""
-        packed = [self._pack(words[rows]) for rows in chunks(words, _BYTES_PER_CALL)]
-        return pa.chunked_array(packed, pa.binary()).combine_chunks()
+        sources = self._recall(words)
+        new_words = words.filter(is_new := sources < 0)
+        sources[is_new] = len(self._known_words) + np.arange(len(new_words))
+        new_ids = (self._pack(new_words[rows]) for rows in chunks(new_words, _BYTES_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *new_ids])
+        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= self.memory_bytes:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
+        return ids.take(sources)
+
+    def _recall(self, words: pa.Array) -> np.ndarray:
+        """Each word's place among the known ones, or -1. Only ``words`` go into a hash table."""
+        places = np.full(len(words) + 1, -1)
+        found = pc.index_in(self._known_words, words).fill_null(len(words)).to_numpy()
+        places[found] = np.arange(len(found))
+        return places[:-1]
 
     def _pack(self, words: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(words)
         is_joined = np.zeros(len(offsets), bool)
         if self.token_bytes is not None:
-            is_joined[1:-1] = _ends_word(data, offsets[1:-1])
+            is_joined[1:-1] = _ends_word(data, offsets[1:-1], self.stops)
             is_joined[::_WORDS_PER_TEXT] = False
         rows = self.encode(binary_column(data, offsets[~is_joined]).view(pa.string()).to_pylist())
         ids = np.fromiter(chain.from_iterable(rows), ID_TYPE)
@@ -88,15 +116,17 @@ class SplitTexts(NamedTuple):
         return Ids(data.view(ID_TYPE), borders[self.offsets] // ID_TYPE.itemsize)
 
 
-def split_texts(texts: pa.Array, by_word: bool) -> tuple[pa.Array, list[SplitTexts]]:
+def split_texts(
+    texts: pa.Array, by_word: bool, stops: np.ndarray | None = None
+) -> tuple[pa.Array, list[SplitTexts]]:
     """The distinct words, or else whole texts, of one or more rows, and where each occurs."""
     slices, words, offsets = list(chunks(texts)), [], []
     for rows in slices:
         data, starts = flat_bytes(texts[rows])
         is_cut = np.zeros(len(data) + 1, bool)
         if by_word:
-            spaces = np.flatnonzero(data == ord(" "))
-            is_cut[spaces] = _ends_word(data, spaces)
+            places = np.flatnonzero(data == ord(" ") if stops is None else stops.take(data))
+            is_cut[places] = _ends_word(data, places, stops)
         is_cut[starts] = True
         cuts = np.flatnonzero(is_cut)
         words.append(binary_column(data, cuts))
@@ -128,9 +158,10 @@ class Vocabulary(NamedTuple):
         tokenizer.no_padding()
         tokenizer.no_truncation()
         tokenizer.encode_special_tokens = self.specials_as_text
-        by_word = _is_byte_level(tokenizer)
-        token_bytes = _token_bytes(tokenizer) if by_word else None
-        return Encoder(partial(library_ids, tokenizer), by_word, token_bytes)
+        encode = partial(library_ids, tokenizer)
+        if not _is_byte_level(tokenizer):
+            return Encoder(encode, False, None)
+        return Encoder(encode, True, _token_bytes(tokenizer), _stops(tokenizer))
 
 
 def library_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
@@ -155,7 +186,7 @@ def _is_byte_level(tokenizer: Tokenizer) -> bool:
         and isinstance(model := tokenizer.model, BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(t.lstrip or t.rstrip or t.single_word or " " in t.content for t in added)
     )
 
 
@@ -169,9 +200,18 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     return lengths
 
 
-def _ends_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether a space is there, surely after a character other than white space or a marker."""
+def _stops(tokenizer: Tokenizer) -> np.ndarray:
+    """The ASCII bytes that end a run of letters, unless they follow one within an added token."""
+    stops = ~_IS_LETTER & (np.arange(256) < 128)
+    for token in tokenizer.get_added_tokens_decoder().values():
+        stops[list(b"".join(re.findall(rb"(?s)(?<=[A-Za-z]).", token.content.encode())))] = False
+    return stops
+
+
+def _ends_word(data: np.ndarray, places: np.ndarray, stops: np.ndarray | None) -> np.ndarray:
+    """Whether a stop follows a letter there, or a space surely follows no white space or marker."""
     own, last, second, third = (data.take(places - back, mode="clip") for back in range(4))
     # In UTF-8, all such characters beyond ASCII begin with C2 or with E1 to E3.
     is_doubtful = (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
-    return (own == ord(" ")) & (last > ord(" ")) & ~is_doubtful
+    is_space = (own == ord(" ")) & (last > ord(" ")) & ~is_doubtful
+    return is_space if stops is None else is_space | (stops.take(own) & _IS_LETTER.take(last))

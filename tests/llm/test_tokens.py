@@ -1,6 +1,7 @@
 """Word-by-word encoding equals the library's, and the histogram answers as the documents would."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 TRICKY = st.text("ab'sl1.é漢    \n\t\r\x1c\x85\u00a0\u1680\u2003\u2028\u3000", max_size=30)
 
+FRAGMENTS = ["<|endoftext", "|>", "<s", "</s", "<EOT", "<META_", "START", ">", "'", "ll", " ", "\n"]
+SPLICED = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
+
 
 def rows_of(parts) -> list[list[int]]:
     return [row.tolist() for _, ids in parts for row in np.split(ids.values, ids.offsets[1:-1])]
@@ -27,7 +31,7 @@ def coders(request):
     return Vocabulary.from_file(path).encoder(), Tokenizer.from_file(path)
 
 
-@given(st.just(ODD_TEXTS) | st.lists(TRICKY | st.text(), min_size=1, max_size=6))
+@given(st.just(ODD_TEXTS) | st.lists(TRICKY | SPLICED | st.text(), min_size=1, max_size=6))
 @settings(deadline=None, max_examples=300)
 def test_ids_equal_the_librarys_for_whole_texts(coders, texts):
     encode, library = coders
@@ -35,6 +39,20 @@ def test_ids_equal_the_librarys_for_whole_texts(coders, texts):
     assert rows_of(encode(pa.array(texts, pa.string()))) == expected
 
 
+@pytest.mark.parametrize(("memory_bytes", "times_asked"), [(1 << 20, 1), (0, 3)])
+def test_words_are_remembered_across_batches_while_they_fit(memory_bytes, times_asked):
+    plain, asked = vocabulary().encoder(), []
+
+    def watched(texts):
+        asked.extend(texts)
+        return plain.encode(texts)
+
+    encode = replace(plain, encode=watched, memory_bytes=memory_bytes)
+    for texts in (["a heron waits"], ["", "the heron flies off"], ["the heron waits"]):
+        assert rows_of(encode(pa.array(texts))) == plain.encode(texts)
+    assert "".join(asked).count("heron") == times_asked
+
+
 def test_special_strings_can_be_plain_text():
     encode = Vocabulary.from_file(tokenizer_file(BYTE_BPE_FILE), specials_as_text=True).encoder()
     assert len(rows_of(encode(pa.array(["<|endoftext|>"])))[0]) > 1
