@@ -1,4 +1,4 @@
-"""Joining readings to a table with one row per station, when one station may own most of them."""
+"""Joining rows to a table with one row per key, when one key may own most of them."""
 
 from collections.abc import Sequence
 
@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from stationflow.sources.storage import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_TEXT_BYTES = 32 << 20
+
+# For a table that grows with the data: about as many keys as a large job has partitions.
+BUSIEST_KEYS = 20_000
 
 
 class Lookup:
-    """A narrow table with one row per key, stored and counted once for any number of joins.
+    """A narrow table with one row per key, stored and measured once for any number of joins.
+
+    One with few rows and little text is broadcast. Of any other, only the rows of the busiest keys
+    are, so that those keys' rows are never shuffled to one task. The rest take an ordinary join.
 
-    A small one is broadcast. Of a large one, only the rows of the busiest keys are, so that those
-    keys' readings are never shuffled to one task. The other keys take an ordinary join.
+    A table that was aggregated from the rows it serves can bring each key's number of rows in the
+    column ``counted_in``. That spares counting them again, and the column is not attached.
     """
 
     def __init__(
@@ -22,21 +29,29 @@ class Lookup:
         table: DataFrame,
         keys: Sequence[str] = ("station",),
         max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+        counted_in: str | None = None,
     ) -> None:
-        self.table = materialize(table, "lookup")
-        self._keys, self._max_broadcast_rows = list(keys), max_broadcast_rows
-        self._is_small = self.table.count() <= max_broadcast_rows
+        stored, self._keys = materialize(table, "lookup"), list(keys)
+        self.table = stored.drop(counted_in) if counted_in else stored
+        self._counts = stored.selectExpr(*keys, f"{counted_in} AS count") if counted_in else None
+
+        texts = (name for name, kind in stored.dtypes if kind in ("string", "binary"))
+        width = sum((F.zeroifnull(F.octet_length(f"`{name}`")) for name in texts), F.lit(0))
+        n_rows, n_bytes, widest = stored.agg(F.count("*"), F.sum(width), F.max(width)).first()
+        self._is_small = n_rows <= max_broadcast_rows and (n_bytes or 0) <= MAX_BROADCAST_TEXT_BYTES
+        self._most_busy_keys = min(max_broadcast_rows, MAX_BROADCAST_TEXT_BYTES / (widest or 1))
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the columns of their key's row, by an ``inner`` or a ``left`` join."""
-        keys = self._keys
+        keys, counts = self._keys, self._counts
         if self._is_small:
             return rows.join(F.broadcast(self.table), keys, how)
 
-        # Fewer keys than may be broadcast can each hold more than this share of the rows.
-        counts = materialize(rows.groupBy(keys).count(), "counts")
+        if counts is None:
+            counts = materialize(rows.groupBy(keys).count(), "counts")
         (total,) = counts.agg(F.zeroifnull(F.sum("count"))).first()
-        busy = F.broadcast(counts.where(F.col("count") > total / self._max_broadcast_rows))
+        # Fewer keys than may be broadcast can each hold more than this share of the rows.
+        busy = F.broadcast(counts.where(F.col("count") > total / self._most_busy_keys))
         busy_rows, other_rows = (rows.join(busy, keys, side) for side in ("left_semi", "left_anti"))
         served = busy_rows.join(F.broadcast(self.table.join(busy, keys, "left_semi")), keys, how)
         return served.unionByName(other_rows.join(self.table, keys, how))

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stationflow.operators import lookup
 from stationflow.operators.lookup import Lookup
 from tests.comparison import assert_same_rows
+from tests.test_plans import executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -17,11 +19,32 @@ def tables(spark):
     return rows, session.range(90).selectExpr("id AS station", "-id AS height")
 
 
+def most_rows_in_a_task(rows) -> int:
+    return rows.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts().max()
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("max_broadcast_rows", [10, 1000])
 def test_busy_stations_are_joined_without_meeting_in_one_task(tables, how, max_broadcast_rows):
     rows, heights = tables
     joined = Lookup(heights, max_broadcast_rows=max_broadcast_rows).attach(rows, how)
     assert_same_rows(joined, rows.join(heights, "station", how))
-    tasks = joined.select(F.spark_partition_id().alias("task")).toPandas().task
-    assert tasks.value_counts().max() < 1000
+    assert most_rows_in_a_task(joined) < 1000
+
+
+def test_a_table_can_bring_the_counts_of_its_own_rows(tables):
+    rows, _ = tables
+    firsts = rows.groupBy("station").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    joined = Lookup(firsts, max_broadcast_rows=10, counted_in="n").attach(rows)
+    assert_same_rows(joined, rows.join(firsts.drop("n"), "station"))
+    assert most_rows_in_a_task(joined) < 1000
+
+
+def test_few_rows_with_much_text_are_not_broadcast_whole(tables, monkeypatch):
+    rows, heights = tables
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_TEXT_BYTES", 1000)
+    remarks = heights.withColumn("remark", F.lit("x" * 100))
+    joined = Lookup(remarks).attach(rows, "left")
+    assert_same_rows(joined, rows.join(remarks, "station", "left"))
+    assert "SortMergeJoin" in executed_plan(joined)
+    assert most_rows_in_a_task(joined) < 1000
