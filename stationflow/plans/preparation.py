@@ -126,9 +126,11 @@ def stored_splits(workspace: Workspace, pool: Sequence[str] = POOLED) -> DataFra
     return rows_of(stored_features(workspace, pool), *SPLITS)
 
 
-def fresh_splits(workspace: Workspace, data_dir: str, pool: Sequence[str] = POOLED) -> DataFrame:
+def fresh_splits(
+    workspace: Workspace, data_dir: str, pool: Sequence[str] = POOLED, recipe: Recipe = RECIPE
+) -> DataFrame:
     """The splits of a data folder's archives, built and stored anew."""
-    return rows_of(store_from_archives(workspace, data_dir, pool=pool), *SPLITS)
+    return rows_of(store_from_archives(workspace, data_dir, recipe, pool), *SPLITS)
 
 
 def _description(workspace: Workspace, pool: Sequence[str]) -> dict[str, str]:

@@ -22,15 +22,21 @@ Progress = int | str | None
 class MonthlyTable:
     """A table at ``path``, divided by the month of ``time_column``, which is never null.
 
-    A new table also deals its stations into ``buckets``. An existing one keeps those that it has.
+    A new table also deals its stations into ``buckets``, and records the ``settings`` that its
+    rows are made with. An existing one keeps those that it has.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, time_column: str = "ts", buckets: int = 1
+        self,
+        spark: SparkSession,
+        path: str,
+        time_column: str = "ts",
+        buckets: int = 1,
+        settings: str | None = None,
     ) -> None:
         self._spark, self._path, self._time_column = spark, path, time_column
         self._notes = storage.Journal(spark, storage.join(path, "_notes"))
-        self._first_note = {"parts": {}, "progress": None, "buckets": buckets}
+        self._first_note = {"parts": {}, "progress": None, "buckets": buckets, "settings": settings}
 
     @property
     def revision(self) -> int:
@@ -42,6 +48,11 @@ class MonthlyTable:
         """What the last update recorded about how far its input had been read."""
         return self._note(self.revision)["progress"]
 
+    @property
+    def settings(self) -> str | None:
+        """What the table recorded, when it was first written, about how its rows are made."""
+        return self._note(self.revision).get("settings")
+
     @cached_property
     def buckets(self) -> int:
         """Into how many parts a month is divided."""
