@@ -10,6 +10,9 @@ row without an id. Every row is a document, also if it repeats an id. Shingles a
    It is named after its first set, the *anchor*, so a group's many tokens make few of them.
 3. Signature trees (:mod:`signature_tree`) join the sets of each neighbourhood. A large one is cut
    into *tiles* of bounded size, and a task joins the trees of one or two of those.
+
+A digest, token or anchor may own any share of the rows. What is known about one is aggregated
+first and then looked up, so the rows of the busiest are never shuffled by that key.
 """
 
 from dataclasses import dataclass
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from stationflow.llm.shingle_profiles import Similarity, profile_shingles
 from stationflow.llm.signature_tree import lowest_linked, similar_sets
 from stationflow.operators.components import connected_components
-from stationflow.operators.lookup import Lookup
+from stationflow.operators.lookup import BUSIEST_KEYS, Lookup
 from stationflow.sources.storage import materialize
 
 # About this fraction of one tile goes to all tiles of its neighbourhood, to tie them together.
@@ -77,11 +80,11 @@ def similar_pairs(
         }
         return pa.table(columns)
 
-    members, neighbours, texts = _gather(docs, similarity)
+    profiles, sets, neighbours, texts = _gather(docs, similarity)
     unsettled = neighbours.withColumn("is_settled", F.lit(False))
     pairs = _tile_pairs(unsettled, texts, tile_size).applyInArrow(link, _PAIRS).distinct()
     return SimilarPairs(
-        members.selectExpr("doc_id", "n_shingles", "set.doc_id AS set_id"),
+        _members(profiles, sets),
         pairs.selectExpr("left.doc_id left_id", "right.doc_id right_id", "n_common", "jaccard"),
     )
 
@@ -104,21 +107,21 @@ def near_duplicate_groups(
         roots = rows["set"].take(lowest_linked(len(rows), links))
         return rows.select(["anchor", "set", "n_shingles"]).append_column("root", roots)
 
-    members, neighbours, texts = _gather(docs, similarity)
+    profiles, sets, neighbours, texts = _gather(docs, similarity)
     n_tiles = tile_size.tiles_for(F.lit(True)).alias("n_tiles")
-    sizes = materialize(neighbours.groupBy("anchor").agg(n_tiles), "neighbourhoods")
-    tiles = _tiles_with_pivots(neighbours.join(sizes, "anchor"), texts)
+    sizes = _lookup(_counted(neighbours, "anchor", n_tiles), "anchor")
+    tiles = _tiles_with_pivots(sizes.attach(neighbours), texts)
     roots = materialize(tiles.applyInArrow(span, _ROOTS), "roots")
 
-    if not (divided := sizes.where("n_tiles > 1")).isEmpty():
-        judged = _mark_settled(roots.join(divided, "anchor", "left_semi"))
+    if not (divided := sizes.table.where("n_tiles > 1").select("anchor")).isEmpty():
+        judged = _mark_settled(Lookup(divided, ["anchor"], BUSIEST_KEYS).attach(roots))
         pairs = _tile_pairs(judged.withColumn("is_pivot", F.col("is_settled")), texts, tile_size)
         roots = roots.unionByName(pairs.applyInArrow(span, _ROOTS))
 
     lowest = connected_components(roots.selectExpr("set AS a", "root AS b"))
-    return members.join(lowest, F.col("set") == F.col("node"), "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(root, set).doc_id AS component_id"
-    )
+    rooted = sets.join(lowest, F.col("set") == F.col("node"), "left")
+    members = _members(profiles, rooted.withColumn("set", F.coalesce("root", "set")))
+    return members.withColumnRenamed("set_id", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -137,19 +140,33 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
-def _gather(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each row's ``set``, the sets of each ``anchor``, and the texts by ``row_key``."""
+def _gather(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
+    """The rows' profiles, each digest's ``set``, each anchor's sets, and the texts by row."""
     row_key = F.monotonically_increasing_id().alias("row_key")
     profiles = materialize(profile_shingles(docs, similarity).select("*", row_key), "profiles")
-    hopeful, alone = profiles.where("digest IS NOT NULL"), profiles.where("digest IS NULL")
+    hopeful = profiles.where("digest IS NOT NULL")
     first = F.expr("struct(min(doc_id) AS doc_id, min(row_key) AS row_key) AS set")
-    sets = materialize(hopeful.groupBy("digest").agg(first), "sets")
+    sets = materialize(_counted(hopeful, "digest", first), "sets")
 
-    members = hopeful.join(sets, "digest").select("doc_id", "n_shingles", "set")
-    members = members.union(alone.select("doc_id", "n_shingles", F.struct("doc_id", "row_key")))
     representatives = hopeful.join(sets.select("set", "set.row_key"), "row_key")
     neighbours = materialize(_neighbourhoods(representatives, similarity.percent), "neighbours")
-    return members, neighbours, hopeful.select("row_key", "text")
+    return profiles, sets, neighbours, hopeful.select("row_key", "text")
+
+
+def _members(profiles: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, ``n_shingles`` and ``set_id``: its digest's, or else its own id."""
+    named = _lookup(sets.selectExpr("digest", "n_rows", "set.doc_id AS set_id"), "digest")
+    hopeful = named.attach(profiles.where("digest IS NOT NULL"))
+    alone = profiles.where("digest IS NULL").selectExpr("doc_id", "n_shingles", "doc_id AS set_id")
+    return hopeful.select(alone.columns).union(alone)
+
+
+def _counted(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    return rows.groupBy(key).agg(F.count("*").alias("n_rows"), *aggregates)
+
+
+def _lookup(counted: DataFrame, key: str) -> Lookup:
+    return Lookup(counted, [key], BUSIEST_KEYS, counted_in="n_rows")
 
 
 def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
@@ -162,13 +179,14 @@ def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     reach = f"(n_shingles - n_own - place) * {100 + percent} div {percent} - n_shingles AS reach"
     placed = sets.selectExpr("set", "n_shingles", "n_own", "posexplode(prefix) AS (place, token)")
     postings = placed.selectExpr("token", "set", "n_shingles", reach)
-    tokens = postings.groupBy("token").agg(
-        F.count("*").alias("n_sets"),
+    tokens = _counted(
+        postings,
+        "token",
         F.expr("min(set.row_key) FILTER (WHERE reach >= n_shingles) AS anchor"),
         F.expr("min(n_shingles) FILTER (WHERE reach >= n_shingles) AS smallest"),
     )
-    shared = materialize(tokens.where("n_sets > 1 AND anchor IS NOT NULL"), "anchors")
-    hopeful = postings.join(shared, "token").where("reach >= smallest")
+    shared = _lookup(tokens.where("n_rows > 1 AND anchor IS NOT NULL"), "token")
+    hopeful = shared.attach(postings).where("reach >= smallest")
     return hopeful.select("anchor", "set", "n_shingles").distinct()
 
 
@@ -187,21 +205,23 @@ def _mark_settled(roots: DataFrame) -> DataFrame:
     """Each neighbourhood's sets, and whether they are tied to its commonest root."""
     votes = roots.groupBy("anchor", "root").count()
     commonest = F.max(F.struct("count", "root"))["root"].alias("core")
-    cores = materialize(votes.groupBy("anchor").agg(commonest), "cores")
-    by_set = roots.join(cores, "anchor").groupBy("anchor", "set", "n_shingles")
+    cores = votes.groupBy("anchor").agg(commonest, F.sum("count").alias("n_rows"))
+    by_set = _lookup(cores, "anchor").attach(roots).groupBy("anchor", "set", "n_shingles")
     return materialize(by_set.agg(F.expr("bool_or(root = core) AS is_settled")), "settled")
 
 
 def _tile_pairs(neighbours: DataFrame, texts: DataFrame, tile_size: TileSize) -> GroupedData:
     """Every tile of unsettled sets by itself, and with each other tile of its neighbourhood."""
     is_settled = F.col("is_settled")
-    counts = neighbours.groupBy("anchor").agg(
+    counts = _counted(
+        neighbours,
+        "anchor",
         tile_size.tiles_for(~is_settled).alias("n_open"),
         tile_size.tiles_for(is_settled).alias("n_settled"),
     )
     tile = "if(is_settled, n_open + pmod(xxhash64(set), n_settled), pmod(xxhash64(set), n_open))"
     partners = "sequence(0, n_open - 1 + if(is_settled, 0, n_settled))"
-    counted = neighbours.join(materialize(counts.where("n_open > 0"), "tiles"), "anchor")
+    counted = _lookup(counts.where("n_open > 0"), "anchor").attach(neighbours)
     return (
         _with_texts(counted, texts)
         .selectExpr("*", f"{tile} AS tile", f"explode({partners}) AS partner")

@@ -152,3 +152,11 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_groups_are_the_same_when_only_the_busiest_keys_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BUSIEST_KEYS", 3)
+    texts = tangled_texts() + [numbered(5000, 5020)] * 300
+    found = by_id(near_duplicate_groups(documents(spark, texts), tile_size=TileSize(sets=16)))
+    expected = plain_groups([frozenset(plain_shingles(text, 5)) for text in texts])
+    assert [row.component_id for row in found] == expected
