@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stationflow.llm import entities
 from stationflow.llm.entities import GIVEN_NAMES, NameLists
+from stationflow.operators.lookup import BUSIEST_KEYS, Lookup
 from stationflow.sources.storage import WorkingTable, materialize
 
 _MAX_ATTEMPTS = 64
@@ -79,7 +80,9 @@ def replace_entities(docs: DataFrame, key: str, given_names: NameLists = GIVEN_N
     spelled = _spelled_like(mention, kind, F.col("surrogate")).alias("surrogate")
     placed = F.struct("place", F.struct("kind", spelled).alias("replacement"))
     in_order = F.sort_array(F.collect_list(placed))["replacement"].alias("found")
-    per_row = mentions.join(assigned, ["kind", "identity"]).groupBy("row_key").agg(in_order)
+    # An address in every page's footer must not send all its mentions to one task.
+    replaced = Lookup(assigned, ["kind", "identity"], BUSIEST_KEYS).attach(mentions)
+    per_row = replaced.groupBy("row_key").agg(in_order)
 
     none = F.array().cast("array<struct<kind: string, surrogate: string>>")
     found = F.coalesce("found", none)
