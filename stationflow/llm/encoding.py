@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ from stationflow.llm.arrays import binary_column, chunks, flat_bytes, offsets_of
 # Packed ids are little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
+_CHUNKS_PER_DICTIONARY = 4
 _BYTES_PER_CALL = 64 << 10
 _WORDS_PER_TEXT = 64
 
@@ -67,9 +68,9 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[slice, Ids]]:
         """The ids of each whole text, a few rows at a time. Null has none."""
-        words, parts = split_texts(texts, self.by_word, self.stops)
-        packed = self.pack(words)
-        return ((part.rows, part.gather(packed)) for part in parts)
+        for words, parts in split_texts(texts, self.by_word, self.stops):
+            packed = self.pack(words)
+            yield from ((part.rows, part.gather(packed)) for part in parts)
 
     def pack(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word."""
@@ -104,7 +105,7 @@ class Encoder:
 
 
 class SplitTexts(NamedTuple):
-    """Some rows of a batch as ``codes`` into the batch's distinct words."""
+    """Some rows of a batch as ``codes`` into a dictionary of distinct words."""
 
     rows: slice
     codes: np.ndarray
@@ -118,22 +119,18 @@ class SplitTexts(NamedTuple):
 
 def split_texts(
     texts: pa.Array, by_word: bool, stops: np.ndarray | None = None
-) -> tuple[pa.Array, list[SplitTexts]]:
-    """The distinct words, or else whole texts, of one or more rows, and where each occurs."""
-    slices, words, offsets = list(chunks(texts)), [], []
-    for rows in slices:
-        data, starts = flat_bytes(texts[rows])
-        is_cut = np.zeros(len(data) + 1, bool)
-        if by_word:
-            places = np.flatnonzero(data == ord(" ") if stops is None else stops.take(data))
-            is_cut[places] = _ends_word(data, places, stops)
-        is_cut[starts] = True
-        cuts = np.flatnonzero(is_cut)
-        words.append(binary_column(data, cuts))
-        offsets.append(np.searchsorted(cuts, starts))
-    encoded = pa.concat_arrays(words).dictionary_encode()
-    codes = np.split(encoded.indices.to_numpy(), offsets_of([len(own) for own in words])[1:-1])
-    return encoded.dictionary, list(map(SplitTexts, slices, codes, offsets))
+) -> Iterator[tuple[pa.Array, list[SplitTexts]]]:
+    """The distinct words, or else whole texts, and where each occurs, for some chunks at a time.
+
+    So the memory that this takes does not grow with the batches that Spark is set to send.
+    """
+    waiting = chunks(texts)
+    while slices := list(islice(waiting, _CHUNKS_PER_DICTIONARY)):
+        split = (_split(texts[rows], by_word, stops) for rows in slices)
+        encoded, offsets = zip(*split, strict=True)
+        encoded = pa.chunked_array(encoded).unify_dictionaries().chunks
+        codes = (words.indices.to_numpy() for words in encoded)
+        yield encoded[0].dictionary, list(map(SplitTexts, slices, codes, offsets))
 
 
 class Vocabulary(NamedTuple):
@@ -208,6 +205,20 @@ def _stops(tokenizer: Tokenizer) -> np.ndarray:
     return stops
 
 
+def _split(
+    texts: pa.Array, by_word: bool, stops: np.ndarray | None
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of a few texts in order, and each text's offsets in them."""
+    data, starts = flat_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    if by_word:
+        places = np.flatnonzero(data == ord(" ") if stops is None else stops.take(data))
+        is_cut[places] = _ends_word(data, places, stops)
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_column(data, cuts).dictionary_encode(), np.searchsorted(cuts, starts)
+
+
 def _ends_word(data: np.ndarray, places: np.ndarray, stops: np.ndarray | None) -> np.ndarray:
     """Whether a stop follows a letter there, or a space surely follows no white space or marker."""
     own, last, second, third = (data.take(places - back, mode="clip") for back in range(4))

@@ -87,15 +87,15 @@ class _Encoder:
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray, np.ndarray]]:
         """A few rows at a time: each text's ids, and whether none of its words is disputed."""
-        words, parts = split_texts(self._normalize(texts), self._rebuilt.by_word)
-        words = pc.replace_substring(words, MARKER, " ")
-        packed = self._rebuilt.pack(words)
-        expected = self._original.pack(words) if self._verify else packed
-        is_disputed = pc.not_equal(packed, expected).to_numpy(zero_copy_only=False)
-        for part in parts:
-            ids, offsets = part.gather(packed)
-            has_parity = row_sums(is_disputed[part.codes], part.offsets) == 0
-            yield part.rows, list_column(ids.astype(np.int32), offsets), has_parity
+        for marked, parts in split_texts(self._normalize(texts), self._rebuilt.by_word):
+            words = pc.replace_substring(marked, MARKER, " ")
+            packed = self._rebuilt.pack(words)
+            expected = self._original.pack(words) if self._verify else packed
+            is_disputed = pc.not_equal(packed, expected).to_numpy(zero_copy_only=False)
+            for part in parts:
+                ids, offsets = part.gather(packed)
+                has_parity = row_sums(is_disputed[part.codes], part.offsets) == 0
+                yield part.rows, list_column(ids.astype(np.int32), offsets), has_parity
 
     def _normalize(self, texts: pa.Array) -> pa.Array:
         if self._normalizer is not None:

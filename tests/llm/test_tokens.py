@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from stationflow.llm import token_counts
-from stationflow.llm.encoding import Vocabulary, tokenizer_file
+from stationflow.llm.encoding import Vocabulary, split_texts, tokenizer_file
 from stationflow.llm.queries import BYTE_BPE_FILE, vocabulary
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
@@ -53,6 +53,15 @@ def test_words_are_remembered_across_batches_while_they_fit(memory_bytes, times_
     assert "".join(asked).count("heron") == times_asked
 
 
+def test_a_large_batch_is_encoded_whole_through_several_small_dictionaries():
+    texts = [f" heron{number}" * 150_000 for number in range(9)] + [None, "", "the end"]
+    encode, batch = vocabulary().encoder(), pa.array(texts)
+    dictionaries = [words.to_pylist() for words, _ in split_texts(batch, by_word=True)]
+    assert [len(words) for words in dictionaries] == [4, 4, 3]
+    repeated = [ids * 150_000 for ids in encode.encode([f" heron{number}" for number in range(9)])]
+    assert rows_of(encode(batch)) == repeated + encode.encode(["", "", "the end"])
+
+
 def test_special_strings_can_be_plain_text():
     encode = Vocabulary.from_file(tokenizer_file(BYTE_BPE_FILE), specials_as_text=True).encoder()
     assert len(rows_of(encode(pa.array(["<|endoftext|>"])))[0]) > 1
