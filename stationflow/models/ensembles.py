@@ -47,6 +47,11 @@ class Forest:
     max_bins: int = 32
     seed: int = 42
 
+    @property
+    def bins_per_level(self) -> int:
+        """The most histogram bins that a task sends for one feature and one level of a tree."""
+        return 2**self.max_depth // 2 * self.max_bins
+
 
 # The forest that is saved for production, and a lighter one for trials and studies.
 FULL_FOREST = Forest()
@@ -73,7 +78,10 @@ def fit_forest(
             seed=settings.seed,
         ).fit(assembled.where(F.isnotnull(target)))
 
-    with storage.cached(learning_rows(train, assembler, targets)) as assembled:
+    rows = learning_rows(
+        train, assembler, targets, bins_per_task=settings.bins_per_level, n_fits=len(targets)
+    )
+    with storage.cached(rows) as assembled:
         return PipelineModel([assembler, *concurrently(train.sparkSession, fit, targets)])
 
 
@@ -96,17 +104,21 @@ def learning_rows(
     assembler: VectorAssembler,
     targets: Sequence[str],
     min_rows_per_task: int = _MIN_ROWS_PER_TASK,
+    bins_per_task: int = 0,
+    n_fits: int = 1,
 ) -> DataFrame:
     """The feature vector and the targets, of which each must be known somewhere.
 
-    Trees cost far more per row than reading does, so a table of few files is spread over more
-    cores, and one of many small files over fewer tasks. A large one keeps its partitions.
+    Trees cost far more per row than reading does, so a table of few files is spread over the cores,
+    which ``n_fits`` share. Beyond those, a task should have more rows than it sends bins, so small
+    files are merged. A large table keeps its partitions.
     """
     n_rows = min(rows.agg(*map(F.count, targets)).first())
     if not n_rows:
         raise NoTrainingRowsError(f"There are no rows to learn {', '.join(targets)} from")
-    most = max(n_rows // min_rows_per_task, 1)
-    least = min(rows.sparkSession.sparkContext.defaultParallelism, most)
+    cores = rows.sparkSession.sparkContext.defaultParallelism // n_fits
+    least = max(min(cores, n_rows // min_rows_per_task), 1)
+    most = max(n_rows // max(min_rows_per_task, bins_per_task), least)
     rows = rows.repartition(least) if rows.rdd.getNumPartitions() < least else rows.coalesce(most)
     return assembler.transform(rows).select("features", *targets)
 

@@ -151,3 +151,16 @@ def test_no_station_is_scored_by_a_model_that_saw_it(spark, awkward_dir, monkeyp
     monkeypatch.setattr(studies, "fit_forest", recall_stations)
     rows = studies.unseen_station_validation(spark, awkward_dir, folds=2).collect()
     assert {(row.fold, row.predicted) for row in rows} == {(0, 0), (1, 0)}
+
+
+@pytest.mark.parametrize(("max_depth", "n_tasks"), [(8, 23), (12, 2), (16, 1)])
+def test_deeper_forests_learn_from_all_rows_in_fewer_tasks(spark, max_depth, n_tasks):
+    table = spark.range(0, 140_000, 1, 40).selectExpr("double(id) AS x", "double(id) AS y")
+    rows = ensembles.learning_rows(
+        table,
+        ensembles.feature_assembler(["x"]),
+        ["y"],
+        bins_per_task=ensembles.Forest(max_depth=max_depth).bins_per_level,
+        n_fits=spark.sparkContext.defaultParallelism,
+    )
+    assert (rows.rdd.getNumPartitions(), rows.count()) == (n_tasks, 140_000)
