@@ -142,7 +142,7 @@ def test_only_stations_with_trees_and_rows_are_scored(train, validation):
 
 
 def test_no_station_is_scored_by_a_model_that_saw_it(spark, awkward_dir, monkeypatch):
-    def recall_stations(train, _settings):
+    def recall_stations(train, _settings, features):
         assert train.where("split != 'train'").isEmpty()
         seen = ", ".join(f"'{row.station}'" for row in train.select("station").distinct().collect())
         flags = ", ".join(f"double(station IN ({seen})) AS {t}_predicted" for t in TARGETS)
