@@ -3,6 +3,7 @@
 A document is reduced to its sorted distinct terms of middling frequency, so that neither stop
 words nor typos and serial numbers change it. That lexicon is dealt at random into subsets, and the
 terms of each subset are hashed. A changed term spoils the signature of its own subset only.
+A text with too few terms in the lexicon is signed from its other terms as well.
 
 Terms are the runs of letters and digits of the whole text, in lower case, as 64-bit hashes.
 """
@@ -18,13 +19,14 @@ _SEPARATOR = ":"
 
 
 def select_lexicon(
-    docs: DataFrame, min_idf: float = math.log(10), max_idf: float = math.log(1000)
+    docs: DataFrame, min_idf: float = math.log(2), max_idf: float = math.log(1000)
 ) -> DataFrame:
     """The ``term`` and ``idf``, ``ln(documents / those with the term)``, within a band.
 
-    All rows count, repeated and empty ones too. By default a term is kept if it is in a tenth to a
-    thousandth of them. That upper end also bounds the lexicon, to a thousand times the terms of
-    an average document, however large the corpus.
+    All rows count, repeated and empty ones too. By default a term is kept if it is in a half to a
+    thousandth of them, so a group of copies that makes up a third of the rows keeps every term
+    that is in at most a quarter of the others. The thousandth bounds the lexicon, to a thousand
+    times the terms of an average document, however large the corpus.
     """
     terms = docs.select(F.explode(_distinct_terms()).alias("word"))
     counts = terms.groupBy(F.xxhash64("word").alias("term")).count()
@@ -43,29 +45,34 @@ def fingerprint(
     """The ``keys`` and the ``fingerprint`` of each ``text``: a signature for every subset.
 
     There are ``2 ** halvings`` subsets, and one without terms has an empty signature. A text with
-    fewer than ``min_terms`` in the lexicon would match unrelated ones, so its fingerprint is a hash
-    of the text itself. Null counts as empty, and equal texts have equal fingerprints. Rows that
-    repeat both keys and text give one row. Only lexicon terms are shuffled, and not even those if
-    the rows are already partitioned by one of the keys.
+    fewer than ``min_terms`` in the lexicon would match unrelated ones, so its terms outside the
+    lexicon serve as a secondary one. All of them do, as the rarest alone are the very typos in
+    which near copies differ. Only a text without any term gets a hash of the text itself.
+
+    Null counts as empty, and equal texts have equal fingerprints. Rows that repeat both keys and
+    text give one row. Only hashes of terms are shuffled, and not even those if the rows are already
+    partitioned by one of the keys.
     """
     names = [f"key_{place}" for place in range(len(keys))]
     words = docs.select(
         *(F.col(key).alias(name) for key, name in zip(keys, names, strict=True)),
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
         _distinct_terms().alias("words"),
-    ).select(*names, "text_hash", F.posexplode_outer("words").alias("place", "word"))
+    ).select(*names, "text_hash", F.explode_outer("words").alias("word"))
+    term = F.when(F.isnotnull("word"), F.xxhash64("word"))
     terms = Lookup(lexicon.select("term", "idf"), ["term"]).attach(
-        words.withColumn("term", F.xxhash64("word")).drop("word"), "left"
+        words.withColumn("term", term).drop("word"), "left"
     )
-    kept = F.collect_list(F.when(F.isnotnull("idf"), F.xxhash64("term", F.lit(seed))))
-    reduced = (
-        # A document's first row stays in any case, so that none is lost for lack of terms.
-        terms.where("idf IS NOT NULL OR coalesce(place, 0) = 0")
-        .groupBy("text_hash", *names)
-        .agg(F.sort_array(F.array_distinct(kept)).alias("terms"))
+    draw = F.when(F.isnotnull("term"), F.xxhash64("term", F.lit(seed)))
+    collected = terms.groupBy("text_hash", *names).agg(
+        F.array_distinct(F.collect_list(F.when(F.isnotnull("idf"), draw))).alias("primary"),
+        F.collect_list(F.when(F.isnull("idf"), draw)).alias("secondary"),
     )
+    signed = F.when(F.size("primary") >= max(min_terms, 1), F.col("primary"))
+    signed = signed.otherwise(F.array_union("primary", "secondary"))
+    reduced = collected.withColumn("terms", F.sort_array(signed))
     signatures = F.transform(_subsets(F.col("terms"), halvings), _signature)
-    value = F.when(F.size("terms") >= max(min_terms, 1), F.array_join(signatures, _SEPARATOR))
+    value = F.when(F.size("terms") > 0, F.array_join(signatures, _SEPARATOR))
     return reduced.select(
         *(F.col(name).alias(key) for key, name in zip(keys, names, strict=True)),
         value.otherwise(F.hex("text_hash")).alias("fingerprint"),

@@ -1,4 +1,4 @@
-"""A fingerprint depends on a text's lexicon terms and on nothing else."""
+"""A fingerprint depends on a text's lexicon terms alone, unless it has too few of them."""
 
 import math
 import random
@@ -58,6 +58,38 @@ def test_only_lexicon_terms_change_a_fingerprint_each_in_one_place(spark, lexico
     assert rows[3].near == pytest.approx(1 - 1 / sum(map(any, signatures))) and rows[4].near < 0.1
 
 
+def likeness_to_first(docs, lexicon) -> list[float]:
+    prints = fingerprint(docs, lexicon)
+    near = likeness(F.lit(prints.where("doc_id = 0").first().fingerprint), F.col("fingerprint"))
+    return [row.near for row in by_id(prints.withColumn("near", near))]
+
+
+@pytest.mark.parametrize("n_copies", [100, 240])
+def test_near_copies_match_when_they_are_a_third_of_the_rows_or_more(spark, n_copies):
+    source = random.Random(2)
+    words = prose(source, 300).split()
+    copies = [" ".join([*words[:n], f"typo{n}", *words[n + 1 :]]) for n in range(n_copies)]
+    docs = documents(spark, copies + [prose(source, 150) for _ in range(300 - n_copies)])
+    near = likeness_to_first(docs, select_lexicon(docs))
+    assert min(near[:n_copies]) > 0.9 and max(near[n_copies:]) < 0.1
+
+
+def test_a_text_that_is_a_third_of_the_rows_resembles_one_with_another_ending(spark):
+    source = random.Random(3)
+    start, ending, other_ending = (prose(source, n_words) for n_words in (130, 20, 20))
+    texts = [f"{start} {other_ending}", *[f"{start} {ending}"] * 100]
+    docs = documents(spark, texts + [prose(source, 150) for _ in range(199)])
+    near = likeness_to_first(docs, select_lexicon(docs))
+    assert min(near[:101]) > 0.5 and max(near[101:]) < 0.1
+
+
+def test_a_text_with_too_few_lexicon_terms_is_signed_from_all_its_terms(spark, lexicon):
+    text = "one two three four five six seven eight nine ten"
+    variants = [text, text.upper().replace(" ", ", "), f"{text} eleven", "quite unrelated words"]
+    _, shouted, longer, unrelated = likeness_to_first(documents(spark, variants), lexicon)
+    assert shouted == 1 and 0.8 < longer < 1 and unrelated == 0
+
+
 def test_odd_rows_have_fingerprints_of_their_own(spark, lexicon):
     docs = documents(spark, ODD_TEXTS, ids=[None, *range(1, len(ODD_TEXTS))])
     docs = with_clashes(docs, "term", "terms", "idf", "fingerprint")
