@@ -17,20 +17,19 @@ from pyspark.sql import functions as F
 
 from stationflow.llm.arrays import binary_column, offsets_of, places_in_rows, row_numbers
 from stationflow.llm.encoding import Ids, Vocabulary
-from stationflow.operators.reshape import union_all
 from stationflow.sources.storage import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_PLACES = "piece_key long, length long, sequence_id long, offset long, group long, is_final boolean"
+_PLACES = "item long, sequence_id long, offset long, group long, fill long"
 
 
 @dataclass(frozen=True)
 class Packing:
     """The length of a sequence, and the shape of the tree that fills the sequences.
 
-    One that is filled to ``nearly_full`` is final at once. ``fan_in`` groups merge into one, so
-    each passes up its emptiest sequence, and further ones while they stay within that share of a
-    group's pieces. Its other sequences are final as they are.
+    One that is filled to ``nearly_full`` is final at once. ``fan_in`` groups merge into one, and
+    each passes up all its other sequences, as one row apiece. Only those stay behind that have no
+    room even for the emptiest sequence of any group, and thus can never merge.
     """
 
     capacity: int = 1024
@@ -80,7 +79,7 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     n_groups = max(math.ceil(n_pieces / packing.pieces_per_group), 1)
     draw = F.xxhash64("row.doc_id", "row.piece", "row.length")
     waiting = stored.select(
-        "piece_key",
+        F.col("piece_key").alias("item"),
         F.col("row.length").cast("long").alias("length"),
         draw.alias("draw"),
         F.pmod(draw, n_groups).alias("group"),
@@ -88,11 +87,13 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     levels, first_node = [], 0
     while n_groups > 1:
         placed = materialize(_pack_level(waiting, packing, first_node), "places")
-        levels.append(placed.where("is_final"))
-        waiting = placed.where("NOT is_final")
-        waiting = waiting.withColumn("group", F.expr(f"group div {packing.fan_in}"))
+        levels.append(placed)
+        waiting = _passed_up(placed, packing)
         first_node, n_groups = first_node + n_groups, math.ceil(n_groups / packing.fan_in)
-    plan = union_all([*levels, _pack_level(waiting, packing, first_node)])
+    plan = _pack_level(waiting, packing, first_node)
+    for placed in reversed(levels):
+        plan = _follow_merges(placed, plan)
+    plan = plan.withColumnRenamed("item", "piece_key")
     return stored.join(plan, "piece_key").select("row.*", "sequence_id", "offset")
 
 
@@ -147,36 +148,46 @@ def _cut(doc_ids: pa.Array, encoded: Ids, end_id: int, capacity: int) -> pa.Reco
 
 
 def _pack_level(waiting: DataFrame, packing: Packing, first_node: int) -> DataFrame:
-    """Pack each group's items: single pieces at the leaves, and whole sequences above them."""
+    """Pack each group's items: single pieces at the leaves, and whole sequences above them.
+
+    One item of every sequence bears that sequence's ``fill``, and the others have null.
+    """
 
     def pack(rows: pa.Table) -> pa.Table:
-        if first_node == 0:
-            rows = rows.sort_by([("draw", "ascending"), ("piece_key", "ascending")])
-            item, within_item = np.arange(len(rows)), 0
-        else:
-            _, item = np.unique(rows["sequence_id"].to_numpy(), return_inverse=True)
-            within_item = rows["offset"].to_numpy()
-        lengths = rows["length"].to_numpy()
-        bins, offsets = best_fit(np.bincount(item, lengths).astype(np.int64), packing.capacity)
-        sequence, node = bins[item], first_node + rows["group"][0].as_py()
+        rows = rows.sort_by([("draw", "ascending"), ("item", "ascending")])
+        lengths, node = rows["length"].to_numpy(), first_node + rows["group"][0].as_py()
+        bins, offsets = best_fit(lengths, packing.capacity)
+        _, first_items = np.unique(bins, return_index=True)
+        fills = np.bincount(bins, lengths).astype(np.int64)
         columns = {
-            "piece_key": rows["piece_key"],
-            "length": lengths,
-            "sequence_id": (node << 32) + sequence,
-            "offset": offsets[item] + within_item,
+            "item": rows["item"],
+            "sequence_id": (node << 32) + bins,
+            "offset": offsets,
             "group": rows["group"],
-            "is_final": ~np.isin(sequence, _passed_up(sequence, lengths, packing)),
+            "fill": pa.array(fills[bins], mask=first_items[bins] != np.arange(len(rows))),
         }
         return pa.table(columns)
 
     return waiting.groupBy("group").applyInArrow(pack, _PLACES)
 
 
-def _passed_up(sequence: np.ndarray, lengths: np.ndarray, packing: Packing) -> np.ndarray:
-    """The underfull sequences that a group hands to its parent, given each piece's sequence."""
-    fills = np.bincount(sequence, lengths)
-    emptiest = np.argsort(fills, kind="stable")
-    n_pieces = np.bincount(sequence)[emptiest].cumsum()
-    is_underfull = fills[emptiest] < packing.nearly_full * packing.capacity
-    allowance = max(packing.pieces_per_group // packing.fan_in, n_pieces[0])
-    return emptiest[is_underfull & (n_pieces <= allowance)]
+def _passed_up(placed: DataFrame, packing: Packing) -> DataFrame:
+    """Every underfull sequence that can still merge, as one item of its group's parent."""
+    underfull = placed.where(F.col("fill") < packing.nearly_full * packing.capacity)
+    (least_fill,) = underfull.agg(F.zeroifnull(F.min("fill"))).first()
+    return underfull.where(F.col("fill") + least_fill <= packing.capacity).selectExpr(
+        "sequence_id AS item",
+        "fill AS length",
+        "sequence_id AS draw",
+        f"group div {packing.fan_in} AS group",
+    )
+
+
+def _follow_merges(placed: DataFrame, above: DataFrame) -> DataFrame:
+    """The final place of each item of a level, given those of the sequences that it passed up."""
+    moves = above.selectExpr("item AS sequence_id", "sequence_id AS target", "offset AS shift")
+    return placed.join(moves, "sequence_id", "left").select(
+        "item",
+        F.coalesce("target", "sequence_id").alias("sequence_id"),
+        (F.col("offset") + F.zeroifnull("shift")).alias("offset"),
+    )

@@ -64,6 +64,13 @@ def test_merging_residuals_saves_the_sequences_that_small_groups_waste(spark):
     assert set(pack_pieces(pieces.repartition(5), tree).collect()) == set(placed)
 
 
+def test_every_underfull_sequence_of_a_group_gets_to_merge(spark):
+    lengths = [60, 99, 46, 77, 90, 38, 31, 90, 63, 100, 59, 54, 90, 99, 100, 90]
+    placed = pack_pieces(pieces_of(spark, lengths), Packing(100, pieces_per_group=4, fan_in=4))
+    fills = sorted(fills_of(placed.collect(), 100))
+    assert sum(fills) == sum(lengths) and len(fills) == 13 and fills[0] + fills[1] > 100
+
+
 def test_pieces_that_fit_with_no_other_are_all_placed(spark):
     placed = pack_pieces(pieces_of(spark, [6] * 200), Packing(10, pieces_per_group=40, fan_in=5))
     assert fills_of(placed.collect(), 10) == [6] * 200
