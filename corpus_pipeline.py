@@ -28,6 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the languages that ``lang`` names."""
     model = language.fit_languages(docs.where(~is_held_out()))
+    model = language.fit_ceilings(model, docs.where(is_held_out()))
     judged = language.identify_languages(_wrapped(docs), model)
     return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 

@@ -5,7 +5,7 @@ with every run of ASCII digits, punctuation and white space as one space, so tha
 shouting say nothing about the language.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -24,12 +24,23 @@ _SPACE = ord(" ")
 _FOLDED = np.array([b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)], np.uint8)
 _VERDICT = {"lang_pred": "string", "score": "double", "bits_per_byte": "double"}
 
+# A few odd words sway a short text, so n bytes may each cost this over sqrt(n) in further bits.
+_SPREAD_BITS = 8.0
+# Keys, links and hashes are dear in every language, so they are no sign of an unknown one.
+_CODE = "[!-~]{20,}"
+# Texts are taken for copies or near copies if they agree in so many smallest hashes of words.
+_SKETCH_WORDS = 4
+
 
 class LanguageModel(NamedTuple):
-    """A context tree per language, with contexts of up to ``order`` bytes."""
+    """A context tree per language, with contexts of up to ``order`` bytes.
+
+    A language's ceiling is the most bits per byte that a long text in it is expected to cost.
+    """
 
     trees: dict[str, ContextTree]
     order: int
+    ceilings: Mapping[str, float] = {}
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits of each text (rows) in each language (columns), and the bytes coded."""
@@ -66,12 +77,7 @@ def fit_languages(
                         langs = pa.repeat(lang, len(grams))
                         yield pa.record_batch({"lang": langs, "gram": grams, "n": counts})
 
-    draw = F.pmod(F.xxhash64("doc_id", "text"), 1 << 52) / (1 << 52)
-    labelled = examples.where("lang IS NOT NULL AND text != ''")
-    labelled = labelled.select("lang", "text", draw.alias("draw"))
-    share = F.greatest(bytes_per_language / F.sum(F.octet_length("text")), F.min("draw"))
-    shares = Lookup(labelled.groupBy("lang").agg(share.alias("share")), ["lang"])
-    sample = shares.attach(labelled).where("draw <= share").select("lang", "text")
+    sample = _sample(examples, bytes_per_language)
     tallies = sample.mapInArrow(count, "lang string, gram long, n long")
     totals = tallies.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     # No gram outnumbers its suffixes, and ties go to the shorter, so the trees stay complete.
@@ -83,13 +89,47 @@ def fit_languages(
     return LanguageModel(trees, order)
 
 
+def fit_ceilings(
+    model: LanguageModel,
+    unseen: DataFrame,
+    quantile: float = 0.95,
+    tolerance: float = 1.5,
+    bytes_per_language: int = 4 << 20,
+) -> LanguageModel:
+    """The model with ceilings, by which it tells other languages in the same script from its own.
+
+    ``unseen`` are examples that the model did not learn from, drawn as in :func:`fit_languages`.
+    A ceiling is ``tolerance`` times the ``quantile`` of bits per byte, weighted by length, among
+    those whose ``lang`` the model recognises. A language without any gets none. Copies and most
+    near copies count once, lest a flood of one cheap text push the ceiling below the other texts.
+    """
+    judged = identify_languages(_sample(unseen, bytes_per_language), model._replace(ceilings={}))
+    hashes = F.transform(F.split(F.lower("text"), r"[^\p{L}]+"), lambda word: F.xxhash64(word))
+    sketch = F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_WORDS)
+    usual = (
+        judged.groupBy("lang", sketch.alias("sketch"))
+        .agg(
+            F.expr("max(bits_per_byte) FILTER (WHERE lang_pred = lang) AS cost"),
+            F.expr("bigint(min(octet_length(text))) AS n_bytes"),
+        )
+        .where("cost IS NOT NULL")
+        .groupBy("lang")
+        .agg(F.percentile("cost", quantile, F.col("n_bytes")))
+    )
+    return model._replace(ceilings={lang: tolerance * cost for lang, cost in usual.collect()})
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1 and its ``bits_per_byte``, from ``text`` alone.
 
     The score is the language's posterior probability. Plain bytes, at eight bits each, compete
-    too, so a text in a script that no language knows scores near 0. Ties go to the first language
-    by name. A null text, one without a letter, and any text under a model without languages are
-    ``und``, with score 0 and no bits. Every row is judged by itself, without a shuffle.
+    too, so a text in a script that no language knows scores near 0. If the best language has a
+    ceiling, that rival costs only as much, plus a margin for short texts, so that an unlearned
+    language in a known script scores near 0 as well.
+
+    Ties go to the first language by name. A null text, one without a letter, and any text under a
+    model without languages are ``und``, with score 0 and no bits. Every row is judged by itself,
+    without a shuffle.
     """
 
     @F.arrow_udf(", ".join(map(" ".join, _VERDICT.items())))
@@ -100,13 +140,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumns({name: verdict[name] for name in _VERDICT})
 
 
+def _sample(examples: DataFrame, bytes_per_language: int) -> DataFrame:
+    """The ``lang`` and ``text`` of whole documents, about so many bytes of each language."""
+    draw = F.pmod(F.xxhash64("doc_id", "text"), 1 << 52) / (1 << 52)
+    labelled = examples.where("lang IS NOT NULL AND text != ''")
+    labelled = labelled.select("lang", "text", draw.alias("draw"))
+    share = F.greatest(bytes_per_language / F.sum(F.octet_length("text")), F.min("draw"))
+    shares = Lookup(labelled.groupBy("lang").agg(share.alias("share")), ["lang"])
+    return shares.attach(labelled).where("draw <= share").select("lang", "text")
+
+
 def _judge(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     bits, n_bytes = model.code_lengths(texts)
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
     is_judged = has_letter.to_numpy(zero_copy_only=False) & bool(model.trees)
     best = bits.argmin(axis=1) if model.trees else np.zeros(len(texts), int)
 
-    rivals, rows = np.column_stack([bits, 8.0 * n_bytes]), np.arange(len(texts))
+    unknown = _unknown_bits(model, texts, bits, n_bytes)
+    rivals, rows = np.column_stack([bits, unknown]), np.arange(len(texts))
     odds = np.exp2(rivals.min(axis=1, keepdims=True) - rivals)
     columns = [
         pa.array([*model.trees, UNDETERMINED]).take(np.where(is_judged, best, len(model.trees))),
@@ -116,6 +167,23 @@ def _judge(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, list(_VERDICT))
 
 
+def _unknown_bits(
+    model: LanguageModel, texts: pa.Array, bits: np.ndarray, n_bytes: np.ndarray
+) -> np.ndarray:
+    """The bits of each text as one in no learned language, given its bits in those."""
+    if not model.ceilings:
+        return 8.0 * n_bytes
+    best, least = bits.argmin(axis=1), bits.min(axis=1)
+    ceilings = np.array([model.ceilings.get(lang, 8.0) for lang in model.trees])[best]
+    unknown = ceilings * n_bytes + _SPREAD_BITS * np.sqrt(n_bytes)
+    if len(dear := np.flatnonzero(least > ceilings * n_bytes)):
+        prose = pc.replace_substring_regex(texts.take(dear), _CODE, " ")
+        prose_bits, prose_bytes = model.code_lengths(prose)
+        code_bits = least[dear] - prose_bits[np.arange(len(dear)), best[dear]]
+        unknown[dear] += np.maximum(code_bits - ceilings[dear] * (n_bytes[dear] - prose_bytes), 0)
+    return np.minimum(unknown, 8.0 * n_bytes)
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes that are coded, and each text's offsets in them."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))

@@ -120,6 +120,32 @@ def test_the_language_stage_drops_only_what_is_in_no_known_language(spark, sampl
     assert by_id(corpus_pipeline.keep_known_languages(spark, mixed, sample_dir)) == by_id(docs)
 
 
+TOO_SHORT = pytest.mark.xfail(
+    reason="A foreign text of two words is within the margin that clean short texts need",
+    raises=AssertionError,
+    strict=True,
+)
+
+
+@pytest.mark.parametrize("left_out", ["de", pytest.param("en", marks=TOO_SHORT), "es", "fr"])
+def test_the_language_stage_drops_an_unlearned_language_in_a_known_script(
+    spark, sample_dir, left_out
+):
+    docs = read_table(spark, sample_dir, "documents")
+    mixed = docs.replace(left_out, None, "lang")
+    kept = corpus_pipeline.keep_known_languages(spark, mixed, sample_dir)
+    assert by_id(kept) == by_id(docs.where(docs.lang != left_out))
+
+
+def test_the_language_stage_keeps_a_short_text_with_a_key(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    words = docs.where("lang = 'en' AND n_chars > 1500").first().text.split()
+    # The key is made up for the test.
+    keyed = documents(spark, [" ".join([*words[:10], "QZXKJVWQZPXKQJZVXWQK"])], [-1])
+    mixed = docs.unionByName(keyed, allowMissingColumns=True)
+    assert by_id(corpus_pipeline.keep_known_languages(spark, mixed, sample_dir)) == by_id(mixed)
+
+
 def test_every_stage_takes_null_cells_clashing_columns_and_no_rows(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     nulls = spark.createDataFrame([(None,) * len(docs.columns)] * 2, docs.schema)
