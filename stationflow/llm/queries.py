@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stationflow.llm import (
     jaccard_join,
     language,
+    mixing,
     packing,
     quality,
     sentence_pieces,
@@ -26,6 +27,10 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 2
 SEQUENCE_LENGTH = 1024
 
+# The sources take these weights in turn.
+WEIGHT_CYCLE = (5, 2, 1)
+MIXTURE = mixing.Mixture(total_share=1.5, max_epochs=2)
+
 # Spark hides the values of settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.stationflow.surrogates.secret"
 TRIAL_KEY = "a public key, only for trying things out"
@@ -92,6 +97,13 @@ def sentence_piece_ids(
     return sentence_pieces.encode_pieces(read_table(spark, data_dir, "documents"), model)
 
 
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words go into a weighted mix of 1.5 times the corpus."""
+    sizes = mixing.measure(read_table(spark, data_dir, "documents"))
+    targets = mixing.source_targets(sizes, mixing.cycle_weights(sizes, WEIGHT_CYCLE), MIXTURE)
+    return mixing.plan_mixture(sizes, targets).drop("digest")
+
+
 def surrogate_key(spark: SparkSession) -> str:
     """The session's key for surrogates. Without one, it warns and gives a key that all can know."""
     if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
