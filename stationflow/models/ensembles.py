@@ -1,7 +1,8 @@
-"""Tree ensembles as MLlib pipelines: one stage that assembles features, one per target.
+"""Fitting forests with MLlib, and saving, loading and applying any model.
 
-A fitted pipeline adds ``<target>_predicted`` to any table that has its features. It is saved with
-the features' names and order, so scoring never depends on the order of a table's columns.
+A model adds ``<target>_predicted`` to any table that has its features. It is saved as a table of
+nodes (:mod:`tree_model`) with the features' names and order, so scoring never depends on the order
+of a table's columns. A forest's folder is an MLlib pipeline as well.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -15,20 +16,22 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.models.tree_model import NODES, Ensemble, TreeModel, mllib_nodes
 from stationflow.operators.features import MODEL_FEATURES
-from stationflow.operators.reshape import row_per
+from stationflow.operators.reshape import row_per, union_all
 from stationflow.schemas import KEY, TARGETS
 from stationflow.sources import storage
 from stationflow.sources.tables import Workspace
 
 MAX_CONCURRENT_FITS = 8
 
-# A last slot of a boosted model's vector, which is no feature: it is 0 for every real row.
-PRIMER = "primer"
-
 # Every task exchanges whole histograms, which for fewer rows than this outweighs its work.
 _MIN_ROWS_PER_TASK = 6000
 
+# A small table is fitted in a few tasks, and a large one in tasks of about a file's rows.
+_FEW_TASKS, _SEVERAL_TASKS = 4, 8
+_ROWS_PER_LARGE_TASK = 250_000
+
 # Stands for an unknown feature. It lies below every reading, so one split can single it out.
 _UNKNOWN = -1e9
 
@@ -78,9 +81,7 @@ def fit_forest(
             seed=settings.seed,
         ).fit(assembled.where(F.isnotnull(target)))
 
-    rows = learning_rows(
-        train, assembler, targets, bins_per_task=settings.bins_per_level, n_fits=len(targets)
-    )
+    rows = learning_rows(train, assembler, targets, bins_per_task=settings.bins_per_level)
     with storage.cached(rows) as assembled:
         return PipelineModel([assembler, *concurrently(train.sparkSession, fit, targets)])
 
@@ -105,22 +106,23 @@ def learning_rows(
     targets: Sequence[str],
     min_rows_per_task: int = _MIN_ROWS_PER_TASK,
     bins_per_task: int = 0,
-    n_fits: int = 1,
 ) -> DataFrame:
     """The feature vector and the targets, of which each must be known somewhere.
 
-    Trees cost far more per row than reading does, so a table of few files is spread over the cores,
-    which ``n_fits`` share. Beyond those, a task should have more rows than it sends bins, so small
-    files are merged. A large table keeps its partitions.
+    MLlib draws its bootstraps and bin edges partition by partition. The rows alone therefore decide
+    the partitions and the order in them, so a fit is the same on any files and any cluster. Beyond
+    the first few, a task should have more rows than the histogram bins that it sends.
     """
     n_rows = min(rows.agg(*map(F.count, targets)).first())
     if not n_rows:
         raise NoTrainingRowsError(f"There are no rows to learn {', '.join(targets)} from")
-    cores = rows.sparkSession.sparkContext.defaultParallelism // n_fits
-    least = max(min(cores, n_rows // min_rows_per_task), 1)
-    most = max(n_rows // max(min_rows_per_task, bins_per_task), least)
-    rows = rows.repartition(least) if rows.rdd.getNumPartitions() < least else rows.coalesce(most)
-    return assembler.transform(rows).select("features", *targets)
+    least = max(min(_FEW_TASKS, n_rows // min_rows_per_task), 1)
+    most = max(_SEVERAL_TASKS, n_rows // _ROWS_PER_LARGE_TASK)
+    n_tasks = max(min(n_rows // max(min_rows_per_task, bins_per_task), most), least)
+    draw = F.xxhash64(*assembler.getInputCols()).alias("draw")
+    assembled = assembler.transform(rows).select(draw, "features", *targets)
+    dealt = assembled.repartition(n_tasks, "draw")
+    return dealt.sortWithinPartitions("draw", *targets).drop("draw")
 
 
 def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
@@ -130,9 +132,9 @@ def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
         return [future.result() for future in running]
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict(model: PipelineModel | TreeModel, rows: DataFrame) -> DataFrame:
     """Add the model's unclipped estimates to a table or a stream."""
-    return model.transform(rows).drop("features", PRIMER)
+    return model.transform(rows).drop("features")
 
 
 def estimates(
@@ -155,33 +157,61 @@ def unestimated(rows: DataFrame) -> DataFrame:
     return estimates(rows.withColumns(unknown))
 
 
-def importances(model: PipelineModel) -> list[tuple[str, str, float]]:
-    """Target, feature and that feature's share of the gain of the model's splits."""
-    (assembler,) = (stage for stage in model.stages if isinstance(stage, VectorAssembler))
-    found = []
-    for regressor in model.stages[model.stages.index(assembler) + 1 :]:
-        gains = regressor.featureImportances.toArray().tolist()
-        own = dict(zip(assembler.getInputCols(), gains, strict=True))
-        own.pop(PRIMER, None)
-        total = sum(own.values()) or 1.0
-        found += [(regressor.getLabelCol(), name, gain / total) for name, gain in own.items()]
-    return found
-
-
-def save_model(workspace: Workspace, name: str, model: PipelineModel, **facts: str) -> None:
+def save_model(workspace: Workspace, name: str, model: PipelineModel | TreeModel, **facts) -> None:
     """Store a model in place of an earlier one, with facts about how it was fitted."""
-    model.write().overwrite().save(workspace.path("models", name))
-    workspace.describe(f"models/{name}", **facts)
+    if isinstance(model, TreeModel):
+        nodes = model.node_table(workspace.spark).coalesce(1)
+    else:
+        model, nodes = _save_forest(workspace.spark, model, workspace.path("models", name))
+    workspace.write(_node_table(name), nodes)
+    ensembles = {target: [own.start, own.is_averaged] for target, own in model.ensembles.items()}
+    outline = {"features": list(model.features), "ensembles": ensembles, "unknown": model.unknown}
+    workspace.describe(_node_table(name), **outline, **facts)
 
 
-def load_model(workspace: Workspace, name: str, edition: str | None = None) -> PipelineModel:
+def load_model(workspace: Workspace, name: str, edition: str | None = None) -> TreeModel:
     """A stored model, which must have been fitted on that ``edition`` of a table if one is given.
 
     An absent, half-written or outdated one is an error that names it.
     """
-    facts = workspace.description(f"models/{name}", f"the model '{name}'")
+    facts = model_facts(workspace, name)
     if edition and facts.get("edition") != edition:
         raise storage.MissingInputError(
             f"The model '{name}' in {workspace.root} was fitted on other features; train it again"
         )
-    return PipelineModel.load(workspace.path("models", name))
+    nodes, outlines = workspace.read(_node_table(name)), facts["ensembles"]
+
+    def load(target: str) -> tuple[str, Ensemble]:
+        return target, Ensemble.of(nodes.where(F.col("target") == target), *outlines[target])
+
+    ensembles = dict(concurrently(workspace.spark, load, outlines))
+    return TreeModel(facts["features"], ensembles, facts["unknown"])
+
+
+def model_facts(workspace: Workspace, name: str) -> dict:
+    """What was recorded with a stored model. An absent one is an error that names it."""
+    return workspace.description(_node_table(name), f"the model '{name}'")
+
+
+def _node_table(name: str) -> str:
+    return f"models/{name}/nodes"
+
+
+def _save_forest(
+    spark: SparkSession, model: PipelineModel, path: str
+) -> tuple[TreeModel, DataFrame]:
+    """Save the pipeline, and give its outline without nodes, and the nodes that were saved."""
+    model.write().overwrite().save(path)
+    has_filler = isinstance(model.stages[0], SQLTransformer)
+    assembler, *forests = model.stages[has_filler:]
+    features = assembler.getInputCols()
+    outline = TreeModel(
+        [name.removesuffix("_filled") for name in features] if has_filler else features,
+        {own.getLabelCol(): Ensemble(NODES.empty_table(), is_averaged=True) for own in forests},
+        _UNKNOWN if has_filler else None,
+    )
+    nodes = union_all(
+        mllib_nodes(spark, f"{path}/stages/*_{own.uid}").withColumn("target", F.lit(target))
+        for target, own in zip(outline.ensembles, forests, strict=True)
+    )
+    return outline, nodes.select(*NODES.names, "target")

@@ -2,11 +2,13 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stationflow.sources import storage
@@ -15,6 +17,13 @@ from stationflow.sources.monthly import MonthlyTable
 log = logging.getLogger(__name__)
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows that the driver holds, as a table that needs no Python worker to be read."""
+    layout = StructType.fromDDL(schema)
+    values = pa.array([tuple(row) for row in rows], pa.struct(to_arrow_schema(layout)))
+    return spark.createDataFrame(pa.Table.from_struct_array(values), layout)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """The folder in which jobs leave tables, reports and models for people and later jobs."""
@@ -41,11 +50,11 @@ class Workspace:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
 
-    def describe(self, name: str, **facts: str) -> None:
+    def describe(self, name: str, **facts) -> None:
         """Record how a table or model that was just written came about. That marks it as whole."""
         storage.publish_note(self.spark, self.path(name, "_description"), json.dumps(facts))
 
-    def description(self, name: str, what: str) -> dict[str, str]:
+    def description(self, name: str, what: str) -> dict:
         """What :meth:`describe` recorded. If it did not, that is an error that names ``what``."""
         storage.require(self.spark, self.path(name), what)
         storage.require(self.spark, self.path(name, "_description"), f"a finished copy of {what}")

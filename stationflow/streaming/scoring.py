@@ -1,17 +1,17 @@
 """Scoring feature rows as they arrive."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationflow.models.ensembles import estimates, predict
+from stationflow.models.tree_model import TreeModel
 from stationflow.sources.tables import Workspace
 from stationflow.streaming.sinks import checkpointed
 
 LIVE_PREDICTIONS = "live_predictions"
 
 
-def score_arrivals(rows: DataFrame, model: PipelineModel, workspace: Workspace) -> DataStreamWriter:
+def score_arrivals(rows: DataFrame, model: TreeModel, workspace: Workspace) -> DataStreamWriter:
     """Append the model's estimates to a table. Spark's file sink makes that exactly once."""
     writer = checkpointed(estimates(predict(model, rows)), workspace, LIVE_PREDICTIONS)
     return writer.format("parquet").option("path", workspace.path(LIVE_PREDICTIONS))

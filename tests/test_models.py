@@ -153,14 +153,16 @@ def test_no_station_is_scored_by_a_model_that_saw_it(spark, awkward_dir, monkeyp
     assert {(row.fold, row.predicted) for row in rows} == {(0, 0), (1, 0)}
 
 
-@pytest.mark.parametrize(("max_depth", "n_tasks"), [(8, 23), (12, 2), (16, 1)])
+@pytest.mark.parametrize(("max_depth", "n_tasks"), [(8, 8), (12, 6), (16, 4)])
 def test_deeper_forests_learn_from_all_rows_in_fewer_tasks(spark, max_depth, n_tasks):
-    table = spark.range(0, 140_000, 1, 40).selectExpr("double(id) AS x", "double(id) AS y")
-    rows = ensembles.learning_rows(
-        table,
-        ensembles.feature_assembler(["x"]),
-        ["y"],
-        bins_per_task=ensembles.Forest(max_depth=max_depth).bins_per_level,
-        n_fits=spark.sparkContext.defaultParallelism,
-    )
-    assert (rows.rdd.getNumPartitions(), rows.count()) == (n_tasks, 140_000)
+    table = spark.range(0, 400_000, 1, 40).selectExpr("double(id) AS x", "double(id) AS y")
+    bins = ensembles.Forest(max_depth=max_depth).bins_per_level
+    assembler = ensembles.feature_assembler(["x"])
+    rows = ensembles.learning_rows(table, assembler, ["y"], bins_per_task=bins)
+    assert (rows.rdd.getNumPartitions(), rows.count()) == (n_tasks, 400_000)
+
+
+def test_a_forest_does_not_depend_on_how_its_rows_are_stored(forest, train, validation):
+    shuffled = train.orderBy(F.desc("ts")).repartition(7)
+    other = ensembles.fit_forest(shuffled, SMALL_FOREST, targets=IRRADIANCE)
+    assert_same_rows(ensembles.predict(other, validation), ensembles.predict(forest, validation))
