@@ -10,7 +10,7 @@ from stationflow.functions.fields import is_missing
 from stationflow.functions.metrics import percent
 from stationflow.operators.reshape import row_per
 from stationflow.sources import ground
-from stationflow.sources.lines import data_lines, header_names, split_lines
+from stationflow.sources.lines import data_lines, file_headers, split_lines
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -35,9 +35,8 @@ def missing_cells(files: DataFrame, fields: Sequence[str] = ground.FIELDS[2:]) -
 
 def missing_by_column(files: DataFrame) -> DataFrame:
     """Per ground file with data and field of its own header, the missing values, worst first."""
-    columns = files.select(
-        "file_name", F.posexplode(header_names(ground.FORMAT)).alias("place", "title")
-    )
+    headers = file_headers(files, ground.FORMAT)
+    columns = headers.select("file_name", F.posexplode("header").alias("place", "title"))
     seen = (
         data_lines(files, ground.FORMAT)
         .select("file_name", F.posexplode("fields").alias("place", "text"))

@@ -13,7 +13,7 @@ from stationflow.operators.reshape import union_all
 from stationflow.plans.preparation import stored_or_built
 from stationflow.schemas import COORDINATES, IRRADIANCE, KEY, SENSORS
 from stationflow.sources import ground, inputs
-from stationflow.sources.lines import header_names
+from stationflow.sources.lines import file_headers
 from stationflow.sources.storage import MissingInputError, materialize
 from stationflow.sources.tables import Workspace
 
@@ -47,19 +47,13 @@ def profile_column_nulls(
     """
     workspace = Workspace.at(spark, output_dir)
     listed = inputs.ground_manifest(spark, data_dir).distinct()
-
-    def files_named(chosen: DataFrame) -> DataFrame:
-        def wanted(files: DataFrame) -> DataFrame:
-            return files.join(chosen, "file_name", "left_semi")
-
-        return wanted(inputs.ground_files(spark, data_dir, wanted))
-
-    by_column = profiles.missing_by_column(files_named(listed))
+    files = inputs.listed_ground_files(spark, data_dir)
+    by_column = profiles.missing_by_column(files.join(listed, "file_name", "left_semi"))
     profile = workspace.write("reports/column_nulls", by_column)
 
     unprofiled = listed.join(profile, "file_name", "left_anti")
-    reason = F.when(header_names(ground.FORMAT).isNull(), "unreadable").otherwise("empty")
-    reasons = files_named(unprofiled).select("file_name", reason.alias("status"))
+    headers = file_headers(files.join(unprofiled, "file_name", "left_semi"), ground.FORMAT)
+    reasons = headers.selectExpr("file_name", "if(header IS NULL, 'unreadable', 'empty') AS status")
     passed_over = unprofiled.join(reasons, "file_name", "left").fillna("absent", ["status"])
     workspace.report_problems("unprofiled_ground_files", passed_over)
     return profile

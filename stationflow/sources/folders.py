@@ -1,100 +1,87 @@
-"""Reading a folder of delivered files as a table with one row per file.
+"""Reading a folder of delivered files, on any file system that Spark is set up for.
 
-Executors list the folder, the names decide which files are wanted, and each of those is read once.
+The folder is listed through Hadoop, since Spark's readers pass over empty files and hide some
+names, and a delivery must be accounted for whole. The names decide which files are wanted, and only
+those are opened. As in Spark's own scans, the driver holds one entry for each file.
 """
 
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import logging
+import posixpath
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.sources import file_access, storage
-
-# Executors then need not have this package installed.
-cloudpickle.register_pickle_by_value(file_access)
+from stationflow.operators.lookup import Lookup
+from stationflow.operators.reshape import union_all
+from stationflow.sources import storage
+from stationflow.sources.byte_ranges import comparable, read_blocks
+from stationflow.sources.lines import FileFormat
+from stationflow.sources.tables import small_table
 
 # Keeps those rows of a table of files, judged by their names, whose texts are needed.
 Selection = Callable[[DataFrame], DataFrame]
 
-_BYTES_PER_TASK = 64 << 20
-_BYTES_TO_OPEN_A_FILE = 256 << 10
-_ENTRIES = "name string, arrived_at timestamp_ntz, size long, is_folder boolean"
-
-
-@dataclass(frozen=True)
-class FileFormat:
-    """How one supplier lays out its delivery folder and the delimited text in it."""
-
-    name_column: str
-    encoding: str
-    separator: str
-    header_line: int
-    has_subfolders: bool
+log = logging.getLogger(__name__)
 
 
 def read_folder(
     spark: SparkSession, folder: str, file_format: FileFormat, wanted: Selection | None = None
 ) -> DataFrame:
-    """Every file of a folder as its relative name, ``arrived_at`` and ``file_text``.
+    """Every file of a folder by its relative name, with ``arrived_at``, in blocks (:mod:`lines`).
 
-    The text is null if the file is not ``wanted``, or cannot be read or decoded. No file is opened
-    for a query that does not use the texts.
+    A file that is not ``wanted``, or cannot be read or decoded, has one block without a header.
     """
     listing = _list_files(spark, folder, file_format)
-    if wanted is None:
-        return _read_files(listing.withColumn("is_wanted", F.lit(True)), folder, file_format)
-    chosen = wanted(listing).select(file_format.name_column, F.lit(True).alias("is_wanted"))
-    return _read_files(listing.join(chosen, file_format.name_column, "left"), folder, file_format)
+    return _read_files(folder, listing, wanted(listing) if wanted else listing, file_format)
 
 
+@storage.scratch_scope()
 def collect_arrivals(spark: SparkSession, folder: str, file_format: FileFormat, inbox: str) -> None:
-    """Add the folder's new files to the Parquet table ``inbox``, which a stream can then follow.
+    """Add the blocks of the folder's new files to the table ``inbox``, for a stream to follow.
 
     Call it whenever files may have landed. Each name is taken once, also after a stop.
     """
     new, name = _list_files(spark, folder, file_format), file_format.name_column
     if storage.exists(spark, inbox):
-        new = new.join(spark.read.schema(f"{name} string").parquet(inbox), name, "left_anti")
-    files = _read_files(new.withColumn("is_wanted", F.lit(True)), folder, file_format)
-    files.write.mode("append").parquet(inbox)
+        taken = spark.read.schema(file_format.block_schema).parquet(inbox).where("is_first")
+        new = storage.materialize(new.join(taken, name, "left_anti"), "arrivals")
+    blocks = _read_files(folder, new, new, file_format)
+    blocks.write.mode("append").parquet(inbox)
 
 
 def _list_files(spark: SparkSession, folder: str, file_format: FileFormat) -> DataFrame:
-    """One task lists the top of the folder, and its subfolders are shared among many."""
     storage.require(spark, folder, "the delivery folder")
-    root = storage.uri(spark, folder)
-
-    def entries_of(subfolders: DataFrame, recursive: bool) -> DataFrame:
-        def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for name in batch["name"].to_pylist():
-                    yield file_access.list_entries(root, name, recursive)
-
-        return storage.materialize(subfolders.mapInArrow(enter, _ENTRIES), "listing")
-
-    entries = entries_of(spark.sql("SELECT '' AS name"), recursive=False)
-    if file_format.has_subfolders:
-        tasks = spark.sparkContext.defaultParallelism
-        subfolders = entries.where("is_folder").repartition(tasks, "name")
-        entries = entries.union(entries_of(subfolders, recursive=True))
-    files = entries.where("NOT is_folder").drop("is_folder")
-    return files.withColumnRenamed("name", file_format.name_column)
-
-
-def _read_files(listing: DataFrame, folder: str, file_format: FileFormat) -> DataFrame:
-    root = storage.uri(listing.sparkSession, folder)
-    name, encoding = file_format.name_column, file_format.encoding
-
-    @F.arrow_udf("string")
-    def read_files(names: pa.Array) -> pa.Array:
-        return pa.array(file_access.read_texts(root, names.to_pylist(), encoding), pa.string())
-
-    cost = F.sum(F.col("size") + _BYTES_TO_OPEN_A_FILE)
-    (n_bytes,) = listing.where("is_wanted").agg(cost).first()
-    spread = listing.repartition(math.ceil((n_bytes or 1) / _BYTES_PER_TASK), name)
-    text = read_files(F.when(F.col("is_wanted"), F.col(name)))
-    return spread.select(name, "arrived_at", text.alias("file_text"))
+    files = storage.list_files(spark, folder, recursive=file_format.has_subfolders)
+    return small_table(spark, files, f"{file_format.name_column} string, arrived_at timestamp_ntz")
+
+
+def _read_files(
+    folder: str, listing: DataFrame, wanted: DataFrame, file_format: FileFormat
+) -> DataFrame:
+    spark, name = listing.sparkSession, file_format.name_column
+    blocks = small_table(spark, [], file_format.block_schema)
+    if paths := _readable_paths(spark, folder, [own for (own,) in wanted.select(name).collect()]):
+        located = small_table(spark, paths.items(), f"{name} string, path string")
+        files = located.withColumn("path", comparable(F.col("path"))).join(listing, name)
+        read = read_blocks(spark, list(paths.values()), file_format)
+        blocks = Lookup(files, ["path"]).attach(read).select(blocks.columns)
+    unread = listing.join(blocks.where("is_first"), name, "left_anti")
+    return union_all([blocks, unread.withColumn("is_first", F.lit(True))])
+
+
+def _readable_paths(spark: SparkSession, folder: str, names: list[str]) -> dict[str, str]:
+    """Where Spark can read each file: for a name that its readers hide, in a scratch copy."""
+    root = storage.absolute(spark, folder)
+    # Hadoop cannot open a name with a colon, so such a file is left to be reported as unreadable.
+    paths = {name: storage.join(root, name) for name in names if ":" not in name}
+    if hidden := [name for name in paths if _is_hidden(posixpath.basename(name))]:
+        log.warning("Copying %d files with names that Spark hides, as %s", len(hidden), hidden[0])
+        copies = storage.scratch_folder(spark, "unhidden")
+        for number, name in enumerate(hidden):
+            paths[name] = storage.copy_file(spark, paths[name], storage.join(copies, str(number)))
+    return paths
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from stationflow import schemas
 from stationflow.functions.values import finite
 from stationflow.sources import ground, satellite, storage
-from stationflow.sources.folders import FileFormat, Selection, read_folder
+from stationflow.sources.folders import Selection, read_folder
+from stationflow.sources.lines import FileFormat
 
 
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def ground_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def ground_files(
     spark: SparkSession, data_dir: str, wanted: Selection = ground.csv_files
 ) -> DataFrame:
-    """The delivered ground files, one row each. Only ``wanted`` ones are sure to have a text."""
+    """The delivered ground files (:mod:`lines`). Only ``wanted`` ones are sure to be read."""
     return _delivery(spark, data_dir, "ground_files", schemas.GROUND_FILES, ground.FORMAT, wanted)
 
 
@@ -47,7 +48,7 @@ def listed_ground_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def satellite_files(
     spark: SparkSession, data_dir: str, wanted: Selection = satellite.csv_files
 ) -> DataFrame:
-    """The delivered satellite files, one row each. Only ``wanted`` ones are sure to have a text."""
+    """The delivered satellite files (:mod:`lines`). Only ``wanted`` ones are sure to be read."""
     schema, file_format = schemas.SATELLITE_FILES, satellite.FORMAT
     return _delivery(spark, data_dir, "satellite_files", schema, file_format, wanted)
 

@@ -1,70 +1,114 @@
-"""Cutting whole file texts into numbered lines and fields.
+"""Cutting delivered files into numbered lines and fields.
 
 Spark's CSV reader cannot skip a preamble, number lines or bind each file by its own header, and
 the deliveries need all three.
+
+A delivery is a table with each file's whole ``file_text``, or else one of *blocks*, which is how
+folders are read. A ``block`` is some consecutive lines after the header, from line ``start``, with
+the trimmed names of that ``header``. Every file has exactly one block that ``is_first``, even one
+without lines. Its header is null if that line is absent or blank.
 """
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.fields import to_numbers
-from stationflow.sources.folders import FileFormat
 
 LINES_PER_BLOCK = 2000
 
 _LINE_END = "\r?\n"
 
 
-def header_names(file_format: FileFormat) -> Column:
-    """The trimmed fields of the header of ``file_text``; null if that line is absent or blank."""
-    opening = F.split("file_text", _LINE_END, file_format.header_line + 1)
-    header = _unless_blank(F.get(opening, file_format.header_line - 1))
-    return F.transform(_fields(header, file_format), lambda name: F.trim(name))
+@dataclass(frozen=True)
+class FileFormat:
+    """How one supplier lays out its delivery folder and the delimited text in it."""
 
+    name_column: str
+    encoding: str
+    separator: str
+    header_line: int
+    has_subfolders: bool
 
-def split_lines(
-    files: DataFrame, file_format: FileFormat, lines_per_block: int = LINES_PER_BLOCK
-) -> DataFrame:
-    """Replace ``file_text`` by ``has_header``, ``line_no``, ``line_text`` and ``fields``.
+    @property
+    def block_schema(self) -> str:
+        """The columns of a delivery in blocks."""
+        return f"""{self.name_column} string, arrived_at timestamp_ntz, header array<string>,
+            is_first boolean, start long, block array<string>"""
 
-    There is a row for every line after the header, and at least one for every file, so that one
-    pass yields both the data and an account of the files. ``is_data`` is false on the rows that
-    stand for a blank line or for a file without lines.
 
-    Lines travel to the executors in blocks, so a very long file is parsed by many tasks.
-    """
+def header_names(line: Column, file_format: FileFormat) -> Column:
+    """The trimmed fields of a header; null if the line is absent or blank."""
+    return F.transform(_fields(_unless_blank(line), file_format), lambda name: F.trim(name))
+
+
+def file_headers(files: DataFrame, file_format: FileFormat) -> DataFrame:
+    """Every file of a delivery once, with its ``header``."""
+    name, header_line = file_format.name_column, file_format.header_line
+    if "block" in files.columns:
+        return files.where("is_first").select(name, "header")
+    line = F.get(F.split("file_text", _LINE_END, header_line + 1), header_line - 1)
+    return files.select(name, header_names(line, file_format).alias("header"))
+
+
+def unread_unless(files: DataFrame, is_wanted: Column) -> DataFrame:
+    """The delivery as if the other files had no text, which then need not travel."""
+    contents = ("header", "block") if "block" in files.columns else ("file_text",)
+    return files.withColumns({name: F.when(is_wanted, F.col(name)) for name in contents})
+
+
+def in_blocks(
+    files: DataFrame, file_format: FileFormat, lines_per_block: int = LINES_PER_BLOCK
+) -> DataFrame:
+    """A delivery in blocks. Whole texts are cut and spread, so many tasks parse a long one."""
+    if "block" in files.columns:
+        return files
     carried = [name for name in files.columns if name != "file_text"]
     lines, first_data_line = F.col("lines"), file_format.header_line + 1
 
     def block(start: Column) -> Column:
-        return F.struct(start.alias("start"), F.slice(lines, start, lines_per_block).alias("block"))
-
-    def line(text: Column) -> Column:
-        return F.struct(text.alias("text"), _fields(text, file_format).alias("fields"))
+        return F.struct(
+            start.cast("long").alias("start"), F.slice(lines, start, lines_per_block).alias("block")
+        )
 
-    has_header = _unless_blank(F.get(lines, file_format.header_line - 1)).isNotNull()
     starts = F.when(
-        has_header & (F.size(lines) >= first_data_line),
+        F.isnotnull("header") & (F.size(lines) >= first_data_line),
         F.sequence(F.lit(first_data_line), F.size(lines), F.lit(lines_per_block)),
     )
     return (
         files.select(*carried, F.split("file_text", _LINE_END).alias("lines"))
-        .select(
-            *carried, has_header.alias("has_header"), F.inline_outer(F.transform(starts, block))
-        )
+        .withColumn("header", header_names(F.get(lines, file_format.header_line - 1), file_format))
+        .select(*carried, "header", F.inline_outer(F.transform(starts, block)))
         .repartition(file_format.name_column, "start")
-        .select("*", F.posexplode_outer(F.transform("block", line)).alias("offset", "line"))
-        .select(
-            *carried,
-            "has_header",
-            _unless_blank(F.col("line.text")).isNotNull().alias("is_data"),
-            (F.col("start").cast("long") + F.col("offset")).alias("line_no"),
-            F.col("line.text").alias("line_text"),
-            F.col("line.fields").alias("fields"),
-        )
+        .withColumn("is_first", F.isnull("start") | (F.col("start") == first_data_line))
+    )
+
+
+def split_lines(
+    files: DataFrame, file_format: FileFormat, lines_per_block: int = LINES_PER_BLOCK
+) -> DataFrame:
+    """Replace a delivery's contents by ``has_header``, ``line_no``, ``line_text`` and ``fields``.
+
+    There is a row for every line after the header, and at least one for every file, so that one
+    pass yields both the data and an account of the files. ``is_data`` is false on the rows that
+    stand for a blank line or for a file without lines.
+    """
+
+    def line(text: Column) -> Column:
+        return F.struct(text.alias("text"), _fields(text, file_format).alias("fields"))
+
+    blocks = in_blocks(files, file_format, lines_per_block)
+    blocks = blocks.withColumn("has_header", F.isnotnull("header")).drop("header", "is_first")
+    each_line = F.posexplode_outer(F.transform("block", line)).alias("place", "line")
+    return blocks.select("*", each_line).select(
+        *blocks.drop("start", "block").columns,
+        _unless_blank(F.col("line.text")).isNotNull().alias("is_data"),
+        (F.col("start") + F.col("place")).alias("line_no"),
+        F.col("line.text").alias("line_text"),
+        F.col("line.fields").alias("fields"),
     )
 
 

@@ -7,11 +7,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_EPOCH = datetime(1970, 1, 1)
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -44,10 +47,33 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def uri(spark: SparkSession, path: str) -> str:
-    """A path as an absolute URI, which means the same on every machine."""
+def list_files(spark: SparkSession, folder: str, recursive: bool) -> Iterator[tuple[str, datetime]]:
+    """Every file, hidden and empty ones too, by its name below ``folder`` and its time in UTC."""
+    file_system, location = _locate(spark, folder)
+    waiting = [("", location)]
+    while waiting:
+        prefix, location = waiting.pop()
+        for status in file_system.listStatus(location):
+            path = status.getPath()
+            if status.isFile():
+                modified = _EPOCH + timedelta(milliseconds=status.getModificationTime())
+                yield prefix + path.getName(), modified
+            elif recursive:
+                waiting.append((f"{prefix}{path.getName()}/", path))
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> str:
+    """Copy a file to ``target``, which must not exist yet, and return that."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    settings = spark._jsc.hadoopConfiguration()
+    copy(*_locate(spark, source), *_locate(spark, target), False, False, settings)
+    return target
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system, which means the same on every machine."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return file_system.makeQualified(location).toString()
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -112,8 +138,7 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = f"file:{tempfile.mkdtemp(prefix='stationflow-')}"
         context.setCheckpointDir(folder)
-    file_system, location = _locate(spark, folder)
-    return file_system.makeQualified(location).toString()
+    return absolute(spark, folder)
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

@@ -40,7 +40,10 @@ def replay(
 
 
 def follow(
-    workspace: Workspace, inbox: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
+    workspace: Workspace,
+    inbox: str,
+    schema: StructType | str,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files that land in a folder as a stream. A backlog comes in bounded batches."""
     reader = workspace.spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)

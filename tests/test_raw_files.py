@@ -10,14 +10,23 @@ from pyspark.sql import functions as F
 from stationflow import schemas
 from stationflow.operators import profiles
 from stationflow.plans import ingest, ingest_sql, profiling, profiling_sql
-from stationflow.sources import ground, inputs, satellite
+from stationflow.sources import folders, ground, inputs, satellite
 from stationflow.sources.folders import read_folder
-from stationflow.sources.lines import split_lines
+from stationflow.sources.lines import data_lines, split_lines
 from stationflow.sources.storage import MissingInputError
 from tests import builders
-from tests.builders import START, at, frame, ground_line, ground_text, reading, write_tables
+from tests.builders import (
+    START,
+    at,
+    frame,
+    ground_line,
+    ground_text,
+    reading,
+    satellite_text,
+    write_tables,
+)
 from tests.comparison import assert_same_rows, run_sql
-from tests.test_plans import executed_plan
+from tests.test_plans import executed_plan, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -62,23 +71,67 @@ def test_a_folder_gives_the_same_as_a_table_of_its_files(spark, raw_dir, awkward
 
 def test_the_ground_delivery_has_all_top_files_and_the_texts_that_are_wanted(spark, tmp_path):
     (tmp_path / "old").mkdir()
-    for name in ("top.csv", "old/nested.csv", ".upload.csv", "_draft.csv", "notes.txt"):
-        (tmp_path / name).write_bytes("25 °C".encode("latin-1"))
-    files = read_folder(spark, str(tmp_path), ground.FORMAT, ground.csv_files).drop("arrived_at")
-    texts = dict.fromkeys(["top.csv", ".upload.csv", "_draft.csv"], "25 °C")
-    assert dict(files.collect()) == {**texts, "notes.txt": None}
+    wanted = ["top.csv", ".upload.csv", "_draft.csv", "a [1] {b,c}*?+%41é.csv"]
+    for name in (*wanted, "old/nested.csv", "notes.txt"):
+        (tmp_path / name).write_bytes(ground_text("25 °C").encode("latin-1"))
+    files = read_folder(spark, str(tmp_path), ground.FORMAT, ground.csv_files)
+    texts = {name: ["25 °C"] for name in wanted}
+    assert dict(files.select("file_name", "block").collect()) == {**texts, "notes.txt": None}
 
 
 @pytest.mark.parametrize("job", [ingest.ground_file_status, ingest.satellite_file_status])
-def test_a_folders_contents_are_read_once(spark, raw_dir, job):
-    assert executed_plan(job(spark, raw_dir)).count("ArrowEvalPython [read_files") == 1
-
-
-def test_unwanted_files_are_never_opened(spark, raw_dir):
-    unread = inputs.listed_ground_files(spark, raw_dir).where("file_text IS NULL").collect()
-    assert [row.file_name for row in unread] == ["x_C3_unlisted.csv"]
-    read = inputs.sited_satellite_files(spark, raw_dir).where("file_text IS NOT NULL").collect()
-    assert {row.file_path[:3] + row.file_path[-4:] for row in read} == {"a1/.csv", "b2/.csv"}
+def test_a_folders_contents_are_read_once(spark, raw_dir, job, monkeypatch):
+    plans = written_plans(monkeypatch)
+    plans.append(executed_plan(job(spark, raw_dir)))
+    assert "".join(plans).count("FileScan text") == 1 and "Python" not in "".join(plans)
+
+
+def test_unwanted_files_are_never_opened(spark, raw_dir, monkeypatch):
+    opened, read_blocks = set(), folders.read_blocks
+
+    def watched(spark, paths, file_format):
+        opened.update(path.partition("_files/")[2] for path in paths if "_files/" in path)
+        return read_blocks(spark, paths, file_format)
+
+    monkeypatch.setattr(folders, "read_blocks", watched)
+    inputs.listed_ground_files(spark, raw_dir)
+    visible = {path.name for path in Path(raw_dir, "ground_files").glob("[!_]*")}
+    assert visible - opened == {"x_C3_unlisted.csv"}
+    opened.clear()
+    inputs.sited_satellite_files(spark, raw_dir)
+    assert {path[:3] + path[-4:] for path in opened} == {"a1/.csv", "b2/.csv"}
+
+
+@pytest.mark.parametrize(("n_lines", "range_bytes"), [(12, 16), (9000, 50_000)])
+def test_a_file_cut_into_many_ranges_gives_the_same_numbered_lines(
+    spark, tmp_path, n_lines, range_bytes
+):
+    lines = [f"{n},ozône\r{'x' * (n % 40)}" if n % 7 else "" for n in range(n_lines)]
+    texts = {
+        "plain.csv": satellite_text(*lines),
+        "marked.csv": "\N{BYTE ORDER MARK}" + satellite_text(*lines, "", end="\r\n"),
+        "cut.csv": satellite_text(*lines[:5], "1\r", end="\r\n"),
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    (tmp_path / "garbled at its end.csv").write_bytes(texts["plain.csv"].encode() + b"\xff")
+    whole = [(name, START, text) for name, text in texts.items()]
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
+    blocks = read_folder(session, str(tmp_path), satellite.FORMAT)
+    assert blocks.where("file_path = 'plain.csv'").count() > 5
+    assert blocks.where("is_first").count() == 4
+    both = blocks, frame(session, whole, schemas.SATELLITE_FILES)
+    found, expected = (data_lines(files, satellite.FORMAT).drop("arrived_at") for files in both)
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_a_folder_is_read_through_a_mount_that_only_spark_knows(spark, raw_dir, awkward_dir):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.weather.link./mount", Path(raw_dir).parent.as_uri())
+    loaded = ingest.ingest_satellite(spark, f"viewfs://weather/mount/{Path(raw_dir).name}")
+    assert_same_rows(loaded, run_sql(ingest_sql.INGEST_SATELLITE, awkward_dir))
 
 
 def test_an_empty_folder_has_no_files(spark, tmp_path):

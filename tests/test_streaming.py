@@ -115,7 +115,7 @@ def test_raw_files_are_loaded_once_as_they_land_in_a_folder(spark, tmp_path, wor
             text = "" if "zero" in name else ground_text(ground_line("2024-01-01", "0100"))
             (folder / name).write_text(text)
         collect_arrivals(spark, str(folder), ground.FORMAT, workspace.path("inbox"))
-        files = follow(workspace, "inbox", schemas.GROUND_FILES)
+        files = follow(workspace, "inbox", ground.FORMAT.block_schema)
         catch_up(ingest.load_ground_files(files, manifest, stations, workspace))
 
     loaded = workspace.read(ingest.GROUND_LINES).select("file_name", "batch")
