@@ -50,6 +50,11 @@ def at_hour(day: Column, hour: Column) -> Column:
     return day.cast("timestamp_ntz") + hour * interval(HOUR)
 
 
+def hour_start(ts: Column) -> Column:
+    """The full hour at or before a time."""
+    return at_hour(ts.cast("date"), F.hour(ts))
+
+
 def month_start(ts: Column) -> Column:
     """The first day of a time's calendar month."""
     return F.trunc(ts.cast("date"), "month")

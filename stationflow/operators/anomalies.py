@@ -1,41 +1,69 @@
 """Finding daytime dropouts in satellite irradiance, masking them and filling them again."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions import solar
 from stationflow.functions.clock import in_hours
 from stationflow.functions.values import any_null
 from stationflow.operators.interpolation import Edges, gap_fills
 from stationflow.operators.reshape import collapse
-from stationflow.schemas import IRRADIANCE, KEY, MEASURES, POOLED
+from stationflow.schemas import COORDINATES, IRRADIANCE, KEY, MEASURES, POOLED
 from stationflow.sources.storage import materialize
 
 
-@dataclass(frozen=True)
-class AnomalyRule:
+class DropoutRule(ABC):
     """A reading is an anomaly if the sun should be up and ``ghi`` is below ``min_ghi``."""
 
+    min_ghi: float
+
+    @abstractmethod
+    def in_daylight(self) -> Column:
+        """Whether the sun should be up for the row."""
+
+    def matches(self) -> Column:
+        """Whether the row is an anomaly. A null ``ghi`` is not."""
+        return F.isnotnull("ghi") & (F.col("ghi") < self.min_ghi) & self.in_daylight()
+
+
+@dataclass(frozen=True)
+class AnomalyRule(DropoutRule):
+    """Daylight is the same hours everywhere and all year, which suits sites near the equator."""
+
     first_hour: int = 7
     last_hour: int = 17
     min_ghi: float = 10.0
 
     def in_daylight(self) -> Column:
-        """Whether the sun should be up at the row's time."""
+        """Whether the row's time lies in these hours."""
         return in_hours(F.col("ts"), self.first_hour, self.last_hour)
 
-    def matches(self) -> Column:
-        """Whether the row is an anomaly. A null ``ghi`` is not."""
-        return F.isnotnull("ghi") & (F.col("ghi") < self.min_ghi) & self.in_daylight()
+
+@dataclass(frozen=True)
+class SunRule(DropoutRule):
+    """Daylight is a sun at least ``min_elevation`` degrees high, at the row's own coordinates."""
+
+    min_elevation: float = 15.0
+    min_ghi: float = 10.0
+
+    def elevation(self) -> Column:
+        """The sun's height for the row."""
+        return solar.elevation(*map(F.col, ("ts", *COORDINATES)))
+
+    def in_daylight(self) -> Column:
+        """Whether the sun stands high enough. At an unknown place it does not."""
+        return F.coalesce(self.elevation() >= self.min_elevation, F.lit(False))
 
 
 DAYTIME_DROPOUT = AnomalyRule()
 
 
 def repair(
-    satellite: DataFrame, pool: Sequence[str] = POOLED, rule: AnomalyRule = DAYTIME_DROPOUT
+    satellite: DataFrame, pool: Sequence[str] = POOLED, rule: DropoutRule = DAYTIME_DROPOUT
 ) -> DataFrame:
     """Repair every row's irradiance, and add ``masked``.
 
@@ -54,12 +82,17 @@ def repair(
 
 
 def summarize_times(
-    satellite: DataFrame, pool: Sequence[str] = POOLED, rule: AnomalyRule = DAYTIME_DROPOUT
+    satellite: DataFrame, pool: Sequence[str] = POOLED, rule: DropoutRule = DAYTIME_DROPOUT
 ) -> DataFrame:
-    """The *timeline*: all that fusion needs of each pool and time, stored after a single pass."""
+    """The *timeline* of :func:`time_summaries`, stored after a single pass."""
+    return materialize(time_summaries(satellite, pool, rule), "timeline")
+
+
+def time_summaries(satellite: DataFrame, pool: Sequence[str], rule: DropoutRule) -> DataFrame:
+    """All that fusion needs of each pool and time."""
     gap_shares = [F.avg(F.isnull(name).cast("double")).alias(f"{name}_gaps") for name in IRRADIANCE]
     extra = [*gap_shares, *_repair_inputs(pool, rule)]
-    return materialize(collapse(satellite, MEASURES, *extra, keys=[*pool, "ts"]), "timeline")
+    return collapse(satellite, MEASURES, *extra, keys=[*pool, "ts"])
 
 
 def repaired_means(timeline: DataFrame, pool: Sequence[str] = POOLED) -> DataFrame:
@@ -78,12 +111,17 @@ def repaired_means(timeline: DataFrame, pool: Sequence[str] = POOLED) -> DataFra
     return repaired.select(*pool, "ts", *MEASURES)
 
 
-def count_anomalous_times(timeline: DataFrame) -> DataFrame:
-    """One row: at how many distinct times some station has an anomaly."""
-    return timeline.where("masked").agg(F.count_distinct("ts").alias("anomalous_times"))
+def anomalous_times(pool: Sequence[str]) -> Column:
+    """An aggregate of a timeline: at how many distinct times some station has an anomaly.
+
+    Several pools can share a time. Their set of times is bounded by the calendar, not the pools.
+    """
+    masked_at = F.when(F.col("masked"), F.col("ts"))
+    count = F.size(F.collect_set(masked_at)).cast("long") if pool else F.count(masked_at)
+    return count.alias("anomalous_times")
 
 
-def mask_audit(satellite: DataFrame, rule: AnomalyRule = DAYTIME_DROPOUT) -> DataFrame:
+def mask_audit(satellite: DataFrame, rule: DropoutRule = DAYTIME_DROPOUT) -> DataFrame:
     """One row: the anomalies, and how many rows each way of masking would erase with them."""
     is_hit = F.col("anomalous_rows") > 0
     rows_if_hit = F.when(is_hit, F.col("n_rows"))
@@ -103,7 +141,7 @@ def mask_audit(satellite: DataFrame, rule: AnomalyRule = DAYTIME_DROPOUT) -> Dat
     )
 
 
-def _repair_inputs(pool: Sequence[str], rule: AnomalyRule) -> list[Column]:
+def _repair_inputs(pool: Sequence[str], rule: DropoutRule) -> list[Column]:
     """The aggregates of one pool and time that :func:`_with_fills` works from."""
     ends = [
         F.expr(f"{_extreme_value(pick, name, pool)} AS {name}_{end}")

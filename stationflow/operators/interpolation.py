@@ -42,19 +42,30 @@ def interpolate_series(
 
     ``series`` has one row per station and time.
     """
-    ends = {name: (name, name) for name in columns}
-    estimated = _add_estimates(series, ends, PER_STATION, any_null(series.columns), edges, span)
+    estimated = estimate_gaps(series, dict.fromkeys(columns, edges.value), span)
     fills = " + ".join(f"int({name} IS NULL AND {name}_estimate IS NOT NULL)" for name in columns)
     counted = estimated.withColumn("n_filled", F.expr(fills))
     return _fill(counted, columns, "estimate").selectExpr(*series.columns, "n_filled")
 
 
+def estimate_gaps(
+    series: DataFrame, formulas: Mapping[str, str], span: timedelta = SPAN
+) -> DataFrame:
+    """Add ``<column>_estimate`` for each column's nulls, by its own formula.
+
+    That is SQL in the row's ``tick`` and its anchors ``{t0}``, ``{v0}``, ``{t1}`` and ``{v1}``.
+    """
+    ends = {name: (name, name) for name in formulas}
+    return _add_estimates(series, ends, PER_STATION, any_null(series.columns), formulas, span)
+
+
 def estimate_from_neighbours(
     series: DataFrame, columns: Sequence[str], span: timedelta = SPAN
 ) -> DataFrame:
     """Add ``<column>_estimate``: what interpolation would give if the row's value were unknown."""
     ends = {name: (name, name) for name in columns}
-    return _add_estimates(series, ends, PER_STATION, F.lit(True), Edges.NONE, span)
+    formulas = dict.fromkeys(columns, Edges.NONE.value)
+    return _add_estimates(series, ends, PER_STATION, F.lit(True), formulas, span)
 
 
 def interpolate_pooled(
@@ -96,7 +107,8 @@ def gap_fills(
     ends = {name: (f"{name}_first", f"{name}_last") for name in columns}
     kept = [name for name in timeline.columns if not any(name in pair for pair in ends.values())]
     fills = [f"coalesce({name}_last, {name}_estimate) AS {name}_fill" for name in columns]
-    return _add_estimates(timeline, ends, pool, has_gap, edges, span).selectExpr(*kept, *fills)
+    formulas = dict.fromkeys(columns, edges.value)
+    return _add_estimates(timeline, ends, pool, has_gap, formulas, span).selectExpr(*kept, *fills)
 
 
 def _fill(df: DataFrame, columns: Sequence[str], suffix: str) -> DataFrame:
@@ -108,7 +120,7 @@ def _add_estimates(
     ends: Mapping[str, tuple[str, str]],
     pool: Sequence[str],
     is_needed: Column,
-    edges: Edges,
+    formulas: Mapping[str, str],
     span: timedelta,
 ) -> DataFrame:
     """Add ``<name>_estimate`` from a row's anchors. It is only valid where ``is_needed``.
@@ -137,7 +149,7 @@ def _add_estimates(
             f"lead({first}) {ahead} AS {name}_v1",
         ]
         anchors = {part: f"coalesce({name}_{part}, beyond[{place}].{part})" for part in _ANCHORS}
-        estimates.append(f"{edges.value.format(**anchors)} AS {name}_estimate")
+        estimates.append(f"{formulas[name].format(**anchors)} AS {name}_estimate")
 
     return (
         spread.selectExpr("*", *nearby)

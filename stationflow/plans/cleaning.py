@@ -1,18 +1,20 @@
 """Jobs that repair, fill and fuse the two archives."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.operators import anomalies, fusion
-from stationflow.operators.anomalies import DAYTIME_DROPOUT, AnomalyRule
+from stationflow.operators import angles_and_codes, anomalies, energy, fusion
+from stationflow.operators.anomalies import DAYTIME_DROPOUT, AnomalyRule, SunRule
 from stationflow.operators.interpolation import interpolate_series
-from stationflow.operators.reshape import collapse, without_nulls
-from stationflow.schemas import COORDINATES, IRRADIANCE, KEY, PER_STATION, POOLED, SENSORS
+from stationflow.operators.nearest import Direction, join_nearest
+from stationflow.operators.reshape import collapse
+from stationflow.schemas import COORDINATES, IRRADIANCE, KEY, MEASURES, PER_STATION, POOLED, SENSORS
 from stationflow.sources import inputs
-
-_WH_PER_KWH = 1000
+from stationflow.sources.storage import scratch_scope
+from stationflow.sources.tables import Workspace
 
 
 def detect_anomalies(
@@ -22,6 +24,36 @@ def detect_anomalies(
     return inputs.satellite_readings(spark, data_dir, anomaly.matches()).select(*KEY, *IRRADIANCE)
 
 
+def screen_by_sun_position(
+    spark: SparkSession,
+    data_dir: str,
+    sun: SunRule = SunRule(),
+    anomaly: AnomalyRule = DAYTIME_DROPOUT,
+) -> DataFrame:
+    """Judge every satellite reading by the sun's ``elevation`` at its own place and time.
+
+    Fixed hours take a dark winter morning for a dropout, and miss one on a summer evening.
+    ``clock_anomaly`` is their verdict, for comparison with ``is_anomaly``.
+    """
+    return inputs.satellite_readings(spark, data_dir).select(
+        *KEY,
+        *COORDINATES,
+        "ghi",
+        sun.elevation().alias("elevation"),
+        sun.in_daylight().alias("is_daylight"),
+        sun.matches().alias("is_anomaly"),
+        anomaly.matches().alias("clock_anomaly"),
+    )
+
+
+def repair_by_sun_position(
+    spark: SparkSession, data_dir: str, sun: SunRule = SunRule()
+) -> DataFrame:
+    """Repair each site from its own series, erasing only what is dark under a high sun."""
+    repaired = anomalies.repair(inputs.satellite_readings(spark, data_dir), PER_STATION, sun)
+    return repaired.select(*KEY, *IRRADIANCE, "masked")
+
+
 def repair_anomalies(
     spark: SparkSession, data_dir: str, anomaly: AnomalyRule = DAYTIME_DROPOUT
 ) -> DataFrame:
@@ -43,15 +75,25 @@ def daily_irradiation(
 
     Every hour weighs the same however often it was sampled, and partial days are not scaled up.
     """
-    timed = _repaired(spark, data_dir, PER_STATION, anomaly).withColumns(
-        {"obs_date": F.col("ts").cast("date"), "hour": F.hour("ts")}
-    )
-    hours = collapse(timed, IRRADIANCE, keys=["station", "obs_date", "hour"])
-    days = without_nulls(hours, IRRADIANCE).groupBy("station", "obs_date")
-    return days.agg(
-        F.count("*").alias("n_hours"),
-        *((F.sum(name) / _WH_PER_KWH).alias(f"{name}_kwh") for name in IRRADIANCE),
-    )
+    repaired = _repaired(spark, data_dir, PER_STATION, anomaly)
+    return energy.daily_totals(energy.hourly_means(repaired))
+
+
+def typical_solar_year(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    anomaly: AnomalyRule = DAYTIME_DROPOUT,
+) -> DataFrame:
+    """Condense each site's repaired years into one: every month from its most typical year.
+
+    That is the year whose complete days' ``ghi`` and ``dni`` are spread most like those of all
+    years. Hours keep the ``ts`` of their own year, and absent days are not made up.
+    """
+    workspace = Workspace.at(spark, output_dir)
+    with scratch_scope():
+        year = energy.typical_year(_repaired(spark, data_dir, PER_STATION, anomaly))
+        return workspace.write("typical_solar_year", year)
 
 
 def collapse_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +107,30 @@ def join_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return fusion.side_by_side(*inputs.readings(spark, data_dir))
 
 
+def join_nearest_readings(
+    spark: SparkSession, data_dir: str, tolerance_minutes: int = 60, direction: str = "either"
+) -> DataFrame:
+    """Each ground station-hour with its site's nearest value of every measure, and that one's time.
+
+    Readings off the full hour can thus match. Ties go to the earlier one. With the ``direction``
+    ``earlier``, nothing comes from the future, and with ``later``, nothing from the past.
+    """
+    ground, satellite = inputs.readings(spark, data_dir)
+    hours, readings = collapse(ground, SENSORS), collapse(satellite, MEASURES)
+    tolerance = timedelta(minutes=tolerance_minutes)
+    return join_nearest(hours, readings, MEASURES, tolerance, Direction(direction))
+
+
+def fill_angles_and_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ground station-hour's wind direction as an angle, and its cloud type as a code.
+
+    Directions are averaged as vectors and filled along the shorter arc. The cloud type is the most
+    frequent of that hour, and a gap copies the nearest one. Flags tell which values were filled.
+    """
+    hours = angles_and_codes.wind_and_cloud(*inputs.readings(spark, data_dir))
+    return angles_and_codes.fill_gaps(hours, angles=["wind_dir"], codes=["cloud_type"])
+
+
 def interpolate_ground_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each sensor's gaps from its own station's readings, and count the fills per row."""
     hours = collapse(inputs.ground_readings(spark, data_dir), SENSORS)

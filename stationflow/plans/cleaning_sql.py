@@ -45,11 +45,11 @@ def interpolated(rows: str, columns: Sequence[str], copy_later: bool) -> str:
     """
 
 
-def repaired(satellite: str) -> str:
+def repaired(satellite: str, is_anomaly: str = IS_ANOMALY) -> str:
     """Satellite rows with their dropouts masked and refilled within each ``pool``."""
     erased = f"""
         SELECT * REPLACE ({each("if(masked, NULL, $) AS $", IRRADIANCE)}) FROM (
-            SELECT *, bool_or({IS_ANOMALY}) OVER (PARTITION BY pool, ts) AS masked
+            SELECT *, bool_or({is_anomaly}) OVER (PARTITION BY pool, ts) AS masked
             FROM ({satellite})
         )
     """
@@ -94,16 +94,68 @@ REPAIR_ANOMALIES_PER_STATION = f"""
     SELECT station, ts, ghi, dni, dhi, masked FROM ({repaired(pooled_by(SATELLITE, "station"))})
 """
 
+_WITH_ELEVATION = f"""
+    SELECT *, radians(360 * (dayofyear(ts) - 81) / 365) AS b, radians(23.45 * sin(b)) AS tilt,
+        15 * (hour(ts) + minute(ts) / 60 - 12) + longitude - 15 * floor(longitude / 15 + 0.5)
+            + (9.87 * sin(2 * b) - 7.53 * cos(b) - 1.5 * sin(b)) / 4 AS turn,
+        sin(radians(latitude)) * sin(tilt) + cos(radians(latitude)) * cos(tilt) * cos(radians(turn))
+            AS sine,
+        degrees(asin(greatest(least(sine, 1), -1))) AS elevation
+    FROM ({SATELLITE})
+"""
+
+_IS_DARK_UNDER_SUN = "coalesce(elevation >= 15 AND ghi < 10, false)"
+
+SCREEN_BY_SUN_POSITION = f"""
+    SELECT station, ts, latitude, longitude, ghi, elevation, elevation >= 15 AS is_daylight,
+        {_IS_DARK_UNDER_SUN} AS is_anomaly, {IS_ANOMALY} AS clock_anomaly
+    FROM ({_WITH_ELEVATION})
+"""
+
+REPAIR_BY_SUN_POSITION = f"""
+    SELECT station, ts, ghi, dni, dhi, masked
+    FROM ({repaired(pooled_by(_WITH_ELEVATION, "station"), _IS_DARK_UNDER_SUN)})
+"""
+
+_REPAIRED_HOURS = f"""
+    SELECT station, date_trunc('hour', ts) AS hour_start, {each("avg($) AS $", IRRADIANCE)}
+    FROM ({REPAIR_ANOMALIES_PER_STATION}) GROUP BY ALL
+"""
+
 DAILY_IRRADIATION = f"""
-    WITH hours AS (
-        SELECT station, date_trunc('hour', ts) AS hour_start, {each("avg($) AS $", IRRADIANCE)}
-        FROM ({REPAIR_ANOMALIES_PER_STATION}) GROUP BY ALL
-    )
+    WITH hours AS ({_REPAIRED_HOURS})
     SELECT station, hour_start::DATE AS obs_date, count(*) AS n_hours,
         {each("sum($) / 1000 AS $_kwh", IRRADIANCE)}
     FROM hours WHERE ghi + dni + dhi IS NOT NULL GROUP BY ALL
 """
 
+_SHARE_GAP = "abs(avg((b.$ <= a.$)::INT) FILTER (a.y = b.y) - avg((b.$ <= a.$)::INT))"
+
+TYPICAL_SOLAR_YEAR = f"""
+    WITH days AS MATERIALIZED (
+        SELECT station, obs_date, year(obs_date) AS y, month(obs_date) AS m,
+            round(ghi_kwh, 6) AS ghi, round(dni_kwh, 6) AS dni
+        FROM ({DAILY_IRRADIATION}) WHERE n_hours = 24
+    ),
+    gaps AS (
+        SELECT station, m, a.y, ({each(_SHARE_GAP, ["ghi", "dni"], " + ")}) / 2 AS gap
+        FROM days a JOIN days b USING (station, m) GROUP BY station, m, a.y, a.obs_date
+    ),
+    candidates AS (
+        SELECT station, m, y, avg(gap) AS distance FROM gaps GROUP BY station, m, y
+        QUALIFY 2 * count(*) >= max(count(*)) OVER (PARTITION BY station, m)
+    ),
+    nearest AS (
+        SELECT *, (count(*) OVER own)::INT AS n_candidates
+        FROM candidates WINDOW own AS (PARTITION BY station, m)
+        QUALIFY distance <= min(distance) OVER own + 1e-9
+    ),
+    chosen AS (FROM nearest QUALIFY y = min(y) OVER (PARTITION BY station, m))
+    SELECT station, hour_start AS ts, h.ghi, h.dni, h.dhi, n_candidates, distance
+    FROM (SELECT *, hour_start::DATE AS obs_date FROM ({_REPAIRED_HOURS})) h
+    JOIN days USING (station, obs_date) JOIN chosen USING (station, m, y)
+"""
+
 COLLAPSE_DUPLICATES = f"""
     SELECT station, ts, count(*) AS n_readings, {each("avg($) AS $", [*COORDINATES, *SENSORS])}
     FROM ({GROUND}) WHERE ts IS NOT NULL GROUP BY station, ts
@@ -116,6 +168,58 @@ JOIN_SOURCES = f"""
     LEFT JOIN ({means(SATELLITE, [*COORDINATES, *MEASURES])}) s USING (station, ts)
 """
 
+_NEAREST = """
+    first($ ORDER BY abs(epoch(s.ts - g.ts)), s.ts) FILTER ($ IS NOT NULL) AS $,
+    first(s.ts ORDER BY abs(epoch(s.ts - g.ts)), s.ts) FILTER ($ IS NOT NULL) AS $_ts
+"""
+
+JOIN_NEAREST_READINGS = f"""
+    SELECT g.*, {each(_NEAREST, MEASURES)}
+    FROM ({means(GROUND, SENSORS)}) g LEFT JOIN ({means(SATELLITE, MEASURES)}) s
+        ON s.station = g.station AND s.ts BETWEEN g.ts - INTERVAL 1 HOUR AND g.ts + INTERVAL 1 HOUR
+    GROUP BY ALL
+"""
+
+_ANCHORS = """
+    lag(if($ IS NULL, NULL, {'t': epoch(ts), 'v': $}) IGNORE NULLS) OVER record AS a_$,
+    lead(if($ IS NULL, NULL, {'t': epoch(ts), 'v': $}) IGNORE NULLS) OVER record AS b_$
+"""
+
+FILL_ANGLES_AND_CODES = f"""
+    WITH winds AS (
+        SELECT station, ts, date_trunc('hour', ts) AS hour_start,
+            avg(sin(radians(wind_dir))) FILTER (wind_dir BETWEEN 0 AND 360) AS x,
+            avg(cos(radians(wind_dir))) FILTER (wind_dir BETWEEN 0 AND 360) AS y
+        FROM ({GROUND}) WHERE ts IS NOT NULL GROUP BY ALL
+    ),
+    clouds AS (
+        SELECT station, date_trunc('hour', ts) AS hour_start, cloud_type AS code
+        FROM ({SATELLITE}) WHERE code IS NOT NULL GROUP BY station, hour_start, code
+        QUALIFY row_number() OVER (PARTITION BY station, hour_start ORDER BY -count(*), code) = 1
+    ),
+    known AS (
+        SELECT station, ts, code,
+            if(sqrt(x * x + y * y) >= 1e-6, degrees(atan2(x, y)), NULL) AS angle
+        FROM winds LEFT JOIN clouds USING (station, hour_start)
+    ),
+    anchored AS (
+        SELECT *, epoch(ts) AS t, {each(_ANCHORS, ["angle", "code"])}
+        FROM known WINDOW record AS (PARTITION BY station ORDER BY ts)
+    ),
+    filled AS (
+        SELECT *, (b_angle.v - a_angle.v + 720) % 360 AS turn,
+            if(turn > 180.000001, turn - 360, turn) * (t - a_angle.t) / (b_angle.t - a_angle.t)
+                AS turned,
+            (coalesce(angle, a_angle.v + turned, a_angle.v, b_angle.v) + 720) % 360 AS direction,
+            coalesce(code, if(b_code.t - t < t - a_code.t, b_code.v, a_code.v), b_code.v) AS cloud
+        FROM anchored
+    )
+    SELECT station, ts, if(direction >= 359.999999, 0, direction) AS wind_dir,
+        angle IS NULL AND direction IS NOT NULL AS wind_dir_filled,
+        cloud AS cloud_type, code IS NULL AND cloud IS NOT NULL AS cloud_type_filled
+    FROM filled
+"""
+
 KNOWN_SENSORS = f"list_count([{each('$', SENSORS)}])"
 
 GROUND_HOURS = f"""

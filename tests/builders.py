@@ -224,4 +224,7 @@ def _awkward_readings() -> dict[str, list[dict]]:
     satellite += record("C3", [0], lambda ts: sky(ts) if ts.year == 2022 else {})
     dice.shuffle(ground)
     dice.shuffle(satellite)
+    for year, n_days in {2020: 4, 2021: 1, 2022: 3, 2024: 4}.items():
+        hours = [datetime(year, 2, 26) + timedelta(hours=n) for n in range(24 * n_days)]
+        satellite += [reading("WHOLE DAYS", ts, **sky(ts)) for ts in hours]
     return {"ground_readings": ground, "satellite_readings": satellite}
