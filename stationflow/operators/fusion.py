@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators import anomalies
@@ -43,17 +43,18 @@ def align(
 
     Both sides are reduced before they meet, so the join never multiplies rows.
     """
-    return align_with_timeline(ground, anomalies.summarize_times(satellite, pool, rule), pool)
+    timeline = anomalies.summarize_times(satellite, pool, rule)
+    return materialize(align_with_timeline(ground, timeline, pool), "aligned")
 
 
 def align_with_timeline(ground: DataFrame, timeline: DataFrame, pool: Sequence[str]) -> DataFrame:
-    """:func:`align` for satellite readings that are summarized already."""
+    """:func:`align` for satellite readings that are summarized already, not yet stored."""
     measured = collapse(ground, [*COORDINATES, *SENSORS], keys=_row_key(pool))
     means = anomalies.repaired_means(timeline, pool)
     if pool:
-        return materialize(measured.join(means, [*pool, "ts"], "left"), "aligned")
+        return measured.join(means, [*pool, "ts"], "left")
     # One timeline for all stations does not grow with their number, so it can usually be broadcast.
-    return materialize(Lookup(means, ["ts"]).attach(measured, "left"), "aligned")
+    return Lookup(means, ["ts"]).attach(measured, "left")
 
 
 def close_gaps(aligned: DataFrame, pool: Sequence[str] = POOLED) -> DataFrame:
@@ -76,14 +77,24 @@ def impute(df: DataFrame, fallbacks: Mapping[str, str] = COUNTERPARTS) -> DataFr
 
 def imputation_report(df: DataFrame, fallbacks: Mapping[str, str] = COUNTERPARTS) -> DataFrame:
     """Per sensor, how many of its nulls :func:`impute` fills and how many it leaves."""
+    return counts_by_sensor(df.agg(*imputation_counts(fallbacks)), fallbacks)
+
+
+def imputation_counts(fallbacks: Mapping[str, str] = COUNTERPARTS) -> list[Column]:
+    """The aggregates behind :func:`imputation_report`."""
     counts = []
     for name, other in fallbacks.items():
         counts += [
             F.count_if(F.isnull(name) & F.isnotnull(other)).alias(f"{name}_filled"),
             F.count_if(F.isnull(name) & F.isnull(other)).alias(f"{name}_left"),
         ]
+    return counts
+
+
+def counts_by_sensor(totals: DataFrame, fallbacks: Mapping[str, str] = COUNTERPARTS) -> DataFrame:
+    """:func:`imputation_report` from the one row of :func:`imputation_counts`."""
     return row_per(
-        df.agg(*counts),
+        totals,
         "sensor",
         fallbacks,
         keep=(),

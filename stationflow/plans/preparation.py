@@ -12,6 +12,7 @@ from stationflow.operators.features import add_features
 from stationflow.operators.splits import SPLITS, label_splits, rows_of, summarize_splits
 from stationflow.schemas import IRRADIANCE, PER_STATION, POOLED
 from stationflow.sources import inputs
+from stationflow.sources.observed import materialize_with_totals
 from stationflow.sources.storage import scratch_scope
 from stationflow.sources.tables import Workspace
 
@@ -55,6 +56,21 @@ def split_summary(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE) -
     return summarize_splits(datasets.training_set(*archives, POOLED, recipe))
 
 
+def preparation_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What the last preparation counted in passing: each sensor's fills, and the anomalous times.
+
+    Only without an ``output_dir`` are the pooled sources aligned first, to take the counts.
+    """
+    workspace = Workspace.at(spark, output_dir)
+    if not output_dir:
+        with scratch_scope():
+            _align_and_report(workspace, *inputs.readings(spark, data_dir), RECIPE, POOLED)
+    anomalous_times = workspace.read("reports/anomalies").scalar()
+    return workspace.read("reports/imputation").withColumn("anomalous_times", anomalous_times)
+
+
 @scratch_scope()
 def prepare(
     workspace: Workspace,
@@ -64,10 +80,7 @@ def prepare(
     pool: Sequence[str] = POOLED,
 ) -> DataFrame:
     """Store the feature table and its splits, report on each step, and return the splits."""
-    timeline = anomalies.summarize_times(satellite, pool, recipe.anomaly)
-    workspace.report_figures("anomalies", anomalies.count_anomalous_times(timeline))
-    aligned = fusion.align_with_timeline(ground, timeline, pool)
-    workspace.report_figures("imputation", fusion.imputation_report(aligned))
+    aligned = _align_and_report(workspace, ground, satellite, recipe, pool)
     features = add_features(fusion.close_gaps(aligned, pool), recipe.history)
     dataset = rows_of(store_features(workspace, features, recipe, pool), *SPLITS)
     workspace.report_figures("splits", summarize_splits(dataset))
@@ -105,9 +118,9 @@ def edition(workspace: Workspace) -> str:
     return _description(workspace, POOLED)["edition"]
 
 
-def stored_recipe(workspace: Workspace) -> Recipe:
-    """The settings that the stored pooled feature table was made with."""
-    return Recipe.from_json(_description(workspace, POOLED)["recipe"])
+def stored_recipe(workspace: Workspace, pool: Sequence[str] = POOLED) -> Recipe:
+    """The settings that a stored feature table was made with."""
+    return Recipe.from_json(_description(workspace, pool)["recipe"])
 
 
 def stored_features(workspace: Workspace, pool: Sequence[str] = POOLED) -> DataFrame:
@@ -133,6 +146,24 @@ def fresh_splits(
     return rows_of(store_from_archives(workspace, data_dir, recipe, pool), *SPLITS)
 
 
+def _align_and_report(
+    workspace: Workspace,
+    ground: DataFrame,
+    satellite: DataFrame,
+    recipe: Recipe,
+    pool: Sequence[str],
+) -> DataFrame:
+    """Align the sources. The two writes that this takes also count the anomalies and the fills."""
+    summaries = anomalies.time_summaries(satellite, pool, recipe.anomaly)
+    n_anomalous = anomalies.anomalous_times(pool)
+    timeline, found = materialize_with_totals(summaries, "timeline", [n_anomalous])
+    workspace.report_figures("anomalies", found)
+    joined = fusion.align_with_timeline(ground, timeline, pool)
+    aligned, counts = materialize_with_totals(joined, "aligned", fusion.imputation_counts())
+    workspace.report_figures("imputation", fusion.counts_by_sensor(counts))
+    return aligned
+
+
 def _description(workspace: Workspace, pool: Sequence[str]) -> dict[str, str]:
     name = FEATURE_TABLES[tuple(pool)]
     return workspace.description(name, f"the table '{name}'")

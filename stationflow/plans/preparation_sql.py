@@ -1,9 +1,17 @@
 """What the preparation jobs return, in DuckDB SQL."""
 
 from stationflow.operators.features import HISTORY, History
-from stationflow.plans.cleaning_sql import FUSE_SOURCES, FUSE_SOURCES_PER_STATION, GROUND, SATELLITE
+from stationflow.plans.cleaning_sql import (
+    FUSE_SOURCES,
+    FUSE_SOURCES_PER_STATION,
+    GROUND,
+    IS_ANOMALY,
+    SATELLITE,
+    aligned,
+    pooled_by,
+)
 from stationflow.plans.sql_text import each, means
-from stationflow.schemas import IRRADIANCE, SENSORS
+from stationflow.schemas import COUNTERPARTS, IRRADIANCE, SENSORS
 
 STATION_WINDOWS = """
     WINDOW record AS (PARTITION BY station ORDER BY ts),
@@ -62,6 +70,18 @@ SPLIT_SUMMARY = f"""
     LEFT JOIN ({TRAINING_DATASET}) USING (split) GROUP BY split
 """
 
+_FILLS = """
+    SELECT '$' AS sensor, count(*) AS nulls_before, count(sat_$) AS n_filled,
+        count(*) - count(sat_$) AS nulls_left
+    FROM hours WHERE $ IS NULL
+"""
+
+PREPARATION_REPORT = f"""
+    WITH hours AS ({aligned(pooled_by(GROUND, "0"), pooled_by(SATELLITE, "0"))})
+    SELECT *, (SELECT count(DISTINCT ts) FROM ({SATELLITE}) WHERE {IS_ANOMALY}) AS anomalous_times
+    FROM ({each(_FILLS, COUNTERPARTS, " UNION ALL ")})
+"""
+
 _CLOCK_ROLLING = """
     (h1.$ + h2.$ + h3.$) / 3 AS $_mean3,
     if($_mean3 IS NULL, NULL, list_stddev_samp([h1.$, h2.$, h3.$])) AS $_std3

@@ -23,11 +23,26 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """A list that gets the plan of every table that is written from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(executed_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.mark.parametrize(
     "job",
     [
         ingest.satellite_file_status,
         cleaning.interpolate_ground_gaps,
+        cleaning.join_nearest_readings,
+        cleaning.fill_angles_and_codes,
+        cleaning.screen_by_sun_position,
         preparation.clock_lag_features,
         coverage.sensor_outages,
         agreement.clock_offset_check,
@@ -49,19 +64,17 @@ def test_the_anomaly_threshold_reaches_the_scan(spark, sample_dir):
 
 
 def test_preparation_scans_each_archive_once(spark, sample_dir, workspace, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, path):
-        plans.append(executed_plan(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans = written_plans(monkeypatch)
     preparation.training_dataset(spark, sample_dir, workspace.root)
     (satellite_plan,) = (plan for plan in plans if "satellite_readings" in plan)
     (ground_plan,) = (plan for plan in plans if "ground_readings" in plan)
     assert satellite_plan.count("FileScan") == 1 and "Join" not in satellite_plan
     assert ground_plan.count("Exchange hashpartitioning") == 1
     assert "BroadcastHashJoin" in ground_plan
+    assert "CollectMetrics" in satellite_plan and "CollectMetrics" in ground_plan
+    reports = [plans[plans.index(plan) + 1] for plan in (satellite_plan, ground_plan)]
+    assert "anomalous_times" in reports[0] and "nulls_left" in reports[1]
+    assert "FileScan" not in "".join(reports)
 
 
 @pytest.mark.parametrize(
