@@ -62,12 +62,17 @@ def calibration_lines(pairs: DataFrame) -> DataFrame:
 
 
 def shifted_correlations(
-    ground: DataFrame, satellite: DataFrame, sensor: str = "air_temp", max_shift: int = 12
+    ground: DataFrame,
+    satellite: DataFrame,
+    sensor: str = "air_temp",
+    max_shift: int = 12,
+    per_date: bool = False,
 ) -> DataFrame:
     """Per station, how well a sensor matches the satellite's value ``shift_hours`` earlier.
 
     The sides meet by station, day and minute of the hour. A satellite row thus travels once for
     each day that it serves, not once per shift, and no join key has more than two days of hours.
+    With ``per_date``, each ``date`` on the ground clock is correlated on its own.
     """
     hour, tick = ticks_in(HOUR), F.col("tick")
 
@@ -80,12 +85,13 @@ def shifted_correlations(
     measured = series(trusted_means(ground, [sensor]), sensor)
     modelled = series(collapse(satellite, [counterpart]), counterpart)
     modelled = modelled.withColumn("day", F.explode(days_served)).withColumnRenamed("tick", "then")
+    dates = [F.date_from_unix_date(F.col("day").cast("int")).alias("date")] if per_date else []
     return (
         measured.withColumn("day", span_number(tick, DAY))
         .join(modelled, ["station", "day", "phase"])
         .withColumn("shift_hours", ((tick - F.col("then")) / hour).cast("int"))
         .where(F.abs("shift_hours") <= max_shift)
-        .groupBy("station", "shift_hours")
+        .groupBy("station", *dates, "shift_hours")
         .agg(
             F.count("*").alias("n_pairs"),
             metrics.correlation(F.col(sensor), F.col(counterpart)).alias("correlation"),

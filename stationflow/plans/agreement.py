@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.metrics import error_summary, rmse
-from stationflow.operators import agreement, corrections, fusion
+from stationflow.operators import agreement, clock_changes, corrections, fusion
 from stationflow.operators.anomalies import DAYTIME_DROPOUT
+from stationflow.operators.clock_changes import ChangeSearch
 from stationflow.operators.corrections import Evidence
+from stationflow.operators.evidence import Proof, weigh_corrections
 from stationflow.operators.reshape import collapse
-from stationflow.schemas import KEY, PER_STATION
+from stationflow.schemas import KEY, PER_STATION, SENSORS
 from stationflow.sources import ground, inputs, satellite
 
 _KJ_PER_WATT_HOUR = 3.6
@@ -38,6 +40,37 @@ def clock_offset_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.shifted_correlations(*inputs.readings(spark, data_dir))
 
 
+def clock_periods(
+    spark: SparkSession, data_dir: str, search: ChangeSearch = ChangeSearch()
+) -> DataFrame:
+    """Date the changes of each ground clock: its periods with one offset from the satellite's.
+
+    Every date with enough pairs gets the shift that makes the station's correlations sum highest,
+    less a penalty for each change. A station without such dates has no periods.
+    """
+    return clock_changes.clock_periods(*inputs.readings(spark, data_dir), search)
+
+
+def undo_clock_changes(
+    spark: SparkSession, data_dir: str, search: ChangeSearch = ChangeSearch(), min_dates: int = 3
+) -> DataFrame:
+    """Every ground reading on the satellite's clock, by the periods of at least ``min_dates``."""
+    ground_readings, satellite_readings = inputs.readings(spark, data_dir)
+    periods = clock_changes.clock_periods(ground_readings, satellite_readings, search)
+    lasting = periods.where(F.col("n_dates") >= min_dates)
+    corrected = clock_changes.undo_changes(ground_readings, lasting)
+    return corrected.select(*KEY, "logged_ts", "shift_hours", *SENSORS)
+
+
+def correction_evidence(spark: SparkSession, data_dir: str, proof: Proof = Proof()) -> DataFrame:
+    """Decide whether each station's clock should move, and which calibration lines to trust.
+
+    The lines are drawn after the clock is set. ``held_out_rmse`` corrects each day's satellite
+    values by the line of all other days, and ``raw_rmse`` leaves them as they are.
+    """
+    return weigh_corrections(*inputs.readings(spark, data_dir), proof)
+
+
 def radiation_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare delivered satellite ``ghi`` with the stations' own daytime radiation, in W/m²."""
     ground_lines = ground.all_sensor_readings(inputs.ground_files(spark, data_dir))

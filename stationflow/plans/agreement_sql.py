@@ -53,6 +53,54 @@ CALIBRATE_SATELLITE = f"""
 
 CLOCK_OFFSET_CHECK = _correlations(TRUSTED_MEANS)
 
+_DATED_PAIR = "SELECT station, '$' AS sensor, ts::DATE AS d, $ AS y, sat_$ AS x FROM matched"
+
+_LINE = """
+    if(max(x) - min(x) >= 1e-6, regr_slope(y, x), NULL) AS slope,
+    if(max(x) - min(x) >= 1e-6, regr_intercept(y, x), NULL) AS intercept
+"""
+
+CORRECTION_EVIDENCE = f"""
+    WITH qualified AS (
+        SELECT *, max(correlation) OVER own AS best,
+            max(correlation) FILTER (shift_hours = 0) OVER own AS unmoved
+        FROM ({CLOCK_OFFSET_CHECK}) WHERE n_pairs >= 48 WINDOW own AS (PARTITION BY station)
+    ),
+    moves AS (
+        SELECT station, first(shift_hours ORDER BY abs(shift_hours), shift_hours) AS ahead
+        FROM qualified WHERE correlation >= best - 1e-9 AND best >= 0.8 AND best >= unmoved + 0.02
+        GROUP BY station
+    ),
+    on_time AS (
+        SELECT * REPLACE (ts - to_hours(coalesce(ahead, 0)) AS ts)
+        FROM ({TRUSTED_MEANS}) LEFT JOIN moves USING (station)
+    ),
+    matched AS (FROM on_time JOIN ({means(SATELLITE, MEASURES)}) USING (station, ts)),
+    pairs AS (FROM ({each(_DATED_PAIR, COUNTERPARTS, " UNION ALL ")}) WHERE x + y IS NOT NULL),
+    whole AS (
+        SELECT station, sensor, count(*) AS n, {_LINE}, sqrt(avg((y - x) ** 2)) AS raw_rmse
+        FROM pairs GROUP BY ALL
+    ),
+    without_date AS (
+        SELECT station, sensor, left_out, {_LINE}
+        FROM (SELECT DISTINCT station, sensor, d AS left_out FROM pairs)
+        JOIN pairs USING (station, sensor) WHERE d <> left_out GROUP BY ALL
+    ),
+    held_out AS (
+        SELECT station, sensor,
+            if(count(slope) = count(*), sqrt(avg((y - intercept - slope * x) ** 2)), NULL)
+                AS held_out_rmse
+        FROM (SELECT *, d AS left_out FROM pairs)
+        LEFT JOIN without_date USING (station, sensor, left_out) GROUP BY ALL
+    )
+    SELECT station, sensor, coalesce(ahead, 0) AS shift_hours, coalesce(n, 0) AS n_pairs, slope,
+        intercept, raw_rmse, held_out_rmse,
+        coalesce(n >= 48 AND slope > 0 AND held_out_rmse < 0.95 * raw_rmse, false) AS trusted
+    FROM (SELECT DISTINCT station, unnest({list(COUNTERPARTS)}) AS sensor FROM ground_readings)
+    LEFT JOIN moves USING (station)
+    LEFT JOIN whole USING (station, sensor) LEFT JOIN held_out USING (station, sensor)
+"""
+
 RADIATION_CROSSCHECK = f"""
     WITH measured AS (
         SELECT station, ts, avg(nullif(radiation, -9999) / 3.6) AS watts
