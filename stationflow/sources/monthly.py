@@ -61,8 +61,7 @@ class MonthlyTable:
     def part(self, time_column: str | None = None) -> Column:
         """The name of the part that a row belongs to. It begins with the month's first day."""
         month = month_start(F.col(time_column or self._time_column)).cast("string")
-        bucket = F.pmod(F.xxhash64("station"), self.buckets).cast("string")
-        return month if self.buckets == 1 else F.concat_ws("_", month, bucket)
+        return month if self.buckets == 1 else F.concat_ws("_", month, self._bucket())
 
     def parts_of(self, rows: DataFrame, time_column: str | None = None) -> list[str]:
         """The parts that some rows belong to. The calendar and the buckets bound their number."""
@@ -83,6 +82,18 @@ class MonthlyTable:
         folders = [self._folder(note["parts"][part], part) for part in sorted(wanted)]
         return self._spark.read.schema(StructType.fromJson(note["schema"])).parquet(*folders)
 
+    def read_since(self, stations: DataFrame) -> DataFrame:
+        """The parts that can hold some stations' rows from their ``since``; null means ever."""
+        month = F.coalesce(month_start(F.col("since")).cast("string"), F.lit(""))
+        first_months = dict(stations.groupBy(self._bucket()).agg(F.min(month)).collect())
+
+        def is_needed(part: str) -> bool:
+            month, _, bucket = part.partition("_")
+            first_month = first_months.get(bucket or "0")
+            return first_month is not None and month >= first_month
+
+        return self.read(filter(is_needed, self._note(self.revision)["parts"]))
+
     def replace(
         self, rows: DataFrame, parts: Iterable[str] = (), progress: Progress = None
     ) -> None:
@@ -121,6 +132,9 @@ class MonthlyTable:
         )
         return sorted(self._folder(revision, part) for part, revision in older - kept)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("station"), self.buckets).cast("string")
+
     def _folder(self, revision: int, part: str) -> str:
         return storage.join(self._path, f"revision={revision}", f"part={part}")
 

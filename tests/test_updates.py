@@ -1,6 +1,7 @@
 """Merges and refreshes can be repeated and resumed, and a refresh does no more than it must."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -117,3 +118,26 @@ def test_whole_records_take_neither_the_time_bound_nor_old_months_from_the_other
     assert [folder[-10:] for folder in table.superseded_folders()] == ["2022-04-01"]
     assert "GreaterThanOrEqual(ts,2022-04-01T00:00)" in plans[-1]
     assert "In(station, [DRY,NEW])" in plans[-1]
+
+
+def test_thousands_of_stragglers_still_leave_both_scans_pruned(spark, workspace):
+    year = "CASE WHEN id < 900 THEN NULL WHEN id < 1500 THEN 2020 ELSE 2023 END"
+    since = f"make_timestamp_ntz({year}, 1, 1, 0, 0, 0) AS since"
+    stations = spark.range(4000).selectExpr("printf('S%04d', id) AS station", since)
+    years = "explode(transform(sequence(2019, 2023), y -> make_timestamp_ntz(y, 6, 1, 0, 0, 0))) ts"
+    readings = workspace.write("readings", stations.selectExpr("station", years))
+    found = refresh.Stretches(stations).of(readings)
+    assert found.count() == 900 * 5 + 600 * 4 + 2500
+    usual, straggling = re.findall(r"PushedFilters: (.*), ReadSchema.*,ts:", executed_plan(found))
+    assert "GreaterThanOrEqual(ts,2023-01-01T00:00)" in usual
+    assert "Or(" in straggling
+    assert readings.where(refresh.Stretches(stations)._may_straggle).count() == 900 * 5 + 600 * 4
+
+
+def test_a_stored_table_is_read_only_in_the_buckets_and_months_of_the_stations(spark, workspace):
+    table = workspace.monthly("table", buckets=16)
+    rows = [(station, datetime(2022, month, 9)) for station in "ABCDEF" for month in (1, 2, 3)]
+    table.replace(frame(spark, rows, "station string, ts timestamp_ntz"))
+    needed = [("A", None), ("B", datetime(2022, 3, 20))]
+    found = table.read_since(frame(spark, needed, "station string, since timestamp_ntz"))
+    assert {*rows[:3], rows[5]} <= set(found.collect()) and len(found.inputFiles()) == 4
