@@ -17,10 +17,12 @@ from stationflow.plans import (
     audits,
     cleaning,
     coverage,
+    deliveries,
     end_to_end,
     forecasts,
     geography,
     ingest,
+    layouts,
     lifecycle,
     preparation,
     profiling,
@@ -47,7 +49,9 @@ _JOB_MODULES = (
     audits,
     agreement,
     geography,
+    layouts,
     updates,
+    deliveries,
     streams,
 )
 

@@ -10,6 +10,7 @@ from stationflow.models.boosting import FULL_BOOSTING, LIGHT_BOOSTING, Boosting
 from stationflow.models.ensembles import FULL_FOREST, LIGHT_FOREST, Forest
 from stationflow.operators.datasets import RECIPE, Recipe
 from stationflow.plans import ingest, preparation, training
+from stationflow.sources import storage
 from stationflow.sources.tables import Workspace
 
 log = logging.getLogger(__name__)
@@ -35,14 +36,18 @@ def run_all_stages(
     """Ingest both deliveries, prepare them, train both models and report their validation errors.
 
     Every stage reads what the ones before it stored. Run again on the same ``output_dir``, it
-    goes on from the first stage that was cut short or whose settings have changed. Unless
-    ``full_models`` or any model setting is given, it fits light models, saved as trials.
+    goes on from the first stage that was cut short or whose data folder or settings have changed.
+    Unless ``full_models`` or any model setting is given, it fits light models, saved as trials.
     """
     workspace = Workspace.at(spark, output_dir)
     is_trial = not full_models and (forest, boosting) == (FULL_FOREST, FULL_BOOSTING)
     if is_trial:
         forest, boosting = LIGHT_FOREST, LIGHT_BOOSTING
 
+    def load(job: Callable[..., DataFrame]) -> Stage:
+        source = storage.absolute(spark, data_dir)
+        return Stage(job.__name__, lambda: job(spark, data_dir, workspace.root), source)
+
     def prepare() -> None:
         ground, satellite = workspace.read(ingest.GROUND), workspace.read(ingest.SATELLITE)
         preparation.prepare(workspace, ground, satellite, recipe)
@@ -56,8 +61,8 @@ def run_all_stages(
         training.score_models(workspace, "validation", models, ["validation"])
 
     stages = [
-        Stage("ingest_ground", lambda: ingest.ingest_ground(spark, data_dir, workspace.root)),
-        Stage("ingest_satellite", lambda: ingest.ingest_satellite(spark, data_dir, workspace.root)),
+        load(ingest.ingest_ground),
+        load(ingest.ingest_satellite),
         Stage("prepare", prepare, recipe.to_json()),
         train("train_forest", forest),
         train("train_boosted", boosting),

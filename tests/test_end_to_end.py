@@ -36,8 +36,11 @@ def test_a_stopped_run_resumes_where_it_stopped(spark, sample_dir, workspace, st
         assert row[2:6] == pytest.approx(expected)
         assert 0 <= row.mae <= row.rmse < row.baseline_rmse
 
-    finished = end_to_end.run_all_stages(spark, "no data is needed any more", workspace.root)
+    finished = end_to_end.run_all_stages(spark, sample_dir, workspace.root)
     assert sorted(finished.collect()) == sorted(report)
+    assert workspace.read("ground").inputFiles() == ingested
+    with pytest.raises(MissingInputError, match="another folder"):
+        end_to_end.run_all_stages(spark, "another folder", workspace.root)
     with pytest.raises(MissingInputError, match="the model 'forest'"):
         training.compare_models(spark, sample_dir, workspace.root)
 
@@ -93,11 +96,11 @@ def test_settings_reach_the_jobs_and_no_other_splits_or_models_stand_in(
     assert "|features  |ghi_lag48" in capsys.readouterr().out
 
     assert not complaint("train_random_forest --forest-trees 3 --forest-max-depth 2")
-    assembler, regressor, _ = load_model(workspace, "forest").stages
-    assert regressor.getNumTrees == 3 and "ghi_lag48" in assembler.getInputCols()
+    forest = load_model(workspace, "forest")
+    assert forest.ensembles["ghi"].n_trees == 3 and "ghi_lag48" in forest.features
     assert "the model 'boosted'" in complaint("compare_models")
     training.fit_and_save(workspace, Forest(trees=1, max_depth=1), is_trial=True)
-    assert load_model(workspace, "forest").stages[1].getNumTrees == 3
+    assert load_model(workspace, "forest") == forest
 
     preparation.store_features(workspace, spark.sql("SELECT TIMESTAMP_NTZ '2023-05-06' AS ts"))
     assert "was fitted on other features" in complaint("batch_predict")
