@@ -115,7 +115,8 @@ def test_whole_records_take_neither_the_time_bound_nor_old_months_from_the_other
     updates.refresh_training_dataset(spark, data_dir, workspace.root)
     table = workspace.monthly(updates.CURRENT_TRAINING_SET)
     assert_same_rows(table.read(), run_sql(preparation_sql.TRAINING_DATASET_PER_STATION, data_dir))
-    assert [folder[-10:] for folder in table.superseded_folders()] == ["2022-04-01"]
+    months = {folder.partition("part=")[2][:10] for folder in table.superseded_folders()}
+    assert months == {"2022-04-01"}
     assert "GreaterThanOrEqual(ts,2022-04-01T00:00)" in plans[-1]
     assert "In(station, [DRY,NEW])" in plans[-1]
 
