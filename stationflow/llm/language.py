@@ -53,16 +53,13 @@ class LanguageModel(NamedTuple):
 
 
 def fit_languages(
-    examples: DataFrame,
-    order: int = 4,
-    bytes_per_language: int = 4 << 20,
-    max_nodes: int = 1_000_000,
+    examples: DataFrame, order: int = 4, bytes_per_language: int = 4 << 20
 ) -> LanguageModel:
     """Count the contexts of ``text`` for each ``lang``. Rows that lack either teach nothing.
 
     A language is learned from whole documents, drawn by ``doc_id`` and text so that they hold
-    about ``bytes_per_language``, and from one at least. The trees have at most ``max_nodes``
-    together, the most frequent ones, which bounds what is sent to the executors.
+    about ``bytes_per_language``, and from one at least. Every context in those is kept, so that
+    sample also bounds each tree that is sent to the executors.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}")
@@ -80,8 +77,7 @@ def fit_languages(
     sample = _sample(examples, bytes_per_language)
     tallies = sample.mapInArrow(count, "lang string, gram long, n long")
     totals = tallies.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    # No gram outnumbers its suffixes, and ties go to the shorter, so the trees stay complete.
-    nodes = totals.orderBy(F.desc("n"), "gram", "lang").limit(max_nodes).toArrow().to_pandas()
+    nodes = totals.toArrow().to_pandas()
     trees = {
         lang: ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
         for lang, own in nodes.sort_values("gram").groupby("lang")
