@@ -2,10 +2,13 @@
 
 Addresses, numbers and secrets are known by their form. A person is introduced by a title or a
 listed given name before a capitalised word. Every further use of those words in the same text is
-then a mention too, so that "Smith" is found wherever "Ms. Smith" is.
+then a mention too, so that "Smith" and "SMITH" are found wherever "Ms. Smith" is. So is every
+listed name in that text, lest one of them be taken for another's surrogate.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,8 +28,12 @@ GIVEN_NAMES: NameLists = {
     "Greek female": "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
     "Greek male": "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
 }
-# Titles that come before a name.
-TITLES = ("Dr", "Frau", "Herr", "Miss", "Mme", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra")
+# Titles that come before a name: those that tell a gender, and all.
+GENDERED_TITLES = {
+    "female": ("Frau", "Miss", "Mme", "Mrs", "Ms", "Sra"),
+    "male": ("Herr", "Mr", "Sr"),
+}
+TITLES = ("Dr", "Prof", *GENDERED_TITLES["female"], *GENDERED_TITLES["male"])
 
 # How the publicly documented kinds of access key begin.
 KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-)"
@@ -34,12 +41,13 @@ KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-)"
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _NAME = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,40}+(?:-?\p{Lu}\p{Ll}{1,40}+)?" + _END
+_UNCASED_NAME = r"\p{Lo}[\p{Lo}\p{M}]{1,40}+" + _END
 
 _EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)"
 _NUMBERS = {
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
-    "card": r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
+    "card": r"(?<!\d\.)(?=[2-6])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d(?:[ .()-]{0,2}\d){7,14}",
@@ -63,23 +71,49 @@ def has_entities(text: Column, given_names: NameLists) -> Column:
     return F.coalesce(text.rlike(anything), F.lit(False))
 
 
-def introduced_names(text: Column, given_names: NameLists) -> Column:
-    """The distinct words of the names that a text introduces, longer forms first."""
-    people = F.regexp_extract_all(text, F.lit(_START + _person(given_names)), 0)
-    words = F.flatten(F.transform(people, lambda person: F.split(person, r"\.? ")))
-    return F.sort_array(F.array_except(words, F.lit(list(TITLES))), asc=False)
+def introduced_people(text: Column, given_names: NameLists) -> Column:
+    """The people that a text introduces, each after a line feed, with any title but no stop."""
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(_START + _person(given_names)), 0))
+    return F.replace(F.concat_ws("\n", F.lit(""), found), F.lit("."), F.lit(""))
+
+
+def possible_people(text: Column) -> Column:
+    """From each capitalised word that has any, the run of up to three more that follow it."""
+    run = f"{_START}(?=({_NAME}(?: {_NAME}){{1,3}}))"
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(run), 1))
+
+
+def names_of(people: Column, given_names: NameLists) -> Column:
+    """The distinct words that are names in a text with these people, longer forms first."""
+    listed = F.when(people != "", " ".join(_listed(given_names)))
+    words = F.split(F.concat_ws(" ", people, listed), r"\s")
+    return F.sort_array(F.array_except(words, F.lit(["", *TITLES])), asc=False)
 
 
 def mention_pattern(names: Column) -> Column:
-    """The expression whose matches are a text's mentions, given its introduced names."""
-    alternatives = F.concat_ws("|", F.lit(_FORMED), names)
+    """The expression whose matches are a text's mentions, given its names."""
+    alternatives = F.concat_ws("|", F.lit(_FORMED), names, _in_capitals(names))
     return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
 
 
-def kind_of(mention: Column, given_names: NameLists) -> Column:
-    """``given_name``, ``surname``, ``email``, ``iban``, a kind of number, or else ``secret``."""
+def usual_spelling(mention: Column, names: Column) -> Column:
+    """The name that a mention in capitals stands for; any other mention as it is."""
+    is_in_capitals = mention.rlike(r"\A[\p{Lu}'-]+\z")
+    place = F.when(is_in_capitals, F.array_position(_in_capitals(names), mention))
+    return F.coalesce(F.get(names, (place - 1).cast("int")), mention)
+
+
+def kind_of(mention: Column, people: Column, given_names: NameLists) -> Column:
+    """``given_name``, ``surname``, ``email``, ``iban``, a kind of number, or else ``secret``.
+
+    An unlisted name between a title and a surname is a ``female_name`` or ``male_name`` by that.
+    """
     kind = F.when(mention.isin(_listed(given_names)), "given_name")
-    for name, form in {"surname": _NAME, "email": _EMAIL, "iban": _IBAN, **_NUMBERS}.items():
+    for gender, titles in GENDERED_TITLES.items():
+        full_names = [F.concat(F.lit(f"\n{title} "), mention, F.lit(" ")) for title in titles]
+        kind = kind.when(reduce(operator.or_, map(people.contains, full_names)), f"{gender}_name")
+    forms = {"surname": f"{_NAME}|{_UNCASED_NAME}", "email": _EMAIL, "iban": _IBAN, **_NUMBERS}
+    for name, form in forms.items():
         kind = kind.when(mention.rlike(rf"\A(?:{form})\z"), name)
     return kind.otherwise("secret")
 
@@ -95,8 +129,13 @@ def identity_of(mention: Column, kind: Column) -> Column:
 
 
 def _person(given_names: NameLists) -> str:
-    openers = [rf"(?:{'|'.join(TITLES)})\.?", *_listed(given_names)]
-    return rf"(?=\p{{Lu}}\p{{L}}{{1,40}}+\.? \p{{Lu}})(?:{'|'.join(openers)})(?: {_NAME}){{1,3}}"
+    title = rf"(?:{'|'.join(TITLES)})\.?"
+    cased = rf"(?:{'|'.join([title, *_listed(given_names)])})(?: {_NAME}){{1,3}}"
+    return rf"(?=\p{{Lu}}\p{{L}}{{1,40}}+\.? [\p{{Lu}}\p{{Lo}}])(?:{cased}|{title} {_UNCASED_NAME})"
+
+
+def _in_capitals(names: Column) -> Column:
+    return F.transform(names, lambda name: F.upper(name))
 
 
 def _listed(given_names: NameLists) -> list[str]:

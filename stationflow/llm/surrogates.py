@@ -18,6 +18,7 @@ from stationflow.operators.lookup import BUSIEST_KEYS, Lookup
 from stationflow.sources.storage import WorkingTable, materialize
 
 _MAX_ATTEMPTS = 64
+_LOOK_ALIKE = "look_alike"
 
 # The start and the end that a surrogate takes over: network, country, kind of key, top-level
 # domain, and the endings that tell a Russian or Greek surname's gender.
@@ -53,43 +54,61 @@ _ALPHABETS = {
 }
 
 
-def replace_entities(docs: DataFrame, key: str, given_names: NameLists = GIVEN_NAMES) -> DataFrame:
+def replace_entities(
+    docs: DataFrame,
+    key: str,
+    given_names: NameLists = GIVEN_NAMES,
+    more_names: DataFrame | None = None,
+) -> DataFrame:
     """Rewrite ``text``, and add ``replacements``: each mention's ``kind`` and ``surrogate``.
 
-    Texts without a mention, null and empty ones included, stay as they are, have no replacements,
-    and are never shuffled. Every row is kept, and equal texts are rewritten alike. ``key`` shows
-    in query plans, so keep those as private as the key.
+    Texts without a mention, null and empty ones included, stay as they are and have no
+    replacements. A number that only looks like a card or an account, but fails its checksum, is no
+    mention. Every row is kept, and equal texts are rewritten alike. ``key`` shows in query plans,
+    so keep those as private as the key.
+
+    ``more_names`` is a table of any size with a given ``name`` and its ``gender``, ``female``,
+    ``male`` or null. Without it, texts that hold nothing of note are never shuffled.
     """
-    is_affected = entities.has_entities(F.col("text"), given_names)
-    rows = docs.where(is_affected).select(
-        F.monotonically_increasing_id().alias("row_key"),
-        F.struct("*").alias("row"),
-        entities.introduced_names(F.col("text"), given_names).alias("names"),
+    text, mention, kind = F.col("row.text"), F.col("mention"), F.col("kind")
+    wrapped = _with_people_from_table(docs.select(F.struct("*").alias("row")), more_names)
+    is_affected = entities.has_entities(text, given_names) | F.isnotnull("people")
+    people = F.concat_ws("", entities.introduced_people(text, given_names), "people")
+    pattern = entities.mention_pattern(F.col("names"))
+    rows = materialize(
+        wrapped.where(is_affected)
+        .withColumns({"row_key": F.monotonically_increasing_id(), "people": people})
+        .withColumn("names", entities.names_of(F.col("people"), given_names))
+        .withColumn("mentions", _described(F.regexp_extract_all(text, pattern, 0), given_names)),
+        "private",
     )
-    text, pattern = F.col("row.text"), entities.mention_pattern(F.col("names"))
-    rows = rows.withColumn("mentions", F.regexp_extract_all(text, pattern, 0))
-    rows = materialize(rows, "private")
 
-    mention, kind = F.col("mention"), F.col("kind")
+    identity = F.col("identity")
+    is_genuine = _with_check_digits(kind, identity) == identity
     mentions = (
-        rows.select("row_key", F.posexplode("mentions").alias("place", "mention"))
-        .withColumn("kind", entities.kind_of(mention, given_names))
-        .withColumn("identity", entities.identity_of(mention, kind))
+        rows.select("row_key", F.posexplode("mentions").alias("place", "found"))
+        .select("row_key", "place", "found.*")
+        .withColumn("identity", entities.identity_of(F.col("usual"), kind))
+        .withColumn("kind", F.when(is_genuine, kind).otherwise(_LOOK_ALIKE))
     )
-    assigned = assign_surrogates(mentions.select("kind", "identity").distinct(), key, given_names)
-    spelled = _spelled_like(mention, kind, F.col("surrogate")).alias("surrogate")
-    placed = F.struct("place", F.struct("kind", spelled).alias("replacement"))
+    distinct = mentions.where(kind != _LOOK_ALIKE).select("kind", "identity").distinct()
+    assigned = Lookup(assign_surrogates(distinct, key, given_names), distinct.columns, BUSIEST_KEYS)
+    spelled = _spelled_like(mention, kind, F.col("surrogate"))
+    spelled = F.when(mention != F.col("usual"), F.upper("surrogate")).otherwise(spelled)
+    replacement = F.struct("kind", F.coalesce(spelled, mention).alias("surrogate"))
+    placed = F.struct("place", replacement.alias("replacement"))
     in_order = F.sort_array(F.collect_list(placed))["replacement"].alias("found")
     # An address in every page's footer must not send all its mentions to one task.
-    replaced = Lookup(assigned, ["kind", "identity"], BUSIEST_KEYS).attach(mentions)
-    per_row = replaced.groupBy("row_key").agg(in_order)
+    per_row = assigned.attach(mentions, "left").groupBy("row_key").agg(in_order)
 
     none = F.array().cast("array<struct<kind: string, surrogate: string>>")
     found = F.coalesce("found", none)
     new_text = _interleave(F.split(text, pattern), found["surrogate"])
-    new_row = F.col("row").withField("text", new_text).withField("replacements", found)
+    genuine = F.filter(found, lambda own: own.kind != _LOOK_ALIKE)
+    new_row = F.col("row").withField("text", new_text).withField("replacements", genuine)
     rewritten = rows.join(per_row, "row_key", "left").select(new_row.alias("row")).select("row.*")
-    return docs.where(~is_affected).withColumn("replacements", none).union(rewritten)
+    untouched = wrapped.where(~is_affected).select("row.*")
+    return untouched.withColumn("replacements", none).union(rewritten)
 
 
 def assign_surrogates(
@@ -122,6 +141,36 @@ def assign_surrogates(
     raise RuntimeError("There are too many entities of one format to give each its own surrogate")
 
 
+def _with_people_from_table(rows: DataFrame, names: DataFrame | None) -> DataFrame:
+    """Add the ``people`` whom a name of the table introduces, as if by a title of its gender."""
+    if names is None:
+        return rows.withColumn("people", F.lit(None).cast("string"))
+    title = "CASE WHEN every(gender <=> 'female') THEN 'Ms' WHEN every(gender <=> 'male') THEN 'Mr'"
+    titles = Lookup(names.groupBy("name").agg(F.expr(f"{title} ELSE 'Dr' END title")), ["name"])
+    keyed = rows.withColumn("digest", F.md5(F.coalesce("row.text", F.lit(""))))
+    runs = keyed.select("digest", F.explode(entities.possible_people(keyed.row.text)).alias("run"))
+    people = (
+        titles.attach(runs.withColumn("name", F.substring_index("run", " ", 1)))
+        .groupBy("digest")
+        .agg(F.expr(r"array_join(collect_set('\n' || title || ' ' || run), '') AS people"))
+    )
+    return Lookup(people, ["digest"]).attach(keyed, "left").drop("digest")
+
+
+def _described(mentions: Column, given_names: NameLists) -> Column:
+    """Each ``mention`` with its ``usual`` spelling and its ``kind``, by its own text's people."""
+
+    def describe(mention: Column, usual: Column) -> Column:
+        kind = entities.kind_of(usual, F.col("people"), given_names)
+        return F.struct(mention.alias("mention"), usual.alias("usual"), kind.alias("kind"))
+
+    def spell(mention: Column) -> Column:
+        usual = entities.usual_spelling(mention, F.col("names"))
+        return _let(usual, lambda value: describe(mention, value))
+
+    return F.transform(mentions, spell)
+
+
 def _swapped_names(key: str, given_names: NameLists) -> dict[str, str]:
     """Each name's successor in a keyed circle of its list, which is never the name itself."""
     swaps = {}
@@ -147,11 +196,27 @@ def _proposal(kind: Column, identity: Column, seed: Column, widening: int) -> Co
         scrambled = F.concat(head, _scrambled(F.concat(body, padding), kind, seed), tail)
         address = _address(identity, seed, keeps_widths=not widening)
         checked = _let(scrambled, lambda value: _with_check_digits(kind, value))
-        return F.when(kind == "ip", address).otherwise(checked)
+        name = _double_name(kind, identity, seed, 2 + widening)
+        return F.coalesce(F.when(kind == "ip", address), name, checked)
 
     return _let(seed, draw)
 
 
+def _double_name(kind: Column, identity: Column, seed: Column, n_parts: int) -> Column:
+    """For an unlisted given name, hyphenated ones of its gender and script, if there are any."""
+    choices = []
+    for label, names in GIVEN_NAMES.items():
+        script, gender = label.split()
+        fits = (kind == f"{gender}_name") & identity.rlike(rf"\p{{Is{script}}}")
+        choices.append(F.when(fits, F.split(F.lit(" ".join(names)), " ")))
+
+    def draw(names: Column) -> Column:
+        parts = [names[_below(F.size(names), seed, F.lit(part))] for part in range(n_parts)]
+        return F.when(names.isNotNull(), F.concat_ws("-", *parts))
+
+    return _let(F.coalesce(*choices), draw)
+
+
 def _scrambled(text: Column, kind: Column, seed: Column) -> Column:
     """Every letter and digit replaced by a drawn one of its class and case."""
 
