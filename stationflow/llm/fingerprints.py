@@ -3,7 +3,8 @@
 A document is reduced to its sorted distinct terms of middling frequency, so that neither stop
 words nor typos and serial numbers change it. That lexicon is dealt at random into subsets, and the
 terms of each subset are hashed. A changed term spoils the signature of its own subset only.
-A text with too few terms in the lexicon is signed from its other terms as well.
+A second lexicon holds every term and has signatures of its own, so that texts with few terms in the
+band can be matched too. All texts are signed from both.
 
 Terms are the runs of letters and digits of the whole text, in lower case, as 64-bit hashes.
 """
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 
 from stationflow.operators.lookup import Lookup
 
-_SEPARATOR = ":"
+_SEPARATOR, _LEXICON_SEPARATOR = ":", "/"
+
+# Unrelated texts share a band term or two by chance, so agreement counts in full only from so many.
+_CONVINCING_SIGNATURES = 8
 
 
 def select_lexicon(
@@ -39,15 +43,13 @@ def fingerprint(
     lexicon: DataFrame,
     keys: tuple[str, ...] = ("doc_id",),
     halvings: int = 6,
-    min_terms: int = 4,
     seed: int = 42,
 ) -> DataFrame:
     """The ``keys`` and the ``fingerprint`` of each ``text``: a signature for every subset.
 
-    There are ``2 ** halvings`` subsets, and one without terms has an empty signature. A text with
-    fewer than ``min_terms`` in the lexicon would match unrelated ones, so its terms outside the
-    lexicon serve as a secondary one. All of them do, as the rarest alone are the very typos in
-    which near copies differ. Only a text without any term gets a hash of the text itself.
+    Each of the two lexicons has ``2 ** halvings`` subsets, and one without terms has an empty
+    signature. One more term thus changes two signatures at most, in a text of any length. A text
+    without letters or digits is its own only term.
 
     Null counts as empty, and equal texts have equal fingerprints. Rows that repeat both keys and
     text give one row. Only hashes of terms are shuffled, and not even those if the rows are already
@@ -59,39 +61,45 @@ def fingerprint(
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
         _distinct_terms().alias("words"),
     ).select(*names, "text_hash", F.explode_outer("words").alias("word"))
-    term = F.when(F.isnotnull("word"), F.xxhash64("word"))
+    term = F.when(F.isnotnull("word"), F.xxhash64("word")).otherwise(F.col("text_hash"))
     terms = Lookup(lexicon.select("term", "idf"), ["term"]).attach(
         words.withColumn("term", term).drop("word"), "left"
     )
-    draw = F.when(F.isnotnull("term"), F.xxhash64("term", F.lit(seed)))
+    draw = F.xxhash64("term", F.lit(seed))
     collected = terms.groupBy("text_hash", *names).agg(
-        F.array_distinct(F.collect_list(F.when(F.isnotnull("idf"), draw))).alias("primary"),
-        F.collect_list(F.when(F.isnull("idf"), draw)).alias("secondary"),
+        F.collect_list(F.when(F.isnotnull("idf"), draw)).alias("in_band"),
+        F.collect_list(F.when(F.isnull("idf"), draw)).alias("outside"),
     )
-    signed = F.when(F.size("primary") >= max(min_terms, 1), F.col("primary"))
-    signed = signed.otherwise(F.array_union("primary", "secondary"))
-    reduced = collected.withColumn("terms", F.sort_array(signed))
-    signatures = F.transform(_subsets(F.col("terms"), halvings), _signature)
-    value = F.when(F.size("terms") > 0, F.array_join(signatures, _SEPARATOR))
-    return reduced.select(
+
+    def signatures(terms: Column) -> Column:
+        subsets = _subsets(F.sort_array(F.array_distinct(terms)), halvings)
+        return F.array_join(F.transform(subsets, _signature), _SEPARATOR)
+
+    both = signatures(F.col("in_band")), signatures(F.concat("in_band", "outside"))
+    return collected.select(
         *(F.col(name).alias(key) for key, name in zip(keys, names, strict=True)),
-        value.otherwise(F.hex("text_hash")).alias("fingerprint"),
+        F.concat_ws(_LEXICON_SEPARATOR, *both).alias("fingerprint"),
     )
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """From 0 to 1, the share of equal signatures among those that either fingerprint has."""
-    agreement = F.zip_with(
-        F.split(one, _SEPARATOR),
-        F.split(other, _SEPARATOR),
-        lambda a, b: F.when(F.concat_ws("", a, b) != "", a.eqNullSafe(b).cast("int")),
-    )
-    return F.aggregate(
-        F.array_compact(agreement),
-        F.lit([0, 0]),
-        lambda sums, is_equal: F.array(sums[0] + is_equal, sums[1] + 1),
-        lambda sums: sums[0] / sums[1],
-    )
+    """From 0 to 1, the share of equal signatures, in the lexicon where that is higher.
+
+    Signatures that both lack do not count, but the band's are taken as a share of eight at least.
+    """
+
+    def share(lexicon: int, least_count: int) -> Column:
+        sides = (
+            F.split(F.split(side, _LEXICON_SEPARATOR)[lexicon], _SEPARATOR) for side in (one, other)
+        )
+        marks = F.zip_with(*sides, lambda a, b: F.when(a != b, False).when(a != "", True))
+
+        def of_equal(own: Column) -> Column:
+            return F.size(F.array_remove(own, False)) / F.greatest(F.size(own), F.lit(least_count))
+
+        return F.transform(F.array(F.array_compact(marks)), of_equal)[0]
+
+    return F.greatest(share(0, _CONVINCING_SIGNATURES), share(1, 1))
 
 
 def _distinct_terms() -> Column:

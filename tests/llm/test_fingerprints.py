@@ -1,11 +1,14 @@
-"""A fingerprint depends on a text's lexicon terms alone, unless it has too few of them."""
+"""Fingerprints equal a plain version's, and one term changes them only slightly."""
 
 import math
 import random
 import re
+import struct
 from collections import Counter
+from functools import reduce
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from stationflow.llm.fingerprints import fingerprint, likeness, select_lexicon
@@ -40,7 +43,7 @@ def test_the_lexicon_is_the_band_of_inverse_document_frequency(lexicon, texts, i
     assert sorted(row.idf for row in lexicon.collect()) == pytest.approx(expected)
 
 
-def test_only_lexicon_terms_change_a_fingerprint_each_in_one_place(spark, lexicon, texts, in_band):
+def test_only_lexicon_terms_change_the_bands_signatures_one_each(spark, lexicon, texts, in_band):
     text, new_term = texts[0], min(in_band.keys() - terms_of(texts[0]))
     variants = [
         text,
@@ -52,10 +55,42 @@ def test_only_lexicon_terms_change_a_fingerprint_each_in_one_place(spark, lexico
     prints = fingerprint(documents(spark, variants), lexicon)
     own = prints.where("doc_id = 0").first().fingerprint
     rows = by_id(prints.withColumn("near", likeness(F.lit(own), F.col("fingerprint"))))
-    assert [(row.fingerprint, row.near) for row in rows[:3]] == [(own, 1.0)] * 3
-    signatures = list(zip(own.split(":"), rows[3].fingerprint.split(":"), strict=True))
+    bands = [row.fingerprint.split("/")[0].split(":") for row in rows]
+    assert bands[:3] == [bands[0]] * 3 and [row.near for row in rows[:3]] == [1.0] * 3
+    signatures = list(zip(bands[0], bands[3], strict=True))
     assert len(signatures) == 64 and sum(a != b for a, b in signatures) == 1
-    assert rows[3].near == pytest.approx(1 - 1 / sum(map(any, signatures))) and rows[4].near < 0.1
+    n_signatures = sum(map(bool, rows[3].fingerprint.split("/")[1].split(":")))
+    assert rows[3].near == pytest.approx(1 - 1 / n_signatures) and rows[4].near < 0.1
+
+
+def plain_fingerprint(text: str | None, in_band) -> str:
+    def chained(*parts: bytes) -> int:
+        return reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+
+    def signatures(terms) -> str:
+        hashes = [struct.pack("<Q", chained(term.encode())) for term in terms]
+        draws = [struct.pack("<Q", chained(own, struct.pack("<i", 42))) for own in hashes]
+        subsets = [[] for _ in range(64)]
+        for draw in sorted(draws, key=lambda draw: struct.unpack("<q", draw)):
+            subsets[int(f"{draw[0] % 64:06b}"[::-1], 2)].append(draw)
+        return ":".join(f"{chained(*own) % 2**32:X}" if own else "" for own in subsets)
+
+    terms = terms_of(text) or {text or ""}
+    return f"{signatures(terms & set(in_band))}/{signatures(terms)}"
+
+
+def test_fingerprints_equal_a_plain_versions(spark, lexicon, texts, in_band):
+    found = [row.fingerprint for row in by_id(fingerprint(documents(spark, texts), lexicon))]
+    assert found == [plain_fingerprint(text, in_band) for text in texts]
+
+
+def test_one_more_band_term_changes_little_however_few_there_were(spark, lexicon, in_band):
+    rare = [f"rare{number}" for number in range(200)]
+    texts = [" ".join(rare + sorted(in_band)[:count]) for count in range(12)]
+    prints = [row.fingerprint for row in by_id(fingerprint(documents(spark, texts), lexicon))]
+    pairs = documents(spark, prints[:-1], other=prints[1:])
+    rows = pairs.select(likeness(pairs.text, pairs.other)).collect()
+    assert all(0.95 < near < 1 for (near,) in rows)
 
 
 def likeness_to_first(docs, lexicon) -> list[float]:
