@@ -38,7 +38,7 @@ class Forest(NamedTuple):
         depth = max(math.ceil(math.log2(len(vectors) / leaf_size)), 0)
         directions = np.random.default_rng(seed).normal(size=(trees, depth, vectors.shape[1]))
         directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-        splits = zip(*(_halve(levels @ vectors.T) for levels in directions), strict=True)
+        splits = zip(*(halve(levels @ vectors.T) for levels in directions), strict=True)
         id_offsets = offsets_of(np.bincount(number))
         return cls(vectors, ids, id_offsets, directions, *map(np.array, splits))
 
@@ -53,24 +53,43 @@ class Forest(NamedTuple):
         np.savez(stored, **self._asdict())
         return stored.getvalue()
 
-    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """The vectors of the most promising leaves, until there are ``wanted`` or no more.
+    def candidates(
+        self, query: np.ndarray, k: int, slack: float, radius: float = math.inf
+    ) -> tuple[np.ndarray, float]:
+        """The vectors of the leaves that may hold the ``k`` nearest, and the radius that has those.
 
         One queue serves all trees. A branch waits there with the sum of the squared margins by
-        which the query lies on the wrong side of the splits above it.
+        which the query lies on the wrong side of the splits above it. A vector within the radius
+        lies about ``radius / sqrt(dimensions)`` away along any direction, so the search ends when
+        all margins exceed ``slack`` times that. The radius shrinks as nearer vectors are found.
         """
+        if slack == math.inf:
+            return np.arange(len(self.vectors)), radius
         projections = (self.directions @ query).tolist()
         (n_trees, n_leaves), n_vectors = self.thresholds.shape, len(self.vectors)
-        queue, found = [(0.0, tree, 1) for tree in range(n_trees)], set()
-        while len(found) < min(wanted, n_vectors):
+        queue = [(0.0, tree, 1) for tree in range(n_trees)]
+        is_found, nearest = np.zeros(n_vectors, bool), np.full(k, math.inf)
+
+        def is_promising() -> bool:
+            return bool(queue) and math.sqrt(queue[0][0] * len(query)) <= slack * radius
+
+        def next_leaf() -> np.ndarray:
             cost, tree, node = heapq.heappop(queue)
             for projection in projections[tree][node.bit_length() - 1 :]:
                 margin = projection - self.thresholds.item(tree, node)
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             start, stop = ((node - n_leaves + end) * n_vectors // n_leaves for end in (0, 1))
-            found.update(self.members[tree, start:stop].tolist())
-        return np.fromiter(found, np.intp, len(found))
+            return self.members[tree, start:stop]
+
+        while is_promising():
+            members = np.concatenate([next_leaf() for _ in range(n_trees) if is_promising()])
+            new = np.unique(members[~is_found[members]])
+            is_found[new] = True
+            distances = np.linalg.norm(self.vectors[new] - query, axis=1)
+            nearest = np.sort(np.append(nearest, distances))[:k]
+            radius = min(radius, nearest[-1])
+        return np.flatnonzero(is_found), radius
 
     def rerank(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact distances of the ``k`` nearest among some vectors, ties by id."""
@@ -86,7 +105,7 @@ class Forest(NamedTuple):
         return ids[best], distances[best]
 
 
-def _halve(projections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def halve(projections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One tree's thresholds and members, from the vectors' projections for each level."""
     n_vectors = projections.shape[1]
     thresholds, members = [np.zeros(1)], np.arange(n_vectors, dtype=np.int32)

@@ -1,15 +1,18 @@
 """Approximate nearest neighbours by Euclidean distance, for tables of ``vec_id`` and ``embedding``.
 
-All rows are dealt into shards of bounded size, each with its own :mod:`projection_forest`. Queries
-visit every shard in blocks, and the shards' best are merged. A query looks at the same share of
-each shard however many there are, so recall does not fall as the table grows.
+The trees' shared top levels (:mod:`routing`) divide space into cells. A cell's rows form a shard,
+or several if it is crowded, and each shard has its own :mod:`projection_forest`. A query first
+learns in its own cell how far its neighbours lie, and then visits only the cells within that reach.
+Both times, a forest is sent to one task, and all its queries stream past it in blocks.
 
 Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite component,
 take no part on either side. Vectors meet only those of the same length.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +20,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.llm.projection_forest import Forest
+from stationflow.llm.arrays import list_column, run_offsets
+from stationflow.llm.projection_forest import Forest, halve
+from stationflow.llm.routing import Router, project
+from stationflow.operators.lookup import Lookup
+from stationflow.operators.reshape import union_all
 from stationflow.sources.storage import materialize
 
+# The top levels are fitted on so many rows for each cell, of which there are 16,384 at most.
+SAMPLED_ROWS_PER_CELL = 32
+_MAX_SHARED_LEVELS = 14
+
 _MAX_COMPONENTS_PER_SHARD = 8 << 20
-_INDEX = "dimensions int, shard long, forest binary"
+_SCOUTING_SLACK = 0.1
+_QUERIES_PER_BLOCK = 128
+
+_SHARD = ["dimensions", "cell", "part"]
+_INDEX = "dimensions int, cell long, part long, splits array<double>, forest binary"
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -30,7 +45,7 @@ class ForestSettings:
     """The size of a shard, and its trees. Very long vectors make shards smaller."""
 
     rows_per_shard: int = 16_384
-    trees: int = 48
+    trees: int = 32
     leaf_size: int = 16
     seed: int = 42
 
@@ -41,60 +56,66 @@ class ForestSettings:
 
 def build_index(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Index every row. The result has a row per shard, and can be stored like any table."""
+    usable = _usable(rows)
+    load = F.greatest(
+        F.count("*") / settings.rows_per_shard, F.sum("dimensions") / _MAX_COMPONENTS_PER_SHARD
+    )
+    router = _fit_router(usable, *usable.agg(F.count("*"), load).first())
 
     def grow(key: tuple, shard: pa.Table) -> pa.Table:
         ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard)
         forest = Forest.grow(ids, vectors, settings.trees, settings.leaf_size, settings.seed)
-        return pa.table({"dimensions": [key[0]], "shard": [key[1]], "forest": [forest.to_bytes()]})
+        values = *key, router.thresholds[router.above(key[1].as_py())], forest.to_bytes()
+        return pa.table([[value] for value in values], names=[*_SHARD, "splits", "forest"])
 
-    usable = _usable(rows)
-    n_rows, n_components = usable.agg(F.count("*"), F.zeroifnull(F.sum("dimensions"))).first()
-    load = max(n_rows / settings.rows_per_shard, n_components / _MAX_COMPONENTS_PER_SHARD, 1)
-    shards = usable.withColumn("shard", _dealt(math.ceil(load))).groupBy("dimensions", "shard")
+    placed = usable.withColumn("cell", _cell(router))
+    sizes = Lookup(placed.groupBy("cell").agg(F.ceil(load).alias("n_parts")), ["cell"])
+    shards = sizes.attach(placed).withColumn("part", _part()).groupBy(_SHARD)
     return materialize(shards.applyInArrow(grow, _INDEX), "forests")
 
 
-def search(
-    index: DataFrame,
-    queries: DataFrame,
-    k: int = 10,
-    candidates: int | None = 6144,
-    queries_per_block: int = 2048,
-) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, k: int = 10, slack: float = 0.6) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     The score is the exact distance in double precision, and ties go to the smaller id. A query
-    never finds its own id. In each shard, the trees choose ``candidates`` distinct vectors to be
-    measured; ``None`` measures all. The default gives a recall above 0.9 even on vectors without
-    any structure, and clustered ones need far fewer. A repeated id, on either side, counts once,
-    with its least distance.
+    never finds its own id. ``slack`` says how wide a margin the search still crosses
+    (:meth:`Forest.candidates`), and infinity makes it exact. The default gives a recall above 0.9
+    even on vectors without any structure, though these need a visit to every shard. A repeated id,
+    on either side, counts once, with its least distance.
     """
-
-    def find(shard: pa.Table, block: pa.Table) -> pa.Table:
+    if k < 1 or not slack > 0:
+        raise ValueError("The number of neighbours and the slack must be positive")
+    router = _stored_router(index)
+
+    def scout(forest: Forest | None, block: pa.RecordBatch) -> pa.RecordBatch:
+        radii = np.full(len(block), math.inf)
+        if forest is not None and slack < math.inf:
+            radii[:] = [forest.candidates(q, k + 1, _SCOUTING_SLACK)[1] for q in _matrix(block)]
+        rows, cells = router.cells_near(block["embedding"], radii)
+        reach = {"radius": radii, "cells": list_column(cells, run_offsets(rows))}
+        return pa.record_batch({name: block[name] for name in carried} | reach)
+
+    def find(forest: Forest | None, block: pa.RecordBatch) -> pa.RecordBatch:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if len(shard) and len(block):
-            forest = Forest.from_bytes(shard["forest"][0].as_py())
-            for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block), strict=True):
-                if candidates is None:
-                    chosen = np.arange(len(forest.vectors))
-                else:
-                    chosen = forest.candidates(query, max(candidates, k + 1))
-                ids, distances = forest.rerank(query, chosen, k + 1)
-                found.append((np.full(len(ids), query_id), ids, distances))
+        asked = block["vec_id"].to_numpy(), _matrix(block), block["radius"].to_numpy()
+        for query_id, query, radius in zip(*asked, strict=True) if forest is not None else ():
+            chosen, _ = forest.candidates(query, k + 1, slack, radius)
+            ids, distances = forest.rerank(query, chosen, k + 1)
+            found.append((np.full(len(ids), query_id), ids, distances))
         columns = map(np.concatenate, zip(*found, strict=True))
-        return pa.table(list(columns), names=["query_id", "vec_id", "score"])
-
-    usable, task = _usable(queries), ["dimensions", "shard", "block"]
-    n_blocks = max(math.ceil(usable.count() / queries_per_block), 1)
-    (last_shard,) = index.agg(F.zeroifnull(F.max("shard"))).first()
-    shards = index.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
-    blocks = usable.withColumn("block", _dealt(n_blocks))
-    blocks = blocks.selectExpr("*", f"explode(sequence(0L, {last_shard})) AS shard")
+        return pa.record_batch(list(columns), names=["query_id", "vec_id", "score"])
+
+    usable = _usable(queries)
+    carried = usable.columns
+    sizes = Lookup(index.groupBy("cell").agg((F.max("part") + 1).alias("n_parts")), ["cell"])
+    at_home = sizes.attach(usable.withColumn("cell", _cell(router)), "left")
+    schema = f"{usable.schema.toNullable().toDDL()}, radius double, cells array<long>"
+    scouted = _visit(index, at_home.withColumn("part", F.zeroifnull(_part())), scout, schema)
+    in_reach = sizes.attach(scouted.select(*carried, "radius", F.explode("cells").alias("cell")))
+    visits = in_reach.withColumn("part", F.expr("explode(sequence(0L, n_parts - 1))"))
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
-        shards.groupBy(task)
-        .cogroup(blocks.groupBy(task))
-        .applyInArrow(find, _FOUND)
+        _visit(index, visits, find, _FOUND)
         .where("query_id != vec_id")
         # Spark applies this limit before the shuffle too, so only each task's best travel.
         .withColumn("place", F.dense_rank().over(nearest_first))
@@ -120,9 +141,66 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _dealt(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), n_parts)
+def _fit_router(usable: DataFrame, n_rows: int, load: float) -> Router:
+    """As many levels as it takes for a cell to hold about one shard."""
+    depth = min(math.ceil(math.log2(max(load, 1))), (n_rows // 2).bit_length(), _MAX_SHARED_LEVELS)
+    if not depth:
+        return Router(np.zeros(1))
+
+    @F.arrow_udf("array<double>")
+    def positions(embeddings: pa.Array) -> pa.Array:
+        offsets = depth * np.arange(len(embeddings) + 1)
+        return list_column(project(embeddings, depth).ravel(), offsets)
+
+    draw = F.pmod(F.xxhash64("vec_id", "embedding"), n_rows)
+    sample = usable.where(draw < SAMPLED_ROWS_PER_CELL << depth).distinct()
+    found = pc.list_flatten(sample.select(positions("embedding")).toArrow()[0]).to_numpy()
+    enough = np.resize(found, (max(len(found) // depth, 1 << depth), depth))
+    return Router(halve(enough.T)[0])
+
+
+def _stored_router(index: DataFrame) -> Router:
+    paths = dict(index.select("cell", "splits").distinct().collect())
+    router = Router(np.zeros(1 << max(map(len, paths.values()), default=0)))
+    for cell, splits in paths.items():
+        router.thresholds[router.above(cell)] = splits
+    return router
+
+
+def _cell(router: Router) -> Column:
+    @F.arrow_udf("long")
+    def cell_of(embeddings: pa.Array) -> pa.Array:
+        return pa.array(router.cells_of(embeddings))
+
+    return cell_of("embedding")
+
+
+def _part() -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.col("n_parts"))
+
+
+def _visit(
+    index: DataFrame,
+    visits: DataFrame,
+    work: Callable[[Forest | None, pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Apply ``work`` to each block of a shard's visitors and its forest, if there is one."""
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forests = {}
+        for batch in batches:
+            shards = np.rec.fromarrays([batch[name].to_numpy() for name in _SHARD])
+            for start, stop in pairwise(run_offsets(shards)):
+                shard = shards[start].item()
+                if stored := batch["forest"][start].as_py():
+                    forests, start = {shard: Forest.from_bytes(stored)}, start + 1
+                for at in range(start, stop, _QUERIES_PER_BLOCK):
+                    yield work(forests.get(shard), batch[at : min(at + _QUERIES_PER_BLOCK, stop)])
+
+    both = union_all([visits, index.drop("splits")]).repartition(*_SHARD)
+    return both.sortWithinPartitions(*_SHARD, F.isnull("forest")).mapInArrow(stream, schema)
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)

@@ -4,8 +4,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from stationflow.llm import queries, vector_search
 from stationflow.llm.projection_forest import Forest
 from stationflow.llm.vector_search import ForestSettings, build_index, recall, search
 from tests.llm.corpus import with_clashes
@@ -23,8 +25,8 @@ def test_recall_on_a_full_shard_of_vectors_without_structure(spark):
     vectors = np.random.default_rng(1).normal(size=(16_000, 64))
     vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
     rows = embeddings(spark, vectors)
-    index, queries = build_index(rows), rows.where("vec_id % 100 = 0")
-    exact = search(index, queries, candidates=None)
+    index, asked = build_index(rows), rows.where("vec_id % 100 = 0")
+    exact = search(index, asked, slack=math.inf)
 
     expected = []
     for query in range(0, len(vectors), 100):
@@ -32,20 +34,55 @@ def test_recall_on_a_full_shard_of_vectors_without_structure(spark):
         nearest = enumerate(np.argsort(distances)[1:11], start=1)
         expected += [(query, rank, n, pytest.approx(distances[n], 1e-12)) for rank, n in nearest]
     assert sorted(map(tuple, exact.collect())) == expected
-    assert 0.9 <= recall(search(index, queries), exact) < 1
+    assert 0.9 <= recall(search(index, asked), exact) < 1
 
 
 def test_the_queue_finds_clustered_neighbours_among_few_candidates():
     source = np.random.default_rng(2)
     vectors = source.normal(size=(100, 32)).repeat(40, axis=0) + source.normal(0, 0.1, (4000, 32))
     forest = Forest.from_bytes(Forest.grow(np.arange(4000), vectors, 16, 16, seed=1).to_bytes())
-    hits = 0
+    hits, sizes = 0, []
     for query in vectors[::100]:
-        chosen = forest.candidates(query, 200)
+        chosen, _ = forest.candidates(query, 10, slack=0.6)
         found, exact = (forest.rerank(query, rows, 10)[0] for rows in (chosen, np.arange(4000)))
         hits += len(set(found) & set(exact))
-        assert len(chosen) < 200 + 16
-    assert hits >= 0.97 * 400
+        sizes.append(len(chosen))
+    assert hits >= 0.97 * 400 and np.mean(sizes) < 200 + 16
+
+
+def recall_against_numpy(found, ids, vectors) -> float:
+    rows, hits = {(row.query_id, row.vec_id) for row in found.collect()}, []
+    for place in np.flatnonzero(ids % 100 == 0):
+        order = np.lexsort((ids, np.linalg.norm(vectors - vectors[place], axis=1)))
+        hits += [(ids[place], ids[other]) in rows for other in order[order != place][:10]]
+    return np.mean(hits)
+
+
+def test_clustered_queries_skip_most_shards_and_no_block_gets_a_forest_of_its_own(
+    spark, monkeypatch
+):
+    source, moved, visit = np.random.default_rng(4), [], vector_search._visit
+    vectors = source.normal(size=(200, 32)).repeat(60, axis=0) + source.normal(0, 0.1, (12_000, 32))
+
+    def watched(index, visits, *rest):
+        moved.append((index.count(), visits.count()))
+        return visit(index, visits, *rest)
+
+    monkeypatch.setattr(vector_search, "_visit", watched)
+    monkeypatch.setattr(vector_search, "_QUERIES_PER_BLOCK", 2)
+    rows = embeddings(spark, vectors)
+    index = build_index(rows, ForestSettings(rows_per_shard=500, trees=8))
+    found = search(index, rows.where("vec_id % 100 = 0"))
+    assert recall_against_numpy(found, np.arange(12_000), vectors) >= 0.97
+    (n_shards, n_queries), (n_forests, n_visits) = moved
+    assert n_forests == n_shards >= 32 and n_queries == 120 and n_visits < n_shards * 120 / 5
+
+
+def test_the_sample_embeddings_are_searched(spark, sample_dir):
+    table = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pydict()
+    found = queries.nearest_embeddings(spark, sample_dir)
+    ids, vectors = np.array(table["vec_id"]), np.array(table["embedding"])
+    assert recall_against_numpy(found, ids, vectors) >= 0.9
 
 
 def test_ties_among_a_flood_of_copies_go_to_the_smallest_ids_of_all_shards(spark):
@@ -53,8 +90,9 @@ def test_ties_among_a_flood_of_copies_go_to_the_smallest_ids_of_all_shards(spark
     vectors[::3] = vectors[0]
     rows = embeddings(spark, vectors)
     index = build_index(rows, ForestSettings(rows_per_shard=200, trees=4))
-    found = search(index, rows.where("vec_id IN (0, 3, 600)"), 3, 20, queries_per_block=1)
-    assert index.count() == 5
+    found = search(index, rows.where("vec_id IN (0, 3, 600)"), 3)
+    sizes = [len(Forest.from_bytes(row.forest).ids) for row in index.collect()]
+    assert sum(sizes) == 900 and max(sizes) < 250
     assert [row.vec_id for row in sorted(found.collect())] == [3, 6, 9, 0, 6, 9, 0, 3, 6]
 
 
