@@ -2,12 +2,14 @@
 
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
+from stationflow.llm.character_map import CharacterMap
+
 MARKER = "▁"
 
 # Values and field numbers of the public schema sentencepiece_model.proto.
@@ -74,13 +76,14 @@ class PieceModel(NamedTuple):
         texts, crossing = [piece.text for piece in self.pieces], re.compile(f"[^{MARKER}]{MARKER}")
         return MARKER in texts and not any(map(crossing.search, texts))
 
-    def normalizer(self) -> normalizers.Normalizer | None:
-        """The character map and the white space rule, if the model has either."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+    def normalizing_steps(self) -> list[Callable[[str], str]]:
+        """The character map and the white space rule, as far as the model has them."""
+        steps = [CharacterMap(self.character_map)] if self.character_map else []
         if self.squeeze_spaces:
-            steps.append(normalizers.Replace(Regex(" {2,}"), " "))
-            steps.append(normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), ""))
-        return normalizers.Sequence(steps) if steps else None
+            runs = normalizers.Replace(Regex(" {2,}"), " ")
+            ends = normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), "")
+            steps.append(normalizers.Sequence([runs, ends]).normalize_str)
+        return steps
 
     def tokenizer(self) -> Tokenizer:
         """A tokenizer for normalised text that already has its dummy prefix."""

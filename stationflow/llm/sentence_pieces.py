@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,16 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stationflow.llm.arrays import binary_column, flat_bytes, list_column, row_sums
+from stationflow.llm.arrays import binary_column, flat_bytes, list_column
 from stationflow.llm.encoding import Encoder, library_ids, split_texts, use_threads
 from stationflow.llm.piece_model import CONTROL, MARKER, UNKNOWN, PieceModel
 
 _ENCODED = "doc_id long, ids array<int>, n_tokens long, has_parity boolean, round_trips boolean"
 
-# A normalizer message without a character map, a dummy prefix or squeezed spaces. Appended to a
-# model, it overrides those fields, so that the model takes normalised text as it is.
-_PLAIN_NORMALIZER = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
-
 _ROWS_PER_DECODING = 512
 
 
@@ -30,7 +27,7 @@ def encode_pieces(
     """``doc_id``, the ``ids`` of its whole ``text`` and ``n_tokens``, for every row.
 
     Each task encodes its batches on ``threads`` threads. With ``verify``, ``has_parity`` tells
-    whether the SentencePiece library gives the same ids for every word of the text, and
+    whether the SentencePiece library, given the untouched model and text, has the same ids, and
     ``round_trips`` whether decoding restores it exactly. That fails where the model normalises or
     lacks a character, and for the marker ``▁`` itself. Without ``verify``, both are null. A null
     text is encoded as the empty one, to no ids.
@@ -47,7 +44,7 @@ def encode_pieces(
                     "doc_id": batch["doc_id"][rows],
                     "ids": ids,
                     "n_tokens": ids.value_lengths().cast(pa.int64()),
-                    "has_parity": has_parity if verify else unchecked,
+                    "has_parity": has_parity,
                     "round_trips": pc.equal(decode(ids), texts[rows]) if verify else unchecked,
                 }
                 yield pa.record_batch(columns)
@@ -73,33 +70,36 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 
 class _Encoder:
-    """One task's rebuilt tokenizer, which can hold each word against the original library."""
+    """One task's rebuilt tokenizer, which can hold each text against the original library."""
 
     def __init__(self, model: PieceModel, verify: bool) -> None:
-        self._normalizer, self._verify = model.normalizer(), verify
+        self._steps = model.normalizing_steps()
         self._dummy_prefix = " " if model.dummy_prefix else ""
         by_word, token_bytes = model.is_wordwise, None
         if by_word and model.byte_fallback:
             token_bytes = np.array([len(surface) for surface in model.surfaces()])
-        original = SentencePieceProcessor(model_proto=model.serialized + _PLAIN_NORMALIZER)
         self._rebuilt = Encoder(partial(library_ids, model.tokenizer()), by_word, token_bytes)
-        self._original = Encoder(partial(original.encode, num_threads=1), by_word, None)
+        self._original = SentencePieceProcessor(model_proto=model.serialized) if verify else None
 
-    def __call__(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray, np.ndarray]]:
-        """A few rows at a time: each text's ids, and whether none of its words is disputed."""
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray, pa.Array]]:
+        """A few rows at a time: each text's ids, and whether the original's are the same."""
         for marked, parts in split_texts(self._normalize(texts), self._rebuilt.by_word):
-            words = pc.replace_substring(marked, MARKER, " ")
-            packed = self._rebuilt.pack(words)
-            expected = self._original.pack(words) if self._verify else packed
-            is_disputed = pc.not_equal(packed, expected).to_numpy(zero_copy_only=False)
+            packed = self._rebuilt.pack(pc.replace_substring(marked, MARKER, " "))
             for part in parts:
                 ids, offsets = part.gather(packed)
-                has_parity = row_sums(is_disputed[part.codes], part.offsets) == 0
+                has_parity = self._compare(texts[part.rows], ids, offsets)
                 yield part.rows, list_column(ids.astype(np.int32), offsets), has_parity
 
+    def _compare(self, texts: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        if self._original is None:
+            return pa.nulls(len(texts), pa.bool_())
+        expected = map(self._original.encode, texts.to_pylist())
+        found = (ids[start:stop].tolist() for start, stop in pairwise(offsets))
+        return pa.array([own == other for own, other in zip(found, expected, strict=True)])
+
     def _normalize(self, texts: pa.Array) -> pa.Array:
-        if self._normalizer is not None:
-            texts = pa.array(map(self._normalizer.normalize_str, texts.to_pylist()), texts.type)
+        for step in self._steps:
+            texts = pa.array(map(step, texts.to_pylist()), texts.type)
         prefixed = pc.binary_replace_slice(texts, 0, 0, self._dummy_prefix)
         return pc.if_else(pc.equal(texts, ""), texts, prefixed)
 
