@@ -83,7 +83,8 @@ def judge_urls(
     ``rule`` is the host and path of the longest rule that fits, the earlier of equally long ones,
     or null. Its verdict holds. Without one, a URL is blocked if its chance exceeds ``threshold``.
     That chance is 0 without a model, and for a URL with neither host nor path. Every row is judged
-    by itself, without a shuffle.
+    by itself, without a shuffle, so repeated rows all stay and agree. A URL of any length is read
+    whole.
     """
     host, path = F.col("row.host"), F.col("row.path")
     rows = split_urls(pages).select(F.struct("*").alias("row"))

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -146,10 +147,12 @@ def test_the_language_stage_keeps_a_short_text_with_a_key(spark, sample_dir):
     assert by_id(corpus_pipeline.keep_known_languages(spark, mixed, sample_dir)) == by_id(mixed)
 
 
-def test_every_stage_takes_null_cells_clashing_columns_and_no_rows(spark, sample_dir):
+def test_every_stage_takes_null_cells_long_texts_clashing_columns_and_no_rows(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     nulls = spark.createDataFrame([(None,) * len(docs.columns)] * 2, docs.schema)
-    odd = with_clashes(docs.limit(20).union(nulls), "row", "score", "predicted", "replacements")
+    long = docs.where("n_chars > 1500").limit(1).withColumn("text", F.repeat("text", 200))
+    rows = docs.limit(20).union(nulls).union(long)
+    odd = with_clashes(rows, "row", "score", "predicted", "replacements")
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, odd, sample_dir)
         assert result.count() > 0 and stage(spark, odd.limit(0), sample_dir).collect() == []
