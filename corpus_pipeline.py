@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, pseudonymise and pack.
 
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``. Every stage takes all that the
-one before kept, and all but the last return the columns of ``documents``.
+one before kept, and all but the last return the columns of ``documents``, with any others as they
+came. No rows give no rows.
 """
 
 import argparse
@@ -20,13 +21,20 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted to the table ``labels``, takes for junk."""
+    """Drop the documents that a classifier, fitted to the table ``labels``, takes for junk.
+
+    Every text is scored whole, a null one as empty, and repeated rows alike.
+    """
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     return quality.score_quality(_wrapped(docs), model).where("predicted = 1").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that ``lang`` names."""
+    """Drop the documents that are not clearly in one of the languages that ``lang`` names.
+
+    Whole texts are judged, so a null ``lang`` does no harm, but a text without letters, or none,
+    is dropped. Repeated rows stay or go together.
+    """
     model = language.fit_languages(docs.where(~is_held_out()))
     model = language.fit_ceilings(model, docs.where(is_held_out()))
     judged = language.identify_languages(_wrapped(docs), model)
@@ -34,12 +42,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of copies and near copies."""
+    """Keep the smallest id of each group of copies and near copies.
+
+    Texts of any length are compared whole. Of repeated rows one stays. Rows without words or
+    without an id are copies of nothing, and all stay.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and secrets, and count the characters anew."""
+    """Put surrogates in place of personal data and secrets, and count the characters anew.
+
+    Every row stays, and texts are rewritten whole. Null and empty ones stay as they are.
+    """
     rewritten = surrogates.replace_entities(_wrapped(docs), queries.surrogate_key(spark))
     row = F.col("row").withField("text", F.col("text"))
     row = row.withField("n_chars", F.length("text").cast("long"))
@@ -47,7 +62,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's pieces, with their token ids and their places in the sequences."""
+    """Every document's pieces, with their token ids and their places in the sequences.
+
+    A null or empty text is the end token alone, a long one is cut into pieces, and a repeated row
+    is packed each time.
+    """
     pieces = queries.checksummed_pieces(docs, queries.vocabulary())
     return packing.pack_pieces(pieces, packing.Packing(queries.SEQUENCE_LENGTH))
 
@@ -84,4 +103,7 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="folder for every stage's table")
     arguments = parser.parse_args()
-    run(get_session(), arguments.data_dir, arguments.output_dir)
+    session = get_session()
+    if not session.conf.get(queries.SURROGATE_KEY_SETTING, None):
+        parser.error(f"set {queries.SURROGATE_KEY_SETTING}, or anyone could trace the surrogates")
+    run(session, arguments.data_dir, arguments.output_dir)
