@@ -122,7 +122,9 @@ def learning_rows(
     draw = F.xxhash64(*assembler.getInputCols()).alias("draw")
     assembled = assembler.transform(rows).select(draw, "features", *targets)
     dealt = assembled.repartition(n_tasks, "draw")
-    return dealt.sortWithinPartitions("draw", *targets).drop("draw")
+    # Rows with similar targets reach the same nodes, whose large histograms then stay in the cache.
+    order = [*targets, "draw"] if bins_per_task else ["draw", *targets]
+    return dealt.sortWithinPartitions(order).drop("draw")
 
 
 def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:

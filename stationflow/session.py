@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Buckets are stored sorted, and a merge join of them then sorts nothing.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # The JVM does not compile longer methods, and wide interpolations generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression makes wide plans slow to build.
