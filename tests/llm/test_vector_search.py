@@ -37,17 +37,29 @@ def test_recall_on_a_full_shard_of_vectors_without_structure(spark):
     assert 0.9 <= recall(search(index, asked), exact) < 1
 
 
+def members_within(forest: Forest, query: np.ndarray, reach: float) -> set[int]:
+    """The vectors of all leaves whose crossed margins are within reach, from trying every leaf."""
+    n_leaves, positions = forest.thresholds.shape[1], forest.directions @ query
+    nodes, costs = n_leaves + np.arange(n_leaves), 0
+    for level in reversed(range(positions.shape[1])):
+        margins = positions[:, [level]] - forest.thresholds[:, nodes // 2]
+        nodes, costs = nodes // 2, costs + margins**2 * ((margins > 0) != nodes % 2)
+    sizes = np.diff(np.arange(n_leaves + 1) * len(forest.vectors) // n_leaves)
+    return set(forest.members[(costs <= reach**2).repeat(sizes, axis=1)])
+
+
 def test_the_queue_finds_clustered_neighbours_among_few_candidates():
     source = np.random.default_rng(2)
     vectors = source.normal(size=(100, 32)).repeat(40, axis=0) + source.normal(0, 0.1, (4000, 32))
     forest = Forest.from_bytes(Forest.grow(np.arange(4000), vectors, 16, 16, seed=1).to_bytes())
-    hits, sizes = 0, []
+    hits = 0
     for query in vectors[::100]:
-        chosen, _ = forest.candidates(query, 10, slack=0.6)
+        chosen, radius = forest.candidates(query, 10, slack=0.6)
         found, exact = (forest.rerank(query, rows, 10)[0] for rows in (chosen, np.arange(4000)))
         hits += len(set(found) & set(exact))
-        sizes.append(len(chosen))
-    assert hits >= 0.97 * 400 and np.mean(sizes) < 200 + 16
+        assert set(chosen) == members_within(forest, query, 0.6 * radius / math.sqrt(32))
+        assert len(chosen) < len(vectors) / 10
+    assert hits >= 0.97 * 400
 
 
 def recall_against_numpy(found, ids, vectors) -> float:
