@@ -92,7 +92,7 @@ def test_refreshes_equal_a_full_build_and_spare_earlier_months(spark, tmp_path,
         assert_same_rows(table.read(), expected)
     assert table.read().where("station = 'DOOMED'").isEmpty()
     assert table.progress == "2024-06-02T00:00:00"
-    march_files = table.read(["2022-03-01"]).inputFiles()
+    march_files = [file for file in table.read().inputFiles() if "part=2022-03-01" in file]
     assert march_files and all("revision=1/" in file for file in march_files)
 
 
