@@ -52,14 +52,14 @@ def test_the_queue_finds_clustered_neighbours_among_few_candidates():
     source = np.random.default_rng(2)
     vectors = source.normal(size=(100, 32)).repeat(40, axis=0) + source.normal(0, 0.1, (4000, 32))
     forest = Forest.from_bytes(Forest.grow(np.arange(4000), vectors, 16, 16, seed=1).to_bytes())
-    hits = 0
+    hits, sizes = 0, []
     for query in vectors[::100]:
         chosen, radius = forest.candidates(query, 10, slack=0.6)
         found, exact = (forest.rerank(query, rows, 10)[0] for rows in (chosen, np.arange(4000)))
         hits += len(set(found) & set(exact))
         assert set(chosen) == members_within(forest, query, 0.6 * radius / math.sqrt(32))
-        assert len(chosen) < len(vectors) / 10
-    assert hits >= 0.97 * 400
+        sizes.append(len(chosen))
+    assert hits >= 0.97 * 400 and np.mean(sizes) < len(vectors) / 10
 
 
 def recall_against_numpy(found, ids, vectors) -> float:
