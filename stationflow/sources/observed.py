@@ -1,6 +1,7 @@
 """Figures about a table that are taken while it is written, instead of by a pass of their own."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from contextlib import suppress
 from threading import Thread
@@ -8,7 +9,7 @@ from threading import Thread
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation
 
-from stationflow.sources.storage import materialize
+from stationflow.sources.storage import WorkingTable
 from stationflow.sources.tables import small_table
 
 # Spark hands the figures over as an event, which a driver that is flooded with events may drop.
@@ -26,7 +27,8 @@ def materialize_with_totals(
     Only if Spark does not deliver them, as for a plan that it finds empty, is the table read again.
     """
     observation, figures = Observation(), {}
-    stored = materialize(df.observe(observation, *aggregates), label)
+    observed = _in_own_session(df).observe(observation, *aggregates)
+    stored = WorkingTable(observed, label, df.sparkSession).rows
     totals = stored.agg(*aggregates)
 
     def receive() -> None:
@@ -41,3 +43,20 @@ def materialize_with_totals(
         return stored, totals
     row = tuple(figures[name] for name in totals.columns)
     return stored, small_table(df.sparkSession, [row], totals.schema.toDDL())
+
+
+def _in_own_session(df: DataFrame) -> DataFrame:
+    """The same plan in a new session with the same settings.
+
+    In Spark 4.1 a session that has had an observation cannot be serialised any more. MLlib models
+    with a training summary hold their session, so the caller's could no longer be applied.
+    """
+    spark, view = df.sparkSession, f"observed_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    df.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -183,10 +183,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 class WorkingTable:
-    """The state of a loop, materialized after every step without piling up on disk."""
+    """The state of a loop, materialized after every step without piling up on disk.
 
-    def __init__(self, df: DataFrame, label: str) -> None:
-        self._spark, self._step = df.sparkSession, 0
+    Its ``rows`` belong to ``spark``, by default the session of ``df``.
+    """
+
+    def __init__(self, df: DataFrame, label: str, spark: SparkSession | None = None) -> None:
+        self._spark, self._step = spark or df.sparkSession, 0
         self._folder = scratch_folder(self._spark, label)
         if removals := _scope.get():
             removals.callback(self._remove)
