@@ -12,6 +12,14 @@ _COUNTS = """
 
 STORE_BUCKETED_READINGS = each(_COUNTS, ["ground_readings", "satellite_readings"], " UNION ALL ")
 
+_LOADS = """
+    SELECT 'bucketed/$' AS table_name, (loaded_at >= '2023-01-03')::INT AS load_no,
+        count(*) AS n_rows, count(DISTINCT (station, ts)) FILTER (ts IS NOT NULL) AS n_station_times
+    FROM $ GROUP BY load_no
+"""
+
+APPEND_BUCKETED_READINGS = each(_LOADS, ["ground_readings", "satellite_readings"], " UNION ALL ")
+
 JOIN_BUCKETED_SOURCES = JOIN_SOURCES
 
 STORE_BUCKETED_SPLITS = f"""
