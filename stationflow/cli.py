@@ -30,6 +30,7 @@ from stationflow.plans import (
     studies,
     training,
     updates,
+    worldwide,
 )
 from stationflow.session import get_session
 from stationflow.sources.monthly import MonthlyTable
@@ -41,6 +42,7 @@ _JOB_MODULES = (
     ingest,
     cleaning,
     preparation,
+    worldwide,
     training,
     lifecycle,
     studies,

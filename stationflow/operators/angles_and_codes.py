@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.angles import circular_mean, normalized, shorter_turn
 from stationflow.functions.clock import SPAN, hour_start
-from stationflow.operators.interpolation import estimate_gaps
+from stationflow.operators.interpolation import Edges, estimate_gaps
 from stationflow.operators.reshape import without_nulls
 from stationflow.schemas import KEY
 
@@ -37,15 +37,21 @@ def collapse_codes(df: DataFrame, column: str, keys: Sequence[str] = KEY) -> Dat
 
 
 def fill_gaps(
-    series: DataFrame, angles: Sequence[str] = (), codes: Sequence[str] = (), span: timedelta = SPAN
+    series: DataFrame,
+    angles: Sequence[str] = (),
+    codes: Sequence[str] = (),
+    span: timedelta = SPAN,
+    quantities: Sequence[str] = (),
 ) -> DataFrame:
     """Fill nulls from the station's nearest known values, however far; add ``<column>_filled``.
 
     An angle turns evenly along the shorter arc, and upwards between opposite directions. A code is
     copied from the nearer side, in a tie the earlier. With one side only, either is copied from it.
-    ``series`` has one row per station and time.
+    Plain ``quantities`` are filled along straight lines in the same pass. ``series`` has one row
+    per station and time.
     """
     formulas = dict.fromkeys(angles, _ALONG_ARC) | dict.fromkeys(codes, _NEARER)
+    formulas |= dict.fromkeys(quantities, Edges.BOTH.value)
     columns = [name for name in series.columns if name not in formulas]
     for name in formulas:
         estimate = F.col(f"{name}_estimate")

@@ -21,6 +21,9 @@ from stationflow.operators.lookup import Lookup
 # Executors then need not have this package installed.
 cloudpickle.register_pickle_by_value(segmentation)
 
+# A period of fewer dates is more likely odd weather than a changed clock.
+LASTING_DATES = 3
+
 
 @dataclass(frozen=True)
 class ChangeSearch:

@@ -39,9 +39,9 @@ def join_nearest(
 ) -> DataFrame:
     """Add each of ``columns`` from the nearest reading that has it, and its time ``<column>_ts``.
 
-    ``readings`` has one row per ``keys`` and time. A match lies at most ``tolerance`` away, ties go
-    to the earlier one, and a reading may serve many rows. Every row stays, repeated ones too, and
-    has nulls where nothing matches or where its own key or time is null.
+    ``readings`` has at most one value of a column per ``keys`` and time. A match lies at most
+    ``tolerance`` away, ties go to the earlier one, and a reading may serve many rows. Every row
+    stays, repeated ones too, and has nulls where nothing matches or its own key or time is null.
     """
     if tolerance < timedelta(0):
         raise ValueError("The tolerance must not be negative")

@@ -52,7 +52,10 @@ def clock_periods(
 
 
 def undo_clock_changes(
-    spark: SparkSession, data_dir: str, search: ChangeSearch = ChangeSearch(), min_dates: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    search: ChangeSearch = ChangeSearch(),
+    min_dates: int = clock_changes.LASTING_DATES,
 ) -> DataFrame:
     """Every ground reading on the satellite's clock, by the periods of at least ``min_dates``."""
     ground_readings, satellite_readings = inputs.readings(spark, data_dir)

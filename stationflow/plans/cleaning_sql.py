@@ -84,6 +84,45 @@ def fused_by(pool: str, ground: str = GROUND, satellite: str = SATELLITE) -> str
     return f"SELECT * EXCLUDE (pool) FROM ({rows})"
 
 
+def with_elevation(rows: str) -> str:
+    """The rows with the sun's ``elevation`` at their place and time."""
+    return f"""
+        SELECT *, radians(360 * (dayofyear(ts) - 81) / 365) AS b, radians(23.45 * sin(b)) AS tilt,
+            15 * (hour(ts) + minute(ts) / 60 - 12) + longitude - 15 * floor(longitude / 15 + 0.5)
+                + (9.87 * sin(2 * b) - 7.53 * cos(b) - 1.5 * sin(b)) / 4 AS turn,
+            sin(radians(latitude)) * sin(tilt)
+                + cos(radians(latitude)) * cos(tilt) * cos(radians(turn)) AS sine,
+            degrees(asin(greatest(least(sine, 1), -1))) AS elevation
+        FROM ({rows})
+    """
+
+
+def filled_angles_and_codes(rows: str) -> str:
+    """Rows with a mean vector ``x``, ``y`` and a ``code``, given a filled direction and cloud."""
+    anchors = """
+        lag(if($ IS NULL, NULL, {'t': epoch(ts), 'v': $}) IGNORE NULLS) OVER record AS a_$,
+        lead(if($ IS NULL, NULL, {'t': epoch(ts), 'v': $}) IGNORE NULLS) OVER record AS b_$
+    """
+    return f"""
+        WITH known AS (
+            SELECT *, if(sqrt(x * x + y * y) >= 1e-6, degrees(atan2(x, y)), NULL) AS angle
+            FROM ({rows})
+        ),
+        anchored AS (
+            SELECT *, epoch(ts) AS t, {each(anchors, ["angle", "code"])}
+            FROM known WINDOW record AS (PARTITION BY station ORDER BY ts)
+        )
+        SELECT *, (b_angle.v - a_angle.v + 720) % 360 AS arc,
+            if(arc > 180.000001, arc - 360, arc) * (t - a_angle.t) / (b_angle.t - a_angle.t)
+                AS turned,
+            (coalesce(angle, a_angle.v + turned, a_angle.v, b_angle.v) + 720) % 360 AS direction,
+            if(direction >= 359.999999, 0, direction) AS wind_dir,
+            coalesce(code, if(b_code.t - t < t - a_code.t, b_code.v, a_code.v), b_code.v)
+                AS cloud_type
+        FROM anchored
+    """
+
+
 DETECT_ANOMALIES = f"SELECT station, ts, ghi, dni, dhi FROM ({SATELLITE}) WHERE {IS_ANOMALY}"
 
 REPAIR_ANOMALIES = f"""
@@ -94,28 +133,17 @@ REPAIR_ANOMALIES_PER_STATION = f"""
     SELECT station, ts, ghi, dni, dhi, masked FROM ({repaired(pooled_by(SATELLITE, "station"))})
 """
 
-_WITH_ELEVATION = f"""
-    SELECT *, radians(360 * (dayofyear(ts) - 81) / 365) AS b, radians(23.45 * sin(b)) AS tilt,
-        15 * (hour(ts) + minute(ts) / 60 - 12) + longitude - 15 * floor(longitude / 15 + 0.5)
-            + (9.87 * sin(2 * b) - 7.53 * cos(b) - 1.5 * sin(b)) / 4 AS turn,
-        sin(radians(latitude)) * sin(tilt) + cos(radians(latitude)) * cos(tilt) * cos(radians(turn))
-            AS sine,
-        degrees(asin(greatest(least(sine, 1), -1))) AS elevation
-    FROM ({SATELLITE})
-"""
-
 _IS_DARK_UNDER_SUN = "coalesce(elevation >= 15 AND ghi < 10, false)"
 
 SCREEN_BY_SUN_POSITION = f"""
     SELECT station, ts, latitude, longitude, ghi, elevation, elevation >= 15 AS is_daylight,
         {_IS_DARK_UNDER_SUN} AS is_anomaly, {IS_ANOMALY} AS clock_anomaly
-    FROM ({_WITH_ELEVATION})
+    FROM ({with_elevation(SATELLITE)})
 """
 
-REPAIR_BY_SUN_POSITION = f"""
-    SELECT station, ts, ghi, dni, dhi, masked
-    FROM ({repaired(pooled_by(_WITH_ELEVATION, "station"), _IS_DARK_UNDER_SUN)})
-"""
+REPAIRED_BY_SUN = repaired(pooled_by(with_elevation(SATELLITE), "station"), _IS_DARK_UNDER_SUN)
+
+REPAIR_BY_SUN_POSITION = f"SELECT station, ts, ghi, dni, dhi, masked FROM ({REPAIRED_BY_SUN})"
 
 _REPAIRED_HOURS = f"""
     SELECT station, date_trunc('hour', ts) AS hour_start, {each("avg($) AS $", IRRADIANCE)}
@@ -180,44 +208,28 @@ JOIN_NEAREST_READINGS = f"""
     GROUP BY ALL
 """
 
-_ANCHORS = """
-    lag(if($ IS NULL, NULL, {'t': epoch(ts), 'v': $}) IGNORE NULLS) OVER record AS a_$,
-    lead(if($ IS NULL, NULL, {'t': epoch(ts), 'v': $}) IGNORE NULLS) OVER record AS b_$
+MEAN_VECTOR = """
+    avg(sin(radians(wind_dir))) FILTER (wind_dir BETWEEN 0 AND 360) AS x,
+    avg(cos(radians(wind_dir))) FILTER (wind_dir BETWEEN 0 AND 360) AS y
 """
 
-FILL_ANGLES_AND_CODES = f"""
+_WINDS_AND_CLOUDS = f"""
     WITH winds AS (
-        SELECT station, ts, date_trunc('hour', ts) AS hour_start,
-            avg(sin(radians(wind_dir))) FILTER (wind_dir BETWEEN 0 AND 360) AS x,
-            avg(cos(radians(wind_dir))) FILTER (wind_dir BETWEEN 0 AND 360) AS y
+        SELECT station, ts, date_trunc('hour', ts) AS hour_start, {MEAN_VECTOR}
         FROM ({GROUND}) WHERE ts IS NOT NULL GROUP BY ALL
     ),
     clouds AS (
         SELECT station, date_trunc('hour', ts) AS hour_start, cloud_type AS code
         FROM ({SATELLITE}) WHERE code IS NOT NULL GROUP BY station, hour_start, code
         QUALIFY row_number() OVER (PARTITION BY station, hour_start ORDER BY -count(*), code) = 1
-    ),
-    known AS (
-        SELECT station, ts, code,
-            if(sqrt(x * x + y * y) >= 1e-6, degrees(atan2(x, y)), NULL) AS angle
-        FROM winds LEFT JOIN clouds USING (station, hour_start)
-    ),
-    anchored AS (
-        SELECT *, epoch(ts) AS t, {each(_ANCHORS, ["angle", "code"])}
-        FROM known WINDOW record AS (PARTITION BY station ORDER BY ts)
-    ),
-    filled AS (
-        SELECT *, (b_angle.v - a_angle.v + 720) % 360 AS turn,
-            if(turn > 180.000001, turn - 360, turn) * (t - a_angle.t) / (b_angle.t - a_angle.t)
-                AS turned,
-            (coalesce(angle, a_angle.v + turned, a_angle.v, b_angle.v) + 720) % 360 AS direction,
-            coalesce(code, if(b_code.t - t < t - a_code.t, b_code.v, a_code.v), b_code.v) AS cloud
-        FROM anchored
     )
-    SELECT station, ts, if(direction >= 359.999999, 0, direction) AS wind_dir,
-        angle IS NULL AND direction IS NOT NULL AS wind_dir_filled,
-        cloud AS cloud_type, code IS NULL AND cloud IS NOT NULL AS cloud_type_filled
-    FROM filled
+    FROM winds LEFT JOIN clouds USING (station, hour_start)
+"""
+
+FILL_ANGLES_AND_CODES = f"""
+    SELECT station, ts, wind_dir, angle IS NULL AND wind_dir IS NOT NULL AS wind_dir_filled,
+        cloud_type, code IS NULL AND cloud_type IS NOT NULL AS cloud_type_filled
+    FROM ({filled_angles_and_codes(_WINDS_AND_CLOUDS)})
 """
 
 KNOWN_SENSORS = f"list_count([{each('$', SENSORS)}])"
