@@ -10,11 +10,14 @@ row without an id. Every row is a document, also if it repeats an id. Shingles a
    It is named after its first set, the *anchor*, so a group's many tokens make few of them.
 3. Signature trees (:mod:`signature_tree`) join the sets of each neighbourhood. A large one is cut
    into *tiles* of bounded size, and a task joins the trees of one or two of those.
+4. Where many tiles would have to meet each other, the sets are condensed and divided further by
+   what they share (:mod:`families`). So the copies of a text do not grow with its neighbourhood.
 
 A digest, token or anchor may own any share of the rows. What is known about one is aggregated
 first and then looked up, so the rows of the busiest are never shuffled by that key.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,8 +26,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from stationflow.llm import families
 from stationflow.llm.shingle_profiles import Similarity, profile_shingles
 from stationflow.llm.signature_tree import lowest_linked, similar_sets
+from stationflow.llm.words import Hashes
 from stationflow.operators.components import connected_components
 from stationflow.operators.lookup import BUSIEST_KEYS, Lookup
 from stationflow.sources.storage import materialize
@@ -49,6 +54,11 @@ class TileSize:
         n_sets, n_shingles = F.count_if(is_counted), F.sum(F.when(is_counted, F.col("n_shingles")))
         return F.least(F.ceil(F.greatest(n_sets / self.sets, n_shingles / self.shingles)), n_sets)
 
+    def share(self) -> Column:
+        """How much of a tile a set fills."""
+        by_shingles = F.least(F.col("n_shingles") / self.shingles, F.lit(1))
+        return F.greatest(by_shingles, F.lit(1 / self.sets))
+
 
 class SimilarPairs(NamedTuple):
     """Every link, without spelling out the pairs among copies.
@@ -99,28 +109,17 @@ def near_duplicate_groups(
     root are *settled* and need not meet each other, so a flood of near copies takes linear time.
     Every other set then meets all of its neighbourhood, so no link is lost.
     """
-
-    def span(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("is_pivot", "descending"), ("set", "ascending")])
-        is_left = rows["is_left"].to_numpy()
-        links = similar_sets(similarity.sets_of(rows), is_left, similarity.percent)
-        roots = rows["set"].take(lowest_linked(len(rows), links))
-        return rows.select(["anchor", "set", "n_shingles"]).append_column("root", roots)
-
     profiles, sets, neighbours, texts = _gather(docs, similarity)
     n_tiles = tile_size.tiles_for(F.lit(True)).alias("n_tiles")
     sizes = _lookup(_counted(neighbours, "anchor", n_tiles), "anchor")
     tiles = _tiles_with_pivots(sizes.attach(neighbours), texts)
-    roots = materialize(tiles.applyInArrow(span, _ROOTS), "roots")
+    roots = materialize(_span(tiles, similarity.sets_of, similarity.percent), "roots")
 
     if not (divided := sizes.table.where("n_tiles > 1").select("anchor")).isEmpty():
         judged = _mark_settled(Lookup(divided, ["anchor"], BUSIEST_KEYS).attach(roots))
-        pairs = _tile_pairs(judged.withColumn("is_pivot", F.col("is_settled")), texts, tile_size)
-        roots = roots.unionByName(pairs.applyInArrow(span, _ROOTS))
+        roots = _across_tiles(roots, judged, texts, similarity, tile_size)
 
-    lowest = connected_components(roots.selectExpr("set AS a", "root AS b"))
-    rooted = sets.join(lowest, F.col("set") == F.col("node"), "left")
-    members = _members(profiles, rooted.withColumn("set", F.coalesce("root", "set")))
+    members = _members(profiles, _rooted(sets, roots).withColumn("set", F.col("root")))
     return members.withColumnRenamed("set_id", "component_id")
 
 
@@ -153,6 +152,52 @@ def _gather(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
     return profiles, sets, neighbours, hopeful.select("row_key", "text")
 
 
+def _span(tiles: GroupedData, sets_of: Callable[[pa.Table], Hashes], percent: int) -> DataFrame:
+    """Join the sets of each group, and give each the ``root`` that it reaches: a pivot, if any."""
+
+    def span(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("is_pivot", "descending"), ("set", "ascending")])
+        links = similar_sets(sets_of(rows), rows["is_left"].to_numpy(), percent)
+        roots = rows["set"].take(lowest_linked(len(rows), links))
+        return rows.select(["anchor", "set", "n_shingles"]).append_column("root", roots)
+
+    return tiles.applyInArrow(span, _ROOTS)
+
+
+def _across_tiles(
+    roots: DataFrame,
+    judged: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    tile_size: TileSize,
+) -> DataFrame:
+    """Add the roots that unsettled sets reach in other tiles.
+
+    If they fill one tile, its texts visit the others. If more, the neighbourhood is a family.
+    """
+    percent, is_family = similarity.percent, tile_size.tiles_for(~F.col("is_settled")) > 1
+    kinds = _lookup(_counted(judged, "anchor", is_family.alias("is_family")), "anchor")
+    visits = _tile_pairs(kinds.attach(judged).where("NOT is_family"), texts, tile_size)
+    roots = roots.union(_span(visits, similarity.sets_of, percent))
+    if kinds.table.where("is_family").isEmpty():
+        return roots
+
+    roots = materialize(roots.where("set != root"), "roots")
+    related = kinds.attach(judged).where("is_family").select("set", "n_shingles", "set.row_key")
+    related = materialize(_rooted(related.distinct(), roots), "related")
+    bundles = families.bundle_shingles(texts.join(related, "row_key", "semi"), similarity.width)
+    neighbours = _mark_settled(families.divide(related, bundles, percent, tile_size.share()))
+    pairs = _tile_pairs(neighbours, families.condensed(bundles), tile_size)
+    return roots.union(_span(pairs, families.sets_of, percent))
+
+
+def _rooted(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the lowest ``root`` that any chain of known roots leads to from each ``set``."""
+    lowest = connected_components(roots.selectExpr("set AS a", "root AS b"))
+    rooted = sets.join(lowest.withColumnRenamed("node", "set"), "set", "left")
+    return rooted.withColumn("root", F.coalesce("root", "set"))
+
+
 def _members(profiles: DataFrame, sets: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``set_id``: its digest's, or else its own id."""
     named = _lookup(sets.selectExpr("digest", "n_rows", "set.doc_id AS set_id"), "digest")
@@ -224,6 +269,7 @@ def _tile_pairs(neighbours: DataFrame, texts: DataFrame, tile_size: TileSize) ->
     counted = _lookup(counts.where("n_open > 0"), "anchor").attach(neighbours)
     return (
         _with_texts(counted, texts)
+        .withColumn("is_pivot", is_settled)
         .selectExpr("*", f"{tile} AS tile", f"explode({partners}) AS partner")
         .selectExpr("*", "tile <= partner AS is_left", "sort_array(array(tile, partner)) AS pair")
         .groupBy("anchor", "pair")
