@@ -186,6 +186,32 @@ def verify(manifest: Manifest, docs: DataFrame) -> DataFrame:
     )
 
 
+def compare(before: Manifest, after: Manifest) -> DataFrame:
+    """Each ``doc_id`` whose rows differ between two corpora, told from their manifests alone.
+
+    ``change`` is ``added``, ``removed`` or, if it both lost and gained rows, ``altered``.
+    ``n_removed`` and ``n_added`` count those rows, repeats included, and null ids count together.
+    Unlike :func:`verify`, this also finds rows that are gone. The leaves of a source whose subroot
+    is unchanged are not shuffled.
+    """
+    if tuple(before.fields) != tuple(after.fields):
+        raise ValueError("Manifests of different fields cannot be compared")
+    sides = {-1: before, 1: after}
+    interior = union_all(own.interior.withColumn("side", F.lit(n)) for n, own in sides.items())
+    leaves = union_all(own.leaves.withColumn("side", F.lit(n)) for n, own in sides.items())
+
+    def unmatched(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("side").alias("surplus")).where("surplus != 0")
+
+    subroots = interior.where(f"tree = {TOP_TREE} AND level = 0")
+    changed = subroots.join(unmatched(subroots, "digest"), "digest")
+    suspects = Lookup(changed.selectExpr("side", "position tree"), ["side", "tree"]).attach(leaves)
+    change = "CASE 0 WHEN n_removed THEN 'added' WHEN n_added THEN 'removed' ELSE 'altered' END"
+    counts = "sum(greatest(-surplus, 0)) AS n_removed", "sum(greatest(surplus, 0)) AS n_added"
+    by_id = unmatched(suspects, "doc_id", "leaf").groupBy("doc_id").agg(*map(F.expr, counts))
+    return by_id.selectExpr("doc_id", f"{change} AS change", "n_removed", "n_added")
+
+
 def _as_nodes(leaves: DataFrame) -> DataFrame:
     return leaves.selectExpr("tree", "0L AS level", "position", "width", "leaf AS digest")
 

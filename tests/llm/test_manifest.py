@@ -119,6 +119,25 @@ def test_a_change_to_any_field_is_caught_and_nothing_else(spark, built):
     assert all((row.folded_root is None) == (row.doc_id == 9999) for row in caught)
 
 
+def test_two_manifests_tell_which_rows_came_went_or_changed(spark, built):
+    rows = odd_rows()
+    lost, edited, moved = rows[0], rows[1], next(row for row in rows if row[1] == "")
+    gone = [lost, edited, moved, (5000, "twins", "en", 1, "a")]
+    new = [(*edited[:4], "other"), (moved[0], "A", *moved[2:]), rows[-1], rows[-1]]
+    kept = (Counter(rows) - Counter(gone)).elements()
+    later = build_manifest(frame(spark, [*kept, *new], SCHEMA))
+    assert set(manifest.compare(built, later).collect()) == {
+        (lost[0], "removed", 1, 0),
+        (edited[0], "altered", 1, 1),
+        (moved[0], "altered", 1, 1),
+        (5000, "removed", 1, 0),
+        (None, "added", 0, 2),
+    }
+    assert manifest.compare(built, built).isEmpty()
+    emptied = manifest.compare(built, build_manifest(frame(spark, [], SCHEMA))).collect()
+    assert sum(row.n_removed for row in emptied) == len(rows)
+
+
 def test_a_lone_row_is_the_root_and_no_rows_have_none(spark):
     row = (1, None, "en", 2, "é!")
     docs = frame(spark, [row], SCHEMA)
