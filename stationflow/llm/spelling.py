@@ -7,6 +7,7 @@ crowded partition is divided again in the same way, so every pair belongs to exa
 neither a task nor the driver ever holds the vocabulary.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import islice
 
@@ -24,6 +25,8 @@ LATIN_RUN = r"[A-Za-zÀ-ÿ]+"
 MIN_PARTITION_WORDS, MAX_PARTITION_WORDS = 1000, 50_000
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_TO_LOWER = str.maketrans(_CAPITALS, _CAPITALS.lower())
+_TO_UPPER = str.maketrans(_CAPITALS.lower(), _CAPITALS)
 _PARTITION = ["prefix", "ending_length", "ending"]
 _PAIRS = "word string, n long, other string, other_n long"
 _PAIRS_PER_BATCH = 10_000
@@ -81,6 +84,29 @@ def group_variants(
     )
 
 
+def respell(docs: DataFrame, variants: DataFrame, pattern: str = LATIN_RUN) -> DataFrame:
+    """The rows, with each word of ``text`` replaced by its ``root`` from :func:`group_variants`.
+
+    Filter ``variants`` first to replace fewer. A word in capitals, or with a first one, keeps them,
+    and all between the words stays as it is. So do null and empty texts, other columns and repeated
+    rows. A text of any length is rewritten whole, and travels with its own variants only.
+    """
+
+    @F.arrow_udf("string")
+    def rewrite(texts: pa.Array, roots: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), roots.to_pylist(), strict=True)
+        return pa.array([_respelt(text, dict(own or ()), pattern) for text, own in rows], "string")
+
+    row_key = F.monotonically_increasing_id().alias("doc_id")
+    rows = materialize(docs.select(row_key, F.struct("*").alias("row")), "unspelt")
+    words = word_occurrences(rows.select("doc_id", "row.text"), pattern)
+    roots = Lookup(variants.where("root != word").select("word", "root"), ["word"]).attach(words)
+    own = F.expr("map_from_entries(collect_set(struct(word, root))) AS roots")
+    joined = rows.join(roots.groupBy("doc_id").agg(own), "doc_id", "left")
+    row = F.col("row").withField("text", rewrite("row.text", "roots"))
+    return joined.select(row.alias("row")).select("row.*")
+
+
 def near_pairs(vocabulary: DataFrame, partition_words: int | None = None) -> DataFrame:
     """``word``, ``n``, ``other`` and ``other_n``, once for each two words that are near.
 
@@ -149,6 +175,17 @@ def _accepted_pairs(
         yield pa.RecordBatch.from_pylist(batch)
 
 
+def _respelt(text: str | None, roots: dict[str, str], pattern: str) -> str | None:
+    def replacement(found: re.Match) -> str:
+        word = found[0]
+        if (root := roots.get(word.translate(_TO_LOWER))) is None:
+            return word
+        n_capitals = len(root) if word.isupper() else int(word[0].isupper())
+        return root[:n_capitals].translate(_TO_UPPER) + root[n_capitals:]
+
+    return re.sub(pattern, replacement, text) if roots else text
+
+
 def _roots(words: DataFrame) -> DataFrame:
     """``word`` and ``root`` of those with a form. Each step doubles the length that is followed."""
     links = WorkingTable(words.where("form IS NOT NULL").selectExpr("word", "form root"), "roots")

@@ -98,6 +98,19 @@ def test_words_come_from_whole_texts_of_any_kind(spark):
     assert set(spelling.group_variants(words).collect()) == plain_groups(counts)
 
 
+def test_texts_are_respelt_in_their_own_capitals_and_otherwise_left_alone(spark):
+    roots = [("colr", "colour"), ("color", "colour"), ("colour", "colour")]
+    variants, filler = frame(spark, roots, "word string, root string"), "filler " * 100_000
+    respelt = {text: text for text in ODD_TEXTS} | {filler + "colr": filler + "colour"}
+    respelt["Color, COLR9colr\n cOLOUR colors"] = "Colour, COLOUR9colour\n cOLOUR colors"
+    docs = with_clashes(documents(spark, [*respelt] * 2, [None] * 2 * len(respelt)), "row", "roots")
+    result = spelling.respell(docs, variants)
+    assert result.columns == docs.columns
+    expected = [(None, text, "mine", "mine", "mine") for text in respelt.values()]
+    assert Counter(result.collect()) == Counter(expected * 2)
+    assert spelling.respell(docs.limit(0), variants).collect() == []
+
+
 def test_an_empty_table_has_no_words(spark):
     words = spelling.count_words(spelling.word_occurrences(documents(spark, [])))
     assert spelling.group_variants(words).collect() == []
