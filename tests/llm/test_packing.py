@@ -34,6 +34,18 @@ def test_best_fit_takes_the_tightest_bin_and_not_the_first():
     assert (bins.tolist(), offsets.tolist()) == ([1, 1, 0, 1], [9, 0, 0, 6])
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_best_fit_places_every_item_where_trying_all_bins_does(seed):
+    sizes, fills = random.Random(seed).choices(range(1, 51), k=300), []
+    bins, offsets = best_fit(np.array(sizes), 50)
+    for item in sorted(range(len(sizes)), key=lambda item: -sizes[item]):
+        if not any(fill + sizes[item] <= 50 for fill in fills):
+            fills.append(0)
+        fullest = max(fill for fill in fills if fill + sizes[item] <= 50)
+        assert (bins[item], offsets[item]) == (fills.index(fullest), fullest)
+        fills[bins[item]] += sizes[item]
+
+
 def test_sequences_give_back_every_document(spark):
     texts = [*ODD_TEXTS, " a" * 15, " a" * 16, " a" * 31, prose(random.Random(1), 5000)]
     pieces = cut_pieces(with_clashes(documents(spark, texts), "piece", "ids"), vocabulary(), 2, 16)

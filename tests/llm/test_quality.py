@@ -53,6 +53,25 @@ def test_statistics_do_not_depend_on_the_batch():
     assert (statistics_matrix(texts) == np.concatenate(alone)).all()
 
 
+def test_every_split_is_as_good_as_the_best_of_all_features_and_values():
+    dice = np.random.default_rng(3)
+    x = dice.integers(0, 8, (2000, 4)).astype(float)
+    y = x[:, 0] * x[:, 1] + dice.normal(0, 8, len(x)) > 3 * x[:, 2]
+    trees = fit_trees(x, y, TreeSettings(trees=1, depth=3, feature_share=1))
+    chance = 1 / (1 + np.exp(-trees.prior))
+
+    def fit(rows, goes_right):
+        sides = (y[rows & side] for side in (goes_right, ~goes_right))
+        return sum((s - chance).sum() ** 2 / (len(s) * chance * (1 - chance) + 1) for s in sides)
+
+    reached = [np.ones(len(x), bool)]
+    for rows, feature, threshold in zip(reached, trees.features[0], trees.thresholds[0]):
+        goes_right = x[:, feature] > threshold
+        best = max(fit(rows, column > value) for column in x.T for value in range(8))
+        assert fit(rows, goes_right) == pytest.approx(best)
+        reached += [rows & ~goes_right, rows & goes_right]
+
+
 def test_flat_traversal_equals_walking_each_tree_and_learns_an_interaction():
     x = np.random.default_rng(0).uniform(-1, 1, (3000, 3))
     y = ((x[:, 0] > 0.2) ^ (x[:, 1] > 0)).astype(int)
