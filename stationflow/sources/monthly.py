@@ -48,6 +48,14 @@ class MonthlyTable:
         """What the last update recorded about how far its input had been read."""
         return self._note(self.revision)["progress"]
 
+    @property
+    def summary(self) -> DataFrame | None:
+        """The table about its input that the last update published with its rows, if any."""
+        revision = self.revision
+        if not self._note(revision).get("has_summary"):
+            return None
+        return self._spark.read.parquet(self._summary_folder(revision))
+
     @property
     def settings(self) -> str | None:
         """What the table recorded, when it was first written, about how its rows are made."""
@@ -95,7 +103,11 @@ class MonthlyTable:
         return self.read(filter(is_needed, self._note(self.revision)["parts"]))
 
     def replace(
-        self, rows: DataFrame, parts: Iterable[str] = (), progress: Progress = None
+        self,
+        rows: DataFrame,
+        parts: Iterable[str] = (),
+        progress: Progress = None,
+        summary: DataFrame | None = None,
     ) -> None:
         """Make ``rows`` the whole content of their own parts and of ``parts``."""
         revision, emptied = self.revision + 1, set(parts)
@@ -103,6 +115,8 @@ class MonthlyTable:
         by_part = rows.withColumn("part", self.part()).hint("rebalance", "part")
         writer = by_part.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("part").parquet(folder)
+        if summary is not None:
+            summary.write.mode("overwrite").parquet(self._summary_folder(revision))
 
         earlier = self._note(revision - 1)
         holders = {part: n for part, n in earlier["parts"].items() if part not in emptied}
@@ -110,7 +124,7 @@ class MonthlyTable:
             if name.startswith("part="):
                 holders[name.removeprefix("part=")] = revision
         note = {"parts": holders, "progress": progress, "schema": rows.schema.jsonValue()}
-        self._notes.append(earlier | note, revision)
+        self._notes.append(earlier | note | {"has_summary": summary is not None}, revision)
 
     def merge(
         self,
@@ -138,5 +152,8 @@ class MonthlyTable:
     def _folder(self, revision: int, part: str) -> str:
         return storage.join(self._path, f"revision={revision}", f"part={part}")
 
+    def _summary_folder(self, revision: int) -> str:
+        return storage.join(self._path, "_summaries", str(revision))
+
     def _note(self, revision: int) -> dict:
         return self._notes.read(revision) or self._first_note

@@ -96,7 +96,7 @@ def test_refreshes_equal_a_full_build_and_spare_earlier_months(spark, tmp_path,
     assert march_files and all("revision=1/" in file for file in march_files)
 
 
-def test_whole_records_take_neither_the_time_bound_nor_old_months_from_the_others(
+def test_a_station_without_rain_is_read_whole_only_once_it_reports_some(
     spark, tmp_path, workspace, monkeypatch
 ):
     tables = sunny_network(["A", "B", "DRY"], datetime(2022, 2, 26), 36 * 24)
@@ -118,7 +118,15 @@ def test_whole_records_take_neither_the_time_bound_nor_old_months_from_the_other
     months = {folder.partition("part=")[2][:10] for folder in table.superseded_folders()}
     assert months == {"2022-04-01"}
     assert "GreaterThanOrEqual(ts,2022-04-01T00:00)" in plans[-1]
-    assert "In(station, [DRY,NEW])" in plans[-1]
+    assert len(re.findall(r"FileScan.*ReadSchema.*,ts:", plans[-1])) == 1 and "DRY" not in plans[-1]
+
+    rain = reading("DRY", datetime(2022, 4, 3), precip=1.0, loaded_at=LATE + timedelta(days=1))
+    tables["ground_readings"].append(rain)
+    data_dir = write_tables(tmp_path / "later", **tables)
+    updates.refresh_training_dataset(spark, data_dir, workspace.root)
+    assert_same_rows(table.read(), run_sql(preparation_sql.TRAINING_DATASET_PER_STATION, data_dir))
+    assert "GreaterThanOrEqual(ts,2022-02-26T00:00)" in plans[-1]
+    assert table.summary.where("NOT has_precip").isEmpty()
 
 
 def test_thousands_of_stragglers_still_leave_both_scans_pruned(spark, workspace):
