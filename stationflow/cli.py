@@ -19,6 +19,7 @@ from stationflow.plans import (
     coverage,
     deliveries,
     end_to_end,
+    explanations,
     forecasts,
     geography,
     ingest,
@@ -44,6 +45,7 @@ _JOB_MODULES = (
     preparation,
     worldwide,
     training,
+    explanations,
     lifecycle,
     studies,
     forecasts,

@@ -53,6 +53,24 @@ def add_trees(nodes: NodeArrays, totals: pa.Array, features: Sequence[pa.Array])
     return pa.array(sums, mask=np.isnan(sums) | np.isnan(rows).any(axis=1))
 
 
+def add_contributions(
+    nodes: NodeArrays, totals: pa.Array, features: Sequence[pa.Array]
+) -> pa.Array:
+    """Each row's totals by feature, plus how far every split on that feature moved its value.
+
+    An unknown input gives null.
+    """
+    rows = _matrix(features)
+    is_known = totals.is_valid().to_numpy(zero_copy_only=False) & ~np.isnan(rows).any(axis=1)
+    rows = rows[is_known]
+    sums = totals.filter(is_known).flatten().to_numpy().reshape(rows.shape).copy()
+    for start in range(0, len(rows), _ROWS_PER_STEP):
+        step = slice(start, start + _ROWS_PER_STEP)
+        sums[step] += _contributions(nodes, rows[step])
+    offsets = pa.array(np.append(0, is_known.cumsum()) * len(features), pa.int32())
+    return pa.ListArray.from_arrays(offsets, sums.ravel(), mask=pa.array(~is_known))
+
+
 def squares_left(nodes: NodeArrays, residuals: pa.Array, features: Sequence[pa.Array]) -> list:
     """The sum of the squared residuals after each further tree has been taken off them."""
     left_over, sums = residuals.to_numpy(), []
@@ -74,3 +92,16 @@ def _leaf_values(nodes: NodeArrays, rows: np.ndarray) -> Iterator[np.ndarray]:
             goes_right = cells.take(row_starts + nodes.feature.take(at)) > nodes.threshold.take(at)
             at = nodes.left.take(at) + goes_right
         yield nodes.value.take(at)
+
+
+def _contributions(nodes: NodeArrays, rows: np.ndarray) -> np.ndarray:
+    cells, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
+    sums = np.zeros(rows.size)
+    for root in range(nodes.n_trees):
+        at, value = np.full(len(rows), root), nodes.value[root]
+        for _ in range(nodes.depth):
+            asked = row_starts + nodes.feature.take(at)
+            at = nodes.left.take(at) + (cells.take(asked) > nodes.threshold.take(at))
+            value, above = nodes.value.take(at), value
+            sums[asked] += value - above
+    return sums.reshape(rows.shape)

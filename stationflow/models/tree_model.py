@@ -6,7 +6,7 @@ broadcast as a few flat arrays and score an Arrow batch at a time, with exactly
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -52,6 +52,13 @@ class Ensemble:
         """How many trees there are: for a boosted model, its rounds."""
         return self.nodes["tree"][-1].as_py() + 1 if len(self.nodes) else 0
 
+    @property
+    def baseline(self) -> float:
+        """The estimate before any split has been passed: about the mean that it learnt from."""
+        roots = self.nodes.filter(pc.equal(self.nodes["node"], 0))["value"]
+        total = self.start + math.fsum(roots.to_pylist())
+        return total / self.n_trees if self.is_averaged else total
+
     def first(self, count: int) -> "Ensemble":
         """The ensemble as it was after ``count`` trees."""
         return replace(self, nodes=self.nodes.filter(pc.less(self.nodes["tree"], count)))
@@ -87,18 +94,30 @@ class TreeModel:
         A model that is too large to broadcast is applied a part of its trees at a time. A table's
         running totals are stored in between, so that no task holds more than one part.
         """
-        spark = rows.sparkSession
         outputs = {f"{target}_predicted": own for target, own in self.ensembles.items()}
-        n_parts = math.ceil(sum(len(own.nodes) for own in outputs.values()) / MAX_BROADCAST_NODES)
         rows = rows.withColumns({name: F.lit(own.start) for name, own in outputs.items()})
-        for part in range(n_parts):
-            if part and not rows.isStreaming:
-                rows = materialize(rows, "partly-scored")
-            sent = {name: own.broadcast(spark, part, n_parts) for name, own in outputs.items()}
-            rows = rows.withColumns({name: self._plus_trees(name, sent[name]) for name in outputs})
+        rows = self._accumulate(rows, outputs, traversal.add_trees, "double")
         means = {n: F.col(n) / own.n_trees for n, own in outputs.items() if own.is_averaged}
         return rows.withColumns(means) if means else rows
 
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add ``<target>_contributions``: how far each of the ``features`` moved the estimate.
+
+        A split's feature is credited with the step from the node's mean to that of the child that
+        the row enters. The contributions and the ensemble's ``baseline`` thus sum to the estimate,
+        and are null where that is. This scales as :meth:`transform` does.
+        """
+        outputs = {f"{target}_contributions": own for target, own in self.ensembles.items()}
+        nothing = F.array_repeat(F.lit(0.0), len(self.features))
+        rows = rows.withColumns(dict.fromkeys(outputs, nothing))
+        rows = self._accumulate(rows, outputs, traversal.add_contributions, "array<double>")
+        means = {
+            name: F.expr(f"transform(`{name}`, total -> total / {own.n_trees})")
+            for name, own in outputs.items()
+            if own.is_averaged
+        }
+        return rows.withColumns(means) if means else rows
+
     def importances(self) -> list[tuple[str, str, float]]:
         """Target, feature and that feature's share of the squared error that all splits removed."""
         shares = []
@@ -118,13 +137,27 @@ class TreeModel:
         ]
         return spark.createDataFrame(pa.concat_tables(tables).combine_chunks())
 
-    def _plus_trees(self, total: str, trees: Broadcast) -> Column:
-        @F.arrow_udf("double")
-        def add_trees(totals: pa.Array, *features: pa.Array) -> pa.Array:
-            return traversal.add_trees(traversal.NodeArrays(*trees.value), totals, features)
-
+    def _accumulate(
+        self, rows: DataFrame, totals: Mapping[str, Ensemble], add: Callable, kind: str
+    ) -> DataFrame:
+        """``add`` each ensemble's trees to its column of ``totals``, in parts of a bounded size."""
+        spark = rows.sparkSession
         known = "double(`{}`)" if self.unknown is None else f"coalesce(`{{}}`, {self.unknown}D)"
-        return add_trees(total, *(F.expr(known.format(name)) for name in self.features))
+
+        def plus(total: str, trees: Broadcast) -> Column:
+            @F.arrow_udf(kind)
+            def add_trees(so_far: pa.Array, *features: pa.Array) -> pa.Array:
+                return add(traversal.NodeArrays(*trees.value), so_far, features)
+
+            return add_trees(total, *(F.expr(known.format(name)) for name in self.features))
+
+        n_parts = math.ceil(sum(len(own.nodes) for own in totals.values()) / MAX_BROADCAST_NODES)
+        for part in range(n_parts):
+            if part and not rows.isStreaming:
+                rows = materialize(rows, "partly-scored")
+            sent = {name: own.broadcast(spark, part, n_parts) for name, own in totals.items()}
+            rows = rows.withColumns({name: plus(name, sent[name]) for name in totals})
+        return rows
 
 
 def mllib_nodes(spark: SparkSession, saved_model: str) -> DataFrame:
