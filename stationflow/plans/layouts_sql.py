@@ -20,6 +20,8 @@ _LOADS = """
 
 APPEND_BUCKETED_READINGS = each(_LOADS, ["ground_readings", "satellite_readings"], " UNION ALL ")
 
+COMPACT_BUCKETED_READINGS = STORE_BUCKETED_READINGS
+
 JOIN_BUCKETED_SOURCES = JOIN_SOURCES
 
 STORE_BUCKETED_SPLITS = f"""

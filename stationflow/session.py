@@ -29,3 +29,11 @@ def get_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session with the same settings and tables, which can be changed without harm."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

@@ -9,6 +9,7 @@ from threading import Thread
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation
 
+from stationflow.session import sibling_session
 from stationflow.sources.storage import WorkingTable
 from stationflow.sources.tables import small_table
 
@@ -52,9 +53,7 @@ def _in_own_session(df: DataFrame) -> DataFrame:
     with a training summary hold their session, so the caller's could no longer be applied.
     """
     spark, view = df.sparkSession, f"observed_{uuid.uuid4().hex}"
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+    session = sibling_session(spark)
     df.createGlobalTempView(view)
     try:
         return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
