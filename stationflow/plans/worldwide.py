@@ -1,19 +1,31 @@
-"""Jobs that prepare a network whose stations differ in latitude, sampling grid and clock."""
+"""Jobs for a network whose stations differ in latitude, sampling grid and clock."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.models import ensembles
+from stationflow.models.evaluation import evaluate
 from stationflow.operators import clock_changes, worldwide
 from stationflow.operators.anomalies import SunRule
 from stationflow.operators.features import HISTORY, History, add_features
-from stationflow.operators.splits import SPLIT_DATES, SPLITS, SplitDates, label_splits, rows_of
+from stationflow.operators.splits import (
+    SPLIT_DATES,
+    SPLITS,
+    SplitDates,
+    feature_columns,
+    label_splits,
+    rows_of,
+)
+from stationflow.plans.lifecycle import MEDIUM_FOREST
+from stationflow.schemas import KEY
 from stationflow.sources import inputs
-from stationflow.sources.storage import scratch_scope
+from stationflow.sources.storage import MissingInputError, scratch_scope
 from stationflow.sources.tables import Workspace
 
 WORLDWIDE_FEATURES = "features_worldwide"
+MODEL = "worldwide_forest"
 
 
 def fuse_sources_worldwide(
@@ -56,3 +68,30 @@ def training_dataset_worldwide(
         fused = fuse_sources_worldwide(spark, data_dir, sun, tolerance_minutes, set_clocks)
         labelled = label_splits(add_features(fused, history), split)
         return rows_of(workspace.write(WORLDWIDE_FEATURES, labelled, ["split"]), *SPLITS)
+
+
+def train_worldwide_forest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: ensembles.Forest = MEDIUM_FOREST,
+) -> DataFrame:
+    """Train and save a forest on the worldwide training set, and estimate its held-out rows.
+
+    It learns from the train split that ``training_dataset_worldwide`` left in ``output_dir``, and
+    builds that only without the folder. The reloaded model's estimates for the validation and test
+    rows are stored and returned, and their errors are reported.
+    """
+    workspace = Workspace.at(spark, output_dir)
+    if not output_dir:
+        training_dataset_worldwide(spark, data_dir, workspace.root)
+    if not workspace.has(WORLDWIDE_FEATURES):
+        raise MissingInputError(f"{workspace.root} has no finished table '{WORLDWIDE_FEATURES}'")
+    dataset = workspace.read(WORLDWIDE_FEATURES)
+    train, held_out = rows_of(dataset, "train"), rows_of(dataset, "validation", "test")
+    fitted = ensembles.fit_forest(train, forest, features=feature_columns(dataset))
+    ensembles.save_model(workspace, MODEL, fitted, settings=str(forest))
+    scored = ensembles.predict(ensembles.load_model(workspace, MODEL), held_out)
+    stored = workspace.write(f"predictions/{MODEL}", ensembles.estimates(scored, [*KEY, "split"]))
+    workspace.report_figures(f"errors/{MODEL}", evaluate(stored, train, by=["split"]))
+    return stored

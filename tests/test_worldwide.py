@@ -6,8 +6,14 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from stationflow.models.ensembles import LIGHT_FOREST
 from stationflow.plans import worldwide_sql
-from stationflow.plans.worldwide import fuse_sources_worldwide
+from stationflow.plans.worldwide import (
+    fuse_sources_worldwide,
+    train_worldwide_forest,
+    training_dataset_worldwide,
+)
+from stationflow.sources.storage import MissingInputError
 from tests.builders import at, reading, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
@@ -72,3 +78,15 @@ def test_a_clock_that_jumps_in_a_pause_is_set_back_before_fusing(spark, tmp_path
     )
     expected = run_sql(worldwide_sql.FUSE_SOURCES_WORLDWIDE, right)
     assert_same_rows(fuse_sources_worldwide(spark, wrong, set_clocks=True), expected)
+
+
+def test_the_forest_estimates_all_held_out_rows_and_beats_the_mean(spark, sample_dir, workspace):
+    with pytest.raises(MissingInputError, match="features_worldwide"):
+        train_worldwide_forest(spark, sample_dir, workspace.root)
+    dataset = training_dataset_worldwide(spark, sample_dir, workspace.root)
+    held_out = dataset.where("split != 'train'")
+    scored = train_worldwide_forest(spark, sample_dir, workspace.root, LIGHT_FOREST)
+    actuals = held_out.unpivot(["station", "ts", "split"], ["ghi", "dni"], "target", "actual")
+    assert_same_rows(scored.where("predicted IS NOT NULL").drop("predicted"), actuals.toArrow())
+    errors = workspace.read("reports/errors/worldwide_forest").collect()
+    assert len(errors) == 4 and all(row.rmse < row.baseline_rmse / 2 for row in errors)
