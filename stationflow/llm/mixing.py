@@ -8,7 +8,7 @@ Texts are read once, to be measured, and planning shuffles only a few numbers pe
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -128,19 +128,57 @@ def mixed_texts(docs: DataFrame, plan: DataFrame) -> DataFrame:
     A document has a row for every time that it is taken. The one that is cut short ends after its
     last taken word. Sorting by ``shuffle_key`` interleaves the sources and the epochs at random.
     """
-    texts = docs.select(join_key("doc_id").alias("id"), _digest(), "text")
-    taken = plan.where("taken > 0").withColumn("id", join_key("doc_id"))
-    n_words = F.expr("least(taken - epoch * size, size)")
     words = F.regexp_extract_all("text", F.lit(rf"\G{_SPACE}*+{_WORD}"), 0)
-    shortened = F.array_join(F.slice(words, 1, n_words.cast("int")), "")
+    return _epochs(docs, plan, "text", lambda n_words: F.array_join(F.slice(words, 1, n_words), ""))
+
+
+def mixed_ids(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """What :func:`mixed_texts` gives, with each document's array of token ``ids`` for its text.
+
+    The plan must come from ``measure(docs, size("ids"))``. Every source then gives exactly its
+    budget of tokens. Null and empty arrays give no row.
+    """
+    return _epochs(docs, plan, "ids", lambda n_tokens: F.slice("ids", 1, n_tokens))
+
+
+def mix_report(plan: DataFrame) -> DataFrame:
+    """What a plan takes of each ``source``, to be read before any text is moved.
+
+    ``share`` is its part of the mix and ``epochs`` how often it is passed over, each null if there
+    is nothing to divide by. Of its ``n_docs``, ``n_unused`` give nothing, empty ones included,
+    ``n_repeated`` give more than their size, and ``n_cut`` end early.
+    """
+    counts = (
+        "count(*) AS n_docs",
+        "max(source_size) AS source_size",
+        "max(target) AS target",
+        "sum(taken) AS taken",
+        "count_if(taken = 0) AS n_unused",
+        "count_if(taken > size) AS n_repeated",
+        "count_if(try_mod(taken, size) > 0) AS n_cut",
+    )
+    sources = materialize(plan.groupBy("source").agg(*map(F.expr, counts)), "mixed")
+    (total,) = sources.agg(F.zeroifnull(F.sum("taken"))).first()
+    wholes = {"share": F.lit(total), "epochs": F.col("source_size")}
+    return sources.withColumns({name: F.try_divide("taken", of) for name, of in wholes.items()})
+
+
+def _epochs(
+    docs: DataFrame, plan: DataFrame, content: str, first: Callable[[Column], Column]
+) -> DataFrame:
+    """A row for each time that a document's ``content`` is taken, whole or its ``first`` units."""
+    contents = docs.select(join_key("doc_id").alias("id"), _digest(), content)
+    taken = plan.where("taken > 0").withColumn("id", join_key("doc_id"))
+    length = F.expr("least(taken - epoch * size, size)")
+    shortened = F.when(length < F.col("size"), first(length.cast("int")))
     return (
-        taken.join(texts.dropDuplicates(["id", "digest"]), ["id", "digest"])
+        taken.join(contents.dropDuplicates(["id", "digest"]), ["id", "digest"])
         .withColumn("epoch", F.expr("explode(sequence(0, int((taken - 1) div size)))"))
         .select(
             "doc_id",
             "source",
             "epoch",
-            F.when(n_words < F.col("size"), shortened).otherwise(F.col("text")).alias("text"),
+            shortened.otherwise(F.col(content)).alias(content),
             F.xxhash64("epoch", "digest").alias("shuffle_key"),
         )
     )
