@@ -40,10 +40,10 @@ _PROVEN_IN_ARROW = pa.schema(
 class Manifest:
     """The tables of a corpus's tree.
 
-    ``leaves`` has each row's ``doc_id``, its digest ``leaf``, its ``leaf_no`` in the corpus, and
-    its ``position`` among the ``width`` leaves of its source's ``tree``. ``interior`` has the
-    ``digest`` of every other node, by ``tree``, ``level`` and ``position``. A corpus without rows
-    has no ``root``.
+    ``leaves`` has each row's ``doc_id`` and ``source_key``, its digest ``leaf``, its ``leaf_no`` in
+    the corpus, and its ``position`` among the ``width`` leaves of its source's ``tree``.
+    ``interior`` has the ``digest`` of every other node, by ``tree``, ``level`` and ``position``. A
+    corpus without rows has no ``root``.
     """
 
     leaves: DataFrame
@@ -82,21 +82,24 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, fan_out: int
     """
     if fan_out < 2:
         raise ValueError("A node must have room for at least two children")
-    source = join_key("source").alias("source")
-    hashed = materialize(docs.select("doc_id", source, leaf_digest(fields).alias("leaf")), "hashes")
-    in_order = number_rows(hashed, ["source", "doc_id", "leaf"], "leaf_no")
-    extents = in_order.groupBy("source").agg(F.expr("min(leaf_no) start"), F.expr("count(*) width"))
-    sources = Lookup(number_rows(extents, ["start"], "tree"), ["source"])
-    leaves = sources.attach(in_order).withColumn("position", F.expr("leaf_no - start"))
-    n_sources, widest = sources.table.agg(F.count("*"), F.zeroifnull(F.max("width"))).first()
+    return _grow(_hash_rows(docs, fields), fields, fan_out)
 
-    lowest, *upper = _levels(_as_nodes(leaves), widest, fan_out)
-    subroots = union_all([lowest, *upper]).where("width = 1")
-    in_top_tree = f"{TOP_TREE}L tree", "0L level", "tree position", f"{n_sources}L width", "digest"
-    top = _levels(materialize(subroots.selectExpr(*in_top_tree), "subroots"), n_sources, fan_out)
-    (root,) = top[-1].agg(F.max("digest")).first()
-    interior = union_all([*upper, *top]).select(*_NODE, "digest")
-    return Manifest(leaves.select("doc_id", *_PLACE), interior, root, n_sources, fan_out, fields)
+
+def update_manifest(
+    manifest: Manifest, changed: DataFrame, removed: DataFrame | None = None
+) -> Manifest:
+    """The manifest after some rows came, went or changed, without reading any other row's text.
+
+    The ``changed`` rows take the place of all leaves with their ``doc_id``, and the leaves of the
+    ``removed`` ids go. Null counts as one id, and an unknown id removes nothing. The result equals
+    what :func:`build_manifest` gives for the whole new corpus, and the old manifest stays valid.
+    """
+    new = materialize(_hash_rows(changed, manifest.fields), "changes")
+    key = join_key("doc_id").alias("id")
+    ids = union_all(rows.select(key) for rows in (new, removed) if rows is not None).distinct()
+    outdated = Lookup(ids.withColumn("is_outdated", F.lit(True)), ["id"])
+    kept = outdated.attach(manifest.leaves.select("*", key), "left").where("is_outdated IS NULL")
+    return _grow(kept.select(new.columns).union(new), manifest.fields, manifest.fan_out)
 
 
 def multiproofs(
@@ -212,6 +215,31 @@ def compare(before: Manifest, after: Manifest) -> DataFrame:
     return by_id.selectExpr("doc_id", f"{change} AS change", "n_removed", "n_added")
 
 
+def _hash_rows(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    source_key = join_key("source").alias("source_key")
+    return docs.select("doc_id", source_key, leaf_digest(fields).alias("leaf"))
+
+
+def _grow(hashes: DataFrame, fields: Sequence[str], fan_out: int) -> Manifest:
+    """The tree above the leaves' digests."""
+    order = ["source_key", "doc_id", "leaf"]
+    in_order = number_rows(materialize(hashes, "hashes"), order, "leaf_no")
+    extent = F.expr("min(leaf_no) start"), F.expr("count(*) width")
+    extents = in_order.groupBy("source_key").agg(*extent)
+    sources = Lookup(number_rows(extents, ["start"], "tree"), ["source_key"])
+    leaves = sources.attach(in_order).withColumn("position", F.expr("leaf_no - start"))
+    n_sources, widest = sources.table.agg(F.count("*"), F.zeroifnull(F.max("width"))).first()
+
+    lowest, *upper = _levels(_as_nodes(leaves), widest, fan_out)
+    subroots = union_all([lowest, *upper]).where("width = 1")
+    in_top_tree = f"{TOP_TREE}L tree", "0L level", "tree position", f"{n_sources}L width", "digest"
+    top = _levels(materialize(subroots.selectExpr(*in_top_tree), "subroots"), n_sources, fan_out)
+    (root,) = top[-1].agg(F.max("digest")).first()
+    interior = union_all([*upper, *top]).select(*_NODE, "digest")
+    placed = leaves.select("doc_id", "source_key", *_PLACE)
+    return Manifest(placed, interior, root, n_sources, fan_out, fields)
+
+
 def _as_nodes(leaves: DataFrame) -> DataFrame:
     return leaves.selectExpr("tree", "0L AS level", "position", "width", "leaf AS digest")
 

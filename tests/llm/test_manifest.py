@@ -138,6 +138,24 @@ def test_two_manifests_tell_which_rows_came_went_or_changed(spark, built):
     assert sum(row.n_removed for row in emptied) == len(rows)
 
 
+def test_an_updated_manifest_is_that_of_the_whole_new_corpus(spark, built, workspace):
+    rows = odd_rows()
+    whole_source = [row[0] for row in rows if row[1] == "full"]
+    removed = [*whole_source, rows[5][0], rows[5][0], rows[1][0], 777_777]
+    changed = [(rows[1][0], "A", None, None, ""), (None, None, "en", 1, None)]
+    changed += [(5000, "twins", "en", 1, "long " * 300_001), *[(-999, "hot", "en", 1, "a")] * 2]
+    built.save(workspace, "manifest")
+    updated = manifest.update_manifest(
+        Manifest.load(workspace, "manifest"),
+        with_clashes(frame(spark, changed, SCHEMA), "id", "leaf", "source_key"),
+        frame(spark, [(doc_id,) for doc_id in removed], "doc_id long"),
+    )
+    outdated = {*removed, *(row[0] for row in changed)}
+    expected = plain_proofs([row for row in rows if row[0] not in outdated] + changed)
+    assert proofs_in(inclusion_proofs(updated, updated.leaves)) == Counter(expected)
+    assert manifest.update_manifest(built, frame(spark, [], SCHEMA)).root == built.root
+
+
 def test_a_lone_row_is_the_root_and_no_rows_have_none(spark):
     row = (1, None, "en", 2, "é!")
     docs = frame(spark, [row], SCHEMA)
