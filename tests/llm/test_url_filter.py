@@ -3,6 +3,7 @@
 All URLs in this file are made up for the tests.
 """
 
+import math
 import random
 
 import pytest
@@ -70,6 +71,28 @@ def test_the_model_judges_unseen_urls_and_tells_host_from_path(spark, model):
     assert tuple(row.verdict for row in judged) == verdicts
 
 
+def test_hosts_that_no_label_names_are_judged_rightly(spark, model):
+    known = {url.split("/")[2] for url, _ in labelled(1)}
+    unseen = {url: verdict for url, verdict in labelled(3) if url.split("/")[2] not in known}
+    judged = judge_urls(pages(spark, unseen), [], model).select("url", "verdict")
+    assert len(unseen) > 100 and dict(judged.collect()) == unseen
+
+
+def test_chances_equal_a_plain_sum_over_the_hashed_n_grams(spark, model):
+    hashing, _, regression = model.stages
+    weights = regression.coefficients.toArray()
+    urls = [*(url for url, _ in labelled(4)[:4]), "x://a", "x:///p", "x://É.casino/🙂\naaaaaaa?q"]
+    for row in judge_urls(pages(spark, urls), [], model).collect():
+        slots = {
+            hashing.indexOf(letter + part[start : start + length])
+            for letter, part in (("h", f"^{row.host}$"), ("p", f"^{row.path}$"))
+            for length in (3, 4, 5)
+            for start in range(len(part) - length + 1)
+        }
+        margin = regression.intercept + weights[list(slots)].sum() / math.sqrt(len(slots))
+        assert row.block_chance == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
 def test_rules_overrule_the_model_and_odd_rows_pass_through(spark, model):
     spam = "https://casino.example/cheap-pills/"
     rows = pages(spark, [None, spam, "https://a.example/" + "ab/" * 100_000])
