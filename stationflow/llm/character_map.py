@@ -5,14 +5,18 @@ That drops the further marks of decomposed letters, and leaves Hangul jamo and v
 """
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 
 
 class CharacterMap:
-    """The rules as the file has them: a double-array trie over bytes, then the replacements."""
+    """The rules as the file has them: a double-array trie over bytes, then the replacements.
 
-    def __init__(self, compiled: bytes) -> None:
+    Where one of the ``protected`` texts begins, the first that fits is kept as it is.
+    """
+
+    def __init__(self, compiled: bytes, protected: Sequence[str] = ()) -> None:
         n_bytes = int.from_bytes(compiled[:4], "little")
         units = np.frombuffer(compiled, "<u4", n_bytes // 4, offset=4).astype(np.int64)
         # The bit fields of a unit, by the public darts-clone format.
@@ -24,12 +28,17 @@ class CharacterMap:
 
         # Most ASCII characters begin a rule only before a mark, and need not be looked up else.
         eager = re.escape(bytes(filter(self._may_match_in_ascii, range(128))))
-        self._possible_start = re.compile(rb"[%s\xC0-\xFF]|[\0-\x7F](?=[\xC0-\xFF])" % eager)
+        starts = rb"[%s\xC0-\xFF]|[\0-\x7F](?=[\xC0-\xFF])" % eager
+        kept = b"|".join(re.escape(text.encode()) for text in protected)
+        self._possible_start = re.compile(b"(?P<kept>%s)|%s" % (kept, starts) if kept else starts)
 
     def __call__(self, text: str) -> str:
         """The text with the rules applied from left to right."""
         data, parts, copied, at = text.encode(), [], 0, 0
         while found := self._possible_start.search(data, at):
+            if found.lastgroup == "kept":
+                at = found.end()
+                continue
             at, replacement = self._longest_rule(data, found.start())
             if replacement is not None:
                 parts += [data[copied : found.start()], replacement]

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from stationflow.llm.character_map import CharacterMap
 
@@ -66,10 +66,16 @@ class PieceModel(NamedTuple):
         model = cls(serialized, pieces, **settings)
         if model.algorithm not in (UNIGRAM, BPE) or model.marker_last or not model.use_marker:
             raise ValueError("Only unigram and BPE models that mark word starts are supported")
-        if any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces):
-            raise ValueError("Models with user-defined or unused pieces are not supported")
+        if any(piece.kind == UNUSED for piece in pieces):
+            raise ValueError("Models with unused pieces are not supported")
         return model
 
+    @property
+    def symbols(self) -> list[str]:
+        """The user-defined pieces, longest first. The character map leaves them as they are."""
+        texts = (piece.text for piece in self.pieces if piece.kind == USER_DEFINED)
+        return sorted(texts, key=len, reverse=True)
+
     @property
     def is_wordwise(self) -> bool:
         """Whether a space is a piece, and no piece reaches from a word into the space after it."""
@@ -78,7 +84,7 @@ class PieceModel(NamedTuple):
 
     def normalizing_steps(self) -> list[Callable[[str], str]]:
         """The character map and the white space rule, as far as the model has them."""
-        steps = [CharacterMap(self.character_map)] if self.character_map else []
+        steps = [CharacterMap(self.character_map, self.symbols)] if self.character_map else []
         if self.squeeze_spaces:
             runs = normalizers.Replace(Regex(" {2,}"), " ")
             ends = normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), "")
@@ -90,16 +96,19 @@ class PieceModel(NamedTuple):
         unknown = [piece.kind for piece in self.pieces].index(UNKNOWN)
         # Spaces have become markers by then, so no text can spell a piece that begins with one.
         names = [f" {p.text}" if p.kind in (UNKNOWN, CONTROL) else p.text for p in self.pieces]
-        fallback = bool(self.byte_fallback)
+        fallback, whole = bool(self.byte_fallback), {}
         if self.algorithm == UNIGRAM:
             scored = list(zip(names, self._unigram_scores(), strict=True))
             model = models.Unigram(scored, unknown, fallback)
         else:
-            ids = {name: number for number, name in enumerate(names)}
+            # Symbols are cut out before anything merges, and before spaces become markers.
+            whole = {symbol: symbol.replace(MARKER, " ") for symbol in self.symbols}
+            ids = {whole.get(name, name): number for number, name in enumerate(names)}
             model = models.BPE(
                 ids, self._merges(), unk_token=names[unknown], fuse_unk=True, byte_fallback=fallback
             )
         tokenizer = Tokenizer(model)
+        tokenizer.add_tokens([AddedToken(text, normalized=False) for text in whole.values()])
         tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
         return tokenizer
 
@@ -114,10 +123,16 @@ class PieceModel(NamedTuple):
         ]
 
     def _unigram_scores(self) -> list[float]:
-        """Byte pieces score below any spelling of their names, so only the fallback gives them."""
+        """Byte pieces score below any spelling of their names, so only the fallback gives them.
+
+        A user-defined piece scores above any, and the higher the more bytes it has.
+        """
         lowest = min((piece.score for piece in self.pieces if piece.kind == NORMAL), default=0.0)
         hopeless = len("<0x00>") * (min(lowest, 0.0) - 10)
-        return [hopeless if piece.kind == BYTE else piece.score for piece in self.pieces]
+        return [
+            {BYTE: hopeless, USER_DEFINED: 0.1 * (len(text.encode()) - 1)}.get(kind, score)
+            for text, score, kind in self.pieces
+        ]
 
     def _merges(self) -> list[tuple[str, str]]:
         """Every way to join two pieces into a third, best score first.

@@ -117,12 +117,18 @@ class _Decoder:
         self._surfaces = pa.array(surfaces + as_first, pa.large_binary())
         self._size, self._unknown = len(kinds), kinds.index(UNKNOWN)
         self._is_spelled = np.array(kinds) != CONTROL
+        self._is_marker = np.array([piece.text == MARKER for piece in model.pieces])
+        self._skips_leading_markers = model.squeeze_spaces
 
     def __call__(self, rows: pa.ListArray) -> pa.Array:
         ids = rows.flatten().fill_null(self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < self._size), ids, self._unknown)
-        ends = rows.value_lengths().fill_null(0).to_numpy().cumsum()
-        spelled = np.flatnonzero(self._is_spelled[ids])
+        lengths, is_spelled = rows.value_lengths().fill_null(0).to_numpy(), self._is_spelled[ids]
+        ends = lengths.cumsum()
+        if self._skips_leading_markers:
+            n_others = np.append(0, np.cumsum(is_spelled & ~self._is_marker[ids]))
+            is_spelled &= n_others[1:] > np.repeat(n_others[ends - lengths], lengths)
+        spelled = np.flatnonzero(is_spelled)
         ids, offsets = ids[spelled], np.searchsorted(spelled, np.append(0, ends))
         ids[offsets[:-1][np.diff(offsets) > 0]] += self._size
         data, borders = flat_bytes(self._surfaces.take(ids))
