@@ -166,3 +166,13 @@ def test_a_forest_does_not_depend_on_how_its_rows_are_stored(forest, train, vali
     shuffled = train.orderBy(F.desc("ts")).repartition(7)
     other = ensembles.fit_forest(shuffled, SMALL_FOREST, targets=IRRADIANCE)
     assert_same_rows(ensembles.predict(other, validation), ensembles.predict(forest, validation))
+
+
+def test_a_large_tables_forests_share_one_copy_and_roll_out(train, validation, monkeypatch):
+    monkeypatch.setattr("stationflow.models.binned.MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(ensembles, "learning_rows", None)
+    model = ensembles.fit_forest(train, ensembles.Forest(3, max_depth=4), targets=IRRADIANCE)
+    rolled = ensembles.estimates(roll_out(model, validation), keep=["station"])
+    errors = evaluate(rolled, train).collect()
+    assert [row.n_rows for row in errors] == [12 * 6] * 2
+    assert all(row.rmse < row.baseline_rmse / 2 for row in errors)
