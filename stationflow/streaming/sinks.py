@@ -6,20 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stationflow.functions.clock import month_start
 from stationflow.operators.lookup import Lookup
 from stationflow.sources.monthly import MonthlyTable
 from stationflow.sources.storage import scratch_scope
 from stationflow.sources.tables import Workspace
 
-# A table's parts each hold a month of about this many stations, within these numbers of buckets.
-_STATIONS_PER_BUCKET = 16
+# Within these numbers of buckets, a table's average part stands for at least this many stations and
+# readings. Every part is a folder, and a smaller one takes longer to create and list than to fill.
+_STATIONS_PER_BUCKET, _READINGS_PER_PART = 16, 100_000
 MIN_BUCKETS, MAX_BUCKETS = 4, 1024
 
 
 def buckets_for(readings: DataFrame) -> int:
-    """Into how many buckets to deal a network, so that a late row rewrites few others."""
-    (n_stations,) = readings.agg(F.approx_count_distinct("station")).first()
-    return min(max(n_stations // _STATIONS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+    """Into how many buckets to deal a network, so that a late row rewrites few others.
+
+    The readings of a month count too, since many stations may each report only for a while.
+    """
+    distinct = map(F.approx_count_distinct, ("station", month_start(F.col("ts"))))
+    n_readings, n_stations, n_months = readings.agg(F.count("ts"), *distinct).first()
+    filled = n_readings // (max(n_months, 1) * _READINGS_PER_PART)
+    return max(min(n_stations // _STATIONS_PER_BUCKET, filled, MAX_BUCKETS), MIN_BUCKETS)
 
 
 def checkpointed(stream: DataFrame, workspace: Workspace, name: str) -> DataStreamWriter:

@@ -13,7 +13,7 @@ from stationflow.sources.monthly import MonthlyTable
 from stationflow.sources.tables import Workspace
 from stationflow.streaming import features, ingest, readings
 from stationflow.streaming.replay import catch_up, follow
-from stationflow.streaming.sinks import checkpointed, is_new
+from stationflow.streaming.sinks import MIN_BUCKETS, buckets_for, checkpointed, is_new
 from tests import builders
 from tests.builders import at, frame, ground_line, ground_text, reading, write_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -122,3 +122,10 @@ def test_raw_files_are_loaded_once_as_they_land_in_a_folder(spark, tmp_path, wor
     assert sorted(loaded.collect()) == [(names[1], 1), (names[0], 0)]
     rejected = workspace.read("reports/rejected_ground_arrivals").select("file_name", "status")
     assert sorted(rejected.collect()) == [(names[3], "unreadable"), (names[2], "unknown_station")]
+
+
+@pytest.mark.parametrize(("n_days", "expected"), [(2000, MIN_BUCKETS), (28, 10)])
+def test_many_stations_get_only_as_many_buckets_as_a_month_fills(spark, n_days, expected):
+    ts = f"TIMESTAMP_NTZ '2018-01-01' + id % {n_days} * INTERVAL 1 DAY AS ts"
+    network = spark.range(1_000_000).selectExpr("string(id % 5000) AS station", ts)
+    assert buckets_for(network) == expected
