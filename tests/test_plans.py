@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from stationflow.operators import anomalies, fusion
 from stationflow.operators.features import HISTORY, add_clock_history, add_row_history
 from stationflow.operators.interpolation import interpolate_series
 from stationflow.operators.reshape import collapse
 from stationflow.plans import agreement, cleaning, coverage, ingest, preparation
-from stationflow.schemas import GROUND_READINGS
+from stationflow.schemas import GROUND_READINGS, PER_STATION
 from stationflow.sources import inputs
 from tests.builders import frame, sunny_network
 
@@ -101,3 +102,11 @@ def test_one_long_record_is_shared_among_tasks(uncoalesced, operator):
     series = frame(uncoalesced, rows, GROUND_READINGS).select("station", "ts", "air_temp")
     tasks = operator(series).withColumn("task", F.spark_partition_id()).toPandas().task
     assert len(tasks) == len(rows) and tasks.value_counts().max() < len(rows) / 3
+
+
+def test_a_station_meets_its_site_without_scattering_their_hours(spark, awkward_dir):
+    ground, satellite = inputs.readings(spark, awkward_dir)
+    timeline = anomalies.time_summaries(satellite, PER_STATION, anomalies.DAYTIME_DROPOUT)
+    plan = executed_plan(fusion.align_with_timeline(ground, timeline, PER_STATION))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert shuffles and not any(re.search(r"\bts#", keys) for keys in shuffles)
