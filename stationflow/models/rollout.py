@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.clock import at_hour, in_hours
 from stationflow.models.ensembles import predict
+from stationflow.models.tree_model import TreeModel
 from stationflow.operators.features import HISTORY, MODEL_FEATURES, History
 from stationflow.schemas import IRRADIANCE
+from stationflow.sources.storage import materialize
 
 # The features that can refer to hours after the origin. A lag of 24 rows never does within a day.
 _FED_BACK = History(dict.fromkeys(IRRADIANCE, (1,)), IRRADIANCE, HISTORY.window)
 
 
 def roll_out(
-    model: PipelineModel, rows: DataFrame, origin_hour: int = 6, horizons: int = 6
+    model: PipelineModel | TreeModel, rows: DataFrame, origin_hour: int = 6, horizons: int = 6
 ) -> DataFrame:
     """Estimate the hours after each day's ``origin_hour`` in turn, blind to their irradiance.
 
@@ -38,6 +40,9 @@ def roll_out(
     results = []
     for horizon in range(1, horizons + 1):
         days = _step(model, days, horizon)
+        if isinstance(model, TreeModel):
+            # The optimizer would copy each step's UDFs into every feature of the later steps.
+            days = materialize(days, "rolled")
         values = ", ".join(
             f"hours[{horizon}].{name} AS {name}, {name}_at{horizon} AS {name}_predicted"
             for name in IRRADIANCE
@@ -46,7 +51,7 @@ def roll_out(
     return days.selectExpr("station", "origin_ts", f"inline(array({', '.join(results)}))")
 
 
-def _step(model: PipelineModel, days: DataFrame, horizon: int) -> DataFrame:
+def _step(model: PipelineModel | TreeModel, days: DataFrame, horizon: int) -> DataFrame:
     """Add ``<name>_at<horizon>``, the estimates for one more hour."""
 
     def earlier(name: str, steps: int) -> str:
