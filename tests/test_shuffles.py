@@ -31,9 +31,31 @@ def series(spark, rows, *columns: str) -> DataFrame:
     return frame(spark, rows, schema)
 
 
+def test_a_pool_is_filled_in_station_order_without_sorting_its_rows(uncoalesced, monkeypatch):
+    plans = written_plans(monkeypatch)
+    rows = [(f"S{n:02}", at(hour), n + 100 * hour) for n in range(40, 0, -1) for hour in (0, 2)]
+    panel = series(uncoalesced, [*rows, ("S07", at(1), None)], "v")
+    filled = interpolation.interpolate_pooled(panel, ["v"], POOLED)
+    assert [row.v for row in filled.collect() if row.ts == at(1)] == [(40 + 201) / 2]
+    assert "SortAggregate" not in "".join(plans)
+
+
 def test_a_site_is_repaired_and_met_in_one_shuffle_of_each_source(spark, awkward_dir, monkeypatch):
     plans = written_plans(monkeypatch)
     fusion.align(*inputs.readings(spark, awkward_dir), PER_STATION)
     (plan,) = plans
     dealt = [line for line in plan.splitlines() if "REPARTITION" in line]
     assert plan.count("FileScan") == len(shuffle_keys(*dealt)) == 2
+
+
+def test_versions_are_judged_without_moving_rows_of_other_periods(spark, tmp_path, monkeypatch):
+    days = datetime(2024, 6, 30), datetime(2024, 7, 1), datetime(2025, 1, 1)
+    rows = series(spark, [("A", day, 1, 1) for day in days], "ghi", "dni")
+    features = lifecycle.label_splits(rows, lifecycle.NEXT_RECIPE.split)
+    judge = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(lifecycle, "_train_version", Mock(return_value=features))
+    monkeypatch.setattr(lifecycle, "_judge", judge)
+    with pytest.raises(InterruptedError):
+        lifecycle.retrain_and_promote(spark, str(tmp_path))
+    *_, own, judged = judge.call_args.args
+    assert [row.ts for row in own.collect()] == [row.ts for row in judged.collect()] == [days[1]]
