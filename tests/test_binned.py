@@ -1,8 +1,10 @@
 """Trees for large tables, held against MLlib's on small tables that count as large."""
 
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +91,33 @@ def test_null_features_are_learnt_from_only_when_asked_for(train, count_as_large
         fit_forest(holed, features=["a"])
     with pytest.raises(ensembles.NoTrainingRowsError):
         fit_forest(train.where("dni IS NULL"), features=FEATURES)
+
+
+def test_a_round_sums_only_smaller_siblings_and_loses_nothing(spark, count_as_large, monkeypatch):
+    count_as_large()
+    residual_sums = histograms.residual_sums
+
+    def one_row_at_most(tree, *arguments):
+        sums = residual_sums(tree, *arguments)
+        if tree.depth and sums[:, 0, 0].sum() > 1:
+            raise ValueError("A larger sibling was summed")
+        return sums
+
+    monkeypatch.setattr(histograms, "residual_sums", one_row_at_most)
+    # Every level splits off the row with the largest target, from alternating sides.
+    rows = spark.range(9).selectExpr("id * pow(-1, id) a", "0D b", "0D c", "pow(5, id) ghi")
+    settings = Boosting(1, patience=0, learning_rate=1, max_depth=8)
+    scored = predict(fit_boosted(rows, rows, settings, ["ghi"], FEATURES).model, rows).collect()
+    assert [row.ghi_predicted for row in scored] == pytest.approx([row.ghi for row in scored])
+
+
+def test_train_rows_are_binned_once_for_all_rounds(train, count_as_large, monkeypatch):
+    count_as_large()
+    arguments = train, train, Boosting(7, learning_rate=0.3, max_depth=1), ["ghi"], FEATURES
+    expected = fit_boosted(*arguments).curves["ghi"]
+    monkeypatch.setattr(binned, "_binned_table", Mock(wraps=binned._binned_table))
+    monkeypatch.setattr(boosting, "MAX_BLOCK_ROUNDS", 4)
+    monkeypatch.setattr(binned, "_ROUNDS_PER_CACHE", 2)
+    monkeypatch.setattr(binned, "_CACHES_PER_LINEAGE", 2)
+    assert fit_boosted(*arguments).curves["ghi"] == pytest.approx(expected)
+    assert binned._binned_table.call_count == 1
