@@ -121,3 +121,11 @@ def test_train_rows_are_binned_once_for_all_rounds(train, count_as_large, monkey
     monkeypatch.setattr(binned, "_CACHES_PER_LINEAGE", 2)
     assert fit_boosted(*arguments).curves["ghi"] == pytest.approx(expected)
     assert binned._binned_table.call_count == 1
+
+
+def test_a_continued_fit_equals_one_that_never_paused(train, count_as_large):
+    count_as_large()
+    half, whole = (Boosting(n, patience=0, learning_rate=0.3, max_depth=1) for n in (2, 4))
+    base, expected = (fit_boosted(train, train, s, ["ghi"], FEATURES).model for s in (half, whole))
+    continued = boosting.add_rounds(base, train, train, half).model
+    assert_same_rows(predict(continued, train), predict(expected, train))
