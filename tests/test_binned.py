@@ -93,6 +93,14 @@ def test_null_features_are_learnt_from_only_when_asked_for(train, count_as_large
         fit_forest(train.where("dni IS NULL"), features=FEATURES)
 
 
+def test_only_bins_that_have_rows_are_sent():
+    sums = np.zeros((3, 2, 35, 32))
+    sums[:, :, 7, 4], sums[:, :, 7, 20] = (2, 10.0), (3, 90.0)
+    sent = pa.Table.from_batches([histograms.pack_sums(5, 32, sums)] * 2)
+    assert sent.nbytes < sums.nbytes / 20
+    assert histograms.best_splits(sent, 3, (35, 32)) == histograms.choose_splits(2 * sums, 5, 32)
+
+
 def test_a_round_sums_only_smaller_siblings_and_loses_nothing(spark, count_as_large, monkeypatch):
     count_as_large()
     residual_sums = histograms.residual_sums
