@@ -59,3 +59,8 @@ def test_versions_are_judged_without_moving_rows_of_other_periods(spark, tmp_pat
         lifecycle.retrain_and_promote(spark, str(tmp_path))
     *_, own, judged = judge.call_args.args
     assert [row.ts for row in own.collect()] == [row.ts for row in judged.collect()] == [days[1]]
+
+
+def test_wider_rows_get_more_buckets():
+    n_rows = 16 * bucketed.ROWS_PER_BUCKET
+    assert (bucketed.bucket_count(n_rows), bucketed.bucket_count(n_rows, 41)) == (16, 64)
