@@ -2,28 +2,34 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions import metrics
 from stationflow.functions.clock import DAY, HOUR, span_number, ticks, ticks_in
 from stationflow.functions.values import without_logger_fault
 from stationflow.operators.lookup import Lookup
-from stationflow.operators.reshape import collapse, row_per, without_nulls
+from stationflow.operators.reshape import (
+    collapse,
+    collapse_in_spans,
+    collapse_together,
+    row_per,
+    without_nulls,
+)
 from stationflow.schemas import COUNTERPARTS, KEY
 from stationflow.sources.storage import materialize
 
 
 def trusted_means(ground: DataFrame, sensors: Iterable[str]) -> DataFrame:
     """The sensors' means per station and time, leaving out the loggers' fault code."""
-    cleaned = {name: without_logger_fault(F.col(name)) for name in sensors}
-    return collapse(ground.withColumns(cleaned), cleaned)
+    trusted = _trusted(ground, sensors)
+    return collapse_in_spans(trusted, trusted.drop(*KEY).columns)
 
 
 def matched_means(ground: DataFrame, satellite: DataFrame) -> DataFrame:
     """The sensors and their counterparts at every station and time that both sources have."""
-    modelled = collapse(satellite, COUNTERPARTS.values())
-    return trusted_means(ground, COUNTERPARTS).join(modelled, [*KEY])
+    modelled = satellite.select(*KEY, *COUNTERPARTS.values())
+    return collapse_together(_trusted(ground, COUNTERPARTS), modelled)
 
 
 def sensor_pairs(matched: DataFrame) -> DataFrame:
@@ -74,21 +80,21 @@ def shifted_correlations(
     each day that it serves, not once per shift, and no join key has more than two days of hours.
     With ``per_date``, each ``date`` on the ground clock is correlated on its own.
     """
-    hour, tick = ticks_in(HOUR), F.col("tick")
+    hour, tick, meeting = ticks_in(HOUR), F.col("tick"), ["station", "day", "phase"]
 
-    def series(means: DataFrame, name: str) -> DataFrame:
-        known = means.where(F.isnotnull(name)).withColumn("tick", ticks(F.col("ts")))
-        return known.select("station", name, tick, F.pmod(tick, F.lit(hour)).alias("phase"))
+    def series(readings: DataFrame, name: str, day: Column) -> DataFrame:
+        known = readings.where(F.isnotnull(name)).withColumn("tick", ticks(F.col("ts")))
+        placed = known.withColumn("phase", F.pmod(tick, F.lit(hour))).withColumn("day", day)
+        # Repeats are averaged where the sides meet, which takes no shuffle of its own.
+        return collapse(placed.repartition(*meeting), [name], keys=[*meeting, "tick"])
 
     counterpart = COUNTERPARTS[sensor]
     days_served = F.sequence(*(span_number(tick + n * hour, DAY) for n in (-max_shift, max_shift)))
-    measured = series(trusted_means(ground, [sensor]), sensor)
-    modelled = series(collapse(satellite, [counterpart]), counterpart)
-    modelled = modelled.withColumn("day", F.explode(days_served)).withColumnRenamed("tick", "then")
+    measured = series(_trusted(ground, [sensor]), sensor, span_number(tick, DAY))
+    modelled = series(satellite, counterpart, F.explode(days_served))
     dates = [F.date_from_unix_date(F.col("day").cast("int")).alias("date")] if per_date else []
     return (
-        measured.withColumn("day", span_number(tick, DAY))
-        .join(modelled, ["station", "day", "phase"])
+        measured.join(modelled.withColumnRenamed("tick", "then"), meeting)
         .withColumn("shift_hours", ((tick - F.col("then")) / hour).cast("int"))
         .where(F.abs("shift_hours") <= max_shift)
         .groupBy("station", *dates, "shift_hours")
@@ -97,3 +103,7 @@ def shifted_correlations(
             metrics.correlation(F.col(sensor), F.col(counterpart)).alias("correlation"),
         )
     )
+
+
+def _trusted(ground: DataFrame, sensors: Iterable[str]) -> DataFrame:
+    return ground.select(*KEY, *(without_logger_fault(F.col(name)).alias(name) for name in sensors))

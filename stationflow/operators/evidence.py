@@ -13,7 +13,7 @@ from stationflow.functions.metrics import MIN_SPREAD, rmse
 from stationflow.operators import agreement
 from stationflow.operators.corrections import set_clocks
 from stationflow.operators.lookup import Lookup
-from stationflow.operators.reshape import collapse
+from stationflow.operators.reshape import collapse_together
 from stationflow.schemas import COUNTERPARTS, KEY
 from stationflow.sources.storage import materialize
 
@@ -41,9 +41,9 @@ class Proof:
 def weigh_corrections(ground: DataFrame, satellite: DataFrame, proof: Proof = Proof()) -> DataFrame:
     """Every ground station and sensor with its shift, its line and whether that is ``trusted``."""
     measured = materialize(agreement.trusted_means(ground, COUNTERPARTS), "measured")
-    modelled = materialize(collapse(satellite, COUNTERPARTS.values()), "modelled")
+    modelled = satellite.select(*KEY, *COUNTERPARTS.values())
     shifts = Lookup(proven_shifts(agreement.shifted_correlations(measured, modelled), proof))
-    pairs = agreement.sensor_pairs(set_clocks(measured, shifts).join(modelled, [*KEY]))
+    pairs = agreement.sensor_pairs(collapse_together(set_clocks(measured, shifts), modelled))
     pairs = materialize(pairs.withColumn("date", F.col("ts").cast("date")).drop("ts"), "pairs")
     is_trusted = (
         (F.col("n_pairs") >= proof.min_pairs)

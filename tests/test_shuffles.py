@@ -48,6 +48,13 @@ def test_a_site_is_repaired_and_met_in_one_shuffle_of_each_source(spark, awkward
     assert plan.count("FileScan") == len(shuffle_keys(*dealt)) == 2
 
 
+def test_sources_are_compared_after_one_shuffle_of_each(spark, awkward_dir):
+    readings = inputs.readings(spark, awkward_dir)
+    matched = executed_plan(agreement.matched_means(*readings))
+    assert shuffle_keys(matched) == [{"station", "span"}] * 2
+    assert not scatters_hours(executed_plan(agreement.shifted_correlations(*readings)))
+
+
 def test_versions_are_judged_without_moving_rows_of_other_periods(spark, tmp_path, monkeypatch):
     days = datetime(2024, 6, 30), datetime(2024, 7, 1), datetime(2025, 1, 1)
     rows = series(spark, [("A", day, 1, 1) for day in days], "ghi", "dni")
