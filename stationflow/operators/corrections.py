@@ -9,7 +9,7 @@ from stationflow.functions.clock import HOUR, interval
 from stationflow.operators.agreement import least_squares_lines, sensor_pairs, shifted_correlations
 from stationflow.operators.lookup import Lookup
 from stationflow.operators.plausibility import PHYSICAL_LIMITS, erase_implausible
-from stationflow.operators.reshape import collapse
+from stationflow.operators.reshape import collapse_in_spans
 from stationflow.schemas import COORDINATES, COUNTERPARTS, SENSORS
 from stationflow.sources.storage import materialize
 
@@ -24,7 +24,8 @@ class Evidence:
 
 def plausible_hours(ground: DataFrame) -> DataFrame:
     """The ground station-hours without impossible values."""
-    return materialize(collapse(erase_implausible(ground), [*COORDINATES, *SENSORS]), "hours")
+    hours = collapse_in_spans(erase_implausible(ground), [*COORDINATES, *SENSORS])
+    return materialize(hours, "hours")
 
 
 def clock_offsets(ground: DataFrame, satellite: DataFrame, evidence: Evidence) -> Lookup:

@@ -55,6 +55,12 @@ def test_sources_are_compared_after_one_shuffle_of_each(spark, awkward_dir):
     assert not scatters_hours(executed_plan(agreement.shifted_correlations(*readings)))
 
 
+def test_plausible_hours_stay_together(spark, awkward_dir, monkeypatch):
+    plans = written_plans(monkeypatch)
+    corrections.plausible_hours(inputs.ground_readings(spark, awkward_dir))
+    assert shuffle_keys(*plans) == [{"station", "span"}]
+
+
 def test_versions_are_judged_without_moving_rows_of_other_periods(spark, tmp_path, monkeypatch):
     days = datetime(2024, 6, 30), datetime(2024, 7, 1), datetime(2025, 1, 1)
     rows = series(spark, [("A", day, 1, 1) for day in days], "ghi", "dni")
