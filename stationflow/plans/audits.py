@@ -1,5 +1,7 @@
 """Jobs that measure what averaging, repairing and filling do to the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from stationflow.functions.metrics import error_sizes, error_summary
 from stationflow.operators import anomalies, fusion, plausibility, provenance
 from stationflow.operators.agreement import trusted_means
 from stationflow.operators.interpolation import estimate_from_neighbours
-from stationflow.operators.reshape import collapse, row_per, union_all
+from stationflow.operators.reshape import collapse, collapse_together, row_per, union_all
 from stationflow.operators.splits import SPLIT_DATES
 from stationflow.schemas import COUNTERPARTS, KEY, PER_STATION, POOLED, SENSORS, TARGETS
 from stationflow.sources import inputs
@@ -50,14 +52,18 @@ def fill_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooling_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the pooled targets lie above each station's own, up to the cutoff."""
     ground, satellite = inputs.readings(spark, data_dir)
-    pooled = fusion.fuse(ground, satellite, POOLED).alias("pooled")
-    own = fusion.fuse(ground, satellite, PER_STATION).alias("own")
+
+    def targets(pool: Sequence[str], label: str) -> DataFrame:
+        fused = fusion.fuse(ground, satellite, pool)
+        return fused.selectExpr(*KEY, *(f"{name} AS {name}_{label}" for name in TARGETS))
+
+    paired = collapse_together(targets(POOLED, "pooled"), targets(PER_STATION, "own"))
     errors = row_per(
-        pooled.join(own, [*KEY]).where(F.col("ts") < clock_time(SPLIT_DATES.cutoff)),
+        paired.where(F.col("ts") < clock_time(SPLIT_DATES.cutoff)),
         "target",
         TARGETS,
         keep=["station"],
-        error=lambda target: F.expr(f"pooled.{target} - own.{target}"),
+        error=lambda target: F.expr(f"{target}_pooled - {target}_own"),
     )
     return errors.groupBy("station", "target").agg(
         F.count("*").alias("n_rows"), *error_summary(F.col("error"))
