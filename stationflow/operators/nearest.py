@@ -55,19 +55,20 @@ def join_nearest(
         F.struct("*").alias("row"),
     )
     served = F.sequence(span_number(tick - ahead, bucket), span_number(tick + back, bucket))
-    points = [
-        F.when(F.isnotnull(name), F.struct(tick.alias("tick"), "ts", F.col(name).alias("value")))
-        for name in columns
-    ]
     offered = without_nulls(readings, [*keys, "ts"]).select(
         *keys,
         tick.alias("tick"),
         F.explode(served).alias("bucket"),
-        *(point.alias(f"point_{place}") for place, point in enumerate(points)),
+        "ts",
+        *(F.col(name).alias(f"value_{place}") for place, name in enumerate(columns)),
     )
+    points = [
+        f"if(value_{n} IS NULL, NULL, struct(tick, ts, value_{n} AS value)) AS point_{n}"
+        for n in range(len(columns))
+    ]
 
     # A reading sorts before the rows of its own time, so an exact match is always an earlier one.
-    in_order = f"PARTITION BY {', '.join([*keys, 'bucket'])} ORDER BY tick, row IS NOT NULL"
+    in_order = f"PARTITION BY {', '.join([*keys, 'bucket'])} ORDER BY tick, is_asking"
     neighbours, choices, outputs = [], [], {}
     for place, name in enumerate(columns):
         before, after = f"before_{place}", f"after_{place}"
@@ -83,8 +84,13 @@ def join_nearest(
         )
         outputs |= {name: f"match_{place}.value", f"{name}_ts": f"match_{place}.ts"}
     own = {name: f"row.`{name}`" for name in rows.columns}
+    # Points are several times as wide as their values, so they are made after shuffle and sort.
     return (
         union_all([asking, offered])
+        .repartition(*keys, "bucket")
+        .withColumn("is_asking", F.isnotnull("row"))
+        .sortWithinPartitions(*keys, "bucket", "tick", "is_asking")
+        .selectExpr("*", *points)
         .selectExpr("row", "tick", *neighbours)
         .where("row IS NOT NULL")
         .selectExpr("row", *choices)

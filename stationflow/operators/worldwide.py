@@ -17,16 +17,8 @@ from stationflow.operators.anomalies import SunRule
 from stationflow.operators.fusion import impute
 from stationflow.operators.nearest import join_nearest
 from stationflow.operators.plausibility import erase_implausible
-from stationflow.operators.reshape import collapse, union_all, without_nulls
-from stationflow.schemas import (
-    COORDINATES,
-    FUSED_VALUES,
-    IRRADIANCE,
-    KEY,
-    MEASURES,
-    PER_STATION,
-    SENSORS,
-)
+from stationflow.operators.reshape import collapse_in_spans, in_spans, union_all, without_nulls
+from stationflow.schemas import COORDINATES, FUSED_VALUES, IRRADIANCE, KEY, MEASURES, SENSORS
 from stationflow.sources.storage import materialize
 
 _ANGLE, _CODE = "wind_dir", "cloud_type"
@@ -42,7 +34,7 @@ def fuse(ground: DataFrame, satellite: DataFrame, sun: SunRule, tolerance: timed
     """
     sensors = [name for name in SENSORS if name != _ANGLE]
     direction = circular_mean(F.col(_ANGLE)).alias(_ANGLE)
-    hours = collapse(erase_implausible(ground), [*COORDINATES, *sensors], direction)
+    hours = collapse_in_spans(erase_implausible(ground), [*COORDINATES, *sensors], direction)
     matched = join_nearest(hours, _sky(satellite, sun), MEASURES, tolerance)
     aligned = materialize(impute(matched).select(_COLUMNS), "aligned")
 
@@ -58,6 +50,7 @@ def fuse(ground: DataFrame, satellite: DataFrame, sun: SunRule, tolerance: timed
 
 def _sky(satellite: DataFrame, sun: SunRule) -> DataFrame:
     """Each site and time's repaired means and, in a row of its own, its commonest cloud type."""
-    timeline = anomalies.summarize_times(satellite, PER_STATION, sun)
-    means = anomalies.repaired_means(timeline, PER_STATION).drop(_CODE)
-    return union_all([means, collapse_codes(satellite, _CODE)])
+    quantities = [name for name in MEASURES if name != _CODE]
+    means = anomalies.repaired_site_means(satellite, sun, quantities)
+    codes = collapse_codes(in_spans(satellite), _CODE, [*KEY, "span"])
+    return union_all([means, codes]).drop("span")

@@ -67,6 +67,12 @@ def test_pooled_and_own_targets_meet_in_spans(spark, awkward_dir):
     assert not scatters_hours(executed_plan(audits.pooling_error(session, awkward_dir)))
 
 
+def test_worldwide_fusion_keeps_hours_together(spark, awkward_dir, monkeypatch):
+    plans = written_plans(monkeypatch)
+    worldwide.fuse_sources_worldwide(spark, awkward_dir)
+    assert len(plans) == 1 and not scatters_hours(*plans)
+
+
 def test_versions_are_judged_without_moving_rows_of_other_periods(spark, tmp_path, monkeypatch):
     days = datetime(2024, 6, 30), datetime(2024, 7, 1), datetime(2025, 1, 1)
     rows = series(spark, [("A", day, 1, 1) for day in days], "ghi", "dni")
