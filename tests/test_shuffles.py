@@ -73,6 +73,13 @@ def test_worldwide_fusion_keeps_hours_together(spark, awkward_dir, monkeypatch):
     assert len(plans) == 1 and not scatters_hours(*plans)
 
 
+def test_the_record_is_extended_from_hours_kept_together(spark, awkward_dir, monkeypatch, stop_at):
+    plans = written_plans(monkeypatch)
+    with stop_at(lifecycle.ensembles, "fit_despite_nulls"):
+        lifecycle.extend_irradiance_record(spark, awkward_dir)
+    assert len(plans) == 1 and not scatters_hours(*plans)
+
+
 def test_versions_are_judged_without_moving_rows_of_other_periods(spark, tmp_path, monkeypatch):
     days = datetime(2024, 6, 30), datetime(2024, 7, 1), datetime(2025, 1, 1)
     rows = series(spark, [("A", day, 1, 1) for day in days], "ghi", "dni")
