@@ -73,6 +73,11 @@ def test_worldwide_fusion_keeps_hours_together(spark, awkward_dir, monkeypatch):
     assert len(plans) == 1 and not scatters_hours(*plans)
 
 
+def test_unfilled_history_keeps_hours_together(spark, awkward_dir):
+    history = datasets.unfilled_history(*inputs.readings(spark, awkward_dir))
+    assert not scatters_hours(executed_plan(history))
+
+
 def test_the_record_is_extended_from_hours_kept_together(spark, awkward_dir, monkeypatch, stop_at):
     plans = written_plans(monkeypatch)
     with stop_at(lifecycle.ensembles, "fit_despite_nulls"):
