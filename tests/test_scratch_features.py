@@ -16,6 +16,7 @@ from tests.comparison import assert_same_rows, run_sql
 
 JOBS = [
     (training.evaluation_report, "test"),
+    (training.feature_importance, "train"),
 ]
 
 
