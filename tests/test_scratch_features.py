@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.operators import datasets
 from stationflow.operators.splits import SPLITS, label_splits
-from stationflow.plans import preparation_sql, training
+from stationflow.plans import deliveries, preparation_sql, training
 from stationflow.schemas import COORDINATES, FUSED_VALUES, PER_STATION
 from stationflow.sources import inputs
 from stationflow.sources.tables import Workspace
@@ -17,6 +17,7 @@ from tests.comparison import assert_same_rows, run_sql
 JOBS = [
     (training.evaluation_report, "test"),
     (training.feature_importance, "train"),
+    (deliveries.train_delivery_forest, "validation"),
 ]
 
 
