@@ -17,6 +17,7 @@ from stationflow.operators.splits import (
     feature_columns,
     label_splits,
     rows_of,
+    up_to,
 )
 from stationflow.plans.lifecycle import MEDIUM_FOREST
 from stationflow.schemas import KEY
@@ -58,15 +59,17 @@ def training_dataset_worldwide(
     set_clocks: bool = False,
     history: History = HISTORY,
     split: SplitDates = SPLIT_DATES,
+    last_split: str | None = None,
 ) -> DataFrame:
     """Add features to what ``fuse_sources_worldwide`` returns, split it by date and store it.
 
-    The table has a folder for each split, and the columns of every other training set.
+    The table has a folder for each split, and the columns of every other training set. Given a
+    ``last_split``, it ends there, though later readings still anchor the filling.
     """
     workspace = Workspace.at(spark, output_dir)
     with scratch_scope():
         fused = fuse_sources_worldwide(spark, data_dir, sun, tolerance_minutes, set_clocks)
-        labelled = label_splits(add_features(fused, history), split)
+        labelled = label_splits(add_features(up_to(fused, last_split, split), history), split)
         return rows_of(workspace.write(WORLDWIDE_FEATURES, labelled, ["split"]), *SPLITS)
 
 
@@ -84,7 +87,7 @@ def train_worldwide_forest(
     """
     workspace = Workspace.at(spark, output_dir)
     if not output_dir:
-        training_dataset_worldwide(spark, data_dir, workspace.root)
+        training_dataset_worldwide(spark, data_dir, workspace.root, last_split="test")
     if not workspace.has(WORLDWIDE_FEATURES):
         raise MissingInputError(f"{workspace.root} has no finished table '{WORLDWIDE_FEATURES}'")
     dataset = workspace.read(WORLDWIDE_FEATURES)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.operators import datasets
 from stationflow.operators.splits import SPLITS, label_splits
-from stationflow.plans import deliveries, preparation_sql, training
+from stationflow.plans import deliveries, preparation_sql, training, worldwide
 from stationflow.schemas import COORDINATES, FUSED_VALUES, PER_STATION
 from stationflow.sources import inputs
 from stationflow.sources.tables import Workspace
@@ -18,6 +18,7 @@ JOBS = [
     (training.evaluation_report, "test"),
     (training.feature_importance, "train"),
     (deliveries.train_delivery_forest, "validation"),
+    (worldwide.train_worldwide_forest, "test"),
 ]
 
 
@@ -34,6 +35,7 @@ def test_no_features_are_stored_that_the_job_never_reads(
         raise InterruptedError
 
     monkeypatch.setattr(datasets, "fuse", lambda *_: fused)
+    monkeypatch.setattr(worldwide, "fuse_sources_worldwide", lambda *_: fused)
     monkeypatch.setattr(Workspace, "write", write)
     with pytest.raises(InterruptedError):
         job(spark, empty_dir)
