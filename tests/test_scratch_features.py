@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.operators import datasets
 from stationflow.operators.splits import SPLITS, label_splits
-from stationflow.plans import deliveries, preparation_sql, training, worldwide
+from stationflow.plans import deliveries, preparation_sql, studies, training, worldwide
 from stationflow.schemas import COORDINATES, FUSED_VALUES, PER_STATION
 from stationflow.sources import inputs
 from stationflow.sources.tables import Workspace
@@ -19,6 +19,7 @@ JOBS = [
     (training.feature_importance, "train"),
     (deliveries.train_delivery_forest, "validation"),
     (worldwide.train_worldwide_forest, "test"),
+    (studies.unseen_station_validation, "test"),
 ]
 
 
