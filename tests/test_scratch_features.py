@@ -20,6 +20,7 @@ JOBS = [
     (deliveries.train_delivery_forest, "validation"),
     (worldwide.train_worldwide_forest, "test"),
     (studies.unseen_station_validation, "test"),
+    (studies.walk_forward_backtest, "test"),
 ]
 
 
