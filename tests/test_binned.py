@@ -137,3 +137,18 @@ def test_a_continued_fit_equals_one_that_never_paused(train, count_as_large):
     base, expected = (fit_boosted(train, train, s, ["ghi"], FEATURES).model for s in (half, whole))
     continued = boosting.add_rounds(base, train, train, half).model
     assert_same_rows(predict(continued, train), predict(expected, train))
+
+
+def test_validation_errors_are_exact_without_storing_the_rows(train, count_as_large, monkeypatch):
+    count_as_large()
+    monkeypatch.setattr(boosting.storage, "WorkingTable", None)
+    monkeypatch.setattr(boosting, "MAX_BLOCK_ROUNDS", 2)
+    monkeypatch.setattr(binned, "_CACHES_PER_LINEAGE", 2)
+    # These values lie on the thresholds, beyond all train values, or are unknown.
+    odd = "a / 2 a", "if(b = 1, double('inf'), b - 3) b", "nullif(c, 4) c", "ghi"
+    validation, settings = train.selectExpr(*odd), Boosting(7, learning_rate=0.1, max_depth=2)
+    whole = fit_boosted(train, train, settings, ["ghi"], FEATURES).model.ensembles["ghi"]
+    residuals = validation.withColumn("residual", F.col("ghi") - whole.start)
+    expected = boosting.errors_by_round(residuals, "residual", FEATURES, whole)
+    fitted = fit_boosted(train, validation, settings, ["ghi"], FEATURES)
+    assert len(expected) == 7 and fitted.curves["ghi"] == pytest.approx(expected)
