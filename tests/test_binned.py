@@ -1,5 +1,6 @@
 """Trees for large tables, held against MLlib's on small tables that count as large."""
 
+import gc
 from functools import partial
 from unittest.mock import Mock
 
@@ -152,3 +153,18 @@ def test_validation_errors_are_exact_without_storing_the_rows(train, count_as_la
     expected = boosting.errors_by_round(residuals, "residual", FEATURES, whole)
     fitted = fit_boosted(train, validation, settings, ["ghi"], FEATURES)
     assert len(expected) == 7 and fitted.curves["ghi"] == pytest.approx(expected)
+
+
+def test_a_long_fit_of_a_modest_table_is_binned_too(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "learning_rows", None)
+    rows = spark.range(20_000).selectExpr("double(id % 4) a", "5D ghi")
+    assert fit_boosted(rows, rows, Boosting(patience=2), ["ghi"], ["a"]).curves == {"ghi": [0] * 3}
+
+
+def test_a_pass_leaves_the_collector_little_to_go_through():
+    gc.unfreeze()
+    n_before, part = len(gc.get_objects()), (np.zeros((1, 3), np.uint8), np.ones(3))
+    histograms.residual_sums(binned._root(0, None), np.arange(1), [], [part], (1, 2))
+    n_after = len(gc.get_objects())
+    gc.unfreeze()
+    assert n_after < n_before / 10
