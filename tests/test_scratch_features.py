@@ -21,6 +21,7 @@ JOBS = [
     (worldwide.train_worldwide_forest, "test"),
     (studies.unseen_station_validation, "test"),
     (studies.walk_forward_backtest, "test"),
+    (studies.tune_boosted_trees, "validation"),
 ]
 
 
