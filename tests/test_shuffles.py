@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stationflow.operators import agreement, corrections, datasets, fusion, interpolation
-from stationflow.plans import audits, lifecycle, worldwide
+from stationflow.plans import audits, lifecycle, updates, worldwide
 from stationflow.schemas import PER_STATION, POOLED
 from stationflow.sources import bucketed, inputs
 from tests.builders import at, frame
@@ -101,3 +101,13 @@ def test_versions_are_judged_without_moving_rows_of_other_periods(spark, tmp_pat
 def test_wider_rows_get_more_buckets():
     n_rows = 16 * bucketed.ROWS_PER_BUCKET
     assert (bucketed.bucket_count(n_rows), bucketed.bucket_count(n_rows, 41)) == (16, 64)
+
+
+def test_only_rewritten_parts_are_joined_to_their_first_values(spark, workspace):
+    table, days = workspace.monthly("hours"), [datetime(2023, month, 1) for month in (1, 2, 3)]
+    table.replace(series(spark, [("A", days[0], 1), ("A", days[1], 2)], "v"))
+    table.replace(series(spark, [("A", days[2], 3)], "v"))
+    assert "Join" not in executed_plan(updates._with_first_values(table, ["v"]))
+    table.replace(series(spark, [("A", days[1], 4), ("B", days[1], 5)], "v"))
+    values = updates._with_first_values(table, ["v"]).select("v", "v_before")
+    assert sorted(values.collect()) == [(1, 1), (3, None), (4, 2), (5, None)]
