@@ -22,6 +22,7 @@ JOBS = [
     (studies.unseen_station_validation, "test"),
     (studies.walk_forward_backtest, "test"),
     (studies.tune_boosted_trees, "validation"),
+    (studies.error_breakdown, "validation"),
 ]
 
 
