@@ -53,7 +53,7 @@ def stream_null_monitor(
     """Keep each station's daily share of null sensor cells current as readings arrive."""
     workspace = Workspace.at(spark, output_dir)
     archive = inputs.ground_readings(spark, data_dir)
-    buckets = buckets_for(archive)
+    buckets = buckets_for(archive, row_time=archive["ts"].cast("date"))
     replay(
         workspace,
         {"ground_readings": archive},

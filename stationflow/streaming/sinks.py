@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,14 +18,18 @@ _STATIONS_PER_BUCKET, _READINGS_PER_PART = 16, 100_000
 MIN_BUCKETS, MAX_BUCKETS = 4, 1024
 
 
-def buckets_for(readings: DataFrame) -> int:
+def buckets_for(readings: DataFrame, row_time: Column | None = None) -> int:
     """Into how many buckets to deal a network, so that a late row rewrites few others.
 
-    The readings of a month count too, since many stations may each report only for a while.
+    The readings of a month count too, since many stations may each report only for a while. For a
+    table that sums them up, with a row per station and ``row_time``, its own rows count instead.
     """
     distinct = map(F.approx_count_distinct, ("station", month_start(F.col("ts"))))
-    n_readings, n_stations, n_months = readings.agg(F.count("ts"), *distinct).first()
-    filled = n_readings // (max(n_months, 1) * _READINGS_PER_PART)
+    size = F.count("ts")
+    if row_time is not None:
+        size = F.approx_count_distinct(F.xxhash64("station", row_time))
+    n_rows, n_stations, n_months = readings.agg(size, *distinct).first()
+    filled = n_rows // (max(n_months, 1) * _READINGS_PER_PART)
     return max(min(n_stations // _STATIONS_PER_BUCKET, filled, MAX_BUCKETS), MIN_BUCKETS)
 
 

@@ -129,3 +129,9 @@ def test_many_stations_get_only_as_many_buckets_as_a_month_fills(spark, n_days,
     ts = f"TIMESTAMP_NTZ '2018-01-01' + id % {n_days} * INTERVAL 1 DAY AS ts"
     network = spark.range(1_000_000).selectExpr("string(id % 5000) AS station", ts)
     assert buckets_for(network) == expected
+
+
+def test_a_daily_report_gets_only_as_many_buckets_as_its_own_rows_fill(spark):
+    ts = "TIMESTAMP_NTZ '2018-01-01' + id DIV 5000 * INTERVAL 1 HOUR AS ts"
+    network = spark.range(1_000_000).selectExpr("string(id % 5000) AS station", ts)
+    assert buckets_for(network, network["ts"].cast("date")) == MIN_BUCKETS < buckets_for(network)
