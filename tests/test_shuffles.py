@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stationflow.operators import agreement, corrections, datasets, fusion, interpolation
+from stationflow.operators.features import History, add_features
+from stationflow.operators.splits import label_splits, rows_of
 from stationflow.plans import audits, lifecycle, updates, worldwide
 from stationflow.schemas import PER_STATION, POOLED
 from stationflow.sources import bucketed, inputs
 from tests.builders import at, frame
+from tests.comparison import assert_same_rows
 from tests.test_plans import executed_plan, written_plans
 
 
@@ -111,3 +114,16 @@ def test_only_rewritten_parts_are_joined_to_their_first_values(spark, workspace)
     table.replace(series(spark, [("A", days[1], 4), ("B", days[1], 5)], "v"))
     values = updates._with_first_values(table, ["v"]).select("v", "v_before")
     assert sorted(values.collect()) == [(1, 1), (3, None), (4, 2), (5, None)]
+
+
+@pytest.mark.parametrize("split", ["train", "validation"])
+def test_whole_stations_travel_before_they_get_their_features(spark, split):
+    months = [datetime(year, month, 1) for year in (2022, 2023, 2024) for month in range(1, 13)]
+    starts = {"OLD": 0, "RECENT": 10, "NEW": 14}
+    rows = [(name, ts, ts.month**2) for name, start in starts.items() for ts in months[start:]]
+    fused, recipe = series(spark, rows, "v"), datasets.Recipe(history=History({"v": [4]}, ["v"]))
+    dealt = datasets.split_by_station(fused, split, recipe)
+    expected = rows_of(label_splits(add_features(fused, recipe.history)), split)
+    assert_same_rows(dealt.select(expected.columns), expected)
+    plan = executed_plan(dealt.groupBy("station").sum("v_lag4"))
+    assert plan.index("Window") < plan.index("Exchange")
