@@ -11,8 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stationflow.functions.clock import month_start
 from stationflow.operators.features import HISTORY, add_row_history
+from stationflow.operators.lookup import Lookup
+from stationflow.operators.reshape import in_spans
+from stationflow.schemas import KEY
 from stationflow.sources.monthly import MonthlyTable
-from stationflow.sources.storage import cached
+from stationflow.sources.storage import scratch_scope
 from stationflow.sources.tables import Workspace
 from stationflow.streaming.readings import add_up, tallies
 from stationflow.streaming.sinks import MIN_BUCKETS, checkpointed, is_new
@@ -31,6 +34,7 @@ def maintain_weather_features(
     table = workspace.monthly(WEATHER_FEATURES, "ts", buckets)
     sizes = workspace.monthly(f"{WEATHER_FEATURES}_sizes", "year_start", table.buckets)
 
+    @scratch_scope()
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts = table.parts_of(batch)
         if not table.revision:
@@ -47,15 +51,15 @@ def maintain_weather_features(
 
 def _revise(table: MonthlyTable, sizes: DataFrame, batch: DataFrame, batch_id: int) -> None:
     touched = _placed(batch).select(_STATION_MONTH).distinct()
-    with cached(_months_in_reach(sizes, touched)) as needed:
-        revised = needed.where("is_revised")
-        read, rewritten = (table.parts_of(months, "month_start") for months in (needed, revised))
+    needed = Lookup(_months_in_reach(sizes, touched), _STATION_MONTH)
+    revised = needed.table.where("is_revised")
+    read, rewritten = (table.parts_of(months, "month_start") for months in (needed.table, revised))
 
-        context = _placed(table.read(read)).join(needed, _STATION_MONTH, "left_semi")
-        recomputed = _with_history(context.select(batch.columns).unionByName(batch))
-        fresh = _placed(recomputed).join(revised, _STATION_MONTH, "left_semi")
-        others = _placed(table.read(rewritten)).join(revised, _STATION_MONTH, "left_anti")
-        table.replace(fresh.unionByName(others).drop("month_start"), rewritten, batch_id)
+    context = needed.attach(_placed(table.read(read)))
+    recomputed = _with_history(context.select(batch.columns).unionByName(batch))
+    fresh = needed.attach(_placed(recomputed)).where("is_revised")
+    others = needed.attach(_placed(table.read(rewritten)), "left").where("is_revised IS NOT TRUE")
+    table.replace(fresh.unionByName(others).select(recomputed.columns), rewritten, batch_id)
 
 
 def _months_in_reach(sizes: DataFrame, touched: DataFrame) -> DataFrame:
@@ -83,7 +87,8 @@ def _placed(rows: DataFrame) -> DataFrame:
 
 
 def _with_history(rows: DataFrame) -> DataFrame:
-    return add_row_history(add_up(rows, WEATHER), WEATHER_HISTORY)
+    hours = add_up(in_spans(rows), WEATHER, keys=[*KEY, "span"])
+    return add_row_history(hours, WEATHER_HISTORY).drop("span")
 
 
 def _newer_counts(stored: DataFrame, counts: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Running summaries of arriving readings. Late rows revise what they touch."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -109,7 +109,9 @@ def tallies(readings: DataFrame, columns: Iterable[str], *keep: str) -> DataFram
     return timed.selectExpr(*KEY, *keep, *(part for pair in parts for part in pair))
 
 
-def add_up(rows: DataFrame, columns: Iterable[str], *extra: str) -> DataFrame:
+def add_up(
+    rows: DataFrame, columns: Iterable[str], *extra: str, keys: Sequence[str] = KEY
+) -> DataFrame:
     """Merge :func:`tallies` per station and time, and put each column's mean beside them."""
     aggregates = list(extra)
     for name in columns:
@@ -118,4 +120,4 @@ def add_up(rows: DataFrame, columns: Iterable[str], *extra: str) -> DataFrame:
             f"sum({name}_count) AS {name}_count",
             f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}",
         ]
-    return rows.groupBy(*KEY).agg(*map(F.expr, aggregates))
+    return rows.groupBy(*keys).agg(*map(F.expr, aggregates))

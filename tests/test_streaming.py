@@ -7,7 +7,7 @@ import pytest
 
 from stationflow import schemas
 from stationflow.plans import streams, streams_sql
-from stationflow.sources import ground
+from stationflow.sources import ground, inputs
 from stationflow.sources.folders import collect_arrivals
 from stationflow.sources.monthly import MonthlyTable
 from stationflow.sources.tables import Workspace
@@ -17,6 +17,8 @@ from stationflow.streaming.sinks import MIN_BUCKETS, buckets_for, checkpointed,
 from tests import builders
 from tests.builders import at, frame, ground_line, ground_text, reading, write_tables
 from tests.comparison import assert_same_rows, run_sql
+from tests.test_plans import executed_plan
+from tests.test_shuffles import scatters_hours
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +137,9 @@ def test_a_daily_report_gets_only_as_many_buckets_as_its_own_rows_fill(spark):
     ts = "TIMESTAMP_NTZ '2018-01-01' + id DIV 5000 * INTERVAL 1 HOUR AS ts"
     network = spark.range(1_000_000).selectExpr("string(id % 5000) AS station", ts)
     assert buckets_for(network, network["ts"].cast("date")) == MIN_BUCKETS < buckets_for(network)
+
+
+def test_arriving_hours_are_summed_in_the_spans_that_give_them_lags(spark, awkward_dir):
+    arriving = readings.tallies(inputs.ground_readings(spark, awkward_dir), features.WEATHER)
+    plan = executed_plan(features._with_history(arriving))
+    assert plan.count("FileScan") == 1 and not scatters_hours(plan)
