@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from stationflow.operators import agreement, corrections, datasets, fusion, interpolation
 from stationflow.operators.features import History, add_features
 from stationflow.operators.splits import label_splits, rows_of
-from stationflow.plans import audits, lifecycle, updates, worldwide
+from stationflow.plans import audits, lifecycle, studies, updates, worldwide
 from stationflow.schemas import PER_STATION, POOLED
 from stationflow.sources import bucketed, inputs
 from tests.builders import at, frame
@@ -127,3 +127,10 @@ def test_whole_stations_travel_before_they_get_their_features(spark, split):
     assert_same_rows(dealt.select(expected.columns), expected)
     plan = executed_plan(dealt.groupBy("station").sum("v_lag4"))
     assert plan.index("Window") < plan.index("Exchange")
+
+
+def test_usual_and_actual_irradiance_meet_in_spans(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = executed_plan(studies.climatology_baseline(session, awkward_dir))
+    assert shuffle_keys(plan) == [{"station", "span"}] * 2
