@@ -95,11 +95,11 @@ def impute_hours(
     borrowed = count_true(F.isnull(own) & F.isnotnull(other) for own, other in COUNTERPARTS.items())
 
     def per_hour(rows: DataFrame) -> DataFrame:
-        means = add_up(rows, values, "bool_or(has_ground) AS has_ground")
+        means = add_up(rows, values, "bool_or(has_ground) AS has_ground", keys=[*KEY, "part"])
         return impute(means.withColumn("n_imputed", borrowed)).drop(*COUNTERPARTS.values())
 
     arriving = tallies(both, values, "has_ground")
-    return accumulate(arriving, workspace, IMPUTED_HOURS, "ts", per_hour, buckets)
+    return accumulate(arriving, workspace, IMPUTED_HOURS, "ts", per_hour, buckets, in_parts=True)
 
 
 def tallies(readings: DataFrame, columns: Iterable[str], *keep: str) -> DataFrame:

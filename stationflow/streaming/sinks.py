@@ -53,15 +53,21 @@ def accumulate(
     time_column: str,
     reduce_rows: Callable[[DataFrame], DataFrame],
     buckets: int,
+    in_parts: bool = False,
 ) -> DataStreamWriter:
     """Keep the table ``name`` equal to ``reduce_rows`` of everything that has arrived.
 
     ``reduce_rows`` must take its own results as input, mixed with new rows of the stream, and
     treat each station by itself. Stations without new rows are carried over as they are.
+
+    Where reducing leaves about as many rows, it is best done ``in_parts``, so that they move only
+    once. ``reduce_rows`` then gets all rows of the touched parts, and must also group by ``part``.
     """
     table = workspace.monthly(name, time_column, buckets)
 
     def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        if in_parts:
+            return reduce_rows(table.deal(stored.select(batch.columns).unionByName(batch)))
         if not table.revision:
             return reduce_rows(batch)
         stations = batch.select("station").distinct().withColumn("is_touched", F.lit(True))

@@ -17,8 +17,8 @@ from stationflow.streaming.sinks import MIN_BUCKETS, buckets_for, checkpointed,
 from tests import builders
 from tests.builders import at, frame, ground_line, ground_text, reading, write_tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.test_plans import executed_plan
-from tests.test_shuffles import scatters_hours
+from tests.test_plans import executed_plan, written_plans
+from tests.test_shuffles import scatters_hours, shuffle_keys
 
 
 @pytest.fixture(scope="module")
@@ -143,3 +143,11 @@ def test_arriving_hours_are_summed_in_the_spans_that_give_them_lags(spark, awkwa
     arriving = readings.tallies(inputs.ground_readings(spark, awkward_dir), features.WEATHER)
     plan = executed_plan(features._with_history(arriving))
     assert plan.count("FileScan") == 1 and not scatters_hours(plan)
+
+
+def test_imputed_hours_move_once_into_their_parts(spark, tmp_path, monkeypatch):
+    rows = [reading("A", at(n // 2), air_temp=n, loaded_at=at(n)) for n in range(3)]
+    plans = written_plans(monkeypatch)
+    hours = streams.stream_impute(spark, write_tables(tmp_path, ground_readings=rows))
+    assert sorted(row.air_temp for row in hours.collect()) == [0.5, 2]
+    assert shuffle_keys(*plans) == [{"part"}] * 3
