@@ -40,7 +40,7 @@ def fill_gaps(
     series: DataFrame,
     angles: Sequence[str] = (),
     codes: Sequence[str] = (),
-    span: timedelta = SPAN,
+    span: timedelta | None = SPAN,
     quantities: Sequence[str] = (),
 ) -> DataFrame:
     """Fill nulls from the station's nearest known values, however far; add ``<column>_filled``.
@@ -52,14 +52,17 @@ def fill_gaps(
     """
     formulas = dict.fromkeys(angles, _ALONG_ARC) | dict.fromkeys(codes, _NEARER)
     formulas |= dict.fromkeys(quantities, Edges.BOTH.value)
-    columns = [name for name in series.columns if name not in formulas]
+    values, columns = [], [name for name in series.columns if name not in formulas]
     for name in formulas:
-        estimate = F.col(f"{name}_estimate")
-        columns += [
-            F.coalesce(name, normalized(estimate) if name in angles else estimate).alias(name),
-            (F.isnull(name) & estimate.isNotNull()).alias(f"{name}_filled"),
-        ]
-    return estimate_gaps(series, formulas, span).select(columns)
+        estimate, value = F.col(f"{name}_estimate"), f"{name}_value"
+        fill = normalized(estimate) if name in angles else estimate
+        values.append(F.coalesce(name, fill).alias(value))
+        is_filled = F.isnull(name) & F.isnotnull(value)
+        columns += [F.col(value).alias(name), is_filled.alias(f"{name}_filled")]
+    # A later filter cannot pass a generator. Otherwise it would repeat all formulas, in a method
+    # that is too long for the JVM to compile.
+    computed_once = F.inline(F.array(F.struct(*values)))
+    return estimate_gaps(series, formulas, span).select("*", computed_once).select(columns)
 
 
 def wind_and_cloud(ground: DataFrame, satellite: DataFrame) -> DataFrame:

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.clock import span_number, ticks, ticks_in
+from stationflow.operators.interpolation import with_anchors
 from stationflow.operators.reshape import union_all, without_nulls
 from stationflow.schemas import PER_STATION
 
 BUCKET = timedelta(days=30)
 
+_TICK = "INTERVAL 1 MICROSECOND"
+
 
 class Direction(Enum):
     """Where a match may lie. One at the row's very time always counts."""
@@ -35,64 +38,57 @@ def join_nearest(
     tolerance: timedelta,
     direction: Direction = Direction.EITHER,
     keys: Sequence[str] = PER_STATION,
-    bucket: timedelta = BUCKET,
+    bucket: timedelta | None = BUCKET,
+    rows_repeat: bool = True,
 ) -> DataFrame:
     """Add each of ``columns`` from the nearest reading that has it, and its time ``<column>_ts``.
 
     ``readings`` has at most one value of a column per ``keys`` and time. A match lies at most
     ``tolerance`` away, ties go to the earlier one, and a reading may serve many rows. Every row
     stays, repeated ones too, and has nulls where nothing matches or its own key or time is null.
+
+    Without a ``bucket``, each record is matched whole. Unless ``rows_repeat`` in their keys and
+    time, each is merged with the readings of that time, which leaves far fewer rows to pass over.
     """
     if tolerance < timedelta(0):
         raise ValueError("The tolerance must not be negative")
     back = 0 if direction is Direction.LATER else ticks_in(tolerance)
     ahead = 0 if direction is Direction.EARLIER else ticks_in(tolerance)
-    tick, bucket = ticks(F.col("ts")), max(bucket, 4 * tolerance)
-    asking = rows.select(
-        *keys,
-        tick.alias("tick"),
-        span_number(tick, bucket).alias("bucket"),
-        F.struct("*").alias("row"),
+    tick, group = ticks(F.col("ts")), list(keys)
+    others = {name: f"own_{n}" for n, name in enumerate(rows.drop(*keys, "ts").columns)}
+    values = {name: f"value_{n}" for n, name in enumerate(columns)}
+    asking = rows.selectExpr(
+        *keys, "ts", "true AS is_asking", *(f"`{name}` AS {own}" for name, own in others.items())
     )
-    served = F.sequence(span_number(tick - ahead, bucket), span_number(tick + back, bucket))
     offered = without_nulls(readings, [*keys, "ts"]).select(
-        *keys,
-        tick.alias("tick"),
-        F.explode(served).alias("bucket"),
-        "ts",
-        *(F.col(name).alias(f"value_{place}") for place, name in enumerate(columns)),
+        *keys, "ts", *(F.col(name).alias(value) for name, value in values.items())
     )
-    points = [
-        f"if(value_{n} IS NULL, NULL, struct(tick, ts, value_{n} AS value)) AS point_{n}"
-        for n in range(len(columns))
-    ]
+    if bucket is None:
+        both = union_all([asking, offered])
+    else:
+        bucket, group = max(bucket, 4 * tolerance), [*keys, "bucket"]
+        served = F.sequence(span_number(tick - ahead, bucket), span_number(tick + back, bucket))
+        asking = asking.withColumn("bucket", span_number(tick, bucket))
+        offered = offered.withColumn("bucket", F.explode(served))
+        both = union_all([asking, offered]).repartition(*group)
+    if not rows_repeat:
+        merged = [F.expr(f"max({name}) AS {name}") for name in both.drop(*group, "ts").columns]
+        both = both.groupBy(*group, "ts").agg(*merged)
 
-    # A reading sorts before the rows of its own time, so an exact match is always an earlier one.
-    in_order = f"PARTITION BY {', '.join([*keys, 'bucket'])} ORDER BY tick, is_asking"
-    neighbours, choices, outputs = [], [], {}
-    for place, name in enumerate(columns):
-        before, after = f"before_{place}", f"after_{place}"
-        neighbours += [
-            f"lag(point_{place}) IGNORE NULLS OVER ({in_order}) AS {before}",
-            f"lead(point_{place}) IGNORE NULLS OVER ({in_order}) AS {after}",
-        ]
-        since = f"if(tick - {before}.tick <= {back}, tick - {before}.tick, NULL)"
-        until = f"if({after}.tick - tick <= {ahead}, {after}.tick - tick, NULL)"
-        choices.append(
-            f"CASE least({since}, {until}) WHEN {since} THEN {before} WHEN {until} THEN {after} END"
-            f" AS match_{place}"
+    ends, outputs = {}, {name: others.get(name, f"`{name}`") for name in rows.columns}
+    for name, value in values.items():
+        since, until = f"tick - {value}_t0", f"{value}_t1 - tick"
+        in_reach = f"least({back}, if({until} <= {ahead}, {until}, NULL))"
+        choice = (
+            f"CASE WHEN {value} IS NOT NULL THEN {{}} WHEN {since} <= {in_reach} THEN {{}}"
+            f" WHEN {until} <= {ahead} THEN {{}} END"
         )
-        outputs |= {name: f"match_{place}.value", f"{name}_ts": f"match_{place}.ts"}
-    own = {name: f"row.`{name}`" for name in rows.columns}
-    # Points are several times as wide as their values, so they are made after shuffle and sort.
+        ends[value] = (value, value)
+        outputs[name] = choice.format(value, f"{value}_v0", f"{value}_v1")
+        outputs[f"{name}_ts"] = f"ts + {choice.format(0, f'-({since})', until)} * {_TICK}"
+    # A reading sorts before the rows of its own time, so an exact match is never a later one.
     return (
-        union_all([asking, offered])
-        .repartition(*keys, "bucket")
-        .withColumn("is_asking", F.isnotnull("row"))
-        .sortWithinPartitions(*keys, "bucket", "tick", "is_asking")
-        .selectExpr("*", *points)
-        .selectExpr("row", "tick", *neighbours)
-        .where("row IS NOT NULL")
-        .selectExpr("row", *choices)
-        .selectExpr(*(f"{value} AS `{name}`" for name, value in (own | outputs).items()))
+        with_anchors(both, ends, group, ["ts", "is_asking"])
+        .where("is_asking")
+        .selectExpr(*(f"{value} AS `{name}`" for name, value in outputs.items()))
     )

@@ -6,6 +6,7 @@ an angle and cloud type as a code. It has the same columns, so features and mode
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,21 @@ from stationflow.operators import anomalies
 from stationflow.operators.angles_and_codes import collapse_codes, fill_gaps
 from stationflow.operators.anomalies import SunRule
 from stationflow.operators.fusion import impute
-from stationflow.operators.nearest import join_nearest
+from stationflow.operators.nearest import BUCKET, join_nearest
 from stationflow.operators.plausibility import erase_implausible
-from stationflow.operators.reshape import collapse_in_spans, in_spans, union_all, without_nulls
+from stationflow.operators.records import per_record
+from stationflow.operators.reshape import (
+    collapse_in_spans,
+    in_spans,
+    span_key,
+    union_all,
+    without_nulls,
+)
 from stationflow.schemas import COORDINATES, FUSED_VALUES, IRRADIANCE, KEY, MEASURES, SENSORS
 from stationflow.sources.storage import materialize
 
 _ANGLE, _CODE = "wind_dir", "cloud_type"
+_SENSORS = [name for name in SENSORS if name != _ANGLE]
 _COLUMNS = [*KEY, *COORDINATES, *FUSED_VALUES]
 
 
@@ -32,25 +41,42 @@ def fuse(ground: DataFrame, satellite: DataFrame, sun: SunRule, tolerance: timed
     gives is interpolated by day, and is 0 while the sun is below the station's horizon. Rows
     without a time are left out, and so is a station that has no value at all for some column.
     """
-    sensors = [name for name in SENSORS if name != _ANGLE]
+    aligned = materialize(per_record(partial(_align, sun, tolerance), ground, satellite), "aligned")
+    return per_record(partial(_close_gaps, sun), aligned)
+
+
+def _align(
+    sun: SunRule,
+    tolerance: timedelta,
+    ground: DataFrame,
+    satellite: DataFrame,
+    span: timedelta | None,
+) -> DataFrame:
+    """Each ground station and time's means, completed from its site's nearest repaired values."""
     direction = circular_mean(F.col(_ANGLE)).alias(_ANGLE)
-    hours = collapse_in_spans(erase_implausible(ground), [*COORDINATES, *sensors], direction)
-    matched = join_nearest(hours, _sky(satellite, sun), MEASURES, tolerance)
-    aligned = materialize(impute(matched).select(_COLUMNS), "aligned")
+    plausible = erase_implausible(ground)
+    hours = collapse_in_spans(plausible, [*COORDINATES, *_SENSORS], direction, span=span)
+    sky, bucket = _sky(satellite, sun, span), BUCKET if span else None
+    matched = join_nearest(hours, sky, MEASURES, tolerance, bucket=bucket, rows_repeat=False)
+    return impute(matched).select(_COLUMNS)
+
 
-    quantities = [*sensors, *IRRADIANCE]
-    filled = fill_gaps(aligned, [_ANGLE], [_CODE], quantities=quantities)
+def _close_gaps(sun: SunRule, aligned: DataFrame, span: timedelta | None) -> DataFrame:
+    filled = fill_gaps(aligned, [_ANGLE], [_CODE], span, quantities=[*_SENSORS, *IRRADIANCE])
     at_night = {
         name: F.when(F.col(f"{name}_filled") & F.col("is_night"), 0.0).otherwise(F.col(name))
         for name in IRRADIANCE
     }
-    complete = without_nulls(filled, FUSED_VALUES).withColumn("is_night", sun.elevation() < 0)
+    # The sun's height is costly, and only filled rows ask for it.
+    is_filled = F.expr(" OR ".join(f"{name}_filled" for name in IRRADIANCE))
+    is_night = F.when(is_filled, sun.elevation() < 0)
+    complete = without_nulls(filled, FUSED_VALUES).withColumn("is_night", is_night)
     return complete.withColumns(at_night).select(_COLUMNS)
 
 
-def _sky(satellite: DataFrame, sun: SunRule) -> DataFrame:
+def _sky(satellite: DataFrame, sun: SunRule, span: timedelta | None) -> DataFrame:
     """Each site and time's repaired means and, in a row of its own, its commonest cloud type."""
     quantities = [name for name in MEASURES if name != _CODE]
-    means = anomalies.repaired_site_means(satellite, sun, quantities)
-    codes = collapse_codes(in_spans(satellite), _CODE, [*KEY, "span"])
+    means = anomalies.repaired_site_means(satellite, sun, quantities, span)
+    codes = collapse_codes(in_spans(satellite, span), _CODE, [*KEY, *span_key(span)])
     return union_all([means, codes]).drop("span")

@@ -10,6 +10,7 @@ from stationflow.models.evaluation import evaluate
 from stationflow.operators import clock_changes, worldwide
 from stationflow.operators.anomalies import SunRule
 from stationflow.operators.features import HISTORY, History, add_features
+from stationflow.operators.records import span_for
 from stationflow.operators.splits import (
     SPLIT_DATES,
     SPLITS,
@@ -69,7 +70,8 @@ def training_dataset_worldwide(
     workspace = Workspace.at(spark, output_dir)
     with scratch_scope():
         fused = fuse_sources_worldwide(spark, data_dir, sun, tolerance_minutes, set_clocks)
-        labelled = label_splits(add_features(up_to(fused, last_split, split), history), split)
+        span = span_for(inputs.ground_readings(spark, data_dir))
+        labelled = label_splits(add_features(up_to(fused, last_split, split), history, span), split)
         return rows_of(workspace.write(WORLDWIDE_FEATURES, labelled, ["split"]), *SPLITS)
 
 

@@ -48,6 +48,24 @@ def test_matches_equal_a_search_of_all_readings(spark, minutes, direction):
     assert Counter(joined.collect()) == Counter(expected)
 
 
+@pytest.mark.parametrize("bucket", [None, HOUR])
+def test_rows_that_are_merged_with_their_readings_find_the_same_matches(spark, bucket):
+    dice, tolerance = random.Random(7), timedelta(minutes=30)
+    keys = [(station, START + timedelta(minutes=10 * n)) for station in "AB" for n in range(300)]
+    rows = dice.sample(keys, 300)
+    readings = [
+        *((*key, dice.random(), None) for key in dice.sample(keys, 150)),
+        *((*key, None, dice.choice(["clear", "fog"])) for key in dice.sample(keys, 150)),
+    ]
+    sides = frame(spark, rows, ROWS), frame(spark, readings, READINGS)
+    joined = join_nearest(*sides, ["ghi", "sky"], tolerance, bucket=bucket, rows_repeat=False)
+    expected = [
+        sum((plain_nearest(row, readings, n, tolerance, Direction.EITHER) for n in (2, 3)), row)
+        for row in rows
+    ]
+    assert Counter(joined.collect()) == Counter(expected)
+
+
 def test_a_tie_goes_to_the_earlier_and_the_tolerance_itself_counts(spark):
     just_too_late = at(6) + timedelta(microseconds=1)
     readings = [("A", at(-1), 1, None), ("A", at(1), 2, "fog"), ("A", just_too_late, 3, "fog")]
